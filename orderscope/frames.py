@@ -1,7 +1,7 @@
 """Helpers for handling several named DataFrames at once."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from threading import Lock
 from typing import TypeVar
 
@@ -41,7 +41,7 @@ class LazyFrames(Mapping[str, DataFrame]):
 def concurrently(
     spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
 ) -> dict[str, Result]:
-    """Run an independent Spark action per name, several at a time.
+    """Run an independent Spark action per name, several at a time, until one fails.
 
     The last stages of an aggregation are narrow; overlapping them keeps the cluster busy.
     """
@@ -49,6 +49,10 @@ def concurrently(
         running = {
             name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
         }
+        for finished in as_completed(running.values()):
+            if error := finished.exception():
+                pool.shutdown(cancel_futures=True)
+                raise error
         return {name: future.result() for name, future in running.items()}
 
 

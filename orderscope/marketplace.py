@@ -1,6 +1,6 @@
 """The curated tables of one marketplace, and the facts that all analyses start from."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +12,8 @@ from orderscope.operators.joins import lookup
 from orderscope.sources.folder import read_raw_tables
 from orderscope.sources.scratch import materialize
 
-# Details that come from a parent table. Asking for one leaves out the rows that lack that parent.
-_PARENT_DETAILS = ("customer", "product", "seller")
-
-_DETAILS = {
+# Each kind of fact with the details that it can carry.
+DETAILS = {
     "orders": facts.ORDER_DETAILS,
     "sold_items": facts.ITEM_DETAILS,
     "delivered_payments": (),
@@ -23,33 +21,42 @@ _DETAILS = {
     "shipments": ("location",),
 }
 
+# Details that come from a parent table. Asking for one leaves out the rows that lack that parent.
+_PARENT_DETAILS = ("customer", "product", "seller")
+
 
 class Marketplace:
     """Facts about orders, items, payments, buyers and shipments.
 
-    A caller names the details it needs, and only those tables are read and joined. With
-    `share_facts`, each kind of fact is instead computed once with all its details and stored, which
-    is cheaper for a job that produces many outputs.
+    A caller names the details it needs, and only the tables behind those are read and joined.
     """
 
-    def __init__(self, tables: Frames, area: BoundingBox = SERVICE_AREA, share_facts: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Frames,
+        area: BoundingBox = SERVICE_AREA,
+        shared: Mapping[str, Collection[str]] | None = None,
+    ):
+        self.spark = spark
         self.tables = tables
         self.area = area
-        self._builders: dict[str, Callable[[Collection[str]], DataFrame]] = {
-            "orders": self._build_orders,
-            "sold_items": self._build_sold_items,
-            "delivered_payments": self._build_delivered_payments,
-            "buyers": self._build_buyers,
-            "shipments": self._build_shipments,
-        }
-        self._shared = LazyFrames(_DETAILS, self._store) if share_facts else None
+        self._shared = dict(shared or {})
+        self._stored = LazyFrames(
+            self._shared, lambda kind: materialize(self._build(kind, self._shared[kind]))
+        )
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, data_dir: str, share_facts: bool = False
-    ) -> "Marketplace":
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Marketplace":
         """Curate the raw Parquet tables of a folder on the fly, without checking constraints."""
-        return cls(curate(read_raw_tables(spark, data_dir)), share_facts=share_facts)
+        return cls(spark, curate(read_raw_tables(spark, data_dir)))
+
+    def sharing(self, **details: Collection[str]) -> "Marketplace":
+        """A copy that computes the named facts once, with these details, and then rereads them.
+
+        This pays off in a job with several outputs. Without arguments, all facts are shared.
+        """
+        return Marketplace(self.spark, self.tables, self.area, details or DETAILS)
 
     def orders(self, *details: str) -> DataFrame:
         """Orders of any status. Details: "customer", "items", "payments", "reviews"."""
@@ -79,38 +86,31 @@ class Marketplace:
         """The `shipments` of delivered orders."""
         return self.shipments(*details).where("is_delivered")
 
-    def for_rereading(self, selection: DataFrame) -> DataFrame:
-        """Prepare a selection from the facts for several passes, without repeating its joins."""
-        return materialize(selection) if self._shared is None else selection
-
     def _facts(self, kind: str, details: Collection[str]) -> DataFrame:
-        if unknown := set(details) - set(_DETAILS[kind]):
+        if unknown := set(details).difference(DETAILS[kind]):
             raise ValueError(f"Unknown details of {kind}: {sorted(unknown)}")
-        frame = self._builders[kind](details) if self._shared is None else self._shared[kind]
+        is_shared = kind in self._shared and set(details).issubset(self._shared[kind])
+        frame = self._stored[kind] if is_shared else self._build(kind, details)
         for parent in _PARENT_DETAILS:
             if parent in details:
                 frame = frame.where(f"has_{parent}")
         return frame
 
-    def _store(self, kind: str) -> DataFrame:
-        return materialize(self._builders[kind](_DETAILS[kind]))
-
-    def _build_orders(self, details: Collection[str]) -> DataFrame:
-        return facts.order_facts(self.tables, details)
-
-    def _build_sold_items(self, details: Collection[str]) -> DataFrame:
-        orders = self.delivered_orders(*{"reviews"}.intersection(details))
-        return facts.item_facts(self.tables, orders, details)
-
-    def _build_delivered_payments(self, _details: Collection[str]) -> DataFrame:
-        delivered = self.delivered_orders().select("order_id")
-        return lookup(self.tables["payments"], delivered, "order_id", "left_semi")
-
-    def _build_buyers(self, details: Collection[str]) -> DataFrame:
-        return facts.buyer_facts(self.delivered_orders("customer", *details), details)
-
-    def _build_shipments(self, details: Collection[str]) -> DataFrame:
-        shipments = facts.shipment_facts(self.tables, self.orders("customer"))
-        if "location" in details:
-            return facts.locate(shipments, self.tables["geolocation"], self.area)
-        return shipments
+    def _build(self, kind: str, details: Collection[str]) -> DataFrame:
+        match kind:
+            case "orders":
+                return facts.order_facts(self.tables, details)
+            case "sold_items":
+                orders = self.delivered_orders(*{"reviews"}.intersection(details))
+                return facts.item_facts(self.tables, orders, details)
+            case "delivered_payments":
+                delivered = self.delivered_orders().select("order_id")
+                return lookup(self.tables["payments"], delivered, "order_id", "left_semi")
+            case "buyers":
+                return facts.buyer_facts(self.delivered_orders("customer", *details), details)
+            case "shipments":
+                shipments = facts.shipment_facts(self.tables, self.orders("customer"))
+                if "location" in details:
+                    return facts.locate(shipments, self.tables["geolocation"], self.area)
+                return shipments
+        raise ValueError(f"Unknown kind of fact: {kind}")

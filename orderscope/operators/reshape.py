@@ -37,12 +37,22 @@ def side_by_side(*frames: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stacked.groupBy(*by).agg(*named(measures))
 
 
+def _array_of(rows: Iterable[Mapping[str, Any]]) -> Column:
+    return F.array(
+        *(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
+    )
+
+
 def rows_of(rows: Iterable[Mapping[str, Any]]) -> Column:
     """A generator for `select` that makes one row of each mapping of columns or constants."""
-    structs = (
-        F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows
-    )
-    return F.inline(F.array(*structs))
+    return F.inline(_array_of(rows))
+
+
+def aggregate_to_rows(
+    frame: DataFrame, rows: Iterable[Mapping[str, Any]], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group and mapping of aggregates or constants, all from a single pass."""
+    return aggregate(frame, *by, _rows=_array_of(rows)).select(*by, F.inline("_rows"))
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:

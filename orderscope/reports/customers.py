@@ -8,6 +8,7 @@ from orderscope.functions.times import calendar_days_between, calendar_months_be
 from orderscope.marketplace import Marketplace
 from orderscope.operators.percentiles import median, summarize
 from orderscope.operators.reshape import aggregate, fill_months
+from orderscope.sources.scratch import materialize
 
 # Labels for one, two, three and more orders per buyer.
 FREQUENCY_GROUPS = ("1 order", "2 orders", "3 orders", "4+ orders")
@@ -28,7 +29,7 @@ def customer_value(market: Marketplace) -> DataFrame:
         "orders", "items_count", "product_value", "total_payment_value"
     )
     report = summarize(
-        market.for_rereading(buyers),
+        materialize(buyers),
         customers=F.count("*"),
         median_orders_per_customer=median("orders"),
         avg_items_per_customer=exact_mean("items_count"),
@@ -90,7 +91,7 @@ def buyer_rfm(market: Marketplace) -> DataFrame:
     Recency is counted up to the day after the last purchase in the data, not up to today, so the
     result does not change with the day on which it is computed.
     """
-    buyers = market.for_rereading(
+    buyers = materialize(
         market.buyers("items").select(
             "customer_unique_id", "last_purchase", "orders", "product_value"
         )

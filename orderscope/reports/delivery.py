@@ -7,6 +7,7 @@ from orderscope.functions.numbers import exact_mean, money_sum, percent, ratio,
 from orderscope.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
 from orderscope.marketplace import Marketplace
 from orderscope.operators.percentiles import Percentile, median, summarize
+from orderscope.sources.scratch import materialize
 
 # Each stage of fulfillment: its start, its end and the seconds in the unit it is reported in.
 STAGES = {
@@ -98,7 +99,7 @@ def state_delivery(market: Marketplace) -> DataFrame:
         "delivery_deviation_days",
         "is_late",
     )
-    figures = _delivery_figures(market.for_rereading(orders), "state")
+    figures = _delivery_figures(materialize(orders), "state")
     report = figures.select("state", *_GROUPED_DELIVERY_COLUMNS)
     return report.orderBy(F.desc("avg_delivery_days"), "state")
 
@@ -128,11 +129,11 @@ def freight_sums() -> dict[str, Column]:
     }
 
 
-def _freight_figures(market: Marketplace, orders: DataFrame, *by: str) -> DataFrame:
+def _freight_figures(orders: DataFrame, *by: str) -> DataFrame:
     with_items = orders.where(F.isnotnull("items_count"))
     amounts = with_items.select(*by, "items_count", "product_value", "freight_value")
     figures = summarize(
-        market.for_rereading(amounts),
+        materialize(amounts),
         *by,
         **freight_sums(),
         avg_freight_value_per_order=exact_mean("freight_value"),
@@ -149,13 +150,13 @@ def _freight_figures(market: Marketplace, orders: DataFrame, *by: str) -> DataFr
 
 def freight_metrics(market: Marketplace) -> DataFrame:
     """Freight per order, per item and as a percentage of GMV, over orders with items."""
-    return _freight_figures(market, market.delivered_orders("items"))
+    return _freight_figures(market.delivered_orders("items"))
 
 
 def state_freight(market: Marketplace) -> DataFrame:
     """Freight by customer state, the most expensive first."""
     orders = market.delivered_orders("customer", "items")
-    report = _freight_figures(market, orders, "customer_state").select(
+    report = _freight_figures(orders, "customer_state").select(
         F.col("customer_state").alias("state"),
         F.col("orders_with_items").alias("orders"),
         "product_gmv",

@@ -91,6 +91,6 @@ def distance_summary(market: Marketplace) -> DataFrame:
         "max_distance_km": F.max("km"),
     }
     report = summarize(
-        market.for_rereading(distances), pairs_with_distance=F.count("km"), **statistics
+        materialize(distances), pairs_with_distance=F.count("km"), **statistics
     )
     return report.withColumns({name: rounded(name) for name in statistics})

@@ -79,7 +79,7 @@ def seller_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geolocation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shipments can be located. The raw geocodes suffice, as no coordinate is read."""
-    return geography.geolocation_coverage(Marketplace(read_raw_tables(spark, data_dir)))
+    return geography.geolocation_coverage(Marketplace(spark, read_raw_tables(spark, data_dir)))
 
 
 def distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from orderscope.functions.numbers import exact_mean, percent, rounded, share_of_
 from orderscope.marketplace import Marketplace
 from orderscope.operators.percentiles import median, summarize
 from orderscope.operators.reshape import aggregate, position_in
+from orderscope.sources.scratch import materialize
 
 
 def _review_measures() -> dict[str, Column]:
@@ -39,7 +40,7 @@ def review_metrics(market: Marketplace) -> DataFrame:
     """Review coverage, scores and comments overall. Rates are percentages of reviewed orders."""
     orders = market.delivered_orders("reviews").select("avg_review_score", "has_comment")
     figures = summarize(
-        market.for_rereading(orders), **_review_measures(), middle=median("avg_review_score")
+        materialize(orders), **_review_measures(), middle=median("avg_review_score")
     )
     return figures.select(
         "delivered_orders",

@@ -62,14 +62,16 @@ class Snapshot(Mapping[str, DataFrame]):
 class Draft(Snapshot):
     """The next state of a store. Its writer can read it; others see it after `commit`."""
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the whole content of a table."""
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of a table, and return it as stored."""
         self._record(table, rows, {"all": self._write(table, rows)})
+        return self[table]
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows` to a table as a new part."""
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to a table as a new part, and return that part as stored."""
         directory = self._write(table, rows)
         self._record(table, rows, {**self.parts(table), directory: directory})
+        return self.read_parts(table, [directory])
 
     def replace_parts(
         self, table: str, rows: DataFrame, part: Column, replaced: Collection[str] = ()
