@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.curation import tables
+from orderscope.operators.geometric_median import geometric_medians
 from orderscope.sources.folder import read_raw_tables
 
 
@@ -15,3 +16,14 @@ def complete_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One location, city and state per ZIP prefix."""
     return tables.collapse_geolocation(read_raw_tables(spark, data_dir)["geolocation"])
+
+
+def zip_geometric_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ZIP prefix at the point closest to all its geocodes, with degrees taken as a plane.
+
+    Separate medians of latitude and longitude can land where no geocode is near; this cannot leave
+    the area that the geocodes span, and it resists stray points just as well.
+    """
+    geocodes = read_raw_tables(spark, data_dir)["geolocation"]
+    centers = geometric_medians(geocodes, tables.ZIP_PREFIX, "geolocation_lat", "geolocation_lng")
+    return centers.withColumnsRenamed({"center_x": "center_lat", "center_y": "center_lng"})
