@@ -43,7 +43,7 @@ def geo_pairs(market: Marketplace) -> DataFrame:
 
 
 def farthest_pairs(market: Marketplace, count: int = settings.EXTREME_ROWS) -> DataFrame:
-    """The longest shipments with their coordinates, to judge whether they are real."""
+    """The longest shipments with their coordinates, to see whether they are real."""
     pairs = _valid_pairs(market).select(
         *PAIR_KEY,
         "customer_state",

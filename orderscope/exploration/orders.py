@@ -106,7 +106,7 @@ def trim_order_outliers(market: Marketplace) -> DataFrame:
 
 
 def extreme_orders(market: Marketplace, count: int = settings.EXTREME_ROWS) -> DataFrame:
-    """The orders with the largest value of each feature, to judge whether they are errors."""
+    """The orders with the largest value of each feature, to see whether they are errors."""
     ranked = (*VALUE_FEATURES, *TIMING_FEATURES)
     features = _features(market, "order_id", "customer_state", "avg_order_review_score", *ranked)
     return distributions.extremes(materialize(features), ranked, ["order_id"], count).select(

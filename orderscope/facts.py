@@ -62,7 +62,9 @@ _ORDER_TOTALS = {
     "payments": ("payments", payment_totals),
     "reviews": ("reviews", review_totals),
 }
-ORDER_DETAILS = ("customer", *_ORDER_TOTALS)
+
+# "variety" goes with "items" and keeps their distinct counts, which cost more than all their sums.
+ORDER_DETAILS = ("customer", *_ORDER_TOTALS, "variety")
 ITEM_DETAILS = ("product", "seller", "reviews")
 
 
@@ -85,7 +87,7 @@ def order_facts(tables: Frames, details: Collection[str]) -> DataFrame:
     for detail, (table, totals) in _ORDER_TOTALS.items():
         if detail in details:
             facts = facts.join(totals(tables[table]), "order_id", "left")
-    return facts
+    return facts if "variety" in details else facts.drop("unique_products_count", "sellers_count")
 
 
 def categorized_products(tables: Frames) -> DataFrame:

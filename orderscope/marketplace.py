@@ -59,7 +59,7 @@ class Marketplace:
         return Marketplace(self.spark, self.tables, self.area, details or DETAILS)
 
     def orders(self, *details: str) -> DataFrame:
-        """Orders of any status. Details: "customer", "items", "payments", "reviews"."""
+        """Orders of any status. Details: "customer", "items", "payments", "reviews", "variety"."""
         return self._facts("orders", details)
 
     def delivered_orders(self, *details: str) -> DataFrame:

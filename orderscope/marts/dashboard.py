@@ -7,7 +7,7 @@ them never multiplies the totals of the order mart.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.facts import categorized_products, item_totals
+from orderscope.facts import ORDER_DETAILS, categorized_products, item_totals
 from orderscope.functions import rules
 from orderscope.marketplace import Marketplace
 from orderscope.operators.joins import lookup, with_group_count
@@ -20,7 +20,7 @@ def dashboard_orders(market: Marketplace) -> DataFrame:
     The repeat flag looks at the buyer's whole history, so it is also set on their first order.
     """
     orders = with_group_count(
-        market.orders("customer", "items", "payments", "reviews"),
+        market.orders(*ORDER_DETAILS),
         key="customer_unique_id",
         name="customer_delivered_orders",
         spread_by="order_id",

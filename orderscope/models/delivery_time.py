@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.frames import Frames
+from orderscope.functions.conditions import is_true
 from orderscope.functions.times import SECONDS_PER_DAY, seconds_between
 from orderscope.marketplace import Marketplace
 from orderscope.operators.joins import lookup
@@ -23,6 +24,7 @@ from orderscope.operators.ranks import with_position
 from orderscope.operators.reshape import aggregate, named
 from orderscope.sources.scratch import materialize
 
+PURCHASE_ORDER = ("order_purchase_timestamp", "order_id")
 TRAINING_SHARE = Fraction(4, 5)
 RIDGE_PENALTY = 0.005
 
@@ -46,43 +48,35 @@ def _features() -> dict[str, Column]:
         "log_items": _log("units"),
         "log_value": _log("value"),
         "log_freight_per_item": _log(F.col("freight") / F.col("units")),
-        "log_weight": _log("grams"),
     }
 
 
-def order_inputs(market: Marketplace, orders: DataFrame) -> DataFrame:
+def order_inputs(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """The model's features for order facts of any status. None of them is ever missing."""
-    routes = aggregate(
-        market.shipments("location"),
+    contents = aggregate(
+        shipments,
         "order_id",
         distance_km=F.max("distance_km"),
         crosses_states=F.bool_or(F.col("seller_state") != F.col("customer_state")),
-    )
-    weights = market.tables["products"].select("product_id", "product_weight_g")
-    contents = aggregate(
-        lookup(market.tables["order_items"], weights, "product_id", "left"),
-        "order_id",
-        units=F.count("*"),
-        value=F.sum("price").cast("double"),
+        units=F.sum("items_count"),
+        value=F.sum("product_value").cast("double"),
         freight=F.sum("freight_value").cast("double"),
-        grams=F.sum("product_weight_g"),
     )
-    joined = orders.join(routes, "order_id", "left").join(contents, "order_id", "left")
-    return joined.select(
-        "order_id", "order_purchase_timestamp", "delivery_time_days", *named(_features())
+    return orders.join(contents, "order_id", "left").select(
+        *PURCHASE_ORDER, "delivery_time_days", *named(_features())
     )
 
 
 @dataclass(frozen=True)
 class DeliveryTimeModel:
-    """A fitted model. `order_sellers` always means the distinct order and seller pairs."""
+    """A fitted model. The `shipments` passed to it tell which sellers each order has."""
 
     regression: PipelineModel
     seller_effects: DataFrame
     longest_log_days: float
 
     @classmethod
-    def fit(cls, inputs: DataFrame, order_sellers: DataFrame) -> "DeliveryTimeModel":
+    def fit(cls, inputs: DataFrame, shipments: DataFrame) -> "DeliveryTimeModel":
         """Learn from stored `order_inputs` that all have a delivery time."""
         labelled = inputs.withColumn("label", _log("delivery_time_days"))
         stages = [
@@ -94,16 +88,16 @@ class DeliveryTimeModel:
             "order_id", (F.col("label") - F.col("prediction")).alias("residual")
         )
         effects = aggregate(
-            lookup(order_sellers, residuals, "order_id"),
+            lookup(shipments, residuals, "order_id"),
             "seller_id",
             effect=F.sum("residual") / (F.count("*") + SELLER_PRIOR_ORDERS),
         )
         return cls(regression, materialize(effects), labelled.agg(F.max("label")).first()[0])
 
-    def predict(self, inputs: DataFrame, order_sellers: DataFrame) -> DataFrame:
+    def predict(self, inputs: DataFrame, shipments: DataFrame) -> DataFrame:
         """Add `predicted_days` to `order_inputs`, within the range seen in training."""
         effects = aggregate(
-            lookup(order_sellers, self.seller_effects, "seller_id"),
+            lookup(shipments, self.seller_effects, "seller_id"),
             "order_id",
             effect=F.avg("effect"),
         )
@@ -118,27 +112,32 @@ def backtest(market: Marketplace) -> Frames:
     """Train on the earlier delivered orders and test on the latest, as a forecast would be used.
 
     Returns the `predictions` for all those orders, and an `evaluation` of the mean absolute test
-    error beside that of always predicting the training median.
+    error beside that of always predicting the training median. The located shipments are read
+    three times, so `market` should share them.
     """
     dated = market.delivered_orders().where(F.isnotnull("delivery_time_days"))
-    numbered = with_position(
-        order_inputs(market, dated), ["order_purchase_timestamp", "order_id"], "position", "orders"
-    )
-    share, whole = TRAINING_SHARE.as_integer_ratio()
-    is_test = F.col("position") * whole > F.col("orders") * share
-    inputs = materialize(numbered.withColumn("is_test", is_test))
+    shipments = market.shipments("location")
+    inputs = materialize(order_inputs(dated, shipments).withColumn("is_test", _is_test(dated)))
     training = inputs.where(~F.col("is_test"))
     if training.isEmpty():
         predicted = inputs.withColumn("predicted_days", F.expm1("log_promised_days"))
     else:
-        pairs = materialize(market.tables["order_items"].select("order_id", "seller_id").distinct())
-        predicted = DeliveryTimeModel.fit(training, pairs).predict(inputs, pairs)
+        predicted = DeliveryTimeModel.fit(training, shipments).predict(inputs, shipments)
     predictions = materialize(
         predicted.select("order_id", "is_test", "delivery_time_days", "predicted_days")
     )
     return {"predictions": predictions, "evaluation": _evaluate(predictions)}
 
 
+def _is_test(orders: DataFrame) -> Column:
+    """Whether an order was bought after the last one within the `TRAINING_SHARE`."""
+    share, whole = TRAINING_SHARE.as_integer_ratio()
+    numbered = with_position(orders.select(*PURCHASE_ORDER), PURCHASE_ORDER, "position", "orders")
+    training = numbered.where(F.col("position") * whole <= F.col("orders") * share)
+    last = materialize(aggregate(training, last=F.max(F.struct(*PURCHASE_ORDER))))
+    return ~is_true(F.struct(*PURCHASE_ORDER) <= last.scalar())
+
+
 def _evaluate(predictions: DataFrame) -> DataFrame:
     training = predictions.where(~F.col("is_test"))
     baseline = percentiles(training, days=median("delivery_time_days")).first()["days"]

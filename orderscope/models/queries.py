@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.marketplace import Marketplace
 from orderscope.models import delivery_time, review_odds, segments
-from orderscope.reports.customers import buyer_rfm
+from orderscope.reports.customers import rfm_values
 from orderscope.sources.scratch import scratch_path
 from orderscope.sources.snapshots import Store
 
@@ -22,12 +22,12 @@ def delivery_time_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Actual and predicted delivery time per order, stored with the model's `evaluation`."""
-    outputs = delivery_time.backtest(Marketplace.from_folder(spark, data_dir))
-    stored = Store(spark, output_dir or scratch_path(spark)).publish(outputs)
+    market = Marketplace.from_folder(spark, data_dir).sharing(shipments=["location"])
+    stored = Store(spark, output_dir or scratch_path(spark)).publish(delivery_time.backtest(market))
     log.info("Delivery time model: %s", stored["evaluation"].first().asDict())
     return stored["predictions"]
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's recency, frequency and spending, and the segment learned from them."""
-    return segments.rfm_segments(buyer_rfm(Marketplace.from_folder(spark, data_dir)))
+    return segments.rfm_segments(rfm_values(Marketplace.from_folder(spark, data_dir)))

@@ -1,6 +1,6 @@
 """Buyer segments learned from recency, frequency and spending."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,12 @@ _MEASURES = ("recency_days", "frequency", "monetary")
 _VECTORS_PER_TASK = 250_000
 
 
-def rfm_segments(rfm: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add a `segment` to each row of the RFM report, numbered from the lowest spenders upwards.
+def rfm_segments(buyers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+    """Add a `segment` to the `rfm_values` of each buyer, numbered from the lowest spenders upwards.
 
     Frequency and spending enter as logarithms, so that a few very large buyers do not claim a
     segment each, and all three measures are standardized to weigh the same.
     """
-    buyers = materialize(rfm)
     components = [
         F.col("recency_days"),
         F.log("frequency"),
@@ -61,8 +60,9 @@ def _learn_centers(buyers: DataFrame, vector: list[Column], segments: int) -> li
         .select(array_to_vector(F.array(*vector)).alias("features"), "buyers")
     )
 
-    def fit(seed: int):
-        return KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=100, tol=2e-3).fit(training)
+    def fit(seed: int) -> KMeansModel:
+        means = KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=100, tol=2e-3)
+        return means.fit(training)
 
     models = concurrently(buyers.sparkSession, SEEDS, fit).values()
     best = min(models, key=lambda model: round(model.summary.trainingCost / size, 6))

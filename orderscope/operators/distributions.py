@@ -99,21 +99,21 @@ def histograms(frame: DataFrame, series: Mapping[str, Column], bins: int) -> Dat
         frame, **{name: F.struct(F.min(value), F.max(value)) for name, value in values.items()}
     ).first()
     ranges, binned = [], []
-    for name, value in values.items():
+    for index, (name, value) in enumerate(values.items()):
         low, high = (F.lit(end).cast("double") for end in extremes[name])
         margin = F.when(low == high, 0.5).otherwise(0.0)
         low, high = low - margin, high + margin
-        ranges.append({"series": name, "low": low, "width": high - low})
-        binned.append({"series": name, "bin": F.floor(bins * (value - low) / (high - low))})
+        ranges.append({"index": index, "series": name, "low": low, "width": high - low})
+        binned.append(F.floor(bins * (value - low) / (high - low)).cast("int"))
     counts = aggregate(
-        frame.select(rows_of(binned)).dropna(),
-        "series",
-        F.least("bin", F.lit(bins - 1)).cast("int").alias("bin"),
+        frame.select(F.posexplode(F.array(*binned)).alias("index", "bin")).dropna(),
+        "index",
+        F.least("bin", F.lit(bins - 1)).alias("bin"),
         rows=F.count("*"),
     )
     grid = constant_rows(frame.sparkSession, ranges).dropna()
     grid = grid.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return grid.join(counts, ["series", "bin"], "left").select(
+    return grid.join(counts, ["index", "bin"], "left").select(
         "series",
         "bin",
         (F.col("low") + F.col("bin") * F.col("width") / bins).alias("bin_low"),

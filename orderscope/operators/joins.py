@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 256
+SALTS = 4096
 
 
 def lookup(
@@ -43,7 +43,7 @@ def with_match_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 def with_group_count(
     rows: DataFrame, key: str, name: str, spread_by: str, where: Column | None = None
 ) -> DataFrame:
-    """Add to every row the number of rows with the same `key` that satisfy `where`.
+    """Add to every row the number of rows with the same non-null `key` that satisfy `where`.
 
     A window would sort a hot key's rows in one task. Here they are salted by `spread_by`, a column
     that varies within the key, and each count is copied to just the salts its key has rows in.
@@ -54,7 +54,9 @@ def with_group_count(
         F.collect_set("_salt").alias("_salts"),
     )
     copies = counts.select(key, F.explode("_salts").alias("_salt"), name)
-    return lookup(salted, copies, [key, "_salt"], "left", match_nulls=True).drop("_salt")
+    # This grouping shares the join's shuffle, and lets Spark skip the join if the count is unused.
+    unique = copies.groupBy(key, "_salt").agg(F.max(name).alias(name))
+    return salted.join(unique, [key, "_salt"], "left").select(*rows.columns, name)
 
 
 def require_unique(frame: DataFrame, *key: str) -> DataFrame:

@@ -53,12 +53,13 @@ def _derivatives(
     log_odds = sum(float(weight) * term for weight, term in zip(coefficients, terms))
     yes, no = F.col("_yes"), F.col("_no")
     events, others = F.col("events"), F.col("trials") - F.col("events")
-    rows = counts.withColumns({"_yes": 1 / (1 + F.exp(-log_odds)), "_no": 1 / (1 + F.exp(log_odds))})
+    # Both probabilities are computed directly, so that the smaller one is not lost against 1.
+    probabilities = {"_yes": 1 / (1 + F.exp(-log_odds)), "_no": 1 / (1 + F.exp(log_odds))}
     tiny = np.finfo(float).tiny.item()
     residual, variance = events * no - others * yes, F.col("trials") * yes * no
     upper = np.triu_indices(len(terms))
     sums = aggregate(
-        rows,
+        counts.withColumns(probabilities),
         likelihood=F.sum(events * F.log(yes + tiny) + others * F.log(no + tiny)),
         gradient=F.array(*(F.sum(residual * term) for term in terms)),
         information=F.array(*(F.sum(variance * terms[i] * terms[j]) for i, j in zip(*upper))),

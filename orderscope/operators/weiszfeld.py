@@ -30,8 +30,9 @@ def advance(count, total, weight, pull, offset, nearest) -> tuple[np.ndarray, np
     # are the unit vectors less their mean, with that of the nearest point opposing the others.
     opposing = -pull / np.maximum(np.abs(pull), 1)
     imbalance = (pull + opposing) / count
-    attained = total - np.abs(nearest) + (opposing.conj() * nearest - imbalance.conj() * offset).real
-    settled = total <= (1 + TOLERANCE) * attained / (1 + np.abs(imbalance))
+    loss = np.abs(nearest) - (opposing.conj() * nearest - imbalance.conj() * offset).real
+    lower_bound = (total - loss) / (1 + np.abs(imbalance))
+    settled = total <= (1 + TOLERANCE) * lower_bound
 
     beyond = pull / weight - nearest
     return settled, nearest + beyond * (1 - 1 / np.maximum(weight * np.abs(beyond), 1))
@@ -48,8 +49,10 @@ def solve(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
         vectors = points - np.repeat(centers[unsettled], sizes)
         distances = np.abs(vectors)
         weights = 1 / np.maximum(distances, SMALLEST_DISTANCE)
-        sums = [np.add.reduceat(x, starts) for x in (distances, weights, vectors * weights, vectors)]
-        closest = np.flatnonzero(distances == np.repeat(np.minimum.reduceat(distances, starts), sizes))
+        terms = (distances, weights, vectors * weights, vectors)
+        sums = [np.add.reduceat(term, starts) for term in terms]
+        shortest = np.repeat(np.minimum.reduceat(distances, starts), sizes)
+        closest = np.flatnonzero(distances == shortest)
         settled, steps = advance(sizes, *sums, vectors[closest[np.searchsorted(closest, starts)]])
         totals[unsettled] = sums[0]
         if settled.all():

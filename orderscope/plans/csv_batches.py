@@ -34,12 +34,12 @@ def load_batches(records: DataFrame, store: Store) -> Snapshot:
         records = lookup(records, draft["loaded_batches"], "batch_id", "left_anti")
 
     # Stored by target, so that each table's writer reads only its own records.
-    judged = materialize(_judge(records), "target")
-    bad = judged.where(F.col("target") == _BAD)
+    checked = materialize(_check_records(records), "target")
+    bad = checked.where(F.col("target") == _BAD)
     verdicts = materialize(
-        aggregate(judged, "batch_id", records=F.count("*"), bad_records=F.count("problem"))
+        aggregate(checked, "batch_id", records=F.count("*"), bad_records=F.count("problem"))
     ).withColumn("accepted", F.col("bad_records") == 0)
-    loadable = lookup(judged, verdicts.where(~F.col("accepted")), "batch_id", "left_anti")
+    loadable = lookup(checked, verdicts.where(~F.col("accepted")), "batch_id", "left_anti")
 
     def load(table: str) -> DataFrame:
         own = loadable.where(F.col("target") == table)
@@ -58,7 +58,7 @@ def batch_report(loaded: Snapshot) -> DataFrame:
     return loaded["loaded_batches"].unionByName(loaded["rejected_batches"])
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _check_records(records: DataFrame) -> DataFrame:
     """Each record's `fields`, its first `problem` if it has one, and else its `target` table."""
     text = F.col("record_text")
     problem = F.when(F.isnull("fields"), "misplaced quote or line break")
@@ -83,7 +83,7 @@ def _first_problem(spec: TableSpec) -> Column:
 
 
 def _values(spec: TableSpec) -> list[Column]:
-    """The typed columns of records that `_judge` has found good."""
+    """The typed columns of records that `_check_records` has found good."""
     return [
         field_text(F.col("fields"), position).cast(kind).alias(name)
         for position, (name, kind) in enumerate(spec.columns.items())
@@ -95,8 +95,8 @@ def _row_measures(rows: DataFrame, spec: TableSpec) -> DataFrame:
     nulls = [F.isnull(name).cast("long") for name in spec.columns]
     lengths = [F.zeroifnull(F.length(name)) for name, kind in columns if kind == TEXT]
     amounts = [F.zeroifnull(name) for name, kind in columns if kind == MONEY]
-    measured = rows.select("batch_id", *(sum(terms, F.lit(0)) for terms in (nulls, lengths, amounts)))
-    return measured.toDF("batch_id", "nulls", "chars", "money")
+    sums = (sum(terms, F.lit(0)) for terms in (nulls, lengths, amounts))
+    return rows.select("batch_id", *sums).toDF("batch_id", "nulls", "chars", "money")
 
 
 def _with_totals(verdicts: DataFrame, measures: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keeping a stored orders table, and a monthly summary of it, current between full refreshes.
 
-Both are stored by purchase month. Updates mostly concern recent orders, so few months are rewritten.
+Both are stored by purchase month. Updates mostly concern recent orders, so they touch few months.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +30,8 @@ def store_orders(orders: DataFrame, store: Store) -> Snapshot:
         "last_changed_at": F.lit(None).cast(TIMESTAMP),
     }
     draft = store.draft()
-    draft.replace_parts("orders", orders.withColumns(untouched), _month_part(), draft.parts("orders"))
+    all_months = draft.parts("orders")
+    draft.replace_parts("orders", orders.withColumns(untouched), _month_part(), all_months)
     return draft.commit()
 
 
@@ -52,14 +53,14 @@ def merge_updates(updates: DataFrame, customers: DataFrame, store: Store) -> Sna
     into runs matters, and merging one again changes nothing.
     """
     draft = store.draft()
-    judged = materialize(with_rejection_reason(updates, customers))
+    checked = materialize(with_rejection_reason(updates, customers))
 
-    rejected = judged.where(F.isnotnull("reason")).dropDuplicates(["update_id"])
+    rejected = checked.where(F.isnotnull("reason")).dropDuplicates(["update_id"])
     if "rejected_updates" in draft:
         rejected = rejected.join(draft["rejected_updates"], "update_id", "left_anti")
     draft.append("rejected_updates", rejected)
 
-    accepted = judged.where(F.isnull("reason")).select(
+    accepted = checked.where(F.isnull("reason")).select(
         *_ORDERS.columns,
         F.col("update_id").alias("last_update_id"),
         F.col("changed_at").alias("last_changed_at"),

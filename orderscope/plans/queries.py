@@ -6,7 +6,7 @@ scratch folder and last as long as the application.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderscope.marketplace import Marketplace
+from orderscope.marketplace import DETAILS, Marketplace
 from orderscope.operators.profiling import row_counts
 from orderscope.plans import analytics_layer, csv_batches, exploration, order_updates, publishing
 from orderscope.reports import all_reports
@@ -20,6 +20,12 @@ def _store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_dir or scratch_path(spark))
 
 
+def _market_for_analysis(spark: SparkSession, data_dir: str) -> Marketplace:
+    """Shares all facts but the variety within orders, which only the order mart shows."""
+    details = {**DETAILS, "orders": ["customer", "items", "payments", "reviews"]}
+    return Marketplace.from_folder(spark, data_dir).sharing(**details)
+
+
 def load_csv_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -40,7 +46,7 @@ def publish_business_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store all business reports; one row per report with its size."""
-    market = Marketplace.from_folder(spark, data_dir).sharing()
+    market = _market_for_analysis(spark, data_dir)
     stored = publishing.publish_reports(market, _store(spark, output_dir))
     return row_counts(stored).toDF("report", "row_count")
 
@@ -49,7 +55,7 @@ def validate_business_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run and store all checks of the reports; one row per suite."""
-    market = Marketplace.from_folder(spark, data_dir).sharing()
+    market = _market_for_analysis(spark, data_dir)
     stored = publishing.validate_reports(market, all_reports(market), _store(spark, output_dir))
     return summarize_suites(stored["checks"])
 
@@ -66,7 +72,7 @@ def exploratory_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the table behind every exploratory chart; one row per number in them."""
-    market = Marketplace.from_folder(spark, data_dir).sharing()
+    market = _market_for_analysis(spark, data_dir)
     return exploration.chart_numbers(exploration.explore(market, _store(spark, output_dir)))
 
 

@@ -72,9 +72,8 @@ class Refresh:
         return publishing.publish_reports(self.market, self.store("reports"))
 
     def validate_business_reports(self) -> Frames:
-        stored = publishing.validate_reports(
-            self.market, self.store("reports").read(), self.store("report_checks"), self.known_issues
-        )
+        reports, store = self.store("reports").read(), self.store("report_checks")
+        stored = publishing.validate_reports(self.market, reports, store, self.known_issues)
         return {"checks": stored["checks"]}
 
     def publish_dashboard_marts(self) -> Frames:
@@ -118,7 +117,7 @@ def full_refresh(
     """Run or resume a refresh, and return each stage's completion and output rows.
 
     A malformed export or a broken constraint ends the run and leaves the later stores as they
-    were. Failed checks do not: they are stored for someone to judge.
+    were. Failed checks do not: they are stored for someone to look into.
     """
     refresh = Refresh(spark, csv_dir, output_dir, file_names, known_issues)
     progress, signature = refresh.store("progress"), refresh.input_signature()

@@ -135,7 +135,7 @@ def link_profiles(tables: Frames) -> DataFrame:
 
 
 def lookup_gaps(tables: Frames) -> DataFrame:
-    """The values that the `LOOKUPS` lack and the rows each affects: what to translate or geocode."""
+    """What to translate or geocode: the values that the `LOOKUPS` lack, and their rows."""
 
     def gaps(table: str, column: str, lookup_table: str) -> DataFrame:
         listed = tables[lookup_table].select(*TABLES[lookup_table].key).distinct().toDF(column)

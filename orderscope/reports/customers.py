@@ -85,8 +85,8 @@ def cohort_retention(market: Marketplace) -> DataFrame:
     ).orderBy("cohort_month", "month_number")
 
 
-def buyer_rfm(market: Marketplace) -> DataFrame:
-    """Recency, frequency and monetary value of every buyer, by falling value.
+def rfm_values(market: Marketplace) -> DataFrame:
+    """Recency, frequency and monetary value of every buyer.
 
     Recency is counted up to the day after the last purchase in the data, not up to today, so the
     result does not change with the day on which it is computed.
@@ -102,4 +102,10 @@ def buyer_rfm(market: Marketplace) -> DataFrame:
         (calendar_days_between("last_purchase", latest) + 1).alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("product_value").alias("monetary"),
-    ).orderBy(F.desc_nulls_first("monetary"), F.desc("frequency"), "customer_unique_id")
+    )
+
+
+def buyer_rfm(market: Marketplace) -> DataFrame:
+    """The `rfm_values` by falling value, after the buyers whose orders have no items."""
+    order = [F.desc_nulls_first("monetary"), F.desc("frequency"), "customer_unique_id"]
+    return rfm_values(market).orderBy(*order)

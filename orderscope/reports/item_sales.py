@@ -1,12 +1,13 @@
 """Sales of delivered items by any of their attributes: category, product, seller or state."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.numbers import money_sum, percent, ratio, rounded
 from orderscope.operators.reshape import aggregate
+from orderscope.sources.scratch import materialize
 
 TOP_ROWS = 20
 
@@ -52,13 +53,16 @@ def leaders(sales: DataFrame, count: int, *tie_break: str, share_places: int = 2
     return leading.withColumn("gmv_share", percent("product_gmv", total, share_places))
 
 
-def items_of_leaders(items: DataFrame, key: str, count: int) -> DataFrame:
-    """The items of the `count` best-selling keys, each with its key's `gmv_share`.
+def sales_of_leaders(
+    items: DataFrame, key: str, count: int, sales: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The `sales` of the `count` best-selling keys, each with its `gmv_share`.
 
-    Ranking needs only a sum per key, so the costlier figures are worked out for the leaders alone.
+    Ranking needs only a sum per key. The costlier figures are worked out for the leaders alone:
+    Spark applies the semi join where it reads the items, ahead of their other joins.
     """
-    leading = leaders(gmv_by(items, key), count, key, share_places=4)
-    return items.join(leading.select(key, "gmv_share"), key)
+    leading = materialize(leaders(materialize(gmv_by(items, key)), count, key, share_places=4))
+    return sales(items.join(leading, key, "left_semi")).join(leading.drop("product_gmv"), key)
 
 
 def review_and_rank_columns() -> list[Column | str]:

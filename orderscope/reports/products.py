@@ -6,9 +6,9 @@ from orderscope.functions.numbers import ratio, share_of_report
 from orderscope.marketplace import Marketplace
 from orderscope.reports.item_sales import (
     TOP_ROWS,
-    items_of_leaders,
     review_and_rank_columns,
     sales_by,
+    sales_of_leaders,
 )
 
 
@@ -33,15 +33,15 @@ def category_performance(market: Marketplace) -> DataFrame:
     ).orderBy("gmv_rank", "category")
 
 
-def product_sales(items: DataFrame, *carried: str) -> DataFrame:
-    """Sales and reviews of each product among the items; `carried` columns are kept."""
-    return sales_by(items, ["product_id", "category", *carried], {"active_sellers": "seller_id"})
+def product_sales(items: DataFrame) -> DataFrame:
+    """Sales and reviews of each product among the items."""
+    return sales_by(items, ["product_id", "category"], {"active_sellers": "seller_id"})
 
 
 def top_products(market: Marketplace, count: int = TOP_ROWS) -> DataFrame:
     """The products with the highest GMV; ties at the cut go to the smaller id."""
-    items = items_of_leaders(market.sold_items("product", "reviews"), "product_id", count)
-    report = product_sales(items, "gmv_share").select(
+    items = market.sold_items("product", "reviews")
+    report = sales_of_leaders(items, "product_id", count, product_sales).select(
         "product_id",
         "category",
         "orders",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderscope.functions.numbers import money_sum, percent, ratio
 from orderscope.marketplace import Marketplace
+from orderscope.operators.joins import lookup
 from orderscope.operators.reshape import aggregate, fill_months, side_by_side
 
 
@@ -60,8 +61,9 @@ def business_kpis(market: Marketplace) -> DataFrame:
         first_order_date=F.min("first_purchase").cast("date"),
         last_order_date=F.max("last_purchase").cast("date"),
     )
+    offers = market.sold_items().select("product_id", "seller_id").distinct()
     assortment = aggregate(
-        market.sold_items("product"),
+        lookup(offers, market.tables["products"], "product_id"),
         sold_sku_count=F.count_distinct("product_id"),
         active_sellers=F.count_distinct("seller_id"),
         known_active_categories=F.count_distinct("product_category_name"),

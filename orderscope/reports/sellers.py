@@ -14,24 +14,24 @@ from orderscope.operators.reshape import aggregate, side_by_side
 from orderscope.reports.item_sales import (
     TOP_ROWS,
     gmv_by,
-    items_of_leaders,
     review_and_rank_columns,
     sales_by,
+    sales_of_leaders,
 )
 from orderscope.sources.scratch import materialize
 
 CONCENTRATION_SIZES = (10, 50, 100)
 
 
-def seller_sales(items: DataFrame, *carried: str) -> DataFrame:
-    """Sales and reviews of each seller among the items; `carried` columns are kept."""
-    return sales_by(items, ["seller_id", *carried], {"sku_count": "product_id"})
+def seller_sales(items: DataFrame) -> DataFrame:
+    """Sales and reviews of each seller among the items."""
+    return sales_by(items, ["seller_id"], {"sku_count": "product_id"})
 
 
 def top_sellers(market: Marketplace, count: int = TOP_ROWS) -> DataFrame:
     """The sellers with the highest GMV; ties at the cut go to the smaller id."""
-    items = items_of_leaders(market.sold_items("reviews"), "seller_id", count)
-    report = seller_sales(items, "gmv_share").select(
+    items = market.sold_items("reviews")
+    report = sales_of_leaders(items, "seller_id", count, seller_sales).select(
         "seller_id",
         "orders",
         "items_sold",

@@ -140,10 +140,9 @@ def _records(lines: DataFrame) -> DataFrame:
         size=F.sum(F.octet_length("text")),
     ).withColumn("opening_parity", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2)
     runaway = (ended == 0) & (F.col("size") > MAX_RECORD_BYTES)
-    earlier = F.when(runaway, _malformed(F.col("file"), F.lit(": a quote is never closed")))
-    offsets = blocks.select(
-        "file", "block", opening, earlier.otherwise(F.sum(ended).over(in_file) - ended).alias("earlier")
-    )
+    unclosed = _malformed(F.col("file"), F.lit(": a quote is never closed"))
+    earlier = F.when(runaway, unclosed).otherwise(F.sum(ended).over(in_file) - ended)
+    offsets = blocks.select("file", "block", opening, earlier.alias("earlier"))
 
     is_last = F.col("parity") == opening
     placed = lookup(counted, offsets, ["file", "block"]).withColumn(
