@@ -1,7 +1,8 @@
 """Building small source folders, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,8 +10,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from orderscope.sources.schemas import CSV_RECORDS, MONEY, ORDER_UPDATES, TABLES, TIMESTAMP
 
@@ -39,6 +41,17 @@ def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(SPECS[table].schema))
 
 
+def source_frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), SPECS[table].schema)
+
+
+def frame_of(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of the rows, spread over several partitions. `columns` is a DDL text."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def write_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write a source folder in which every table that is not given is empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -90,7 +103,17 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    columns, expected = run_sql(statement, data_dir)
-    assert frame.columns == columns
-    assert_same_rows(frame.collect(), expected)
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
