@@ -20,7 +20,7 @@ SHARD_POINTS = 20_000
 MAX_PASSES = 100
 
 # Each pass tries these multiples of the step, to cross a flat stretch in few passes.
-_STRIDES = (1, 2, 8, 64, 512)
+_STRIDES = (1, 8, 64, 512)
 
 # The solver travels with its tasks, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(weiszfeld)

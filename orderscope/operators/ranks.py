@@ -48,7 +48,9 @@ def running_totals(
         for name in weights
     }
     placed = lookup(sliced, offsets, [*by, "_slice"], "left", match_nulls=True)
-    return placed.withColumns(before).drop("_slice")
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartitionById(tasks, "_slice").withColumns(before).drop("_slice")
 
 
 def with_position(

@@ -8,7 +8,7 @@ from orderscope.marketplace import Marketplace
 from orderscope.operators.joins import with_match_flag
 from orderscope.operators.percentiles import Percentile, median, summarize
 from orderscope.operators.reshape import aggregate
-from orderscope.reports.item_sales import TOP_ROWS, leaders, sales_by
+from orderscope.reports.item_sales import TOP_ROWS, leaders, sales_by, share_of_gmv
 from orderscope.sources.scratch import materialize
 
 
@@ -39,7 +39,8 @@ def customer_states(market: Marketplace) -> DataFrame:
 def top_cities(market: Marketplace, count: int = TOP_ROWS) -> DataFrame:
     """The cities with the highest GMV. One name in two states is two cities."""
     cities = materialize(sales_by_destination(market, "state", "city"))
-    return leaders(cities, count, "state", "city").withColumn("aov", ratio("product_gmv", "orders"))
+    derived = {"gmv_share": share_of_gmv(cities), "aov": ratio("product_gmv", "orders")}
+    return leaders(cities, count, "state", "city").withColumns(derived)
 
 
 def seller_states(market: Marketplace) -> DataFrame:

@@ -46,11 +46,14 @@ def gmv_by(items: DataFrame, key: str) -> DataFrame:
     return aggregate(items, key, product_gmv=money_sum("price"))
 
 
-def leaders(sales: DataFrame, count: int, *tie_break: str, share_places: int = 2) -> DataFrame:
-    """The `count` groups with the highest GMV, with their `gmv_share` of all groups' GMV."""
-    total = sales.agg(F.sum("product_gmv")).scalar()
-    leading = sales.orderBy(F.desc_nulls_last("product_gmv"), *tie_break).limit(count)
-    return leading.withColumn("gmv_share", percent("product_gmv", total, share_places))
+def leaders(sales: DataFrame, count: int, *tie_break: str) -> DataFrame:
+    """The `count` groups with the highest GMV."""
+    return sales.orderBy(F.desc_nulls_last("product_gmv"), *tie_break).limit(count)
+
+
+def share_of_gmv(all_sales: DataFrame, places: int = 2) -> Column:
+    """A row's percentage of the GMV of all groups, including those that a report cuts off."""
+    return percent("product_gmv", all_sales.agg(F.sum("product_gmv")).scalar(), places)
 
 
 def sales_of_leaders(
@@ -58,11 +61,13 @@ def sales_of_leaders(
 ) -> DataFrame:
     """The `sales` of the `count` best-selling keys, each with its `gmv_share`.
 
-    Ranking needs only a sum per key. The costlier figures are worked out for the leaders alone:
-    Spark applies the semi join where it reads the items, ahead of their other joins.
+    Ranking needs only a sum per key. The costlier figures are worked out for the leaders alone,
+    whose ids become a filter on the files that the items are read from.
     """
-    leading = materialize(leaders(materialize(gmv_by(items, key)), count, key, share_places=4))
-    return sales(items.join(leading, key, "left_semi")).join(leading.drop("product_gmv"), key)
+    ranking = materialize(gmv_by(items, key))
+    ids = [row[key] for row in leaders(ranking, count, key).collect()]
+    leading = sales(items.where(F.col(key).isin(ids)))
+    return leading.withColumn("gmv_share", share_of_gmv(ranking, places=4))
 
 
 def review_and_rank_columns() -> list[Column | str]:

@@ -65,7 +65,8 @@ def test_the_report_agrees_with_a_plain_parser(spark, sample_dir):
         values = [] if bad else [value for record in records for value in record]
         characters = sum(len(value) for value in values if isinstance(value, str))
         money = sum(value for value in values if isinstance(value, Decimal))
-        expected.append((batch_id, len(records), bad, not bad, values.count(None), characters, money))
+        totals = values.count(None), characters, money
+        expected.append((batch_id, len(records), bad, not bad, *totals))
     assert {row[3] for row in expected} == {True, False}
     assert rows(queries.load_csv_batches(spark, sample_dir)) == expected
 

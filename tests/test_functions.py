@@ -74,5 +74,6 @@ def test_student_t_agrees_with_published_tables(spark):
 def test_student_t_in_the_far_tail_and_without_freedom(spark):
     cases = [(1, 1e9), (5, 0.0), (1000, 500.0), (0, 1.0), (5, None)]
     frame = frame_of(spark, "degrees long, t double", cases)
-    p_values = [p for (p,) in frame.select(two_sided_p_value(F.col("t"), F.col("degrees"))).collect()]
+    tails = frame.select(two_sided_p_value(F.col("t"), F.col("degrees")))
+    p_values = [p_value for (p_value,) in tails.collect()]
     assert p_values == [pytest.approx(2 / math.pi / 1e9), 1.0, 0.0, None, None]

@@ -35,7 +35,7 @@ def test_null_keys_match_only_on_request(facts, dimension):
 
 
 def test_group_counts_reach_every_row_of_a_hot_key(spark):
-    frame = spark.range(9000).withColumn("key", F.when(F.col("id") < 8000, -1).otherwise(F.col("id")))
+    frame = spark.range(9000).withColumn("key", F.greatest("id", F.lit(7999)))
     counted = with_group_count(frame, "key", "even", spread_by="id", where=F.col("id") % 2 == 0)
     assert rows(counted.groupBy("even").count()) == [(0, 500), (1, 500), (4000, 8000)]
 

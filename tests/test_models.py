@@ -55,7 +55,8 @@ def test_delivery_times_beat_the_median_without_seeing_the_test_orders(spark, sa
 
     arrival = "order_delivered_customer_date"
     delay = F.when(F.col("order_id").isin(list(test.order_id)), 40).otherwise(0)
-    delayed = market.tables["orders"].withColumn(arrival, F.col(arrival) + F.make_dt_interval(delay))
+    later = F.col(arrival) + F.make_dt_interval(delay)
+    delayed = market.tables["orders"].withColumn(arrival, later)
     rerun = backtest(Marketplace(spark, {**market.tables, "orders": delayed}))["predictions"]
     columns = "order_id", "is_test", "predicted_days"
     assert rows(rerun, *columns) == rows(outputs["predictions"], *columns)

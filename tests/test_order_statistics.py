@@ -19,7 +19,7 @@ def awkward_groups() -> dict:
         "wide": random.lognormal(0, 12, 901) * random.choice([-1, 1], 901),
         "narrow": np.append(-16.65 + random.normal(0, 1e-7, 1500), [52.0, -44.0]),
         "adjacent": 1 + np.arange(700) * np.finfo(float).eps,
-        "on_cell_edges": 1024 + random.integers(-3, 4, 400) / 2 + random.integers(-1, 2, 400) / 2**13,
+        "on_cell_edges": 1024 + random.integers(-3, 4, (400, 2)) @ [0.5, 2**-13],
         "tied": np.append(np.zeros(600), random.integers(-2, 3, 300)),
         "extreme": np.array([-1.7e308, -5e-324, -0.0, 0.0, 5e-324, 1e300, 1.7e308]),
         "two": np.array([1.0, 2.0]),
@@ -39,7 +39,8 @@ def test_percentiles_are_exact_however_often_cells_are_divided(spark, monkeypatc
     assert result.keys() == groups.keys()
     for name, xs in groups.items():
         tolerance = 1e-12 if name in ("wide", "extreme") else 3e-16
-        assert list(result[name][1:]) == pytest.approx(np.quantile(xs, FRACTIONS), tolerance, 1e-320)
+        expected = pytest.approx(np.quantile(xs, FRACTIONS), rel=tolerance, abs=1e-320)
+        assert list(result[name][1:]) == expected
 
 
 def test_a_percentile_at_a_whole_position_is_that_very_value(spark):
@@ -49,7 +50,8 @@ def test_a_percentile_at_a_whole_position_is_that_very_value(spark):
 
 
 def test_summaries_keep_groups_and_columns_without_values(spark):
-    frame = frame_of(spark, "g string, x int, y int", [("a", 1, None), ("a", 4, None), ("b", None, 2)])
+    records = [("a", 1, None), ("a", 4, None), ("b", None, 2)]
+    frame = frame_of(spark, "g string, x int, y int", records)
     result = summarize(frame, "g", x=median("x"), n=F.count("*"), y=median("y"))
     assert rows(result) == [("a", 2.5, 2, None), ("b", None, 1, 2.0)]
     assert rows(summarize(frame.limit(0), n=F.count("*"), x=median("x"))) == [(0, None)]

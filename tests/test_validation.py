@@ -71,7 +71,10 @@ FAULTS = {
         },
     ),
     "check_geography_reports": (
-        {"seller_states": {"items_sold": "orders"}, "distance_summary": {"pairs_with_distance": "0"}},
+        {
+            "seller_states": {"items_sold": "orders"},
+            "distance_summary": {"pairs_with_distance": "0"},
+        },
         {"seller_state_items_match_overall", "geolocation_pairs_match_distance_pairs"},
     ),
     "check_seller_reports": (
