@@ -21,6 +21,9 @@ CORRECTED_NAMES = {
     "product_description_lenght": "product_description_length",
 }
 
+# This many binary digits tell coordinates apart that are about 100 metres from each other.
+_COORDINATE_DIGITS = 16
+
 
 def curate(raw: Frames) -> Frames:
     """The curated tables of a raw layer. No row of a copied table is repaired or dropped."""
@@ -53,6 +56,7 @@ def collapse_geolocation(geocodes: DataFrame) -> DataFrame:
     centers = percentiles(
         points,
         ZIP_PREFIX,
+        first_digits=_COORDINATE_DIGITS,
         geolocation_lat=median("geolocation_lat"),
         geolocation_lng=median("geolocation_lng"),
     )

@@ -89,8 +89,13 @@ def measure(figures: Mapping[str, Figure]) -> DataFrame:
     return side_by_side(*(aggregate(frame, **values) for frame, values in by_frame.items()))
 
 
-def run_checks(checks: Mapping[str, Check]) -> DataFrame:
-    """One row per check with both values, their difference and a status. A null value fails."""
+def run_checks(
+    checks: Mapping[str, Check], known: Mapping[str, KnownIssue] | None = None
+) -> DataFrame:
+    """One row per check with both values, their difference and a status.
+
+    A null value fails, and so does any difference other than 0 or the one `known` for the check.
+    """
     figures, rows = {}, []
     for name, check in checks.items():
         sides = {f"{name}_expected": check.expected, f"{name}_actual": check.actual}
@@ -106,8 +111,9 @@ def run_checks(checks: Mapping[str, Check]) -> DataFrame:
             }
         )
     difference = F.abs(F.col("expected_value") - F.col("actual_value")).cast(CHECK_VALUE)
-    outcome = {"difference": difference, "status": F.when(difference == 0, PASS).otherwise(FAIL)}
-    return measure(figures).select(rows_of(rows)).withColumns(outcome)
+    status = anomaly_status(known or {}, difference, amount=F.lit(None))
+    listed = measure(figures).select(rows_of(rows))
+    return listed.withColumns({"difference": difference, "status": status})
 
 
 def anomaly_status(known: Mapping[str, KnownIssue], anomalies: Column, amount: Column) -> Column:

@@ -3,6 +3,9 @@
 Parquet enforces none of them, so a job checks its rows before it publishes them.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +13,19 @@ from orderscope.frames import Frames, concurrently
 from orderscope.functions.conditions import any_of
 from orderscope.operators.joins import with_match_flag
 from orderscope.operators.profiling import orphan_keys, repeated_keys
-from orderscope.operators.reshape import aggregate
 from orderscope.sources.schemas import TableSpec
 from orderscope.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Violations:
+    """A table's rows, those that break any constraint, and those that break each."""
+
+    rows: int
+    violating_rows: int
+    by_constraint: Mapping[str, int]
+
+
 def violation_flags(table: DataFrame, spec: TableSpec, parents: Frames) -> DataFrame:
     """For every row of the table, one boolean per constraint: true where the row breaks it.
 
@@ -32,17 +43,12 @@ def violation_flags(table: DataFrame, spec: TableSpec, parents: Frames) -> DataF
     return table.select(*offenders, *missing)
 
 
-class Violations:
-    """A table's number of `rows`, its `violating_rows`, and those `by_constraint`."""
-
-    def __init__(self, table: DataFrame, spec: TableSpec, parents: Frames):
-        flags = violation_flags(table, spec, parents)
-        counts = aggregate(
-            flags,
-            rows=F.count("*"),
-            violating_rows=F.count_if(any_of(map(F.col, flags.columns))),
-            **{name: F.count_if(name) for name in flags.columns},
-        ).first()
-        self.rows: int = counts["rows"]
-        self.violating_rows: int = counts["violating_rows"]
-        self.by_constraint: dict[str, int] = {name: counts[name] for name in flags.columns}
+def count_violations(table: DataFrame, spec: TableSpec, parents: Frames) -> Violations:
+    """Check a table against its constraints. `parents` holds the tables that it refers to."""
+    flags = violation_flags(table, spec, parents)
+    rows, violating_rows, *counts = flags.agg(
+        F.count("*"),
+        F.count_if(any_of(map(F.col, flags.columns))),
+        *map(F.count_if, flags.columns),
+    ).first()
+    return Violations(rows, violating_rows, dict(zip(flags.columns, counts)))

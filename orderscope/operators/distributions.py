@@ -23,6 +23,9 @@ from orderscope.sources.scratch import materialize
 # For each column, the fractions of its lowest and its highest percentile to keep.
 Bounds = Mapping[str, tuple[float, float]]
 
+# With twice a sample's size and this many more expected, too few candidates has a chance of 1e-80.
+_SPARE_CANDIDATES = 200
+
 
 def sample_skewness(column: str) -> Column:
     """Aggregate: skewness corrected for sample size; null below 3 values and 0 for a constant."""
@@ -165,6 +168,11 @@ def extremes(
 def sample_rows(frame: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
     """A uniform sample of exactly `size` rows, or all if there are fewer.
 
-    Rows are drawn by a hash of their key, so the sample does not depend on how they are stored.
+    The rows with the smallest hashes of their unique `key` are drawn, so the sample does not depend
+    on how they are stored. Hashes far too large to be among those are filtered out first; otherwise
+    every task would send `size` rows to the one that makes the final cut.
     """
-    return frame.orderBy(F.xxhash64(F.lit(seed), *key), *key).limit(size)
+    lot = F.xxhash64(F.lit(seed), *key)
+    promising_share = (2 * size + _SPARE_CANDIDATES) / max(frame.count(), 1)
+    candidates = frame.where(lot / 2.0**64 + 0.5 <= promising_share)
+    return candidates.orderBy(lot, *key).limit(size)

@@ -21,9 +21,9 @@ from orderscope.sources.scratch import materialize
 # A cell with more rows than this is divided further, unless they all hold the same value.
 MAX_CELL_ROWS = 100_000
 
-# Leading binary digits that the values of a cell share, pass by pass. A double has 53, so a cell
-# has at most 2**11 subdivisions and one of the last pass at most 2**9 different values.
-CELL_DIGITS = (11, 22, 33, 44)
+# The values of a cell share their leading binary digits. Each pass adds this many of a double's 53,
+# so a cell has at most 2**11 subdivisions and there are at most four passes.
+DIGITS_PER_PASS = 11
 _DOUBLE_DIGITS = 53
 
 
@@ -46,16 +46,19 @@ def summarize(frame: DataFrame, *by: str, **measures: Column | Percentile) -> Da
     return both.select(*by, *measures)
 
 
-def percentiles(frame: DataFrame, *by: str, **wanted: Percentile) -> DataFrame:
+def percentiles(
+    frame: DataFrame, *by: str, first_digits: int = DIGITS_PER_PASS, **wanted: Percentile
+) -> DataFrame:
     """Exact, linearly interpolated percentiles of finite numbers, for each group that has any.
 
-    `frame` is read more than once, so materialize it first if it is costly to compute.
+    `frame` is read more than once, so materialize it first if it is costly to compute. Where the
+    values of a group are known to lie very close together, more `first_digits` save a pass.
     """
     columns = list(dict.fromkeys(percentile.column for percentile in wanted.values()))
     fractions = sorted({percentile.fraction for percentile in wanted.values()})
     stacked = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns)))
     values = frame.select(*by, stacked.alias("_column", "_value")).where(F.isnotnull("_value"))
-    found = _values_at(values, [*by, "_column"], fractions)
+    found = _values_at(values, [*by, "_column"], fractions, first_digits)
     measures = {
         name: _interpolated(columns.index(column), fraction)
         for name, (column, fraction) in wanted.items()
@@ -63,10 +66,12 @@ def percentiles(frame: DataFrame, *by: str, **wanted: Percentile) -> DataFrame:
     return aggregate(found, *by, **measures)
 
 
-def _values_at(values: DataFrame, series: Sequence[str], fractions: Collection[float]) -> DataFrame:
+def _values_at(
+    values: DataFrame, series: Sequence[str], fractions: Collection[float], first_digits: int
+) -> DataFrame:
     """The distinct values next to the wanted positions, each as a cell of its own."""
     candidates = values.withColumns({"_offset": F.lit(0), "_size": F.lit(None).cast("long")})
-    for digits in CELL_DIGITS:
+    for digits in range(first_digits, _DOUBLE_DIGITS, DIGITS_PER_PASS):
         divided = candidates.withColumn("_cell", _leading_digits(F.col("_value"), digits))
         cells = materialize(_wanted_cells(divided, series, fractions))
         candidates = lookup(

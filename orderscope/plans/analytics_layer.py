@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderscope.curation.tables import curate
 from orderscope.frames import Frames, concurrently
 from orderscope.marts.views import expose_curated_tables
-from orderscope.operators.constraints import Violations
+from orderscope.operators.constraints import Violations, count_violations
 from orderscope.operators.profiling import row_counts
 from orderscope.operators.reshape import constant_rows
 from orderscope.sources.schemas import TABLES
@@ -71,8 +71,10 @@ class Build:
 
 
 def _check(store: Store, layer: Frames, tables: list[str]) -> Build:
-    found = concurrently(store.spark, tables, lambda t: Violations(layer[t], TABLES[t], layer))
-    return Build(store, found)
+    def violations(table: str) -> Violations:
+        return count_violations(layer[table], TABLES[table], layer)
+
+    return Build(store, concurrently(store.spark, tables, violations))
 
 
 def build_analytics_layer(raw: Frames, store: Store) -> Build:

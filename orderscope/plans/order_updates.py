@@ -74,7 +74,8 @@ def merge_updates(updates: DataFrame, customers: DataFrame, store: Store) -> Sna
         .where(F.isnull("applied") | (version > F.col("applied")))
         .drop("applied")
     )
-    upsert(draft, "orders", materialize(newer), ["order_id"], _month_part())
+    # A correction may move an order from any month to another.
+    upsert(draft, "orders", materialize(newer), ["order_id"], _month_part(), draft.parts("orders"))
     return draft.commit()
 
 

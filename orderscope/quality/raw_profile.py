@@ -1,11 +1,11 @@
 """What a freshly loaded raw layer looks like, before any rule is enforced."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.frames import Frames, concurrently
 from orderscope.operators import profiling
-from orderscope.operators.reshape import aggregate_to_rows, rows_of, union_all, union_labelled
+from orderscope.operators.reshape import aggregate_to_rows, union_all, union_labelled
 from orderscope.sources.schemas import (
     DESCRIPTIVE_PRODUCT_FIELDS,
     ORDER_UPDATES,
@@ -78,33 +78,26 @@ def quality_report(spark: SparkSession, tables: Frames) -> DataFrame:
 
 
 def _findings(tables: Frames, name: str) -> DataFrame:
-    def listed(figures: DataFrame, subject: str, **measures: str) -> DataFrame:
-        return figures.select(
-            rows_of(
-                {"subject": subject, "measure": measure, "value": F.col(column)}
-                for measure, column in measures.items()
-            )
-        )
+    table = tables[name]
+    links = [_link_findings(tables, *link) for link in LINKS if link[0] == name]
+    gaps = [_lookup_findings(tables, *lookup) for lookup in LOOKUPS if lookup[0] == name]
+    return union_all([_sizes(table), _repeats(table, KEYS.get(name)), *links, *gaps])
+
+
+def _listed(figures: DataFrame, subject: Column) -> DataFrame:
+    """One row of named figures as one finding per figure."""
+    return figures.unpivot([], None, "measure", "value").withColumn("subject", subject)
+
+
+def _link_findings(tables: Frames, child: str, key: str, parent: str) -> DataFrame:
+    link = profiling.relationship_profile(tables[child], tables[parent], key, null_is_a_key=True)
+    childless = F.col("parent_keys_without_child").alias("missing_related_keys")
+    return _listed(link.select("unmatched_child_keys", childless), F.lit(key))
+
 
-    parts = [_sizes(tables[name]), _repeats(tables[name], KEYS.get(name))]
-    for child, key, parent in LINKS:
-        if child == name:
-            link = profiling.relationship_profile(
-                tables[child], tables[parent], key, null_is_a_key=True
-            )
-            parts.append(
-                listed(
-                    link,
-                    key,
-                    unmatched_child_keys="unmatched_child_keys",
-                    missing_related_keys="parent_keys_without_child",
-                )
-            )
-    for table, column, lookup_table in LOOKUPS:
-        if table == name:
-            gaps = lookup_profile(tables, table, column, lookup_table)
-            parts.append(listed(gaps, column, lookup_gaps="unmatched_child_keys"))
-    return union_all(parts)
+def _lookup_findings(tables: Frames, table: str, column: str, lookup_table: str) -> DataFrame:
+    link = lookup_profile(tables, table, column, lookup_table)
+    return _listed(link.select(F.col("unmatched_child_keys").alias("lookup_gaps")), F.lit(column))
 
 
 def _sizes(table: DataFrame) -> DataFrame:
@@ -119,8 +112,7 @@ def _sizes(table: DataFrame) -> DataFrame:
 def _repeats(table: DataFrame, key: tuple[str, ...] | None) -> DataFrame:
     figures = profiling.key_profile(table, key) if key else profiling.duplicate_rows(table)
     subject = F.when(F.col("measure") == "duplicate_rows", "*").otherwise("key")
-    listed = figures.drop("total_rows").unpivot([], None, "measure", "value")
-    return listed.withColumn("subject", subject)
+    return _listed(figures.drop("total_rows"), subject)
 
 
 def link_profiles(tables: Frames) -> DataFrame:

@@ -1,6 +1,6 @@
 """Changing some rows of a published table without rewriting all of it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 
@@ -8,24 +8,30 @@ from orderscope.sources.snapshots import Draft
 
 
 def part_labels(rows: DataFrame, part: Column) -> set[str]:
-    """The parts that the rows belong to. Parts are days or months, so there are few of them."""
+    """The parts that the rows belong to. Parts are weeks or months, so there are few of them."""
     return {label for (label,) in rows.select(part).distinct().collect()}
 
 
 def upsert(
-    draft: Draft, table: str, changes: DataFrame, key: Sequence[str], part: Column
+    draft: Draft,
+    table: str,
+    changes: DataFrame,
+    key: Sequence[str],
+    part: Column,
+    moving_from: Collection[str] = (),
 ) -> set[str]:
     """Replace or add one row per key, and return the parts that were rewritten for it.
 
-    Those are the parts that receive a row, and the parts that hold an older version of one.
-    `changes` is read several times, so it should be stored or cached.
+    Those are the parts that receive a row and the ones that lose a row. If a change can move a row
+    to another part, `moving_from` names the parts to search for its older version. `changes` is
+    read several times, so it should be stored.
     """
     if table not in draft:
         draft.replace_parts(table, changes, part)
         return set(draft.parts(table))
     keys = changes.select(*key)
-    outdated = draft[table].join(keys, list(key), "left_semi")
-    touched = part_labels(changes.unionByName(outdated), part)
+    outdated = draft.read_parts(table, moving_from).join(keys, list(key), "left_semi")
+    touched = part_labels(changes.unionByName(outdated) if moving_from else changes, part)
     if touched:
         kept = draft.read_parts(table, touched).join(keys, list(key), "left_anti")
         draft.replace_parts(table, changes.unionByName(kept), part, touched)

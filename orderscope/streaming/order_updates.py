@@ -1,5 +1,9 @@
 """Tables fed by the stream of order updates, in which a repeated `update_id` counts once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,18 +14,34 @@ from orderscope.functions.times import month_of
 from orderscope.operators.reshape import aggregate
 from orderscope.sources.schemas import TABLES
 from orderscope.sources.snapshots import Draft, Store
-from orderscope.streaming.sink import maintain, set_aside, upsert_batch
+from orderscope.sources.upserts import upsert
+from orderscope.streaming.sink import maintain, set_aside, stored
 
 _IDENTIFYING_COLUMNS = ["order_id", "order_status"]
 
 
+def first_copies(updates: DataFrame) -> DataFrame:
+    """Each update once, however often and however much later it comes again.
+
+    A stream's `dropDuplicates` sends all copies of an update to one task. So that a flood of copies
+    cannot hold up that task, those that are read together are dropped before the shuffle.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk["update_id"].to_numpy(), return_index=True)
+            yield chunk.take(firsts)
+
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+
+
 def order_state(updates: DataFrame) -> DataFrame:
     """Per order: its latest status and lateness, and when and how often it changed."""
     versions = updates.dropna(subset=_IDENTIFYING_COLUMNS).select(
         "update_id", "changed_at", "order_id", "order_status", rules.is_late().alias("is_late")
     )
     orders = aggregate(
-        versions.dropDuplicates(["update_id"]),
+        first_copies(versions),
         "order_id",
         updates=F.count("*"),
         first_changed_at=F.min("changed_at"),
@@ -46,8 +66,12 @@ def start_order_state(
     """
     week = F.trunc(F.col("first_changed_at").cast("date"), "week").cast("string")
 
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        upsert_batch(draft, "order_state", changed, ["order_id"], week)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        changes = stored(draft, batch)
+        # A late update can move an order to an earlier week, but nothing moves one to a later week.
+        earliest = changes.agg(F.min(week)).first()[0]
+        later = [part for part in draft.parts("order_state") if earliest and part > earliest]
+        upsert(draft, "order_state", changes, ["order_id"], week, moving_from=later)
 
     unusable = updates.where(any_null(_IDENTIFYING_COLUMNS))
     return [
@@ -66,7 +90,7 @@ def daily_status(updates: DataFrame) -> DataFrame:
         rules.is_late().alias("is_late"),
     )
     return aggregate(
-        changes.dropDuplicates(["update_id"]),
+        first_copies(changes),
         "change_date",
         "order_status",
         updates=F.count("*"),
@@ -81,7 +105,7 @@ def start_daily_status(
     """Maintain the table `daily_status`, correcting past days as late updates arrive."""
     month = month_of("change_date").cast("string")
 
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        upsert_batch(draft, "daily_status", changed, ["change_date", "order_status"], month)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        upsert(draft, "daily_status", stored(draft, batch), ["change_date", "order_status"], month)
 
     return [maintain(daily_status(updates), store, apply, interval)]

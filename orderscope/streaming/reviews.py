@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderscope.functions import rules
 from orderscope.operators.reshape import aggregate, union_all
 from orderscope.sources.snapshots import Draft, Store
-from orderscope.streaming.sink import maintain, upsert_batch
+from orderscope.sources.upserts import upsert
+from orderscope.streaming.sink import maintain, stored
 
 
 def reviewed_orders(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ def start_reviews_by_timeliness(
     """Maintain `reviewed_orders` and, for the months that change, `reviews_by_timeliness`."""
     month = F.col("month").cast("string")
 
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        touched = upsert_batch(draft, "reviewed_orders", changed, ["order_id"], month)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        touched = upsert(draft, "reviewed_orders", stored(draft, batch), ["order_id"], month)
         revised = satisfaction_by_timeliness(draft.read_parts("reviewed_orders", touched))
         draft.replace_parts("reviews_by_timeliness", revised, month, touched)
 

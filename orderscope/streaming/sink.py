@@ -1,13 +1,12 @@
 """Running a stream into a `Store`, exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderscope.sources.snapshots import Draft, Store
-from orderscope.sources.upserts import upsert
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
@@ -32,7 +31,7 @@ def maintain(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        draft = Store(batch.sparkSession, store.location).draft()
+        draft = store.draft()
         if batch_id > draft.notes.get("batch_id", -1):
             apply(draft, batch)
             draft.commit(batch_id=batch_id)
@@ -45,11 +44,9 @@ def maintain(
         return _start(writer, f"{store.location}/checkpoint", interval)
 
 
-def upsert_batch(
-    draft: Draft, table: str, batch: DataFrame, key: Sequence[str], part: Column
-) -> set[str]:
-    """`upsert` a micro-batch, which is first stored as `latest_changes` so that it runs once."""
-    return upsert(draft, table, draft.replace("latest_changes", batch), key, part)
+def stored(draft: Draft, batch: DataFrame) -> DataFrame:
+    """Keep a micro-batch as `latest_changes`, so that it runs once however often it is read."""
+    return draft.replace("latest_changes", batch)
 
 
 def set_aside(stream: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:

@@ -41,7 +41,7 @@ def run_all_suites(
 
     def run(suite: str) -> DataFrame:
         if suite != ANOMALY_SUITE:
-            return run_checks(REPORT_SUITES[suite](evidence))
+            return run_checks(REPORT_SUITES[suite](evidence), known)
         anomalies = F.col("anomalies").cast(CHECK_VALUE)
         return known_data_issues(evidence.market, known).select(
             "check_name",

@@ -2,7 +2,7 @@
 
 from orderscope.curation.tables import curate
 from orderscope.operators import profiling
-from orderscope.operators.constraints import Violations
+from orderscope.operators.constraints import count_violations
 from orderscope.quality.audit import audit
 from orderscope.sources.folder import read_raw_tables
 from orderscope.sources.schemas import TABLES
@@ -44,7 +44,8 @@ def test_a_row_counts_once_however_many_constraints_it_breaks(spark):
         item(None, 3, price=None),
         item(None, 3),
     ]
-    found = Violations(source_frame(spark, "order_items", items), TABLES["order_items"], parents)
+    table = source_frame(spark, "order_items", items)
+    found = count_violations(table, TABLES["order_items"], parents)
     assert (found.rows, found.violating_rows) == (5, 4)
     assert {name: count for name, count in found.by_constraint.items() if count} == {
         "primary_key": 2,

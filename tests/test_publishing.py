@@ -43,7 +43,7 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, store):
     def apply(*records):
         draft, changes = store.draft(), frame_of(spark, "id int, shelf string", records)
-        touched = upsert(draft, "stock", changes, ["id"], F.col("shelf"))
+        touched = upsert(draft, "stock", changes, ["id"], F.col("shelf"), draft.parts("stock"))
         return touched, draft.commit()
 
     _, before = apply((1, "a"), (2, "b"), (3, "c"))

@@ -86,7 +86,8 @@ def test_hypothesis_report(spark, request, folder):
 )
 def test_single_tests(spark, small_dir, query, name):
     samples = table_of("hypothesis_samples", small_dir)
-    assert list(query(spark, small_dir).first()) == closely(plain_test(samples[samples.name == name]))
+    expected = plain_test(samples[samples.name == name])
+    assert list(query(spark, small_dir).first()) == closely(expected)
 
 
 def test_distance_freight_test(spark, rough_dir):
@@ -122,7 +123,8 @@ def test_the_matrix_ranks_each_pair_on_its_own_complete_rows(spark):
     table = table.mask(random.random(table.shape) < 0.3).assign(constant=1.0)
     records = table.astype(object).where(table.notna(), None).to_numpy().tolist()
     frame = frame_of(spark, "a double, b double, c double, constant double", records)
-    expected, matrix = table.corr(method="spearman"), spearman_matrix(frame, frame.columns).collect()
+    expected = table.corr(method="spearman")
+    matrix = spearman_matrix(frame, frame.columns).collect()
     assert len(matrix) == 16
     for x, y, n, rho in matrix:
         assert n == len(table[[x, y]].dropna())

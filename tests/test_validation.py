@@ -51,6 +51,12 @@ def test_a_null_on_either_side_fails(spark):
     ]
 
 
+def test_any_check_can_have_a_known_issue(spark):
+    two_off = Check(count(spark.range(1)), count(spark.range(3)))
+    result = run_checks({"a": two_off, "b": two_off}, {"a": KnownIssue(2), "b": KnownIssue(3)})
+    assert rows(result, "check_name", "status") == [("a", "KNOWN_DATA_ISSUE"), ("b", "FAIL")]
+
+
 FAULTS = {
     "check_sales_reports": (
         {
