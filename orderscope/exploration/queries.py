@@ -59,13 +59,11 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The reliably located shipments. They are stored with a list of the `farthest_pairs`."""
+    """The reliably located shipments. On the side, the `farthest_pairs` go to `output_dir`."""
     market = Marketplace.from_folder(spark, data_dir).sharing(shipments=["location"])
-    outputs = {
-        "geo_pairs": distances.geo_pairs(market),
-        "farthest_pairs": distances.farthest_pairs(market),
-    }
-    return Store(spark, output_dir or scratch_path(spark)).publish(outputs)["geo_pairs"]
+    side_output = {"farthest_pairs": distances.farthest_pairs(market)}
+    Store(spark, output_dir or scratch_path(spark)).publish(side_output)
+    return distances.geo_pairs(market)
 
 
 def farthest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

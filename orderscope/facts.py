@@ -62,10 +62,15 @@ _ORDER_TOTALS = {
     "payments": ("payments", payment_totals),
     "reviews": ("reviews", review_totals),
 }
-
-# "variety" goes with "items" and keeps their distinct counts, which cost more than all their sums.
 ORDER_DETAILS = ("customer", *_ORDER_TOTALS, "variety")
 ITEM_DETAILS = ("product", "seller", "reviews")
+BUYER_DETAILS = ("items", "payments")
+SHIPMENT_DETAILS = ("location", "variety")
+
+
+def _variety_on_request(facts: DataFrame, details: Collection[str]) -> DataFrame:
+    """Counting distinct products and sellers costs more than all other item totals together."""
+    return facts if "variety" in details else facts.drop("unique_products_count", "sellers_count")
 
 
 def order_facts(tables: Frames, details: Collection[str]) -> DataFrame:
@@ -87,7 +92,7 @@ def order_facts(tables: Frames, details: Collection[str]) -> DataFrame:
     for detail, (table, totals) in _ORDER_TOTALS.items():
         if detail in details:
             facts = facts.join(totals(tables[table]), "order_id", "left")
-    return facts if "variety" in details else facts.drop("unique_products_count", "sellers_count")
+    return _variety_on_request(facts, details)
 
 
 def categorized_products(tables: Frames) -> DataFrame:
@@ -118,7 +123,7 @@ def item_facts(tables: Frames, orders: DataFrame, details: Collection[str]) -> D
 
 
 def buyer_facts(orders: DataFrame, details: Collection[str]) -> DataFrame:
-    """Order facts summed per buyer, with item and payment totals if among the `details`.
+    """Order facts summed per buyer, with the chosen `BUYER_DETAILS`.
 
     A buyer is a `customer_unique_id`; a `customer_id` is issued anew for each order.
     """
@@ -135,8 +140,10 @@ def buyer_facts(orders: DataFrame, details: Collection[str]) -> DataFrame:
     return aggregate(orders, "customer_unique_id", **measures)
 
 
-def shipment_facts(tables: Frames, orders: DataFrame) -> DataFrame:
-    """One row per order and seller, with the totals of its items and both addresses."""
+def shipment_facts(
+    tables: Frames, orders: DataFrame, details: Collection[str], area: BoundingBox
+) -> DataFrame:
+    """Per order and seller: item totals, both addresses and the chosen `SHIPMENT_DETAILS`."""
     destinations = orders.select(
         "order_id",
         "is_delivered",
@@ -145,7 +152,10 @@ def shipment_facts(tables: Frames, orders: DataFrame) -> DataFrame:
         "customer_state",
     )
     parcels = item_totals(tables["order_items"], "seller_id").drop("sellers_count")
-    return lookup(lookup(parcels, tables["sellers"], "seller_id"), destinations, "order_id")
+    shipments = lookup(lookup(parcels, tables["sellers"], "seller_id"), destinations, "order_id")
+    if "location" in details:
+        shipments = locate(shipments, tables["geolocation"], area)
+    return _variety_on_request(shipments, details)
 
 
 def locate(shipments: DataFrame, geolocation: DataFrame, area: BoundingBox) -> DataFrame:

@@ -51,14 +51,15 @@ class Hypothesis:
     y: str
     clustered_by_order: bool = False
 
-    def sample(self, market: Marketplace) -> DataFrame:
+    def sample(self, market: Marketplace, *also: str) -> DataFrame:
         """The rows that have both values, stored for the passes that ranking needs."""
-        return materialize(self.source(market).select("order_id", self.x, self.y).dropna())
+        return materialize(self.source(market).select(self.x, self.y, *also).dropna())
 
     def test(self, market: Marketplace) -> DataFrame:
         """One row with at least `n`, `rho` and a two-sided, uncorrected `p_value`."""
         if self.clustered_by_order:
-            return clustered_spearman_test(self.sample(market), self.x, self.y, "order_id")
+            pairs = self.sample(market, "order_id")
+            return clustered_spearman_test(pairs, self.x, self.y, "order_id")
         return spearman_test(self.sample(market), self.x, self.y)
 
 
@@ -110,7 +111,7 @@ def sample_summary(market: Marketplace) -> DataFrame:
 
     def profile(name: str) -> tuple[DataFrame, DataFrame]:
         hypothesis = hypotheses[name]
-        sample = hypothesis.sample(market)
+        sample = hypothesis.sample(market, "order_id")
         return describe(sample, [hypothesis.x, hypothesis.y]), fanout_profile(sample, "order_id")
 
     profiles = concurrently(market.spark, hypotheses, profile)

@@ -17,8 +17,8 @@ DETAILS = {
     "orders": facts.ORDER_DETAILS,
     "sold_items": facts.ITEM_DETAILS,
     "delivered_payments": (),
-    "buyers": ("items", "payments"),
-    "shipments": ("location",),
+    "buyers": facts.BUYER_DETAILS,
+    "shipments": facts.SHIPMENT_DETAILS,
 }
 
 # Details that come from a parent table. Asking for one leaves out the rows that lack that parent.
@@ -79,7 +79,7 @@ class Marketplace:
         return self._facts("buyers", details)
 
     def shipments(self, *details: str) -> DataFrame:
-        """Order and seller pairs of any status whose parties are known. Details: "location"."""
+        """Order and seller pairs of known parties, any status. Details: "location", "variety"."""
         return self._facts("shipments", details)
 
     def delivered_shipments(self, *details: str) -> DataFrame:
@@ -109,8 +109,6 @@ class Marketplace:
             case "buyers":
                 return facts.buyer_facts(self.delivered_orders("customer", *details), details)
             case "shipments":
-                shipments = facts.shipment_facts(self.tables, self.orders("customer"))
-                if "location" in details:
-                    return facts.locate(shipments, self.tables["geolocation"], self.area)
-                return shipments
+                orders = self.orders("customer")
+                return facts.shipment_facts(self.tables, orders, details, self.area)
         raise ValueError(f"Unknown kind of fact: {kind}")

@@ -75,7 +75,7 @@ def dashboard_order_categories(market: Marketplace) -> DataFrame:
 
 def dashboard_order_sellers(market: Marketplace) -> DataFrame:
     """One row per order and seller, with the distance between them where both are well located."""
-    return market.shipments("location").select(
+    return market.shipments("location", "variety").select(
         "order_id",
         "seller_id",
         "seller_city",

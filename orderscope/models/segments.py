@@ -15,7 +15,8 @@ SEGMENTS = 4
 SEEDS = (1, 2, 3)
 
 _MEASURES = ("recency_days", "frequency", "monetary")
-_VECTORS_PER_TASK = 250_000
+_VECTORS_PER_TASK = 100_000
+_FEWEST_TASKS = 8
 
 
 def rfm_segments(buyers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -55,7 +56,7 @@ def _learn_centers(buyers: DataFrame, vector: list[Column], segments: int) -> li
         return []
     # The seeded start depends on how rows are laid out, so the layout follows from the data alone.
     training = (
-        profiles.repartition(size // _VECTORS_PER_TASK + 1, *_MEASURES)
+        profiles.repartition(max(size // _VECTORS_PER_TASK, _FEWEST_TASKS), *_MEASURES)
         .sortWithinPartitions(*_MEASURES)
         .select(array_to_vector(F.array(*vector)).alias("features"), "buyers")
     )

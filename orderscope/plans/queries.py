@@ -21,8 +21,8 @@ def _store(spark: SparkSession, output_dir: str | None) -> Store:
 
 
 def _market_for_analysis(spark: SparkSession, data_dir: str) -> Marketplace:
-    """Shares all facts but the variety within orders, which only the order mart shows."""
-    details = {**DETAILS, "orders": ["customer", "items", "payments", "reviews"]}
+    """Shares all facts but the variety within orders, which only the marts show."""
+    details = {kind: set(available) - {"variety"} for kind, available in DETAILS.items()}
     return Marketplace.from_folder(spark, data_dir).sharing(**details)
 
 
