@@ -3,7 +3,7 @@
 Spark's `percentile` gathers all values of a group in one task. This module instead counts the
 values per narrow range, or cell, and keeps the few cells in which a wanted position falls. Cells
 that are still crowded are counted again in finer ones. Only the values of the last cells are
-shuffled and sorted, so the cost is two or three scans whatever the size of a group.
+shuffled and sorted, so the cost is two to five scans whatever the size of a group.
 """
 
 from collections.abc import Collection, Sequence

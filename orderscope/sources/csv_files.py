@@ -28,6 +28,8 @@ _INFERRED_TYPES = (BIGINT, DOUBLE, TIMESTAMP)
 def export_paths(csv_dir: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
     """Where each table's export lies: `<table>.csv`, unless `file_names` says otherwise."""
     names = {table: f"{table}.csv" for table in TABLES} | dict(file_names or {})
+    if unknown := names.keys() - TABLES.keys():
+        raise ValueError(f"File names given for unknown tables: {sorted(unknown)}")
     return {table: f"{csv_dir}/{names[table]}" for table in TABLES}
 
 
@@ -97,7 +99,9 @@ def read_texts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFram
     problem = _malformed(
         F.col("file"), F.lit(f": not {len(names)} UTF-8 fields in record "), F.col("record")
     )
-    records = _records(lines).where(F.col("record") > 0)
+    # The header's names do not matter, but a broken header may have swallowed records.
+    is_data = F.when(F.col("record") > 0, True).when(is_record(record), False).otherwise(problem)
+    records = _records(lines).where(is_data)
     split = records.select(fields.otherwise(problem).alias("fields"))
     return split.select(
         *(field_text(F.col("fields"), position).alias(name) for position, name in enumerate(names))

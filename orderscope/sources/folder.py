@@ -34,4 +34,5 @@ def stream_source(
     # A plain path would have to be a directory; a glob matches a single file as well.
     pattern = f"{data_dir}/{{{source}}}.parquet"
     reader = spark.readStream.schema(_SOURCES[source].schema)
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    # By default, Spark skips a file that is dated a week before the newest one it has read.
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)

@@ -96,6 +96,12 @@ def test_a_malformed_record_fails_the_read(spark, file_of, record):
         read_csv(spark, path, ALL_TYPES).collect()
 
 
+@pytest.mark.parametrize("content", ['"id,a,b\n1,x,y\n', "id,a,b\r1,x,y\r2,x,y"])
+def test_a_header_that_swallows_records_fails_the_read(spark, file_of, content):
+    with pytest.raises(Exception, match="in record 0"):
+        read_csv(spark, file_of(content), TWO_TEXTS).collect()
+
+
 def test_an_unclosed_quote_does_not_gather_the_rest_of_the_file(spark, file_of, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 500)
     path = file_of('id,a,b\n1,"x,y\n' + "2,x,y\n" * 1000)

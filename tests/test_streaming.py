@@ -1,6 +1,9 @@
 """Streams give the batch result whatever the order of arrival, and across crashes."""
 
+import os
 import random
+import time
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,7 +35,11 @@ def deliver(folder, streamed: list[str], number: int) -> None:
             directory = folder / f"{source_name(table)}.parquet"
             directory.mkdir(parents=True, exist_ok=True)
             share = records[number::DELIVERIES] if table in streamed else records
-            pq.write_table(arrow_table(table, share), directory / f"{number}.parquet")
+            path = directory / f"{number}.parquet"
+            pq.write_table(arrow_table(table, share), path)
+            # Later deliveries are dated further and further back, like files that were held up.
+            written = time.time() - number * timedelta(days=30).total_seconds()
+            os.utime(path, (written, written))
 
 
 @pytest.mark.parametrize("stream", STREAMED_TABLES, ids=lambda stream: stream.__name__)
