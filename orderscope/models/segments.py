@@ -62,8 +62,9 @@ def _learn_centers(buyers: DataFrame, vector: list[Column], segments: int) -> li
     )
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=100, tol=2e-3)
-        return means.fit(training)
+        # The block solver fails when there are fewer distinct vectors than segments.
+        means = KMeans(k=segments, weightCol="buyers", maxIter=100, tol=2e-3, solver="row")
+        return means.setSeed(seed).fit(training)
 
     models = concurrently(buyers.sparkSession, SEEDS, fit).values()
     best = min(models, key=lambda model: round(model.summary.trainingCost / size, 6))

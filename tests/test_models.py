@@ -97,7 +97,8 @@ def test_segments_are_compact_and_repeatable(spark, request, folder):
     assert rows(rfm_segments(segmented.drop("segment").repartition(7))) == rows(segmented)
 
 
-def test_identical_buyers_share_one_segment(spark):
+@pytest.mark.parametrize("spent, segment", [(-5, 0), (5, 1)])
+def test_fewer_kinds_of_buyers_than_segments(spark, spent, segment):
     columns = "id string, recency_days int, frequency long, monetary decimal(18,2)"
-    buyers = frame_of(spark, columns, [("a", 1, 1, None), ("b", 1, 1, 0), ("c", 1, 1, -5)])
-    assert rows(rfm_segments(buyers), "segment") == [(0,)] * 3
+    buyers = frame_of(spark, columns, [("a", 1, 1, None), ("b", 1, 1, 0), ("c", 1, 1, spent)])
+    assert rows(rfm_segments(buyers), "id", "segment") == [("a", 0), ("b", 0), ("c", segment)]
