@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.frames import Frames, LazyFrames
+from orderscope.frames import Frames
 from orderscope.functions.numbers import MONEY_TOTAL, money_sum
 from orderscope.marketplace import Marketplace
 from orderscope.marts import all_marts
@@ -16,9 +16,8 @@ from orderscope.marts.views import expose_marts
 from orderscope.operators.checks import KnownIssue, run_checks
 from orderscope.operators.reshape import aggregate, union_labelled
 from orderscope.reports import all_reports
-from orderscope.sources.scratch import materialize
 from orderscope.sources.snapshots import Snapshot, Store
-from orderscope.validation.control_totals import control_totals, headline_totals
+from orderscope.validation.control_totals import headline_totals
 from orderscope.validation.evidence import Evidence
 from orderscope.validation.known_issues import RECORDED_ISSUES
 from orderscope.validation.mart_checks import mart_checks
@@ -40,16 +39,11 @@ def publish_reports(market: Marketplace, store: Store) -> Snapshot:
 
 
 def validate_reports(
-    market: Marketplace,
-    reports: Frames,
-    store: Store,
-    known: Mapping[str, KnownIssue] = RECORDED_ISSUES,
+    evidence: Evidence, store: Store, known: Mapping[str, KnownIssue] = RECORDED_ISSUES
 ) -> Snapshot:
     """Store the `control_totals`, and all `checks` of the reports whatever their outcome."""
-    computed = control_totals(market.tables)
-    totals = LazyFrames(computed, lambda subject: materialize(computed[subject]))
-    checks = run_all_suites(Evidence(market, reports, totals), known)
-    return store.publish({"control_totals": headline_totals(totals), "checks": checks})
+    checks = run_all_suites(evidence, known)
+    return store.publish({"control_totals": headline_totals(evidence.totals), "checks": checks})
 
 
 def publish_marts(market: Marketplace, store: Store) -> Snapshot:
@@ -59,9 +53,9 @@ def publish_marts(market: Marketplace, store: Store) -> Snapshot:
     return marts
 
 
-def validate_marts(tables: Frames, marts: Frames, store: Store) -> Snapshot:
+def validate_marts(tables: Frames, marts: Frames, totals: Frames, store: Store) -> Snapshot:
     """Store all `checks` of the marts against the curated tables, whatever their outcome."""
-    return store.publish({"checks": run_checks(mart_checks(tables, marts, control_totals(tables)))})
+    return store.publish({"checks": run_checks(mart_checks(tables, marts, totals))})
 
 
 def mart_summary(marts: Frames) -> DataFrame:

@@ -13,6 +13,8 @@ from orderscope.reports import all_reports
 from orderscope.sources.folder import read_raw_tables, read_source
 from orderscope.sources.scratch import scratch_path
 from orderscope.sources.snapshots import Store
+from orderscope.validation.control_totals import stored_control_totals
+from orderscope.validation.evidence import Evidence
 from orderscope.validation.suites import summarize_suites
 
 
@@ -56,7 +58,8 @@ def validate_business_reports(
 ) -> DataFrame:
     """Run and store all checks of the reports; one row per suite."""
     market = _market_for_analysis(spark, data_dir)
-    stored = publishing.validate_reports(market, all_reports(market), _store(spark, output_dir))
+    evidence = Evidence(market, all_reports(market), stored_control_totals(market.tables))
+    stored = publishing.validate_reports(evidence, _store(spark, output_dir))
     return summarize_suites(stored["checks"])
 
 

@@ -23,6 +23,8 @@ from orderscope.quality.audit import audit
 from orderscope.quality.raw_profile import quality_report
 from orderscope.sources.csv_files import export_paths
 from orderscope.sources.snapshots import Store
+from orderscope.validation.control_totals import stored_control_totals
+from orderscope.validation.evidence import Evidence
 from orderscope.validation.known_issues import RECORDED_ISSUES
 
 log = logging.getLogger(__name__)
@@ -49,6 +51,10 @@ class Refresh:
     def market(self) -> Marketplace:
         return Marketplace(self.spark, self.store("analytics").read()).sharing()
 
+    @cached_property
+    def totals(self) -> Frames:
+        return stored_control_totals(self.market.tables)
+
     def load_raw_layer(self) -> Frames:
         location = self.store("raw").location
         return raw_layer.load_raw_layer(self.spark, self.csv_dir, location, self.file_names)
@@ -72,16 +78,16 @@ class Refresh:
         return publishing.publish_reports(self.market, self.store("reports"))
 
     def validate_business_reports(self) -> Frames:
-        reports, store = self.store("reports").read(), self.store("report_checks")
-        stored = publishing.validate_reports(self.market, reports, store, self.known_issues)
-        return {"checks": stored["checks"]}
+        evidence = Evidence(self.market, self.store("reports").read(), self.totals)
+        store = self.store("report_checks")
+        return {"checks": publishing.validate_reports(evidence, store, self.known_issues)["checks"]}
 
     def publish_dashboard_marts(self) -> Frames:
         return publishing.publish_marts(self.market, self.store("marts"))
 
     def validate_dashboard_marts(self) -> Frames:
-        marts = self.store("marts").read()
-        return publishing.validate_marts(self.market.tables, marts, self.store("mart_checks"))
+        marts, store = self.store("marts").read(), self.store("mart_checks")
+        return publishing.validate_marts(self.market.tables, marts, self.totals, store)
 
     def input_signature(self) -> str:
         """Changes with any export file's name, size or time, and with the known issues."""

@@ -12,6 +12,7 @@ from orderscope.functions import rules
 from orderscope.functions.numbers import money_sum
 from orderscope.operators.joins import lookup
 from orderscope.operators.reshape import aggregate, side_by_side
+from orderscope.sources.scratch import materialize
 
 
 def _delivered(tables: Frames) -> DataFrame:
@@ -115,6 +116,11 @@ def control_totals(tables: Frames) -> Frames:
     return LazyFrames(_TOTALS, lambda subject: _TOTALS[subject](tables))
 
 
+def stored_control_totals(tables: Frames) -> Frames:
+    """`control_totals` that are computed once, however many suites of checks use them."""
+    return LazyFrames(_TOTALS, lambda subject: materialize(_TOTALS[subject](tables)))
+
+
 def headline_totals(totals: Frames) -> DataFrame:
     """The control totals that a reader would hold any report or dashboard against."""
     return side_by_side(
