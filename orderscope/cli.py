@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from orderscope.plans import exploration, raw_layer, refresh
 from orderscope.session import build_session
 from orderscope.sources.csv_files import export_tables
 from orderscope.sources.folder import read_raw_tables
-from orderscope.sources.snapshots import Store
+from orderscope.sources.snapshots import NothingPublishedError, Store
 from orderscope.validation.known_issues import RECORDED_ISSUES
 
 # The stores under an output folder, and the prefix that their tables get in SQL.
@@ -124,6 +125,12 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     export_tables(spark, read_raw_tables(spark, args.data_dir), args.csv_dir)
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the directories of a store that its current state no longer uses."""
+    for directory in Store(spark, args.store_dir).superseded_directories():
+        print(directory)
+
+
 def _print_catalog() -> None:
     for area in AREAS:
         print(area)
@@ -179,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_hypotheses, "output_dir")
     command(_sql, "output_dir", "statement")
     command(_export, "data_dir", "csv_dir")
+    command(_superseded, "store_dir")
     running = command(_run)
     running.add_argument("name", choices=all_queries(), metavar="name")
     running.add_argument("data_dir")
@@ -195,4 +203,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderscope").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    return args.action(spark, args) or 0
+    try:
+        return args.action(spark, args) or 0
+    except (AnalysisException, NothingPublishedError, raw_layer.MalformedExportError) as error:
+        logging.getLogger(__name__).error("%s", error)
+        return 1

@@ -23,15 +23,14 @@ def lookup(
     the key as well as on the key guarantees that, wherever the lookup stands in a plan.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    theirs = {key: f"_dimension_{key}" for key in ["_key_hash", *keys]}
-    condition = [
+    theirs = {key: f"_dimension_{key}" for key in keys}
+    same_keys = [
         F.col(own).eqNullSafe(F.col(other)) if match_nulls else F.col(own) == F.col(other)
         for own, other in theirs.items()
     ]
-    renamed = dimension.withColumn("_key_hash", key_hash).withColumnsRenamed(theirs)
-    joined = rows.withColumn("_key_hash", key_hash).join(renamed, condition, how)
-    return joined.drop("_key_hash", *theirs.values())
+    same_hash = F.hash(*keys) == F.hash(*theirs.values())
+    joined = rows.join(dimension.withColumnsRenamed(theirs), [*same_keys, same_hash], how)
+    return joined.drop(*theirs.values())
 
 
 def with_match_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

@@ -17,15 +17,17 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop_path(f"{self.location}/{name}")
 
+    def _name(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.location}/")
+
     def names(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob, in alphabetical order."""
-        matches = self._system.globStatus(self._path(pattern))
-        return [match.getPath().getName() for match in matches or ()]
+        """The paths that match a glob, relative to this folder and in alphabetical order."""
+        return [self._name(match) for match in self._system.globStatus(self._path(pattern)) or ()]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of `names`, without fetching the others."""
         matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return self._name(matches[len(matches) - 1]) if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))

@@ -6,6 +6,7 @@ stops changes nothing for them, and a query that is running keeps the state it s
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from typing import Any
@@ -138,3 +139,16 @@ class Store:
         draft = Draft(self, self.latest().version + 1, {}, {})
         concurrently(self.spark, tables, lambda name: draft.replace(name, tables[name]))
         return draft.commit()
+
+    def superseded_directories(self) -> list[str]:
+        """What earlier states and failed jobs left behind; removable once nobody reads those."""
+        current, root = self.latest(), Folder(self.spark, self.location)
+        used = {directory for table in current for directory in current.parts(table).values()}
+        partly_used = {posixpath.dirname(directory) for directory in used}
+        written = []
+        for directory in root.names("*/[0-9]*-*"):
+            # A directory of a later version belongs to a draft that may yet be published.
+            if int(posixpath.basename(directory).partition("-")[0]) <= current.version:
+                split = directory in partly_used
+                written += root.names(f"{directory}/{_PART_COLUMN}=*") if split else [directory]
+        return [f"{self.location}/{directory}" for directory in written if directory not in used]

@@ -29,6 +29,8 @@ def test_a_reader_keeps_the_state_it_started_with(spark, store):
     store.publish({"a": spark.range(3)})
     assert (earlier["a"].count(), store.read()["a"].count()) == (1, 3)
     assert list(store.read()) == ["a"]
+    superseded = [f"{store.location}/{earlier.parts(name)['all']}" for name in "ab"]
+    assert store.superseded_directories() == superseded
 
 
 def test_the_slower_of_two_writers_is_refused(spark, store):
@@ -53,6 +55,10 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, store):
     assert after.parts("stock")["a"] == before.parts("stock")["a"]
     assert rows(after["stock"]) == [(1, "a"), (2, "c"), (3, "c"), (4, "d")]
 
+    store.draft().replace("stock", spark.range(1))
+    superseded = [f"{store.location}/{before.parts('stock')[shelf]}" for shelf in "bc"]
+    assert store.superseded_directories() == superseded
+
 
 def test_a_rejected_build_keeps_the_published_layer(spark, small_dir, rough_dir, store):
     assert build_analytics_layer(read_raw_tables(spark, small_dir), store).published

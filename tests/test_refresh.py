@@ -91,3 +91,8 @@ def test_a_single_query_is_listed_run_and_stored(spark, small_dir, store, capsys
     assert main(["run", "payment_methods", small_dir, store.location]) == 0
     assert "credit_card" in capsys.readouterr().out
     assert list(store.read()) == ["payment_methods"]
+
+
+def test_missing_input_is_an_error_status(spark, tmp_path, caplog):
+    assert main(["refresh", str(tmp_path), str(tmp_path)]) == main(["explore", str(tmp_path)]) == 1
+    assert "Path does not exist" in caplog.text and "Nothing has been published" in caplog.text

@@ -37,7 +37,7 @@ def plan_of(frame: DataFrame) -> str:
 def split_join_keys(frame: DataFrame) -> set[str]:
     """Run a query and return the keys of the joins in which Spark split a hot partition."""
     frame.collect()
-    return set(re.findall(r"Join\(skew=true\) \[(?:_key_hash#\w+, )?(\w+)#", plan_of(frame)))
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(frame)))
 
 
 def largest_partition_share(frame: DataFrame, column: str) -> float:
