@@ -17,11 +17,15 @@ from orderscope.sources.scratch import materialize
 
 VALUE_FEATURES = ("items_count", "product_gmv", "freight_value", "freight_to_gmv_ratio")
 TIMING_FEATURES = ("delivery_time_days", "delivery_deviation_days")
+
+# Features with many different values come first: their ranks may need a shuffle to be joined back,
+# and rows are still narrow then.
 CORRELATED_FEATURES = (
-    "items_count",
+    "delivery_time_days",
     "product_gmv",
     "freight_value",
-    *TIMING_FEATURES,
+    "delivery_deviation_days",
+    "items_count",
     "avg_order_review_score",
 )
 

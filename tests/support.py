@@ -8,12 +8,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderscope.definitions import definition
 from orderscope.sources.schemas import CSV_RECORDS, MONEY, ORDER_UPDATES, TABLES, TIMESTAMP
 
 SPECS = {**TABLES, "order_updates": ORDER_UPDATES, "csv_records": CSV_RECORDS}
@@ -72,6 +74,12 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def table_of(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of one of the SQL definitions."""
+    columns, records = run_sql(definition(name), data_dir)
+    return pd.DataFrame(records, columns=columns)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns of all rows, in a fixed order."""
     selected = frame.select(*columns) if columns else frame

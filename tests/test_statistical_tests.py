@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from orderscope.definitions import definition
 from orderscope.inference import hypotheses, queries
 from orderscope.operators import correlation
 from orderscope.operators.correlation import (
@@ -18,7 +17,7 @@ from orderscope.operators.correlation import (
     with_holm_correction,
 )
 from tests.builders import order, review
-from tests.support import by_key, frame_of, rows, run_sql
+from tests.support import by_key, frame_of, rows, table_of
 
 
 def t_tails(t: float, degrees: int) -> float:
@@ -49,11 +48,6 @@ def clustered_test(sample: pd.DataFrame) -> list:
     return [n, clusters, fit[1], error, t_tails(fit[1] / error, clusters - 1)]
 
 
-def table_of(name: str, data_dir: str) -> pd.DataFrame:
-    columns, records = run_sql(definition(name), data_dir)
-    return pd.DataFrame(records, columns=columns)
-
-
 def closely(values: list):
     return pytest.approx(values, rel=1e-7, abs=0)
 

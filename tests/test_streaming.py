@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderscope.definitions import definition
+from orderscope.sources.folder import stream_source
 from orderscope.sources.snapshots import Draft
 from orderscope.streaming import queries
+from orderscope.streaming.order_updates import start_daily_status
 from orderscope.streaming.sink import STATE_SETTINGS
 from tests.rough_data import rough_tables
 from tests.support import SPECS, arrow_table, assert_same_rows, run_sql, settings, source_name
@@ -35,11 +37,12 @@ def deliver(folder, streamed: list[str], number: int) -> None:
             directory = folder / f"{source_name(table)}.parquet"
             directory.mkdir(parents=True, exist_ok=True)
             share = records[number::DELIVERIES] if table in streamed else records
-            path = directory / f"{number}.parquet"
+            path = directory / "_unfinished"
             pq.write_table(arrow_table(table, share), path)
             # Later deliveries are dated further and further back, like files that were held up.
             written = time.time() - number * timedelta(days=30).total_seconds()
             os.utime(path, (written, written))
+            path.rename(directory / f"{number}.parquet")
 
 
 @pytest.mark.parametrize("stream", STREAMED_TABLES, ids=lambda stream: stream.__name__)
@@ -70,3 +73,20 @@ def test_crashes_around_a_commit_neither_lose_nor_double_rows(spark, tmp_path, m
         unusable = "FROM order_updates WHERE order_id IS NULL OR order_status IS NULL"
         set_aside = spark.read.parquet(str(output_dir / "set_aside" / "rows"))
         assert_same_rows(set_aside.collect(), run_sql(unusable, data_dir)[1])
+
+
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, store):
+    data_dir = tmp_path / "data"
+    deliver(data_dir, ["order_updates"], 0)
+    updates = stream_source(spark, str(data_dir), "order_updates", batch_bytes=1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        (query,) = start_daily_status(updates, store, interval="100 milliseconds")
+    try:
+        for number in range(1, DELIVERIES):
+            deliver(data_dir, ["order_updates"], number)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.read().version == DELIVERIES
+    expected = run_sql(definition("stream_daily_status"), data_dir)[1]
+    assert_same_rows(store.read()["daily_status"].collect(), expected)
