@@ -1,13 +1,12 @@
 """Sales of delivered items by any of their attributes: category, product, seller or state."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.numbers import money_sum, percent, ratio, rounded
 from orderscope.operators.reshape import aggregate
-from orderscope.sources.scratch import materialize
 
 TOP_ROWS = 20
 
@@ -56,18 +55,13 @@ def share_of_gmv(all_sales: DataFrame, places: int = 2) -> Column:
     return percent("product_gmv", all_sales.agg(F.sum("product_gmv")).scalar(), places)
 
 
-def sales_of_leaders(
-    items: DataFrame, key: str, count: int, sales: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The `sales` of the `count` best-selling keys, each with its `gmv_share`.
+def is_leader(ranking: DataFrame, key: str, count: int) -> Column:
+    """Whether a row's key is among the `count` best-selling ones of a stored `gmv_by`.
 
-    Ranking needs only a sum per key. The costlier figures are worked out for the leaders alone,
-    whose ids become a filter on the files that the items are read from.
+    Ranking needs only a sum per key. With this filter, which reaches the files that items are read
+    from, the costlier figures are worked out for the leaders alone.
     """
-    ranking = materialize(gmv_by(items, key))
-    ids = [row[key] for row in leaders(ranking, count, key).collect()]
-    leading = sales(items.where(F.col(key).isin(ids)))
-    return leading.withColumn("gmv_share", share_of_gmv(ranking, places=4))
+    return F.col(key).isin([row[key] for row in leaders(ranking, count, key).collect()])
 
 
 def review_and_rank_columns() -> list[Column | str]:

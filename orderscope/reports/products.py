@@ -6,10 +6,13 @@ from orderscope.functions.numbers import ratio, share_of_report
 from orderscope.marketplace import Marketplace
 from orderscope.reports.item_sales import (
     TOP_ROWS,
+    gmv_by,
+    is_leader,
     review_and_rank_columns,
     sales_by,
-    sales_of_leaders,
+    share_of_gmv,
 )
+from orderscope.sources.scratch import materialize
 
 
 def category_performance(market: Marketplace) -> DataFrame:
@@ -40,15 +43,17 @@ def product_sales(items: DataFrame) -> DataFrame:
 
 def top_products(market: Marketplace, count: int = TOP_ROWS) -> DataFrame:
     """The products with the highest GMV; ties at the cut go to the smaller id."""
-    items = market.sold_items("product", "reviews")
-    report = sales_of_leaders(items, "product_id", count, product_sales).select(
+    sold = gmv_by(market.sold_items(), "product_id")
+    ranking = materialize(sold.join(market.tables["products"], "product_id", "left_semi"))
+    items = market.sold_items("product", "reviews").where(is_leader(ranking, "product_id", count))
+    report = product_sales(items).select(
         "product_id",
         "category",
         "orders",
         "items_sold",
         "active_sellers",
         "product_gmv",
-        "gmv_share",
+        share_of_gmv(ranking, places=4).alias("gmv_share"),
         "aiv",
         *review_and_rank_columns(),
     )

@@ -14,9 +14,10 @@ from orderscope.operators.reshape import aggregate, side_by_side
 from orderscope.reports.item_sales import (
     TOP_ROWS,
     gmv_by,
+    is_leader,
     review_and_rank_columns,
     sales_by,
-    sales_of_leaders,
+    share_of_gmv,
 )
 from orderscope.sources.scratch import materialize
 
@@ -30,14 +31,15 @@ def seller_sales(items: DataFrame) -> DataFrame:
 
 def top_sellers(market: Marketplace, count: int = TOP_ROWS) -> DataFrame:
     """The sellers with the highest GMV; ties at the cut go to the smaller id."""
-    items = market.sold_items("reviews")
-    report = sales_of_leaders(items, "seller_id", count, seller_sales).select(
+    ranking = materialize(gmv_by(market.sold_items(), "seller_id"))
+    items = market.sold_items("reviews").where(is_leader(ranking, "seller_id", count))
+    report = seller_sales(items).select(
         "seller_id",
         "orders",
         "items_sold",
         "sku_count",
         "product_gmv",
-        "gmv_share",
+        share_of_gmv(ranking, places=4).alias("gmv_share"),
         "aiv",
         ratio("product_gmv", "orders").alias("avg_seller_gmv_per_order"),
         *review_and_rank_columns(),

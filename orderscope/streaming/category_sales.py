@@ -6,42 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderscope.facts import categorized_products
 from orderscope.frames import Frames
+from orderscope.functions import rules
 from orderscope.functions.numbers import money_sum
 from orderscope.marketplace import Marketplace
-from orderscope.operators.reshape import aggregate
+from orderscope.operators.joins import lookup
+from orderscope.operators.reshape import aggregate, union_all
 from orderscope.sources.snapshots import Draft, Store
 from orderscope.streaming.sink import maintain
 
 
+def _totals(sales: DataFrame, key: str) -> DataFrame:
+    return aggregate(
+        sales,
+        "month",
+        key,
+        items_sold=F.sum("items_sold"),
+        product_gmv=money_sum("product_gmv"),
+        freight_value=money_sum("freight_value"),
+    )
+
+
+def _product_sales(items: DataFrame, tables: Frames) -> DataFrame:
+    """The delivered ones of some items, summed per month and product before they get a category."""
+    sold = Marketplace(items.sparkSession, ChainMap({"order_items": items}, tables)).sold_items()
+    sales = sold.withColumns({"items_sold": F.lit(1), "product_gmv": F.col("price")})
+    categories = categorized_products(tables).withColumn("category", rules.category_label())
+    return lookup(_totals(sales, "product_id"), categories, "product_id")
+
+
 def start_category_sales(
     items: DataFrame, tables: Frames, store: Store, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Maintain the table `category_sales` against the fixed orders, products and categories.
 
     Sums need no state besides the stored totals. Each micro-batch is therefore joined as a batch,
-    where Spark can adapt the joins to its size and split a hot product, and added to those totals.
+    where Spark can adapt the joins to its size, and is then added to those totals.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        market = Marketplace(batch.sparkSession, ChainMap({"order_items": batch}, tables))
-        sales = market.sold_items("product").select(
-            "month",
-            "category",
-            F.lit(1).alias("items_sold"),
-            F.col("price").alias("product_gmv"),
-            "freight_value",
-        )
-        if "category_sales" in draft:
-            sales = sales.unionByName(draft["category_sales"])
-        totals = aggregate(
-            sales,
-            "month",
-            "category",
-            items_sold=F.sum("items_sold"),
-            product_gmv=money_sum("product_gmv"),
-            freight_value=money_sum("freight_value"),
-        )
-        draft.replace("category_sales", totals)
+        so_far = [draft["category_sales"]] if "category_sales" in draft else []
+        sales = union_all([_product_sales(batch, tables), *so_far])
+        draft.replace("category_sales", _totals(sales, "category"))
 
     return [maintain(items, store, apply, interval)]
