@@ -46,15 +46,14 @@ def is_record(text: Column, fields: int | None = None) -> Column:
 
 
 def split_record(text: Column) -> Column:
-    """The fields of a well-formed record, still quoted as they were written."""
-    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The contents of a well-formed record's fields. Only an unquoted empty field is null."""
 
+    def content(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).when(field != "", field)
 
-def field_text(fields: Column, position: int) -> Column:
-    """The content of one field of a `split_record`. Only an unquoted empty field is null."""
-    field = F.get(fields, position)
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(fields, content)
 
 
 def parse_value(text: Column, kind: DataType, notation: Notation) -> Column:
@@ -62,7 +61,7 @@ def parse_value(text: Column, kind: DataType, notation: Notation) -> Column:
     if kind == TEXT:
         return text
     value = text.try_cast(kind)
-    well_written = text.rlike(rf"\A{notation[kind]}\z")
     if kind == DOUBLE:
-        well_written &= F.abs(value) < float("inf")
-    return F.when(well_written, value)
+        # Too large a number is cast to infinity, the only value that this remainder does not keep.
+        value = F.nanvl(value % float("inf"), F.lit(None))
+    return F.when(text.rlike(rf"\A{notation[kind]}\z"), value)

@@ -31,15 +31,12 @@ def geometric_medians(frame: DataFrame, key: str, x: str, y: str) -> DataFrame:
     points = materialize(frame.select(key, x, y).toDF(key, "x", "y").dropna().distinct())
     sizes = aggregate(points, key, shards=F.ceil(F.count("*") / SHARD_POINTS))
     large = materialize(sizes.where(F.col("shards") > 1))
-    shards = aggregate(
-        lookup(points, large, key, "left", match_nulls=True),
-        key,
-        F.pmod(F.xxhash64("x", "y"), "shards").alias("shard"),
-        members=F.sort_array(F.collect_list(F.struct("x", "y"))),
-    )
-    solved = materialize(
-        shards.select(key, "shard", _solve("members.x", "members.y").alias("solution"))
-    )
+    shard = F.pmod(F.xxhash64("x", "y"), "shards")
+    sharded = lookup(points, large, key, "left").withColumn("shard", shard)
+    # Lists would not shrink before a shuffle, so they are built only after it.
+    members = {axis: F.collect_list(axis) for axis in "xy"}
+    shards = aggregate(sharded.repartition(key, "shard"), key, "shard", **members)
+    solved = materialize(shards.select(key, "shard", _solve("x", "y").alias("solution")))
     results = [solved.where(F.isnull("shard")).select(key, "solution.*")]
     trials = aggregate(
         solved.where(F.isnotnull("shard")),
@@ -89,7 +86,8 @@ def _solve(xs: str, ys: str) -> Column:
     @F.pandas_udf("points long, center_x double, center_y double, total_distance double")
     def solve(x: pd.Series, y: pd.Series) -> pd.DataFrame:
         sizes = x.map(len).to_numpy()
-        points = np.concatenate(x.to_numpy()) + 1j * np.concatenate(y.to_numpy())
+        # Sorted, so that the order in which points arrive does not show in the last digits.
+        points = np.concatenate([np.sort(real + 1j * imaginary) for real, imaginary in zip(x, y)])
         centers, totals = weiszfeld.solve(points, sizes)
         found = {"center_x": centers.real, "center_y": centers.imag, "total_distance": totals}
         return pd.DataFrame({"points": sizes, **found})

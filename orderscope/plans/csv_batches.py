@@ -10,13 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.frames import concurrently
-from orderscope.functions.csv_text import (
-    CANONICAL,
-    field_text,
-    is_record,
-    parse_value,
-    split_record,
-)
+from orderscope.functions.csv_text import CANONICAL, is_record, parse_value, split_record
 from orderscope.functions.numbers import money_sum
 from orderscope.operators.joins import lookup
 from orderscope.operators.reshape import aggregate, union_all
@@ -76,7 +70,7 @@ def _first_problem(spec: TableSpec) -> Column:
     problem = F.when(F.size("fields") != len(spec.columns), "wrong number of fields")
     for position, (name, kind) in enumerate(spec.columns.items()):
         if kind != TEXT:
-            text = field_text(F.col("fields"), position)
+            text = F.get("fields", position)
             unreadable = text.isNotNull() & parse_value(text, kind, CANONICAL).isNull()
             problem = problem.when(unreadable, f"invalid {name}")
     return problem
@@ -85,7 +79,7 @@ def _first_problem(spec: TableSpec) -> Column:
 def _values(spec: TableSpec) -> list[Column]:
     """The typed columns of records that `_check_records` has found good."""
     return [
-        field_text(F.col("fields"), position).cast(kind).alias(name)
+        F.get("fields", position).cast(kind).alias(name)
         for position, (name, kind) in enumerate(spec.columns.items())
     ]
 

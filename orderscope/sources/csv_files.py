@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from orderscope.frames import Frames, concurrently
-from orderscope.functions.csv_text import COMMON, field_text, is_record, parse_value, split_record
+from orderscope.functions.csv_text import COMMON, is_record, parse_value, split_record
 from orderscope.operators.joins import lookup
 from orderscope.operators.reshape import aggregate
 from orderscope.sources.schemas import BIGINT, DOUBLE, TABLES, TEXT, TIMESTAMP
@@ -22,7 +22,8 @@ MALFORMED = "Malformed CSV"
 # So much text without the end of a record means that a quote was never closed.
 MAX_RECORD_BYTES = 16 * 2**20
 
-_INFERRED_TYPES = (BIGINT, DOUBLE, TIMESTAMP)
+# One bit for each type that a value of the given type fits: a whole number is also a double.
+_INFERRED_TYPES = {BIGINT: 0b011, DOUBLE: 0b010, TIMESTAMP: 0b100}
 
 
 def export_paths(csv_dir: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -71,16 +72,16 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     names = spark.read.csv(path, header=True, escape='"').columns
     texts = read_texts(spark, path, names).replace("", None)
 
-    def fits(name: str, kind: DataType) -> Column:
-        return F.count(parse_value(F.col(name), kind, COMMON)) == F.nullifzero(F.count(name))
+    def fitting_types(name: str) -> Column:
+        """Aggregate: the flags of the types that fit all values."""
+        flags = F.when(F.isnull(name), None)
+        for kind, own_and_wider in _INFERRED_TYPES.items():
+            flags = flags.when(parse_value(F.col(name), kind, COMMON).isNotNull(), own_and_wider)
+        return F.bit_and(flags.otherwise(0))
 
-    fitting = aggregate(
-        texts, **{name: F.array(*(fits(name, kind) for kind in _INFERRED_TYPES)) for name in names}
-    ).first()
-    kinds = {
-        name: next((kind for kind, fit in zip(_INFERRED_TYPES, fitting[name]) if fit), TEXT)
-        for name in names
-    }
+    narrowest = {flags: kind for kind, flags in _INFERRED_TYPES.items()}
+    found = texts.agg(*map(fitting_types, names)).first()
+    kinds = {name: narrowest.get(flags, TEXT) for name, flags in zip(names, found)}
     return texts.select(*(F.col(name).cast(kind) for name, kind in kinds.items()))
 
 
@@ -103,9 +104,7 @@ def read_texts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFram
     is_data = F.when(F.col("record") > 0, True).when(is_record(record), False).otherwise(problem)
     records = _records(lines).where(is_data)
     split = records.select(fields.otherwise(problem).alias("fields"))
-    return split.select(
-        *(field_text(F.col("fields"), position).alias(name) for position, name in enumerate(names))
-    )
+    return split.select(*(F.get("fields", at).alias(name) for at, name in enumerate(names)))
 
 
 def _records(lines: DataFrame) -> DataFrame:
