@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 
 STATES = ["QA", "QB", "qb", "ZZ", ""]
-CITIES = ["alfa", "Alfa", "alfa ", "álfa", "álfa", "beta", "", "\U0001f3d9", "￮"]
+CITIES = ["alfa", "Alfa", "alfa ", "álfa", "a\u0301lfa", "beta", "", "\U0001f3d9", "\uffee"]
 AMOUNTS = ["0.00", "0.01", "9.99", "10.00", "10.00", "19.95", "50.00", "120.45", "999.99", "-1.50"]
 MESSAGES = [None, None, "", "  ", "\n", "\t", "NULL", 'a "b", c\\', "d\r\ne", "ótimo \U0001f600"]
 CATEGORIES = [

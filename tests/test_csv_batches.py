@@ -88,7 +88,7 @@ def test_each_record_is_held_to_its_schema(spark, store):
         ("payments", "o,2147483648,card,1,1", "invalid payment_sequential"),
         ("payments", "o, 1,card,1,1", "invalid payment_sequential"),
         ("payments", 'o,"1\n",card,1,1', "invalid payment_sequential"),
-        ("payments", "o,١,card,1,1", "invalid payment_sequential"),
+        ("payments", "o,\u0661,card,1,1", "invalid payment_sequential"),
         ("payments", "o,1,card,3.0,1", "invalid payment_installments"),
         ("payments", 'o,1,card,1,""', "invalid payment_value"),
         ("payments", "o,1,card,1,1.", "invalid payment_value"),

@@ -60,7 +60,7 @@ def test_a_record_may_span_many_blocks_of_one_file(spark, file_of):
 
 @pytest.mark.parametrize("text", ["x", "x\r\ny"])
 def test_windows_line_ends_a_byte_order_mark_and_compression(spark, file_of, text):
-    content = f'﻿"a",b\r\n"{text}",z\r\na,b\r\n'.encode()
+    content = f'\ufeff"a",b\r\n"{text}",z\r\na,b\r\n'.encode()
     for path in (file_of(content), file_of(gzip.compress(content), "table.csv.gz")):
         assert rows(read_csv(spark, path, {"a": TEXT, "b": TEXT})) == [("a", "b"), (text, "z")]
 

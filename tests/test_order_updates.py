@@ -51,9 +51,12 @@ def test_only_touched_months_are_refreshed_also_after_a_stop(spark, store, tmp_p
     refresh_monthly_sales(store_orders(orders, store), items, summary)
     january = summary.read().parts("monthly_sales")["2023-01-01"]
 
+    def crash(draft, **notes):
+        raise OSError("power cut")
+
     def stopped(job) -> None:
-        with monkeypatch.context() as patch, pytest.raises(AttributeError):
-            patch.delattr(Draft, "commit")
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+            patch.setattr(Draft, "commit", crash)
             job()
 
     stopped(lambda: merge_updates(updates, customers, store))
