@@ -14,7 +14,7 @@ from orderscope.functions import rules
 from orderscope.functions.conditions import is_true
 from orderscope.functions.geo import BoundingBox, great_circle_km
 from orderscope.functions.numbers import money_sum
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import hot_keys, lookup, salted_lookup
 from orderscope.operators.reshape import aggregate
 
 
@@ -101,6 +101,14 @@ def categorized_products(tables: Frames) -> DataFrame:
     return lookup(products, tables["categories"], "product_category_name", "left")
 
 
+def join_items_to(
+    tables: Frames, items: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Look up the product or seller of items, or of their totals, salting the best-selling ones."""
+    hot = hot_keys(tables["order_items"], key)
+    return salted_lookup(items, dimension, key, how, hot, spread_by="order_id")
+
+
 def item_facts(tables: Frames, orders: DataFrame, details: Collection[str]) -> DataFrame:
     """The items of the given order facts, with their month and the chosen `ITEM_DETAILS`."""
     carried = ["month", "avg_review_score"] if "reviews" in details else ["month"]
@@ -113,12 +121,12 @@ def item_facts(tables: Frames, orders: DataFrame, details: Collection[str]) -> D
             rules.category_label().alias("category"),
             F.lit(True).alias("has_product"),
         )
-        items = lookup(items, products, "product_id", "left")
+        items = join_items_to(tables, items, products, "product_id", "left")
     if "seller" in details:
         sellers = tables["sellers"].select(
             "seller_id", "seller_state", F.lit(True).alias("has_seller")
         )
-        items = lookup(items, sellers, "seller_id", "left")
+        items = join_items_to(tables, items, sellers, "seller_id", "left")
     return items
 
 
@@ -152,7 +160,8 @@ def shipment_facts(
         "customer_state",
     )
     parcels = item_totals(tables["order_items"], "seller_id").drop("sellers_count")
-    shipments = lookup(lookup(parcels, tables["sellers"], "seller_id"), destinations, "order_id")
+    origins = join_items_to(tables, parcels, tables["sellers"], "seller_id")
+    shipments = lookup(origins, destinations, "order_id")
     if "location" in details:
         shipments = locate(shipments, tables["geolocation"], area)
     return _variety_on_request(shipments, details)

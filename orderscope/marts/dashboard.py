@@ -7,10 +7,10 @@ them never multiplies the totals of the order mart.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.facts import ORDER_DETAILS, categorized_products, item_totals
+from orderscope.facts import ORDER_DETAILS, categorized_products, item_totals, join_items_to
 from orderscope.functions import rules
 from orderscope.marketplace import Marketplace
-from orderscope.operators.joins import lookup, with_group_count
+from orderscope.operators.joins import with_group_count
 from orderscope.operators.reshape import aggregate
 
 
@@ -69,7 +69,7 @@ def dashboard_order_categories(market: Marketplace) -> DataFrame:
         F.coalesce("product_category_name", F.lit("unknown")).alias("product_category_name"),
         rules.category_label("Unknown").alias("category_name"),
     )
-    items = lookup(market.tables["order_items"], products, "product_id")
+    items = join_items_to(market.tables, market.tables["order_items"], products, "product_id")
     return item_totals(items, "product_category_name", "category_name")
 
 

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 SALTS = 4096
 
+# A key is hot from about this many rows. Only the hottest are salted, which bounds their copies.
+HOT_KEY_ROWS = 100_000
+MOST_HOT_KEYS = 100
+_ROWS_SEEN_OF_A_HOT_KEY = 50
+
 
 def lookup(
     rows: DataFrame,
@@ -33,6 +38,29 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
+def hot_keys(table: DataFrame, key: str) -> list:
+    """A column's most common values, if they are hot. Missing one costs time but never rows."""
+    seen = table.select(key).sample(_ROWS_SEEN_OF_A_HOT_KEY / HOT_KEY_ROWS, seed=0).dropna()
+    hot = seen.groupBy(key).count().where(F.col("count") >= _ROWS_SEEN_OF_A_HOT_KEY)
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+
+
+def salted_lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str, hot: Sequence, spread_by: str
+) -> DataFrame:
+    """A `lookup` that spreads the rows of the `hot` keys over all tasks, by the column `spread_by`.
+
+    Adaptive execution splits a partition only once it is large in compressed bytes. Salting is
+    worth the search for hot keys where they are expected and each row is costly after the join.
+    """
+    if not hot:
+        return lookup(rows, dimension, key, how)
+    salts = F.when(F.col(key).isin(list(hot)), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copies, [key, "_salt"], how).drop("_salt")
+
+
 def with_match_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a boolean that tells whether the row's values occur among the distinct `keys`."""
     matched = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from orderscope import Marketplace
 from orderscope.catalog import all_queries
+from orderscope.definitions import definition
 from orderscope.marts import dashboard
+from orderscope.operators import joins
 from orderscope.operators import percentiles as selection
 from orderscope.operators.joins import lookup, with_group_count
 from orderscope.operators.ranks import with_position
 from orderscope.reports import products, queries
 from tests.builders import customer, geocode, item, order, product, seller
-from tests.support import settings
+from tests.support import assert_same_rows, rows, run_sql, settings
 
 NOT_MERGED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,7 +63,7 @@ def test_a_lookup_is_split_even_between_two_aggregates_on_its_key(spark, skewed)
         assert split_join_keys(shaped.groupBy("key").max("id", "count")) == {"key"}
 
 
-def test_hot_products_sellers_and_zip_prefixes_are_split(spark, market_of):
+def test_hot_keys_that_are_not_salted_are_still_split(spark, market_of):
     names = [str(number) for number in range(6000)]
     hot = {name: "0" if int(name) % 3 == 0 else name for name in names}
     written = market_of(
@@ -82,6 +84,30 @@ def test_hot_products_sellers_and_zip_prefixes_are_split(spark, market_of):
         }
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, monkeypatch):
+    assert joins.hot_keys(skewed, "key") == []
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5000)
+    hot = joins.hot_keys(skewed, "key")
+    labels = spark.range(30_000).select(F.col("id").alias("key"), F.col("id").alias("label"))
+    with settings(spark, {**NOT_MERGED, "spark.sql.adaptive.enabled": "false"}):
+        salted = joins.salted_lookup(skewed, labels, "key", "left", hot, spread_by="id")
+        plain = lookup(skewed, labels, "key", "left")
+        assert largest_partition_share(salted, "label") < 0.15
+        assert largest_partition_share(plain, "label") > 0.33
+    assert hot == [0] and rows(salted) == rows(plain)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["top_products", "seller_states", "dashboard_order_categories", "dashboard_order_sellers"],
+)
+def test_salting_products_and_sellers_changes_no_result(spark, rough_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    result = all_queries()[name](spark, rough_dir)
+    assert "_salt" in plan_of(result)
+    assert_same_rows(result.collect(), run_sql(definition(name), rough_dir)[1])
+
+
 def test_group_counts_and_positions_are_spread_over_tasks(spark, skewed):
     with settings(spark, NOT_MERGED):
         assert largest_partition_share(with_group_count(skewed, "key", "n", "id"), "n") < 0.2
