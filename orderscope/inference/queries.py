@@ -1,6 +1,7 @@
 """Each statistical test as a single call on a folder of raw Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderscope.inference import hypotheses
 from orderscope.inference.hypotheses import HYPOTHESES
@@ -25,8 +26,12 @@ def lateness_review_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_freight_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether longer shipments cost more, allowing for several sellers in one order."""
-    return HYPOTHESES["distance_freight"].test(Marketplace.from_folder(spark, data_dir))
+    """Whether longer shipments cost more, allowing for several sellers in one order.
+
+    A single order is no evidence, so there is no estimate below two.
+    """
+    result = HYPOTHESES["distance_freight"].test(Marketplace.from_folder(spark, data_dir))
+    return result.withColumn("rho", F.when(F.col("clusters") > 1, F.col("rho")))
 
 
 def distance_delivery_test(spark: SparkSession, data_dir: str) -> DataFrame:

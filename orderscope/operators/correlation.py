@@ -144,7 +144,8 @@ def clustered_spearman_test(
 
     Rho is the least-squares slope of one standardized rank on the other, so its uncertainty is that
     slope's cluster-robust standard error, with the usual small-sample correction and one degree of
-    freedom less than there are clusters. The job fails if the fitted slope is not rho.
+    freedom less than there are clusters. A single cluster gives rho but nothing about its
+    uncertainty. The job fails if the fitted slope is not rho.
     """
     pair = Pair(x, y)
     rank_x, rank_y = _ranks("tested", pair)
@@ -171,7 +172,7 @@ def clustered_spearman_test(
         xy_xy=F.sum(xy * xy),
         xy_xx=F.sum(xy * xx),
         xx_xx=F.sum(xx * xx),
-    ).withColumn("rho", F.when((n > 2) & (clusters > 1), _rho(xy, xx, yy)))
+    ).withColumn("rho", F.when(n > 2, _rho(xy, xx, yy)))
 
     # A cluster's score is xy - slope * xx. Its square is expanded, which spares a second pass.
     slope = F.try_divide(n * xy - sum_x * sum_y, n * xx - sum_x * sum_x)
@@ -180,9 +181,8 @@ def clustered_spearman_test(
     error = F.sqrt(F.try_divide(correction * F.greatest(scores, F.lit(0.0)), xx * yy))
     misfit = F.abs(slope * F.sqrt(F.try_divide(xx, yy)) - rho) > _SLOPE_TOLERANCE
     checked_error = F.when(misfit, F.raise_error("The fitted slope differs from Spearman's rho"))
-    fitted = sums.select(
-        n, clusters, rho, checked_error.when(rho.isNotNull(), error).alias("std_error")
-    )
+    estimable = rho.isNotNull() & (clusters > 1)
+    fitted = sums.select(n, clusters, rho, checked_error.when(estimable, error).alias("std_error"))
 
     std_error = F.col("std_error")
     margin = std_error * critical_value(confidence, clusters - 1)

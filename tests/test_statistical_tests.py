@@ -16,8 +16,8 @@ from orderscope.operators.correlation import (
     spearman_test,
     with_holm_correction,
 )
-from tests.builders import order, review
-from tests.support import by_key, frame_of, rows, table_of
+from tests.builders import customer, geocode, item, order, review, seller
+from tests.support import by_key, frame_of, rows, table_of, write_sources
 
 
 def t_tails(t: float, degrees: int) -> float:
@@ -95,6 +95,21 @@ def test_distance_freight_test(spark, rough_dir):
     assert t_tails(critical, result.clusters - 1) == pytest.approx(0.05)
 
 
+def test_one_order_with_several_sellers_gives_a_correlation_but_no_test(spark, tmp_path):
+    names = ["1", "2", "3"]
+    tables = {
+        "orders": [order("o")],
+        "customers": [customer("o", zip_prefix="1")],
+        "sellers": [seller(name, name) for name in names],
+        "order_items": [item("o", int(name), freight=name, seller_id=name) for name in names],
+        "geolocation": [geocode(name, -float(name), -50.0) for name in names],
+    }
+    data_dir = write_sources(tmp_path, tables)
+    assert rows(queries.distance_freight_test(spark, data_dir)) == [(3, 1, *[None] * 5)]
+    report = by_key(queries.hypothesis_report(spark, data_dir))
+    assert report["distance_freight"][2:] == (3, 1.0, None, None, None)
+
+
 def test_lateness_and_reviews_by_state(spark, rough_dir):
     orders = table_of("timed_reviews", rough_dir).rename(columns={"deviation": "x", "score": "y"})
     states = dict(list(orders[orders.has_customer].groupby("customer_state")))
@@ -140,7 +155,7 @@ def test_degenerate_groups(spark):
         ("unrelated", 3, 0.0, 1.0),
     ]
     perfect = frame.where("g = 'perfect'")
-    assert rows(clustered_spearman_test(perfect, "x", "y", "g")) == [(3, 1, *[None] * 5)]
+    assert rows(clustered_spearman_test(perfect, "x", "y", "g")) == [(3, 1, -1.0, *[None] * 4)]
     by_row = clustered_spearman_test(perfect.withColumn("id", F.col("x")), "x", "y", "id")
     assert rows(by_row) == [(3, 3, -1.0, 0.0, -1.0, -1.0, 0.0)]
 
