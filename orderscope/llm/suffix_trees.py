@@ -10,6 +10,7 @@ repeated window, and the overlapping leaves of such nodes chain up to the maxima
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.llm.arrays import merge_intervals, offsets_of, ranges, run_offsets, scramble
+from orderscope.llm.arrays import (
+    merge_intervals,
+    offsets_of,
+    ranges,
+    run_offsets,
+    scramble,
+    sums_of,
+)
 from orderscope.llm.buckets import bucket_count, pack, packed_schema, per_bucket
 from orderscope.llm.words import SLICE_BYTES, Words, extend_hashes, join_words, small_batches
 
@@ -36,6 +44,7 @@ _LEAST_CROWDED = 512
 
 _LEAVES = {"doc_id": np.int64, "text_id": np.int64, "position": np.int32}
 _SUFFIXES = {**_LEAVES, "settled": np.bool_, "words": bytes}
+_TALLIES = {"prefix": np.int64, "doc_id": np.int64, "seen": np.int32, "whole": bool, "words": bytes}
 
 
 @dataclass(frozen=True)
@@ -102,7 +111,7 @@ def later_repeats(passages: DataFrame, depth: int) -> DataFrame:
     total = passages.agg(F.sum("suffixes")).first()[0] or 0
     groups = bucket_count(passages.sparkSession, total * depth, GROUP_WORDS)
     owners = bucket_count(passages.sparkSession, total, GROUP_WORDS // 2)
-    top = _tree_top(passages, depth, max(total / groups / 8, _LEAST_CROWDED))
+    top = _tree_top(passages, depth, total, groups)
     slice_bytes = max(SLICE_BYTES * 8 // depth, 1)
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,41 +163,55 @@ def later_leaves(symbols: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     return leaves[later]
 
 
-def _symbols(texts: pa.ChunkedArray) -> np.ndarray:
+def _symbols(texts: pa.Array) -> np.ndarray:
     """A number for each word that is the same exactly for equal words."""
     return Words.of(texts).spellings().dictionary_encode().indices.to_numpy()
 
 
-def _tree_top(passages: DataFrame, depth: int, crowded_from: float) -> _TreeTop:
+def _tree_top(passages: DataFrame, depth: int, total: int, groups: int) -> _TreeTop:
     """Find the crowded prefixes in a sample. They balance the groups and change no result."""
-    one_in = int(crowded_from / _SIGHTINGS)
+    one_in = max(total // groups // 8, _LEAST_CROWDED) // _SIGHTINGS
+    buckets = bucket_count(passages.sparkSession, total * depth / one_in, GROUP_WORDS // 2)
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             suffixes = _Suffixes.of(batch, depth)
             chosen = scramble(suffixes.text_id + suffixes.position) % one_in == 0
-            hashes, first_word = suffixes.words.hashes(), suffixes.first_word[chosen]
-            prefixes = np.zeros((len(first_word), depth + 1), np.int64)
-            for step in range(depth):
-                prefixes[:, step + 1] = extend_hashes(prefixes[:, step], hashes[first_word + step])
-            offsets = np.arange(len(first_word) + 1) * depth
-            yield pa.record_batch(
-                {
-                    "doc_id": suffixes.doc_id[chosen],
-                    "words": suffixes.windows(chosen).filter(chosen).cast(pa.binary()),
-                    "prefixes": pa.ListArray.from_arrays(offsets, prefixes[:, 1:].ravel()),
-                }
-            )
-
-    sampled = passages.mapInArrow(sample, "doc_id long, words binary, prefixes array<long>")
-    sightings = sampled.select("doc_id", "words", F.posexplode("prefixes").alias("step", "prefix"))
-    whole = F.when(F.col("step") == depth - 1, F.struct("doc_id", "words"))
-    counted = sightings.groupBy("prefix").agg(F.count("*").alias("seen"), F.min(whole).alias("hot"))
-    commonest = counted.where(F.col("seen") >= _SIGHTINGS).orderBy(F.desc("seen"), "prefix")
-    crowded = commonest.take(MOST_CROWDED_PREFIXES)
-    hot = [row.hot for row in crowded if row.hot]
+            hashes, rows = suffixes.words.hashes(), np.flatnonzero(chosen)
+            levels = (hashes[suffixes.first_word[rows] + step] for step in range(depth))
+            prefix = np.concatenate(list(accumulate(levels, extend_hashes)))
+            suffix = np.tile(rows, depth)
+            first, seen = _tally(prefix, suffixes.doc_id[suffix], np.ones(len(prefix), np.int64))
+            prefix, suffix, whole = prefix[first], suffix[first], first >= len(rows) * (depth - 1)
+            windows = pc.if_else(whole, suffixes.windows(chosen).take(suffix), b"")
+            tallies = prefix, suffixes.doc_id[suffix], seen, whole, windows
+            yield pack(_TALLIES, scramble(prefix) % buckets, *tallies)
+
+    def keep_crowded(prefix, doc_id, seen, whole, words) -> pa.RecordBatch:
+        first, seen = _tally(prefix, doc_id, seen)
+        first, seen = first[seen >= _SIGHTINGS], seen[seen >= _SIGHTINGS]
+        starts, lengths = offsets_of(whole * depth)[first], whole[first] * depth
+        spellings = Words.of(words).spellings().take(ranges(starts, lengths))
+        window = join_words(spellings, offsets_of(lengths)).cast(pa.binary())
+        columns = {"prefix": prefix[first], "seen": seen, "doc_id": doc_id[first], "window": window}
+        return pa.record_batch(columns)
+
+    sampled = passages.mapInArrow(sample, packed_schema(_TALLIES))
+    schema = "prefix long, seen long, doc_id long, window binary"
+    counted = per_bucket(sampled, _TALLIES, buckets, keep_crowded, schema)
+    crowded = counted.orderBy(F.desc("seen"), "prefix").take(MOST_CROWDED_PREFIXES)
+    hot = [row for row in crowded if row.window]
     return _TreeTop(
         pd.Index([row.prefix for row in crowded], dtype=np.int64),
-        pa.array([bytes(row.words) for row in hot], pa.large_binary()),
+        pa.array([bytes(row.window) for row in hot], pa.large_binary()),
         pa.array([row.doc_id for row in hot], pa.int64()),
     )
+
+
+def _tally(
+    prefix: np.ndarray, doc_id: np.ndarray, seen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct prefix: its row with the smallest `doc_id`, and its summed sightings."""
+    order = np.lexsort((doc_id, prefix))
+    offsets = run_offsets(prefix[order])
+    return order[offsets[:-1]], sums_of(seen[order], offsets)

@@ -1,7 +1,6 @@
 """The building blocks that several corpus operators share."""
 
 import itertools
-import random
 from collections import Counter
 
 import numpy as np
@@ -23,10 +22,11 @@ from tests.llm.corpora import prose, split_words, texts_frame
 from tests.support import frame_of, rows, settings
 
 examples = hypothesis_settings(deadline=None, database=None, derandomize=True)
+characters = st.sampled_from("ab \t\n\v\f\r\x00\x1c\u00a0é") | st.characters(codec="utf-8")
 
 
 @examples
-@given(st.lists(st.none() | st.text(st.sampled_from("ab \t\n\v\f\r\x00\x1c\u00a0é") | st.characters(codec="utf-8"))))
+@given(st.lists(st.none() | st.text(characters)))
 def test_words_are_split_at_ascii_white_space_and_hashed_by_content(texts):
     found = Words.of(pa.array(texts, pa.string()))
     expected = [split_words(text) for text in texts]
@@ -93,17 +93,9 @@ def test_samples_are_bounded_repeatable_and_not_crowded_by_copies(spark):
     assert rows(sample_per_label(frame.repartition(5), "label", "text", 100)) == sample
 
 
-def test_a_hot_token_is_spread_over_the_buckets_and_still_found_shared(spark, monkeypatch):
-    rng = random.Random(0)
-    texts = [f"everywhere own{number} pair{number // 2} {prose(1, rng.random())}" for number in range(4000)]
-    packed = []
-
-    def watching(frame, *arguments):
-        packed.append(frame)
-        return per_bucket(frame, *arguments)
-
-    per_bucket = sharing.per_bucket
-    monkeypatch.setattr(sharing, "per_bucket", watching)
+def test_a_hot_token_is_spread_over_the_buckets_and_still_found_shared(spark, bucket_loads):
+    texts = [f"everywhere own{n} pair{n // 2} {prose(1, n)}" for n in range(4000)]
+    loads = bucket_loads(sharing, "token")
     frame = texts_frame(spark, enumerate(texts))
     shared = sharing.shared_tokens(frame, lambda batch: shingle_sets(batch["text"], 1), 16000)
 
@@ -111,5 +103,4 @@ def test_a_hot_token_is_spread_over_the_buckets_and_still_found_shared(spark, mo
     holders = Counter(word for text in texts for word in text.split())
     assert sum(len(row.tokens) for row in found) == sum(n for n in holders.values() if n > 1)
     assert len({(row.tokens[-1], row.holders[-1]) for row in found}) == 1
-    loads = [load for _, load in rows(packed[0].groupBy("bucket").agg(F.sum(F.length("token"))))]
     assert max(loads) < 1.3 * np.mean(loads)

@@ -13,8 +13,9 @@ from orderscope.llm.packing import binary_lengths, pack_documents, write_buckets
 from orderscope.llm.recipe import tokenizer_file
 from orderscope.llm.tokenizing import id_bytes, text_encoder
 from tests.llm.corpora import ODD_TEXTS, prose, texts_frame, with_clashing_columns
+from tests.support import rows
 
-TRICKY = ["'s", "'", "It", "É", "ß", "ÿ", "J", "\u030c", "Σ", "İ", ".", ",!", "7", " ", "\n", "\x1c"]
+TRICKY = ["'s", "It", ",!", *"'ÉßÿJ\u030cΣİ.7 \n\x1c"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -26,7 +27,8 @@ def test_cached_encoding_gives_the_tokenizer_s_ids(name):
     @settings(deadline=None, database=None, derandomize=True, max_examples=500)
     @given(st.lists(fragments, max_size=12).map("".join))
     def same_ids(text):
-        assert encode(text.encode()) == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text.encode()) == id_bytes(expected)
 
     same_ids()
 
@@ -62,8 +64,8 @@ def test_pieces_rebuild_every_document_and_fill_numbered_buckets(spark, tmp_path
 
 def test_repeated_rows_and_rows_without_id_are_each_packed(spark):
     docs = texts_frame(spark, [(1, "cat"), (1, "cat"), (None, None)])
-    pieces = pack_documents(docs, tokenizer_file(), end_id=1).select("sequence_id", "doc_id", "length")
-    assert sorted(map(tuple, pieces.collect())) == [(0, 1, 2), (1, 1, 2), (2, None, 1)]
+    pieces = pack_documents(docs, tokenizer_file(), end_id=1)
+    assert rows(pieces, "sequence_id", "doc_id", "length") == [(0, 1, 2), (1, 1, 2), (2, None, 1)]
 
 
 def test_an_empty_table_has_no_pieces_and_odd_lengths_are_refused(spark):

@@ -53,7 +53,9 @@ def test_odd_and_very_long_texts_get_a_score(spark, model):
     assert score_quality(texts_frame(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize("labels, score", [([], 1 / 2), ([(1, 1), (2, 1)], 3 / 4), ([(3, 0)], 1 / 3)])
+@pytest.mark.parametrize(
+    "labels, score", [([], 1 / 2), ([(1, 1), (2, 1)], 3 / 4), ([(3, 0)], 1 / 3)]
+)
 def test_without_both_kinds_the_score_is_the_share_of_good_labels(spark, labels, score):
     docs = texts_frame(spark, ((number, example(number)) for number in range(4)))
     scored = score_quality(docs, fit_quality(docs, frame_of(spark, LABELS, labels)))

@@ -1,6 +1,7 @@
 """Both vector searches against scoring every pair."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ UNUSABLE = [(-10, None), (-20, [1.0, None]), (-30, [math.nan]), (-40, [math.inf]
 def best_of_all_pairs(vectors, is_query, k):
     for query_id, query in vectors:
         if is_query(query_id):
-            scored = [(sum(a * b for a, b in zip(query, own)), -i) for i, own in vectors if i != query_id]
+            scored = [(sum(map(mul, query, own)), -i) for i, own in vectors if i != query_id]
             for rank, (score, negated) in enumerate(sorted(scored, reverse=True)[:k], start=1):
                 yield query_id, rank, -negated, score
 
@@ -34,8 +35,8 @@ def test_neighbours_match_all_pairs(spark, small_blocks):
     matrix = rng.normal(size=(300, 8)) * rng.lognormal(0, 1, (300, 1))
     matrix[100:160] = matrix[100] * 5
     matrix[200:260] = matrix[200] * 5 + rng.normal(0, 1e-4, (60, 8))
-    vectors = [*enumerate(matrix.astype(np.float32).tolist()), (300, [2.0**100]), (305, [0.0, 1e-40])]
-    vectors[-1] = (305, np.float32(vectors[-1][1]).tolist())
+    extreme = [(300, [2.0**100]), (305, [0.0, 2.0**-140])]
+    vectors = [*enumerate(matrix.astype(np.float32).tolist()), *extreme]
     frame = frame_of(spark, FLOATS, [*vectors, *vectors[:9], *UNUSABLE, (-50, [0.0]), (-60, [])])
     frame = with_clashing_columns(frame)
     found = nearest_neighbours(frame.where("vec_id % 5 = 0"), frame, k=20)

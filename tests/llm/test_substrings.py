@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from orderscope.llm import suffix_trees
 from orderscope.llm.substrings import remove_repeats
@@ -15,7 +14,7 @@ from tests.llm.corpora import (
     texts_frame,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, by_key, rows
+from tests.support import assert_same_rows, by_key
 
 
 def expected_words(corpus, length):
@@ -28,7 +27,8 @@ def expected_words(corpus, length):
         for _, window in windows(text) if doc_id is not None else ():
             first[window] = min(doc_id, first.get(window, doc_id))
     for doc_id, text in corpus:
-        starts = [at for at, window in windows(text) if doc_id is not None and first[window] < doc_id]
+        judged = windows(text) if doc_id is not None else ()
+        starts = [at for at, window in judged if first[window] < doc_id]
         covered = {start + step for start in starts for step in range(length)}
         kept = [word for at, word in enumerate(split_words(text)) if at not in covered]
         yield doc_id, len(kept) + len(covered), len(covered), b" ".join(kept)
@@ -58,7 +58,8 @@ def test_removed_words_match_a_dictionary_of_windows(spark, length):
     ]
     numbered = [(7 * number % 101 - 20, text) for number, text in enumerate(texts)]
     twin = prose(30, "twin")
-    corpus = [*numbered, numbered[15], (500, twin), (500, twin), (500, f"{twin} {base}"), (None, base)]
+    same_id = [(500, twin), (500, twin), (500, f"{twin} {base}")]
+    corpus = [*numbered, numbered[15], *same_id, (None, base)]
     docs = with_clashing_columns(texts_frame(spark, corpus)).repartition(3)
     result = remove_repeats(docs, length).collect()
     assert_same_rows(found_words(result), expected_words(corpus, length))
@@ -74,14 +75,8 @@ def test_what_stays_keeps_its_white_space_and_cuts_are_maximal(spark):
     assert spans == [[], [(1, 4)], [(2, 3)], [(0, 3)], [], []]
 
 
-def test_common_words_and_passages_do_not_crowd_one_group(spark, monkeypatch):
-    packed, per_bucket = [], suffix_trees.per_bucket
-
-    def watching(frame, *arguments):
-        packed.append(frame)
-        return per_bucket(frame, *arguments)
-
-    monkeypatch.setattr(suffix_trees, "per_bucket", watching)
+def test_common_words_and_passages_do_not_crowd_one_group(spark, bucket_loads):
+    loads = bucket_loads(suffix_trees, "settled")
     # Half of the pairs' words are "the", and every text has one window many times over.
     corpus = [
         (number, f"{prose(15, number // 2).replace(' ', ' the ')} own{number} {'la ' * 40}")
@@ -89,7 +84,6 @@ def test_common_words_and_passages_do_not_crowd_one_group(spark, monkeypatch):
     ]
     result = remove_repeats(texts_frame(spark, corpus)).collect()
     assert_same_rows(found_words(result), expected_words(corpus, 13))
-    loads = [load for _, load in rows(packed[0].groupBy("bucket").agg(F.sum(F.length("settled"))))]
     assert len(loads) == 8 and max(loads) < 1.3 * np.mean(loads)
 
 

@@ -22,7 +22,8 @@ def labelled_urls(count, seed):
     for number in range(count):
         name, folder, page = words(3, rng.random())
         if number % 3:
-            yield f"https://{name}.example/{folder}/{page}{rng.choice(['', '.html', '?p=2'])}", False
+            ending = rng.choice(["", ".html", "?p=2"])
+            yield f"https://{name}.example/{folder}/{page}{ending}", False
         elif number % 2:
             yield f"http://{name}-{rng.randrange(10**5)}.test/{page}", True
         else:
@@ -66,7 +67,7 @@ def test_trees_judge_unseen_urls(spark):
 
 def test_without_labels_everything_is_allowed(spark):
     model = fit_url_model(frame_of(spark, LABELLED, []))
-    assert rows(judge_urls(urls_frame(spark, ["x://y.test/"]), [], model), "verdict") == [("allow",)]
+    assert judge_urls(urls_frame(spark, ["x://y.test/"]), [], model).first().verdict == "allow"
 
 
 def test_seed_labels_come_from_whole_words_of_the_host(spark):
