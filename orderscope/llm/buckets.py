@@ -9,14 +9,19 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.llm.arrays import run_offsets
-from orderscope.llm.words import join_words, utf8_of
+from orderscope.llm.words import join_words
 
 # Field names with their NumPy types; `bytes` stands for text, which is joined by spaces.
 Layout = Mapping[str, type]
 
+# Spark's usual shuffle codec leaves much in repeated ids and in text. Cells with at least this many
+# records on average are worth a stronger one.
+_LEAST_COMPRESSED_RECORDS = 32
+
 
 def bucket_count(spark: SparkSession, records: float, per_bucket: int) -> int:
     """Enough buckets to hold about `per_bucket` records each, and one per shuffle partition."""
@@ -24,7 +29,7 @@ def bucket_count(spark: SparkSession, records: float, per_bucket: int) -> int:
 
 
 def packed_schema(layout: Layout) -> str:
-    return ", ".join(["bucket int", *(f"{name} binary" for name in layout)])
+    return ", ".join(["bucket int, compressed boolean", *(f"{name} binary" for name in layout)])
 
 
 def pack(layout: Layout, buckets: np.ndarray, *fields: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -32,14 +37,19 @@ def pack(layout: Layout, buckets: np.ndarray, *fields: np.ndarray | pa.Array) ->
     # NumPy sorts narrow integers in linear time.
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     offsets = run_offsets(buckets[order])
-    cells = {"bucket": pa.array(buckets[order[offsets[:-1]]], pa.int32())}
+    filled = buckets[order[offsets[:-1]]].astype(np.int32)
+    compressed = len(buckets) >= _LEAST_COMPRESSED_RECORDS * len(filled)
+    cells = {"bucket": filled, "compressed": np.full(len(filled), compressed)}
+    compress = zstandard.ZstdCompressor(level=1).compress
     for (name, kind), values in zip(layout.items(), fields, strict=True):
         if kind is bytes:
             joined = join_words(values.take(order), offsets)
         else:
             data = values.astype(kind, copy=False)[order]
             buffers = [None, pa.py_buffer(offsets * data.itemsize), pa.py_buffer(data)]
-            joined = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+            joined = pa.Array.from_buffers(pa.large_binary(), len(filled), buffers)
+        if compressed:
+            joined = pa.array(map(compress, joined.to_pylist()), pa.binary())
         cells[name] = joined.cast(pa.binary())
     return pa.record_batch(cells)
 
@@ -50,10 +60,14 @@ def per_bucket(
     """Call `reduce` with the fields of each bucket's records; it returns a batch of `schema`."""
 
     def unpack(rows: pa.Table) -> pa.Table:
-        fields = [
-            rows[name] if kind is bytes else np.frombuffer(b"".join(utf8_of(rows[name])), kind)
-            for name, kind in layout.items()
-        ]
+        decompress, fields = zstandard.ZstdDecompressor().decompress, []
+        for name, kind in layout.items():
+            flagged = zip(rows[name].to_pylist(), rows["compressed"].to_pylist())
+            cells = [decompress(cell) if compressed else cell for cell, compressed in flagged]
+            if kind is bytes:
+                fields.append(pa.array(cells, pa.large_binary()))
+            else:
+                fields.append(np.frombuffer(b"".join(cells), kind))
         return pa.Table.from_batches([reduce(*fields)])
 
     return packed.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
