@@ -2,7 +2,8 @@
 
 A small group is solved in one go inside a task. A large group is split into random shards; the
 mean of their solutions is already close, and passes over all its points then finish the work.
-Either way a center is returned together with a proof that it is within `weiszfeld.TOLERANCE`.
+Either way the work goes on until a center is proven to be within `weiszfeld.TOLERANCE`, or until
+no step can improve it.
 """
 
 import numpy as np
@@ -17,7 +18,6 @@ from orderscope.operators.reshape import aggregate, rows_of, union_all
 from orderscope.sources.scratch import materialize
 
 SHARD_POINTS = 20_000
-MAX_PASSES = 100
 
 # Each pass tries these multiples of the step, to cross a flat stretch in few passes.
 _STRIDES = (1, 8, 64, 512)
@@ -43,23 +43,28 @@ def geometric_medians(frame: DataFrame, key: str, x: str, y: str) -> DataFrame:
         key,
         center_x=F.avg("solution.center_x"),
         center_y=F.avg("solution.center_y"),
-    )
-    for _ in range(MAX_PASSES):
-        if trials.isEmpty():
-            return union_all(results)
+        extent=F.sum("solution.total_distance") / F.sum("solution.points"),
+    ).withColumn("to_beat", F.lit(float("inf")))
+    extent, total = F.col("extent"), F.col("total_distance")
+    moving = ~F.col("next.settled") & (total < F.col("to_beat"))
+    moved = [
+        {f"center_{a}": F.col(f"center_{a}") + stride * extent * F.col(f"next.{a}") for a in "xy"}
+        for stride in _STRIDES
+    ]
+    while not trials.isEmpty():
         best = materialize(_best_trial(points, trials, key))
-        results.append(best.where("next.settled").select(*results[0].columns))
-        moved = (
-            {f"center_{a}": F.col(f"center_{a}") + stride * F.col(f"next.{a}") for a in "xy"}
-            for stride in _STRIDES
-        )
-        trials = best.where(~F.col("next.settled")).select(key, rows_of(moved))
-    raise ArithmeticError(f"A geometric median did not settle within {MAX_PASSES} passes")
+        final = best.where(~moving).withColumn("total_distance", total * extent)
+        results.append(final.select(*results[0].columns))
+        trials = best.where(moving).select(key, rows_of(moved), extent, total.alias("to_beat"))
+    return union_all(results)
 
 
 def _best_trial(points: DataFrame, trials: DataFrame, key: str) -> DataFrame:
-    """Per key: the trial center with the smallest total distance, and the `next` step from it."""
-    dx, dy = F.col("x") - F.col("center_x"), F.col("y") - F.col("center_y")
+    """Per key: the trial center with the smallest total distance, and the `next` step from it.
+
+    Distances and steps are in units of the key's `extent`.
+    """
+    dx, dy = ((F.col(axis) - F.col(f"center_{axis}")) / F.col("extent") for axis in "xy")
     distance = F.sqrt(dx * dx + dy * dy)
     weight = 1 / F.greatest(distance, F.lit(weiszfeld.SMALLEST_DISTANCE))
     nearest = F.min(F.struct(distance, dx.alias("x"), dy.alias("y")))
@@ -68,6 +73,8 @@ def _best_trial(points: DataFrame, trials: DataFrame, key: str) -> DataFrame:
         key,
         "center_x",
         "center_y",
+        "extent",
+        "to_beat",
         points=F.count("*"),
         total_distance=F.sum(distance),
         weight=F.sum(weight),

@@ -6,17 +6,28 @@ one aggregation over the distinct feature combinations.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.operators.reshape import aggregate
 
-MAX_STEPS = 60
 STEP_TOLERANCE = 1e-8
 MAX_CONDITION_NUMBER = 1e11
 
+# Relative differences below this are floating-point error.
+_NOISE = 1e-10
+
+
+class _Point(NamedTuple):
+    """The log-likelihood at some coefficients, its gradient and its negated second derivative."""
+
+    likelihood: float
+    gradient: np.ndarray
+    information: np.ndarray
+
 
 def outcome_counts(frame: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
     """Per combination of features: its `trials` and the `events` among them."""
@@ -26,49 +37,76 @@ def outcome_counts(frame: DataFrame, features: Sequence[str], outcome: str) -> D
 def fit_logistic(counts: DataFrame, features: Sequence[str]) -> list[float] | None:
     """The intercept and one coefficient per feature; None without a unique finite maximum.
 
-    `counts` are stored `outcome_counts`.
+    `counts` are stored `outcome_counts`. There is no limit on the steps: the fit ends when it has
+    converged, or when the data have shown that there is nothing to converge to.
     """
     coefficients, step = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
-    best = -np.inf
-    for _ in range(MAX_STEPS):
-        likelihood, gradient, information = _derivatives(counts, features, coefficients + step)
-        if likelihood < best and not np.isclose(likelihood, best, rtol=1e-10, atol=0):
+    best, promised = -np.inf, np.inf
+    while point := _evaluate(counts, features, coefficients, step):
+        if point.likelihood < best - _NOISE * abs(best):
             step /= 2
+            if _is_negligible(step, coefficients):
+                return coefficients.tolist()
             continue
-        if not _is_well_determined(information):
-            return None
-        coefficients, best = coefficients + step, likelihood
-        step = np.linalg.solve(information, gradient)
-        if np.all(np.abs(step) < STEP_TOLERANCE * (1 + np.abs(coefficients))):
+        if not _is_well_determined(point.information):
+            break
+        coefficients, best = coefficients + step, point.likelihood
+        step = np.linalg.solve(point.information, point.gradient)
+        # Near the maximum, the gain that a step promises keeps shrinking until rounding stops it.
+        gain = point.gradient @ step
+        if _is_negligible(step, coefficients) or promised <= gain < _NOISE * abs(best):
             return (coefficients + step).tolist()
-    # Where the features separate the outcomes, the steps never become small.
+        promised = gain
     return None
 
 
-def _derivatives(
-    counts: DataFrame, features: Sequence[str], coefficients: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log-likelihood at the coefficients, its gradient and its negated second derivative."""
+def _is_negligible(step: np.ndarray, coefficients: np.ndarray) -> bool:
+    return np.all(np.abs(step) < STEP_TOLERANCE * (1 + np.abs(coefficients)))
+
+
+def _separates(direction: Column) -> Column:
+    """Aggregate: whether no row's outcome speaks against raising its log-odds by `direction`.
+
+    The likelihood then grows for ever along that direction.
+    """
+    signs = F.col("events") > 0, F.col("events") < F.col("trials")
+    against = F.greatest(F.when(signs[0], -direction), F.when(signs[1], direction))
+    return F.max(against) < _NOISE * F.max(F.abs(direction))
+
+
+def _evaluate(
+    counts: DataFrame, features: Sequence[str], coefficients: np.ndarray, step: np.ndarray
+) -> _Point | None:
+    """The point that a step leads to; None without rows, or if the outcomes prove separated."""
     terms = [F.lit(1.0), *(F.col(name).cast("double") for name in features)]
-    log_odds = sum(float(weight) * term for weight, term in zip(coefficients, terms))
+    log_odds, change = (
+        sum(float(weight) * term for weight, term in zip(weights, terms))
+        for weights in (coefficients + step, step)
+    )
     yes, no = F.col("_yes"), F.col("_no")
     events, others = F.col("events"), F.col("trials") - F.col("events")
     # Both probabilities are computed directly, so that the smaller one is not lost against 1.
     probabilities = {"_yes": 1 / (1 + F.exp(-log_odds)), "_no": 1 / (1 + F.exp(log_odds))}
-    tiny = np.finfo(float).tiny.item()
     residual, variance = events * no - others * yes, F.col("trials") * yes * no
+    likelihood = events * _log_probability(log_odds) + others * _log_probability(-log_odds)
     upper = np.triu_indices(len(terms))
     sums = aggregate(
         counts.withColumns(probabilities),
-        likelihood=F.sum(events * F.log(yes + tiny) + others * F.log(no + tiny)),
+        likelihood=F.sum(likelihood),
         gradient=F.array(*(F.sum(residual * term) for term in terms)),
         information=F.array(*(F.sum(variance * terms[i] * terms[j]) for i, j in zip(*upper))),
+        separated=_separates(log_odds) | _separates(change),
     ).first()
+    if sums.likelihood is None or sums.separated:
+        return None
     information = np.zeros((len(terms), len(terms)))
-    if sums.likelihood is None:
-        return 0.0, np.zeros(len(terms)), information
     information[upper] = information.T[upper] = sums.information
-    return sums.likelihood, np.array(sums.gradient), information
+    return _Point(sums.likelihood, np.array(sums.gradient), information)
+
+
+def _log_probability(log_odds: Column) -> Column:
+    """Accurate also where the probability itself rounds to 0 or 1."""
+    return F.least(log_odds, F.lit(0.0)) - F.log1p(F.exp(-F.abs(log_odds)))
 
 
 def _is_well_determined(information: np.ndarray) -> bool:

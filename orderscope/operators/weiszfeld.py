@@ -8,11 +8,9 @@ import numpy as np
 # A center is accepted once its total distance is proven to be this close to the minimum.
 TOLERANCE = 5e-4
 
-# Points nearer than this weigh no more, which avoids dividing by zero.
+# Points nearer than this share of their group's extent weigh no more, so nothing is divided by 0.
 SMALLEST_DISTANCE = 1e-12
 
-_MAX_ITERATIONS = 20_000
-
 
 def advance(count, total, weight, pull, offset, nearest) -> tuple[np.ndarray, np.ndarray]:
     """Whether each center is good enough, and the step towards a better one.
@@ -40,11 +38,24 @@ def advance(count, total, weight, pull, offset, nearest) -> tuple[np.ndarray, np
 
 def solve(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The center and total distance of each consecutive run of `sizes` points."""
+    # Each run is moved to the origin and scaled to 1, so that its place and extent do not matter.
+    starts = np.cumsum(sizes) - sizes
+    moved = points - np.repeat(points[starts], sizes)
+    extents = np.maximum.reduceat(np.abs(moved), starts)
+    extents[extents == 0] = 1
+    centers = points[starts] + extents * _descend(moved / np.repeat(extents, sizes), sizes)
+    return centers, np.add.reduceat(np.abs(points - np.repeat(centers, sizes)), starts)
+
+
+def _descend(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Iterate until each center is proven good enough, however many steps that takes.
+
+    Every step from a center that is not the minimum lowers the total distance. So a center whose
+    step gains nothing has reached the minimum as nearly as a double can, and is final too.
+    """
     centers = np.add.reduceat(points, np.cumsum(sizes) - sizes) / sizes
-    totals, unsettled = np.zeros(len(sizes)), np.arange(len(sizes))
-    steps = np.zeros_like(centers)
-    for _ in range(_MAX_ITERATIONS):
-        centers[unsettled] += steps
+    unsettled, totals = np.arange(len(sizes)), np.full(len(sizes), np.inf)
+    while len(unsettled):
         starts = np.cumsum(sizes) - sizes
         vectors = points - np.repeat(centers[unsettled], sizes)
         distances = np.abs(vectors)
@@ -54,9 +65,8 @@ def solve(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
         shortest = np.repeat(np.minimum.reduceat(distances, starts), sizes)
         closest = np.flatnonzero(distances == shortest)
         settled, steps = advance(sizes, *sums, vectors[closest[np.searchsorted(closest, starts)]])
-        totals[unsettled] = sums[0]
-        if settled.all():
-            break
-        points = points[np.repeat(~settled, sizes)]
-        sizes, steps, unsettled = sizes[~settled], steps[~settled], unsettled[~settled]
-    return centers, totals
+        moving = ~settled & (sums[0] < totals)
+        points = points[np.repeat(moving, sizes)]
+        sizes, unsettled, totals = sizes[moving], unsettled[moving], sums[0][moving]
+        centers[unsettled] += steps[moving]
+    return centers

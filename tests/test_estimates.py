@@ -96,6 +96,8 @@ def test_geometric_medians_of_awkward_shapes(spark, monkeypatch, shard_points):
         "at_a_point": np.array([0, 1, -0.5 + 0.866j]),
         "mean_on_a_point": np.array([0j, 1, 1.1, 1.2, -3.3]),
         "line": np.arange(301) ** 2 * (1 + 1j),
+        "last_digits": -23.5 + np.array([1, 2, 8, 37, 120]) * np.spacing(23.5) - 46.6j,
+        "tiny": np.append(cloud(0, 303), cloud(5 + 5j, 200)) * 1e-20,
         "strays": np.append(cloud(-16 - 47j, 600), [50 + 70j, -40 - 100j]),
         "two_towns": np.append(cloud(0, 303), cloud(5 + 5j, 300)),
     }

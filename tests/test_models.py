@@ -32,11 +32,13 @@ def test_review_odds_are_where_the_likelihood_is_flat(spark, request, folder):
     [
         ([(0, 10, 2), (1, 10, 5)], pytest.approx([math.log(1 / 4), math.log(4)])),
         ([(0, 10**9, 1), (1, 2, 1)], pytest.approx([-math.log(1e9 - 1), math.log(1e9 - 1)])),
+        ([(0, 10**18, 1), (1, 10**18, 10**18 - 1)], pytest.approx([-41.4465317, 82.8930633])),
         ([(1, 10, 2)], None),
         ([(0, 10, 0), (1, 10, 5)], None),
         ([(1, 5, 0), (2, 5, 0), (3, 5, 5)], None),
+        ([(1, 5, 5), (2, 5, 5)], None),
     ],
-    ids=["odds ratio", "rare event", "collinear", "partly separated", "separated"],
+    ids=["plain", "rare", "nearly separated", "collinear", "partly separated", "separated", "sure"],
 )
 def test_logistic_regression_finds_the_maximum_or_says_there_is_none(spark, counts, expected):
     frame = frame_of(spark, "x int, trials long, events long", counts).coalesce(1)
