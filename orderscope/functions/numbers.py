@@ -4,6 +4,7 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(18,2)"
+CENTS_PER_UNIT = 100
 _COUNT_OR_MONEY = "decimal(22,2)"
 
 ColumnOrName = Column | str
@@ -49,3 +50,13 @@ def exact_mean(value: ColumnOrName) -> Column:
 def rounded(value: ColumnOrName, places: int = 2) -> Column:
     """Round a double half away from zero, after clearing the noise in its last digits."""
     return F.round(F.round(value, places + 7), places)
+
+
+def cents(amount: ColumnOrName) -> Column:
+    """An amount in whole cents. As doubles these stay exact, and so do their quartiles."""
+    return as_column(amount) * CENTS_PER_UNIT
+
+
+def from_cents(value: ColumnOrName) -> Column:
+    """A number of cents, such as a median that ends in a half, rounded once like `ratio`."""
+    return ratio(value, F.lit(CENTS_PER_UNIT))

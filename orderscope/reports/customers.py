@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderscope.functions.numbers import exact_mean, percent, rounded, share_of_report
+from orderscope.functions.numbers import cents, exact_mean, from_cents, percent, share_of_report
 from orderscope.functions.times import calendar_days_between, calendar_months_between
 from orderscope.marketplace import Marketplace
 from orderscope.operators.percentiles import median, summarize
@@ -29,15 +29,15 @@ def customer_value(market: Marketplace) -> DataFrame:
         "orders", "items_count", "product_value", "total_payment_value"
     )
     report = summarize(
-        materialize(buyers),
+        materialize(buyers).withColumn("gmv_cents", cents("product_value")),
         customers=F.count("*"),
         median_orders_per_customer=median("orders"),
         avg_items_per_customer=exact_mean("items_count"),
         avg_customer_gmv=exact_mean("product_value"),
-        median_customer_gmv=median("product_value"),
+        median_customer_gmv=median("gmv_cents"),
         avg_customer_payment_value=exact_mean("total_payment_value"),
     )
-    return report.withColumn("median_customer_gmv", rounded("median_customer_gmv"))
+    return report.withColumn("median_customer_gmv", from_cents("median_customer_gmv"))
 
 
 def buyer_months(market: Marketplace) -> DataFrame:

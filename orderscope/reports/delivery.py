@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.functions.numbers import exact_mean, money_sum, percent, ratio, rounded
+from orderscope.functions.numbers import (
+    cents,
+    exact_mean,
+    from_cents,
+    money_sum,
+    percent,
+    ratio,
+    rounded,
+)
 from orderscope.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between
 from orderscope.marketplace import Marketplace
 from orderscope.operators.percentiles import Percentile, median, summarize
@@ -133,15 +141,15 @@ def _freight_figures(orders: DataFrame, *by: str) -> DataFrame:
     with_items = orders.where(F.isnotnull("items_count"))
     amounts = with_items.select(*by, "items_count", "product_value", "freight_value")
     figures = summarize(
-        materialize(amounts),
+        materialize(amounts).withColumn("freight_cents", cents("freight_value")),
         *by,
         **freight_sums(),
         avg_freight_value_per_order=exact_mean("freight_value"),
-        median_freight_value_per_order=median("freight_value"),
+        median_freight_value_per_order=median("freight_cents"),
     )
     return figures.withColumns(
         {
-            "median_freight_value_per_order": rounded("median_freight_value_per_order"),
+            "median_freight_value_per_order": from_cents("median_freight_value_per_order"),
             "avg_freight_value_per_item": ratio("total_freight_value", "items_sold"),
             "freight_to_product_gmv_pct": percent("total_freight_value", "product_gmv"),
         }

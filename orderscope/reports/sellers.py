@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderscope.functions.numbers import exact_mean, money_sum, percent, ratio, rounded
+from orderscope.functions.numbers import cents, exact_mean, from_cents, money_sum, percent, ratio
 from orderscope.marketplace import Marketplace
 from orderscope.operators.joins import lookup
 from orderscope.operators.percentiles import median, summarize
@@ -57,12 +57,12 @@ def seller_concentration(
     """The typical seller's GMV, and the share held by each number of leading sellers."""
     sellers = materialize(gmv_by(market.sold_items(), "seller_id").select("product_gmv"))
     totals = summarize(
-        sellers,
+        sellers.withColumn("gmv_cents", cents("product_gmv")),
         active_sellers=F.count("*"),
         total_product_gmv=money_sum("product_gmv"),
-        median_seller_gmv=median("product_gmv"),
+        median_seller_gmv=median("gmv_cents"),
         avg_seller_gmv=exact_mean("product_gmv"),
-    ).withColumn("median_seller_gmv", rounded("median_seller_gmv"))
+    ).withColumn("median_seller_gmv", from_cents("median_seller_gmv"))
     best_first = F.desc("product_gmv")
     leading = sellers.orderBy(best_first).limit(max(sizes))
     ranked = leading.withColumn("position", F.row_number().over(Window.orderBy(best_first)))
