@@ -60,6 +60,11 @@ def _preview(spark: SparkSession, args: Arguments) -> None:
     _show(raw_layer.preview_exports(spark, args.csv_dir, dict(args.file)), args)
 
 
+def _head(spark: SparkSession, args: Arguments) -> None:
+    """Show the first records of CSV exports, field by field."""
+    _show(raw_layer.first_export_records(spark, args.csv_dir, dict(args.file)), args)
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Replace the raw layer with CSV exports."""
     location = _store(spark, args, "raw").location
@@ -172,8 +177,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar="JSON_FILE",
         help='accepted anomalies, as {"check_name": {"count": 2, "amount": 10.50}}',
     )
-    previewing, loading = command(_preview, "csv_dir"), command(_load, "csv_dir", "output_dir")
-    for reading in (previewing, loading, refreshing):
+    looking = command(_head, "csv_dir"), command(_preview, "csv_dir")
+    for reading in (*looking, command(_load, "csv_dir", "output_dir"), refreshing):
         reading.add_argument(
             "--file",
             type=_file_name,

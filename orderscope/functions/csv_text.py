@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from orderscope.sources.schemas import BIGINT, DOUBLE, INTEGER, MONEY, TEXT, TIMESTAMP
+from orderscope.sources.schemas import BIGINT, DOUBLE, HUGE_INTEGER, INTEGER, MONEY, TEXT, TIMESTAMP
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote, comma or line break.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
@@ -33,6 +33,7 @@ CANONICAL: Notation = {
 COMMON: Notation = {
     INTEGER: r" *[-+]?\d+ *",
     BIGINT: r" *[-+]?\d+ *",
+    HUGE_INTEGER: r" *[-+]?\d+ *",
     MONEY: _ANY_NUMBER,
     DOUBLE: _ANY_NUMBER,
     TIMESTAMP: r" *(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?)? *",

@@ -28,19 +28,21 @@ def row_counts(tables: Frames) -> DataFrame:
 
 def null_profile(frame: DataFrame) -> DataFrame:
     """Per column: its type, and how many of its values are present and missing."""
+    # Positions stand in for the names, which may hold dots or other characters with a meaning.
+    numbered = frame.toDF(*(f"column_{position}" for position in range(len(frame.columns))))
     return aggregate_to_rows(
-        frame,
+        numbered,
         (
             {
                 "column_name": name,
                 "total_rows": F.count("*"),
                 "total_columns": len(frame.columns),
-                "non_null_count": F.count(name),
-                "missing_count": F.count("*") - F.count(name),
-                "missing_percent": percent(F.count("*") - F.count(name), F.count("*")),
+                "non_null_count": F.count(column),
+                "missing_count": F.count("*") - F.count(column),
+                "missing_percent": percent(F.count("*") - F.count(column), F.count("*")),
                 "data_type": kind,
             }
-            for name, kind in frame.dtypes
+            for column, (name, kind) in zip(numbered.columns, frame.dtypes)
         ),
     )
 

@@ -4,11 +4,20 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderscope.frames import LazyFrames, concurrently
+from orderscope.functions.csv_text import split_record
 from orderscope.operators.profiling import content_profile, table_overview
 from orderscope.operators.reshape import union_labelled
-from orderscope.sources.csv_files import MALFORMED, export_paths, read_csv, read_inferred
+from orderscope.sources.csv_files import (
+    MALFORMED,
+    export_paths,
+    leading_records,
+    read_csv,
+    read_inferred,
+)
+from orderscope.sources.csv_records import PREVIEW_RECORDS, field_by_field
 from orderscope.sources.schemas import TABLES
 from orderscope.sources.snapshots import Snapshot, Store
 
@@ -26,6 +35,26 @@ def preview_exports(
     return table_overview(tables).withColumnRenamed("data_type", "inferred_type")
 
 
+def first_export_records(
+    spark: SparkSession,
+    csv_dir: str,
+    file_names: Mapping[str, str] | None = None,
+    count: int = PREVIEW_RECORDS,
+) -> DataFrame:
+    """`first_file_records` of each export."""
+    paths = export_paths(csv_dir, file_names)
+    heads = concurrently(spark, paths, lambda table: first_file_records(spark, paths[table], count))
+    return union_labelled(heads, "table_name")
+
+
+def first_file_records(spark: SparkSession, path: str, count: int = PREVIEW_RECORDS) -> DataFrame:
+    """The first records of headed CSV files, field by field, under the header's names."""
+    header, *texts = leading_records(spark, path, count) or [""]
+    listed = F.posexplode(F.lit(texts).cast("array<string>")).alias("index", "record_text")
+    records = spark.range(1).select(listed).withColumn("position", F.col("index") + 1)
+    return field_by_field(records, split_record(F.lit(header)), "position")
+
+
 def load_raw_layer(
     spark: SparkSession, csv_dir: str, output_dir: str, file_names: Mapping[str, str] | None = None
 ) -> Snapshot:

@@ -7,6 +7,7 @@ from orderscope.frames import Frames, LazyFrames
 from orderscope.marketplace import Marketplace
 from orderscope.quality import raw_profile
 from orderscope.quality.audit import audit
+from orderscope.sources import csv_records
 from orderscope.sources.folder import read_raw_tables, read_source
 
 
@@ -18,6 +19,11 @@ def _raw_tables_and_updates(spark: SparkSession, data_dir: str) -> Frames:
     )
 
 
+def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first few delivered CSV records of each table, field by field and unconverted."""
+    return csv_records.first_records(read_source(spark, data_dir, "csv_records"))
+
+
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes, nulls, repeats, keys and broken links of the raw tables and the order updates."""
     return raw_profile.quality_report(spark, _raw_tables_and_updates(spark, data_dir))

@@ -5,25 +5,27 @@ null and `""` is empty text. A path may be one file or a directory of files, eac
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import islice
+from urllib.parse import unquote
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from orderscope.frames import Frames, concurrently
 from orderscope.functions.csv_text import COMMON, is_record, parse_value, split_record
-from orderscope.operators.joins import lookup
 from orderscope.operators.reshape import aggregate
-from orderscope.sources.schemas import BIGINT, DOUBLE, TABLES, TEXT, TIMESTAMP
-from orderscope.sources.scratch import materialize
+from orderscope.sources import csv_lines
+from orderscope.sources.schemas import BIGINT, DOUBLE, HUGE_INTEGER, TABLES, TEXT, TIMESTAMP
 
 MALFORMED = "Malformed CSV"
 
-# So much text without the end of a record means that a quote was never closed.
-MAX_RECORD_BYTES = 16 * 2**20
-
 # One bit for each type that a value of the given type fits: a whole number is also a double.
-_INFERRED_TYPES = {BIGINT: 0b011, DOUBLE: 0b010, TIMESTAMP: 0b100}
+_INFERRED_TYPES = {BIGINT: 0b0111, HUGE_INTEGER: 0b0110, DOUBLE: 0b0100, TIMESTAMP: 0b1000}
+
+# The code that joins lines travels with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(csv_lines)
 
 
 def export_paths(csv_dir: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -69,7 +71,9 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     This is for a first look only: empty text becomes null, and ZIP prefixes lose their zeros.
     """
-    names = spark.read.csv(path, header=True, escape='"').columns
+    header = spark.read.csv(path, header=True, escape='"').columns
+    # A header may hold any character, so its names are given only at the end.
+    names = [f"field_{position}" for position in range(len(header))]
     texts = read_texts(spark, path, names).replace("", None)
 
     def fitting_types(name: str) -> Column:
@@ -82,7 +86,7 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     narrowest = {flags: kind for kind, flags in _INFERRED_TYPES.items()}
     found = texts.agg(*map(fitting_types, names)).first()
     kinds = {name: narrowest.get(flags, TEXT) for name, flags in zip(names, found)}
-    return texts.select(*(F.col(name).cast(kind) for name, kind in kinds.items()))
+    return texts.select(*(F.col(name).cast(kind) for name, kind in kinds.items())).toDF(*header)
 
 
 def read_texts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
@@ -97,66 +101,81 @@ def read_texts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFram
 
     record = _without_carriage_return(F.col("text"))
     fields = F.when(is_record(record, len(names)) & F.is_valid_utf8("text"), split_record(record))
-    problem = _malformed(
-        F.col("file"), F.lit(f": not {len(names)} UTF-8 fields in record "), F.col("record")
-    )
+    problem = _malformed_text(f"not {len(names)} UTF-8 fields")
     # The header's names do not matter, but a broken header may have swallowed records.
-    is_data = F.when(F.col("record") > 0, True).when(is_record(record), False).otherwise(problem)
-    records = _records(lines).where(is_data)
+    is_data = F.when(~F.col("is_header"), True).when(is_record(record), False)
+    records = _records(lines).where(is_data.otherwise(_malformed_text("a broken header")))
     split = records.select(fields.otherwise(problem).alias("fields"))
     return split.select(*(F.get("fields", at).alias(name) for at, name in enumerate(names)))
 
 
+def leading_records(
+    spark: SparkSession, path: str, count: int, most_lines: int = 10_000
+) -> list[str]:
+    """The texts of the header and of the first `count` records, in file order, for a first look.
+
+    Only the first `most_lines` lines of a file are fetched. A line whose quote does not close among
+    them counts as a record of its own, so that a malformed file can still be looked at.
+    """
+    found: list[str] = []
+    for file in sorted(spark.read.text(path).inputFiles()):
+        lines = [row.value for row in spark.read.text(unquote(file), lineSep="\n").take(most_lines)]
+        records = csv_lines.forgiving_records(lines)
+        found += islice(records, bool(found), bool(found) + count + 1 - len(found))
+        if len(found) > count:
+            break
+    return found
+
+
 def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines of text files into records, numbered from 0 within each file.
+    """Join the lines of text files into records: their `text`, and whether each `is_header`.
 
     Spark's `multiLine` option reads a whole file in one task. But a line ends a record exactly
-    when the file has had an even number of quotes so far, and that can be worked out in parallel:
-    each block of a file counts its own quotes, and the blocks before it tell whether it starts
-    inside a quoted field.
+    when the file has had an even number of quotes so far. Once the quotes of every block are
+    counted, each task can therefore join its own lines, and only the pieces of records that cross
+    a block are shuffled. Bad quoting fails the job before any of those are put together.
     """
-    numbered = lines.select(
+    located = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
     )
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    counted = materialize(
-        numbered.withColumn("parity", F.sum("quotes").over(in_block) % 2).withColumns(
-            {"odd_lines": F.sum("parity").over(in_block), "line": F.row_number().over(in_block)}
-        )
+    # One short row per input split: no more than the list of splits that Spark keeps anyway.
+    known = located.join(F.broadcast(_block_openings(located)), ["file", "block"], "left")
+    shifted = F.raise_error("Splits changed during the read; set spark.sql.files.minPartitionNum")
+    opened = known.withColumn("opens_quoted", F.coalesce("opens_quoted", shifted))
+    pieces = opened.mapInArrow(csv_lines.join_lines, csv_lines.PIECES).withColumn(
+        "is_header", (F.col("block") == 0) & (F.col("place") == 0)
     )
 
-    # Up to a line, the records that have ended in its block are the lines of the right parity.
-    opening = F.col("opening_parity")
-    ended = F.when(opening == 1, F.col("odd_lines")).otherwise(F.col("line") - F.col("odd_lines"))
-    in_file = Window.partitionBy("file").orderBy("block")
-    blocks = aggregate(
-        counted,
-        "file",
-        "block",
-        quotes=F.sum("quotes"),
-        line=F.max("line"),
-        odd_lines=F.max("odd_lines"),
-        size=F.sum(F.octet_length("text")),
-    ).withColumn("opening_parity", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2)
-    runaway = (ended == 0) & (F.col("size") > MAX_RECORD_BYTES)
-    unclosed = _malformed(F.col("file"), F.lit(": a quote is never closed"))
-    earlier = F.when(runaway, unclosed).otherwise(F.sum(ended).over(in_file) - ended)
-    offsets = blocks.select("file", "block", opening, earlier.alias("earlier"))
-
-    is_last = F.col("parity") == opening
-    placed = lookup(counted, offsets, ["file", "block"]).withColumn(
-        "record", F.col("earlier") + ended - is_last.cast("int")
+    continues, unfinished = F.col("continues"), F.col("unfinished")
+    completed = F.concat_ws("", F.when(continues, '"'), "text", F.when(unfinished, '"'))
+    is_sound = is_record(_without_carriage_return(completed))
+    crossing = pieces.where(continues | unfinished).withColumn(
+        "text", F.when(is_sound, F.col("text")).otherwise(_malformed_text("a misplaced quote"))
     )
-    is_whole = is_last & (F.col("quotes") % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    record = F.count_if(~continues).over(Window.partitionBy("file").orderBy("block", "place"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
     joined = aggregate(
-        placed.where(~is_whole), "file", "record", text=F.array_join(pieces["text"], "\n")
+        crossing.withColumn("record", record).repartition("file", "record"),
+        "file",
+        "record",
+        text=F.array_join(in_order["text"], "\n"),
+        is_header=F.bool_or("is_header"),
+    ).drop("record")
+    return pieces.where(~continues & ~unfinished).select(*joined.columns).unionByName(joined)
+
+
+def _block_openings(lines: DataFrame) -> DataFrame:
+    """Whether each block of each file `opens_quoted`. Fails if a file ends inside quotes."""
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    in_file = Window.partitionBy("file")
+    earlier = F.sum("quotes").over(in_file.orderBy("block")) - F.col("quotes")
+    unclosed = _malformed(F.col("file"), F.lit(": a quote is never closed"))
+    opens_quoted = F.when(F.sum("quotes").over(in_file) % 2 == 0, earlier % 2 == 1)
+    return aggregate(lines, "file", "block", quotes=F.sum(quotes)).select(
+        "file", "block", opens_quoted.otherwise(unclosed).alias("opens_quoted")
     )
-    return placed.where(is_whole).select(*joined.columns).unionByName(joined)
 
 
 def _without_carriage_return(text: Column) -> Column:
@@ -165,3 +184,7 @@ def _without_carriage_return(text: Column) -> Column:
 
 def _malformed(*details: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"{MALFORMED} in "), *details))
+
+
+def _malformed_text(fault: str) -> Column:
+    return _malformed(F.col("file"), F.lit(f": {fault} in "), F.left("text", F.lit(80)))

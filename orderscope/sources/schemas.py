@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INTEGER = IntegerType()
 BIGINT = LongType()
+HUGE_INTEGER = DecimalType(38, 0)
 DOUBLE = DoubleType()
 MONEY = DecimalType(10, 2)
 TIMESTAMP = TimestampNTZType()

@@ -4,11 +4,15 @@ import gzip
 import itertools
 from datetime import datetime
 from decimal import Decimal
+from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderscope.operators.profiling import null_profile
 from orderscope.plans.raw_layer import (
     MalformedExportError,
+    first_file_records,
     load_raw_layer,
     load_report,
     preview_exports,
@@ -98,17 +102,60 @@ def test_a_malformed_record_fails_the_read(spark, file_of, record):
 
 @pytest.mark.parametrize("content", ['"id,a,b\n1,x,y\n', "id,a,b\r1,x,y\r2,x,y"])
 def test_a_header_that_swallows_records_fails_the_read(spark, file_of, content):
-    with pytest.raises(Exception, match="in record 0"):
+    with pytest.raises(Exception, match="never closed|a broken header"):
         read_csv(spark, file_of(content), TWO_TEXTS).collect()
 
 
-def test_an_unclosed_quote_does_not_gather_the_rest_of_the_file(spark, file_of, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 500)
-    path = file_of('id,a,b\n1,"x,y\n' + "2,x,y\n" * 1000)
-    with settings(spark, TINY_BLOCKS), pytest.raises(Exception, match="never closed"):
+@pytest.mark.parametrize("split", ["8m", "17m", "128m"])
+def test_a_huge_record_loads_however_the_file_is_split(spark, file_of, split):
+    letter = ("x" * 999 + "\n") * 34_000
+    path = file_of(f'id,a,b\n1,"{letter}",y\n2,x,y\n')
+    splits = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.minPartitionNum": "1"}
+    with settings(spark, splits):
+        loaded = read_csv(spark, path, TWO_TEXTS).withColumn("a", F.crc32("a"))
+        assert rows(loaded) == [(1, crc32(letter.encode()), "y"), (2, crc32(b"x"), "y")]
+
+
+@pytest.mark.parametrize("splits", [TINY_BLOCKS, {}])
+@pytest.mark.parametrize(
+    "first, last, fault",
+    [('1,"x,y', "3,x,y", "never closed"), ('1,x"x,y', '3,x"x,y', "a misplaced quote")],
+)
+def test_bad_quotes_fail_before_the_lines_between_are_gathered(
+    spark, file_of, splits, first, last, fault
+):
+    path = file_of("\n".join(["id,a,b", first, *["2,x,y"] * 1000, last]))
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    with settings(spark, splits | small_batches), pytest.raises(Exception, match=fault):
         read_csv(spark, path, TWO_TEXTS).collect()
 
 
+def test_any_header_and_very_long_whole_numbers_are_kept(spark, file_of):
+    ids = [10**22 + 1, 10**22 + 2]
+    table = read_inferred(spark, file_of(f"order.id,a `b`\n{ids[0]},\n{ids[1]},x\n7,y\n"))
+    assert rows(table) == [(7, "y"), (ids[0], None), (ids[1], "x")]
+    assert rows(null_profile(table), "column_name", "missing_count", "data_type") == [
+        ("a `b`", 1, "string"),
+        ("order.id", 0, "decimal(38,0)"),
+    ]
+
+
+def test_the_first_records_of_files_are_shown_as_they_stand(spark, file_of, tmp_path):
+    file_of('zip,"a,b"\r\n007,"x\r\n""y"""\r\n"",NULL,more\r\n', "part 1.csv")
+    file_of('zip,b\n1,x"y\n2,"open\n3\n4,unseen\n', "part 2.csv")
+    assert rows(first_file_records(spark, str(tmp_path))) == [
+        (1, 1, "zip", "007"),
+        (1, 2, "a,b", 'x\r\n"y"'),
+        (2, 1, "zip", None),
+        (2, 2, "a,b", "NULL"),
+        (2, 3, None, "more"),
+        (3, 0, None, '1,x"y'),
+        (4, 0, None, '2,"open'),
+        (5, 1, "zip", "3"),
+    ]
+    assert rows(first_file_records(spark, file_of("only,header\n"))) == []
+
+
 def test_types_are_inferred_from_all_values(spark, file_of):
     lines = ["zip,price,at,late_text,blank", *["01000,1,2023-01-02 03:04:05,1,"] * 300]
     table = read_inferred(spark, file_of("\n".join([*lines, '"",2.5,," \n",""'])))
