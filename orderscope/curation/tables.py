@@ -53,17 +53,30 @@ def collapse_geolocation(geocodes: DataFrame) -> DataFrame:
     Medians keep stray points from moving a prefix. Equally frequent places are decided by name.
     """
     points = materialize(geocodes.distinct())
-    centers = percentiles(
-        points,
-        ZIP_PREFIX,
-        first_digits=_COORDINATE_DIGITS,
-        geolocation_lat=median("geolocation_lat"),
-        geolocation_lng=median("geolocation_lng"),
-    )
     city, state = F.col("geolocation_city"), F.col("geolocation_state")
     votes = aggregate(points, ZIP_PREFIX, city, state, votes=F.count("*"))
     preference = F.struct(-F.col("votes"), city.isNull(), city, state.isNull(), state)
     places = aggregate(votes, ZIP_PREFIX, place=F.min_by(F.struct(city, state), preference))
-    return places.join(centers, ZIP_PREFIX, "left").select(
+    return places.join(_centers(points), ZIP_PREFIX, "left").select(
         ZIP_PREFIX, "geolocation_lat", "geolocation_lng", "place.*"
     )
+
+
+def coordinates_only(geocodes: DataFrame) -> DataFrame:
+    """A cheaper `collapse_geolocation` for plain distances, whose cities and states are null.
+
+    A prefix without any coordinate is left out.
+    """
+    place = ("geolocation_city", "geolocation_state")
+    centers = materialize(_centers(materialize(geocodes.distinct().drop(*place))))
+    return centers.withColumns(dict.fromkeys(place, F.lit(None).cast("string")))
+
+
+def _centers(points: DataFrame) -> DataFrame:
+    return percentiles(
+        points,
+        ZIP_PREFIX,
+        first_digits=_COORDINATE_DIGITS,
+        geolocation_lat=median("geolocation_lat"),
+        geolocation_lng=median("geolocation_lng"),
+    )

@@ -81,19 +81,24 @@ def distance_distribution(market: Marketplace) -> DataFrame:
     return distributions.describe(distances, ["distance_km"], settings.PERCENTS)
 
 
+def farthest_sellers(market: Marketplace) -> DataFrame:
+    """Each delivered, fully located order with the distance to its farthest seller."""
+    distances = order_distances(market.delivered_shipments("location"))
+    return distances.where("has_complete_geolocation").select("order_id", "max_seller_distance_km")
+
+
+def delivery_timing(market: Marketplace) -> DataFrame:
+    """How long each delivered order took, and how far that was from the promised day."""
+    columns = "order_id", "delivery_time_days", "delivery_deviation_days"
+    return market.delivered_orders().select(*columns)
+
+
 def distance_delivery(market: Marketplace) -> DataFrame:
     """Each fully located order with its delivery timing and its farthest seller.
 
     An order is complete only when its last parcel arrives, hence the farthest seller.
     """
-    distances = order_distances(market.delivered_shipments("location"))
-    return join_one_to_one(
-        distances.where("has_complete_geolocation").select("order_id", "max_seller_distance_km"),
-        market.delivered_orders().select(
-            "order_id", "delivery_time_days", "delivery_deviation_days"
-        ),
-        "order_id",
-    )
+    return join_one_to_one(farthest_sellers(market), delivery_timing(market), "order_id")
 
 
 def _trimmed_sample(frame: DataFrame, key: tuple[str, ...], *axes: str) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.exploration import settings
+from orderscope.facts import join_parent
 from orderscope.functions import rules
+from orderscope.functions.numbers import CENTS_PER_UNIT, cents
 from orderscope.functions.times import SECONDS_PER_DAY
 from orderscope.marketplace import Marketplace
 from orderscope.marts.dashboard import single_card_orders
 from orderscope.operators import correlation, distributions
-from orderscope.operators.joins import lookup, require_unique
+from orderscope.operators.joins import require_unique
 from orderscope.operators.percentiles import median, summarize
 from orderscope.operators.profiling import value_counts
 from orderscope.operators.reshape import aggregate, rows_of, side_by_side
@@ -38,8 +40,6 @@ HISTOGRAM_BOUNDS = {
     "delivery_deviation_days": settings.WITHOUT_BOTH_TAILS,
 }
 
-_CENTS = 100
-
 
 def _features(market: Marketplace, *columns: str) -> DataFrame:
     """The named columns of the delivered orders that have a customer, with amounts as doubles."""
@@ -135,10 +135,9 @@ def box_statistics(market: Marketplace) -> DataFrame:
     whole_score = F.when(score.isin(1, 2, 3, 4, 5), score.cast("int"))
     is_charted = installments <= settings.MOST_CHARTED_INSTALLMENTS
     sole_installments = F.when((F.col("payment_records_count") == 1) & is_charted, installments)
-    cents = F.col("product_value") * _CENTS
     charts = {
-        "gmv": (F.lit(0), cents, _CENTS),
-        "gmv_by_installments": (sole_installments, cents, _CENTS),
+        "gmv": (F.lit(0), cents("product_value"), CENTS_PER_UNIT),
+        "gmv_by_installments": (sole_installments, cents("product_value"), CENTS_PER_UNIT),
         "delivery_time_by_score": (whole_score, rules.delivery_seconds(), SECONDS_PER_DAY),
         "deviation_by_score": (whole_score, F.col("delivery_deviation_days"), 1),
     }
@@ -155,6 +154,15 @@ def box_statistics(market: Marketplace) -> DataFrame:
     return boxes.withColumns({name: F.col(name) / F.col("unit") for name in scaled}).drop("unit")
 
 
+def gmv_outliers(market: Marketplace) -> DataFrame:
+    """Every order that the box plot of order values counts as an outlier."""
+    orders = market.delivered_orders("customer", "items")
+    values = orders.select("order_id", cents("product_value").cast("double").alias("product_gmv"))
+    outliers = distributions.box_outliers(materialize(values), "product_gmv")
+    amounts = ("product_gmv", "lower_fence", "upper_fence")
+    return outliers.withColumns({name: F.col(name) / CENTS_PER_UNIT for name in amounts})
+
+
 def scatter_sample(
     market: Marketplace, size: int = settings.SAMPLE_ROWS, seed: int = settings.SAMPLE_SEED
 ) -> DataFrame:
@@ -180,12 +188,10 @@ def spearman_matrix(market: Marketplace) -> DataFrame:
 
 def comments_by_score(market: Marketplace) -> DataFrame:
     """How often reviews of each score carry a comment. Here every review counts, not its order."""
-    reviews = market.tables["reviews"].select(
-        "order_id", "review_score", rules.has_comment().alias("commented")
-    )
-    comments = F.count_if("commented")
+    reviews = market.tables["reviews"].withColumn("commented", rules.has_comment())
+    delivered, comments = market.delivered_orders(), F.count_if("commented")
     return aggregate(
-        lookup(reviews, market.delivered_orders(), "order_id", "left_semi"),
+        join_parent(market.tables, "reviews", delivered, "order_id", "left_semi", rows=reviews),
         "review_score",
         reviews_count=F.count("*"),
         comments_count=comments,

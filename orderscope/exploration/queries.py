@@ -38,6 +38,11 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.box_statistics(Marketplace.from_folder(spark, data_dir))
 
 
+def gmv_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose value lies beyond the whiskers of its box plot."""
+    return orders.gmv_outliers(Marketplace.from_folder(spark, data_dir))
+
+
 def comments_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of reviews with a comment, by score."""
     return orders.comments_by_score(Marketplace.from_folder(spark, data_dir))

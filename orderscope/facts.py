@@ -16,6 +16,7 @@ from orderscope.functions.geo import BoundingBox, great_circle_km
 from orderscope.functions.numbers import money_sum
 from orderscope.operators.joins import hot_keys, lookup, salted_lookup
 from orderscope.operators.reshape import aggregate
+from orderscope.sources.schemas import TABLES
 
 
 def item_totals(items: DataFrame, *within_order: str) -> DataFrame:
@@ -87,7 +88,7 @@ def order_facts(tables: Frames, details: Collection[str]) -> DataFrame:
     )
     if "customer" in details:
         customers = tables["customers"].withColumn("has_customer", F.lit(True))
-        facts = lookup(facts, customers, "customer_id", "left")
+        facts = join_parent(tables, "orders", customers, "customer_id", "left", rows=facts)
     # These joins are one to one, so they cannot be skewed and all share one partitioning.
     for detail, (table, totals) in _ORDER_TOTALS.items():
         if detail in details:
@@ -101,19 +102,28 @@ def categorized_products(tables: Frames) -> DataFrame:
     return lookup(products, tables["categories"], "product_category_name", "left")
 
 
-def join_items_to(
-    tables: Frames, items: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+def join_parent(
+    tables: Frames,
+    child: str,
+    parents: DataFrame,
+    key: str,
+    how: str = "inner",
+    rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Look up the product or seller of items, or of their totals, salting the best-selling ones."""
-    hot = hot_keys(tables["order_items"], key)
-    return salted_lookup(items, dimension, key, how, hot, spread_by="order_id")
+    """Look up the parent of each row of the table `child`, or of `rows` that come from it.
+
+    Parents with very many children, such as the best-selling products, are salted.
+    """
+    spread_by = next(column for column in TABLES[child].key if column != key)
+    children, hot = tables[child] if rows is None else rows, hot_keys(tables[child], key)
+    return salted_lookup(children, parents, key, how, spread_by=spread_by, hot=hot)
 
 
 def item_facts(tables: Frames, orders: DataFrame, details: Collection[str]) -> DataFrame:
     """The items of the given order facts, with their month and the chosen `ITEM_DETAILS`."""
     carried = ["month", "avg_review_score"] if "reviews" in details else ["month"]
-    items = tables["order_items"].drop("order_item_id", "shipping_limit_date")
-    items = lookup(items, orders.select("order_id", *carried), "order_id")
+    items = join_parent(tables, "order_items", orders.select("order_id", *carried), "order_id")
+    items = items.drop("order_item_id", "shipping_limit_date")
     if "product" in details:
         products = categorized_products(tables).select(
             "product_id",
@@ -121,15 +131,20 @@ def item_facts(tables: Frames, orders: DataFrame, details: Collection[str]) -> D
             rules.category_label().alias("category"),
             F.lit(True).alias("has_product"),
         )
-        items = join_items_to(tables, items, products, "product_id", "left")
+        items = join_parent(tables, "order_items", products, "product_id", "left", rows=items)
     if "seller" in details:
         sellers = tables["sellers"].select(
             "seller_id", "seller_state", F.lit(True).alias("has_seller")
         )
-        items = join_items_to(tables, items, sellers, "seller_id", "left")
+        items = join_parent(tables, "order_items", sellers, "seller_id", "left", rows=items)
     return items
 
 
+def payment_facts(tables: Frames, orders: DataFrame) -> DataFrame:
+    """The payment records of the given order facts."""
+    return join_parent(tables, "payments", orders.select("order_id"), "order_id", "left_semi")
+
+
 def buyer_facts(orders: DataFrame, details: Collection[str]) -> DataFrame:
     """Order facts summed per buyer, with the chosen `BUYER_DETAILS`.
 
@@ -159,9 +174,16 @@ def shipment_facts(
         "customer_city",
         "customer_state",
     )
-    parcels = item_totals(tables["order_items"], "seller_id").drop("sellers_count")
-    origins = join_items_to(tables, parcels, tables["sellers"], "seller_id")
-    shipments = lookup(origins, destinations, "order_id")
+    items = tables["order_items"]
+    if hot := hot_keys(items, "order_id"):
+        parcels = item_totals(items, "seller_id")
+        sent = salted_lookup(parcels, destinations, "order_id", spread_by="seller_id", hot=hot)
+    else:
+        # One shuffle by order serves these totals, the join, and any later totals per order.
+        parcels = item_totals(items.repartition("order_id"), "seller_id")
+        sent = parcels.join(destinations, "order_id")
+    sent = sent.drop("sellers_count")
+    shipments = join_parent(tables, "order_items", tables["sellers"], "seller_id", rows=sent)
     if "location" in details:
         shipments = locate(shipments, tables["geolocation"], area)
     return _variety_on_request(shipments, details)

@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from orderscope.exploration.distances import distance_delivery, geo_pairs
 from orderscope.frames import concurrently
+from orderscope.inference.guards import SAMPLES
 from orderscope.marketplace import Marketplace
-from orderscope.marts.dashboard import single_card_orders
 from orderscope.operators.correlation import (
     ALPHA,
+    Pair,
     clustered_spearman_test,
     spearman_test,
+    spearman_tests,
     with_holm_correction,
 )
 from orderscope.operators.distributions import describe
 from orderscope.operators.joins import require_unique
 from orderscope.operators.profiling import fanout_profile, value_counts
 from orderscope.operators.ranks import with_average_rank
-from orderscope.operators.reshape import union_labelled
+from orderscope.operators.reshape import union_all, union_labelled
 from orderscope.sources.scratch import materialize
 
 
@@ -37,8 +39,8 @@ def delivery_review(market: Marketplace, *details: str) -> DataFrame:
 
 
 def installment_orders(market: Marketplace) -> DataFrame:
-    """Orders paid with a single card payment. Fails if an order appears twice."""
-    return require_unique(single_card_orders(market), "order_id")
+    """Orders paid with a single card payment. Fails on a repeated order or a missing value."""
+    return SAMPLES["installment_orders"].checked(market)
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,13 @@ class Hypothesis:
     y: str
     clustered_by_order: bool = False
 
+    def rows(self, market: Marketplace, *also: str) -> DataFrame:
+        """The rows that have both values."""
+        return self.source(market).select(self.x, self.y, *also).dropna()
+
     def sample(self, market: Marketplace, *also: str) -> DataFrame:
-        """The rows that have both values, stored for the passes that ranking needs."""
-        return materialize(self.source(market).select(self.x, self.y, *also).dropna())
+        """Those `rows`, stored for the passes that ranking needs."""
+        return materialize(self.rows(market, *also))
 
     def test(self, market: Marketplace) -> DataFrame:
         """One row with at least `n`, `rho` and a two-sided, uncorrected `p_value`."""
@@ -94,15 +100,25 @@ HYPOTHESES = {
 
 
 def hypothesis_report(market: Marketplace, alpha: float = ALPHA) -> DataFrame:
-    """Test all `HYPOTHESES` as one family, with Holm's correction at level `alpha`."""
-
-    def run(test_id: str) -> DataFrame:
-        hypothesis = HYPOTHESES[test_id]
-        label = F.lit(hypothesis.label).alias("hypothesis")
-        return hypothesis.test(market).select(label, "n", "rho", "p_value")
-
-    tests = union_labelled(concurrently(market.spark, HYPOTHESES, run), "test_id")
-    return with_holm_correction(tests, alpha)
+    """Test all `HYPOTHESES` as one family, with Holm's correction at level `alpha`.
+
+    The samples of independent orders have different columns, so they are stacked into one stored
+    table and ranked together.
+    """
+    independent = {name: test for name, test in HYPOTHESES.items() if not test.clustered_by_order}
+
+    def run(name: str) -> DataFrame:
+        if name in HYPOTHESES:
+            return HYPOTHESES[name].test(market).withColumn("pair", F.lit(name))
+        stacked = materialize(union_all(test.rows(market) for test in independent.values()))
+        return spearman_tests(stacked, {n: Pair(test.x, test.y) for n, test in independent.items()})
+
+    jobs = ["independent", *(name for name in HYPOTHESES if name not in independent)]
+    labels = {name: test.label for name, test in HYPOTHESES.items()}
+    tests = union_all(concurrently(market.spark, jobs, run).values()).select(
+        F.col("pair").alias("test_id"), F.col("pair").alias("hypothesis"), "n", "rho", "p_value"
+    )
+    return with_holm_correction(tests.replace(labels, subset="hypothesis"), alpha)
 
 
 def sample_summary(market: Marketplace) -> DataFrame:

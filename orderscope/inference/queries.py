@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.inference import hypotheses
+from orderscope.inference import guards, hypotheses
 from orderscope.inference.hypotheses import HYPOTHESES
 from orderscope.marketplace import Marketplace
 
@@ -20,6 +20,12 @@ def sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypotheses.sample_summary(market)
 
 
+def guard_analysis_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each analysis sample has one row per key and all its required values."""
+    market = Marketplace.from_folder(spark, data_dir).sharing(shipments=["location"])
+    return guards.guard_report(market)
+
+
 def lateness_review_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether later deliveries go with lower review scores."""
     return HYPOTHESES["delivery_review"].test(Marketplace.from_folder(spark, data_dir))

@@ -8,7 +8,6 @@ from orderscope import facts
 from orderscope.curation.tables import curate
 from orderscope.frames import Frames, LazyFrames
 from orderscope.functions.geo import SERVICE_AREA, BoundingBox
-from orderscope.operators.joins import lookup
 from orderscope.sources.folder import read_raw_tables
 from orderscope.sources.scratch import materialize
 
@@ -104,8 +103,7 @@ class Marketplace:
                 orders = self.delivered_orders(*{"reviews"}.intersection(details))
                 return facts.item_facts(self.tables, orders, details)
             case "delivered_payments":
-                delivered = self.delivered_orders().select("order_id")
-                return lookup(self.tables["payments"], delivered, "order_id", "left_semi")
+                return facts.payment_facts(self.tables, self.delivered_orders())
             case "buyers":
                 return facts.buyer_facts(self.delivered_orders("customer", *details), details)
             case "shipments":

@@ -7,26 +7,31 @@ them never multiplies the totals of the order mart.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.facts import ORDER_DETAILS, categorized_products, item_totals, join_items_to
+from orderscope.facts import ORDER_DETAILS, categorized_products, item_totals, join_parent
 from orderscope.functions import rules
 from orderscope.marketplace import Marketplace
 from orderscope.operators.joins import with_group_count
 from orderscope.operators.reshape import aggregate
 
 
-def dashboard_orders(market: Marketplace) -> DataFrame:
-    """One row per order. Missing counts are 0; missing amounts and scores stay null.
-
-    The repeat flag looks at the buyer's whole history, so it is also set on their first order.
-    """
-    orders = with_group_count(
-        market.orders(*ORDER_DETAILS),
+def with_buyer_history(orders: DataFrame) -> DataFrame:
+    """Add the buyer's number of delivered orders among these, and whether they have repeated."""
+    counted = with_group_count(
+        orders,
         key="customer_unique_id",
         name="customer_delivered_orders",
         spread_by="order_id",
         where=F.col("is_delivered"),
     )
-    mart = orders.select(
+    return counted.withColumn("is_repeat_customer", F.col("customer_delivered_orders") > 1)
+
+
+def dashboard_orders(market: Marketplace) -> DataFrame:
+    """One row per order. Missing counts are 0; missing amounts and scores stay null.
+
+    The repeat flag looks at the buyer's whole history, so it is also set on their first order.
+    """
+    mart = with_buyer_history(market.orders(*ORDER_DETAILS)).select(
         "order_id",
         "customer_id",
         "customer_unique_id",
@@ -41,7 +46,7 @@ def dashboard_orders(market: Marketplace) -> DataFrame:
         "customer_city",
         "customer_state",
         "customer_delivered_orders",
-        (F.col("customer_delivered_orders") > 1).alias("is_repeat_customer"),
+        "is_repeat_customer",
         "items_count",
         "unique_products_count",
         "sellers_count",
@@ -69,7 +74,7 @@ def dashboard_order_categories(market: Marketplace) -> DataFrame:
         F.coalesce("product_category_name", F.lit("unknown")).alias("product_category_name"),
         rules.category_label("Unknown").alias("category_name"),
     )
-    items = join_items_to(market.tables, market.tables["order_items"], products, "product_id")
+    items = join_parent(market.tables, "order_items", products, "product_id")
     return item_totals(items, "product_category_name", "category_name")
 
 
@@ -134,16 +139,20 @@ def dashboard_payments(market: Marketplace) -> DataFrame:
     )
 
 
-def single_card_orders(market: Marketplace, *details: str) -> DataFrame:
-    """Delivered orders with items whose only payment is a card record with valid installments.
+def card_orders(market: Marketplace, *details: str) -> DataFrame:
+    """Delivered orders whose only payment is a card record with valid installments.
 
     Only for these does the number of installments describe the whole order.
     """
     orders = market.delivered_orders("items", "payments", *details).withColumnsRenamed(
         {"card_installments": "installments", "product_value": "product_gmv"}
     )
-    single = orders.where(F.col("payment_records_count") == 1)
-    return single.where(F.isnotnull("installments") & F.isnotnull("product_gmv"))
+    return orders.where((F.col("payment_records_count") == 1) & F.isnotnull("installments"))
+
+
+def single_card_orders(market: Marketplace, *details: str) -> DataFrame:
+    """The `card_orders` that have items."""
+    return card_orders(market, *details).where(F.isnotnull("items_count"))
 
 
 def dashboard_installment_orders(market: Marketplace) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderscope.frames import Frames
 from orderscope.marketplace import Marketplace
 from orderscope.marts import all_marts, dashboard, views
 
@@ -40,15 +39,9 @@ def dashboard_installment_orders(spark: SparkSession, data_dir: str) -> DataFram
 def dashboard_sql_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, lateness and reviews by month, state and category, asked in SQL of the named marts.
 
-    From raw tables, locations would have to be collapsed first, so the views that need them are
-    left out here. Over published layers, `orderscope sql` offers all views.
+    All curated tables and marts stay available to `spark.sql` afterwards.
     """
     market = Marketplace.from_folder(spark, data_dir)
-    views.expose_curated_tables(_without_locations(market.tables))
-    views.expose_marts(_without_locations(all_marts(market)))
+    views.expose_curated_tables(market.tables)
+    views.expose_marts(all_marts(market))
     return views.sales_by_month_state_and_category(spark)
-
-
-def _without_locations(frames: Frames) -> Frames:
-    located = ("sellers", "geolocation", "dashboard_order_sellers", "dashboard_order_geography")
-    return {name: frames[name] for name in frames if name not in located}

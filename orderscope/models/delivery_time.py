@@ -18,7 +18,7 @@ from orderscope.frames import Frames
 from orderscope.functions.conditions import is_true
 from orderscope.functions.times import SECONDS_PER_DAY, seconds_between
 from orderscope.marketplace import Marketplace
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import salted_lookup
 from orderscope.operators.percentiles import median, percentiles
 from orderscope.operators.ranks import with_position
 from orderscope.operators.reshape import aggregate, named
@@ -88,7 +88,7 @@ class DeliveryTimeModel:
             "order_id", (F.col("label") - F.col("prediction")).alias("residual")
         )
         effects = aggregate(
-            lookup(shipments, residuals, "order_id"),
+            salted_lookup(shipments, residuals, "order_id", spread_by="seller_id"),
             "seller_id",
             effect=F.sum("residual") / (F.count("*") + SELLER_PRIOR_ORDERS),
         )
@@ -97,7 +97,7 @@ class DeliveryTimeModel:
     def predict(self, inputs: DataFrame, shipments: DataFrame) -> DataFrame:
         """Add `predicted_days` to `order_inputs`, within the range seen in training."""
         effects = aggregate(
-            lookup(shipments, self.seller_effects, "seller_id"),
+            salted_lookup(shipments, self.seller_effects, "seller_id", spread_by="order_id"),
             "order_id",
             effect=F.avg("effect"),
         )

@@ -1,6 +1,6 @@
 """Spearman's rank correlation, its significance tests, and Holm's correction.
 
-These operators read their input twice; materialize it first if it is costly to compute.
+These operators read their input more than once and number its rows, so it should be stored.
 """
 
 from collections import defaultdict
@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.student_t import critical_value, two_sided_p_value
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import hot_keys, salted_lookup
 from orderscope.operators.ranks import centered_rank, running_totals
 from orderscope.operators.reshape import aggregate, aggregate_to_rows, rows_of
-from orderscope.sources.scratch import materialize
+from orderscope.sources.scratch import materialize_by
 
 ALPHA = 0.05
 CONFIDENCE = 0.95
@@ -69,16 +69,18 @@ def _with_ranks(frame: DataFrame, pairs: Mapping[str, Pair], by: Sequence[str])
         **{slot: F.count_if(slot) for slot in slots},
     )
     totals = running_totals(counts, ["_value"], slots, series)
-    ranks = materialize(
-        totals.select(*series, "_value", *(centered_rank(slot).alias(slot) for slot in slots))
-    )
-    for index, (column, names) in enumerate(partners.items()):
-        own = ranks.where(F.col("_column") == index).select(
+    centered = (centered_rank(slot).alias(slot) for slot in slots)
+    # Stored by column, so that Spark sees how few ranks a column of few values has.
+    ranks = materialize_by(totals.select(*series, "_value", *centered), "_column", len(partners))
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    for stored, (column, names) in zip(ranks, partners.items()):
+        own = stored.select(
             *by,
             F.col("_value").alias(column),
             *(F.col(slot).alias(_rank_name(column, name)) for slot, name in zip(slots, names)),
         )
-        rows = lookup(rows, own, [*by, column], "left", match_nulls=True)
+        tied = hot_keys(frame, column)
+        rows = salted_lookup(rows, own, column, "left", spread_by="_row", hot=tied, within=by)
     return rows
 
 
@@ -125,15 +127,22 @@ def spearman_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def spearman_test(frame: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: `n`, `rho` and the two-sided `p_value` for independent rows.
+    """`spearman_tests` of a single pair."""
+    return spearman_tests(frame, {"tested": Pair(x, y)}, by).drop("pair")
+
+
+def spearman_tests(
+    frame: DataFrame, pairs: Mapping[str, Pair], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and `pair`: `n`, `rho` and the two-sided `p_value` for independent rows.
 
     The last two are null below three rows and for a constant variable.
     """
-    correlations = rank_correlations(frame, {"tested": Pair(x, y)}, by)
+    correlations = rank_correlations(frame, pairs, by)
     rho, degrees = F.col("rho"), F.col("n") - 2
     t = rho * F.sqrt(F.try_divide(degrees, (1 - rho) * (1 + rho)))
     p_value = F.when(F.abs(rho) == 1, 0.0).otherwise(two_sided_p_value(t, degrees))
-    testable = correlations.select(*by, "n", F.when(degrees > 0, rho).alias("rho"))
+    testable = correlations.select(*by, "pair", "n", F.when(degrees > 0, rho).alias("rho"))
     return testable.withColumn("p_value", p_value)
 
 

@@ -125,6 +125,21 @@ def histograms(frame: DataFrame, series: Mapping[str, Column], bins: int) -> Dat
     )
 
 
+def _fences() -> tuple[Column, Column]:
+    """The limits at 1.5 interquartile ranges below the column `q1` and above `q3`."""
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    return F.col("q1") - reach, F.col("q3") + reach
+
+
+def box_outliers(frame: DataFrame, column: str) -> DataFrame:
+    """The rows strictly beyond a box plot's fences, with their `side` and both fences."""
+    quartiles = percentiles(frame, q1=Percentile(column, 0.25), q3=Percentile(column, 0.75))
+    low, high = (F.lit(fence).cast("double") for fence in quartiles.select(*_fences()).first())
+    side = F.when(F.col(column) < low, "low").otherwise("high")
+    outside = frame.where(~F.col(column).between(low, high))
+    return outside.withColumns({"side": side, "lower_fence": low, "upper_fence": high})
+
+
 def box_statistics(frame: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group: quartiles, whiskers within 1.5 interquartile ranges, and the values beyond."""
     value = F.col(column)
@@ -132,8 +147,7 @@ def box_statistics(frame: DataFrame, column: str, by: Sequence[str]) -> DataFram
     quartiles = percentiles(
         values, *by, q1=Percentile(column, 0.25), median=median(column), q3=Percentile(column, 0.75)
     )
-    reach = 1.5 * (F.col("q3") - F.col("q1"))
-    low, high = F.col("q1") - reach, F.col("q3") + reach
+    low, high = _fences()
     return aggregate(
         lookup(values, materialize(quartiles), by, match_nulls=True),
         *by,

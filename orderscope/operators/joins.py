@@ -1,16 +1,21 @@
 """Joins that stay balanced when one key is very common, and joins that check their grain."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderscope.functions.conditions import any_of
+
 SALTS = 4096
 
 # A key is hot from about this many rows. Only the hottest are salted, which bounds their copies.
 HOT_KEY_ROWS = 100_000
 MOST_HOT_KEYS = 100
 _ROWS_SEEN_OF_A_HOT_KEY = 50
+_BYTES_PER_ROW = 32
+_HOT_KEYS: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
 def lookup(
@@ -39,31 +44,66 @@ def lookup(
 
 
 def hot_keys(table: DataFrame, key: str) -> list:
-    """A column's most common values, if they are hot. Missing one costs time but never rows."""
-    seen = table.select(key).sample(_ROWS_SEEN_OF_A_HOT_KEY / HOT_KEY_ROWS, seed=0).dropna()
+    """A column's most common values, if they are hot. Missing one costs time but never rows.
+
+    A table is searched once per column, and not at all if it is too small to hold up a task.
+    """
+    found, search = _HOT_KEYS.setdefault(table, {}), (key, HOT_KEY_ROWS)
+    if search not in found:
+        is_small = _estimated_bytes(table) < HOT_KEY_ROWS * _BYTES_PER_ROW
+        found[search] = [] if is_small else _sample_hot_keys(table, key)
+    return found[search]
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sample_hot_keys(table: DataFrame, key: str) -> list:
+    seen = table.select(key).sample(_ROWS_SEEN_OF_A_HOT_KEY / HOT_KEY_ROWS, seed=0)
     hot = seen.groupBy(key).count().where(F.col("count") >= _ROWS_SEEN_OF_A_HOT_KEY)
     return [row[key] for row in hot.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
 
 
 def salted_lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, how: str, hot: Sequence, spread_by: str
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: str,
+    hot: Sequence | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """A `lookup` that spreads the rows of the `hot` keys over all tasks, by the column `spread_by`.
+    """A `lookup` that spreads the rows of hot keys over all tasks, by the column `spread_by`.
 
-    Adaptive execution splits a partition only once it is large in compressed bytes. Salting is
-    worth the search for hot keys where they are expected and each row is costly after the join.
+    Adaptive execution splits a partition only once it is large in compressed bytes, and the rows
+    of a hot key compress very well. The `hot` keys are searched for in `rows` unless they are
+    given. `within` names further key columns, in which nulls match.
     """
+    hot = hot_keys(rows, key) if hot is None else hot
+    keys, known = [*within, key], dimension.dropna(subset=[key]) if within else dimension
     if not hot:
-        return lookup(rows, dimension, key, how)
-    salts = F.when(F.col(key).isin(list(hot)), SALTS).otherwise(1)
+        return lookup(rows, known, keys, how, match_nulls=bool(within))
+    salts = F.when(any_of(F.col(key).eqNullSafe(value) for value in hot), SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copies, [key, "_salt"], how).drop("_salt")
+    copies = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copies, [*keys, "_salt"], how, match_nulls=bool(within)).drop("_salt")
 
 
-def with_match_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean that tells whether the row's values occur among the distinct `keys`."""
-    matched = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+def with_match_flag(
+    rows: DataFrame, keys: DataFrame, flag: str, spread_by: str | None = None
+) -> DataFrame:
+    """Add a boolean that tells whether the row's values occur among the distinct `keys`.
+
+    With `spread_by`, hot values of a single key column are salted by that column.
+    """
+    flagged = keys.withColumn(flag, F.lit(True))
+    if spread_by:
+        (key,) = keys.columns
+        matched = salted_lookup(rows, flagged, key, "left", spread_by=spread_by)
+    else:
+        matched = lookup(rows, flagged, keys.columns, "left")
     return matched.withColumn(flag, F.isnotnull(flag))
 
 
@@ -96,6 +136,13 @@ def require_unique(frame: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def require_complete(frame: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, in a plan that fails when it meets a null in one of the columns."""
+    for column in columns:
+        frame = frame.where(F.assert_true(F.isnotnull(column), f"Missing value: {column}").isNull())
+    return frame
+
+
 def join_one_to_one(left: DataFrame, right: DataFrame, *key: str) -> DataFrame:
     """Inner join that fails, instead of multiplying rows, if either side repeats a key."""
     return require_unique(left, *key).join(require_unique(right, *key), list(key))

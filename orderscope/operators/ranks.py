@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import hot_keys, lookup, salted_lookup
 from orderscope.operators.reshape import aggregate
 from orderscope.sources.scratch import materialize
 
@@ -65,7 +65,17 @@ def with_position(
 def with_dense_rank(frame: DataFrame, column: str, rank: str) -> DataFrame:
     """Rank the rows from 1 for the highest value; equal values share a rank and nulls get none."""
     values = frame.select(column).dropna().distinct()
-    return lookup(frame, with_position(values, [F.desc(column)], rank), column, "left")
+    return _with_ranks(frame, with_position(values, [F.desc(column)], rank), column)
+
+
+def _with_ranks(
+    stored: DataFrame, ranks: DataFrame, column: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Give each row the ranks of its value, spreading the rows of values that very many share."""
+    rows = stored.withColumn("_row", F.monotonically_increasing_id())
+    tied = hot_keys(stored, column)
+    ranked = salted_lookup(rows, ranks, column, "left", spread_by="_row", hot=tied, within=by)
+    return ranked.drop("_row")
 
 
 def centered_rank(ties: str) -> Column:
@@ -91,4 +101,4 @@ def with_average_rank(frame: DataFrame, column: str, by: Sequence[str] = ()) ->
         (centered_rank("ties") + (size + 1) / 2).alias("average_rank"),
         F.when(F.col("ties") < size, centered_rank("ties") / deviation).alias("standardized_rank"),
     )
-    return lookup(frame, ranks, [*by, column], "left", match_nulls=True)
+    return _with_ranks(frame, ranks, column, by)

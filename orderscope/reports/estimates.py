@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderscope.facts import item_facts
 from orderscope.marketplace import Marketplace
-from orderscope.operators.joins import lookup
 from orderscope.operators.reshape import aggregate
 
 # An estimated percentile is off by at most 1/5,000 of the rows.
@@ -49,7 +49,7 @@ def approx_monthly_reach(market: Marketplace) -> DataFrame:
     Buyers to date come from merging the monthly sketches, without another pass over the orders.
     """
     orders = market.delivered_orders("customer")
-    items = lookup(market.tables["order_items"], orders.select("order_id", "month"), "order_id")
+    items = item_facts(market.tables, orders, details=())
     demand = aggregate(
         orders, "month", delivered_orders=F.count("*"), buyers=_sketch("customer_unique_id")
     )

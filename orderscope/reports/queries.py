@@ -1,7 +1,10 @@
 """Each report as a single call on a folder of raw Parquet tables."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderscope.curation.tables import coordinates_only
 from orderscope.marketplace import Marketplace
 from orderscope.reports import (
     customers,
@@ -83,8 +86,10 @@ def geolocation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far orders travel."""
-    return geography.distance_summary(Marketplace.from_folder(spark, data_dir))
+    """How far orders travel. That takes the prefixes' coordinates, but not their places."""
+    raw = read_raw_tables(spark, data_dir)
+    located = ChainMap({"geolocation": coordinates_only(raw["geolocation"])}, raw)
+    return geography.distance_summary(Marketplace(spark, located))
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

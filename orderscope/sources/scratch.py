@@ -36,3 +36,17 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_path(spark)
     frame.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_by(frame: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Store a DataFrame in one pass as `count` tables: one for each value of `column` from 0."""
+    spark, schema = frame.sparkSession, frame.drop(column).schema
+    path = scratch_path(spark)
+    frame.write.partitionBy(column).parquet(path)
+    written = Folder(spark, path)
+    return [
+        spark.read.schema(schema).parquet(
+            *(f"{path}/{name}" for name in written.names(f"{column}={value}"))
+        )
+        for value in range(count)
+    ]

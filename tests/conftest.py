@@ -2,12 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from orderscope import Marketplace
 from orderscope.sources.snapshots import Store
 from tests.rough_data import rough_tables
-from tests.support import write_sources
+from tests.support import Written, plan_of, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -29,16 +29,22 @@ def spark():
     session.stop()
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic marketplace of 3,000 orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A realistic marketplace of 300 orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +70,16 @@ def market_of(spark, tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[Written]:
+    """Every Parquet table that is written from now on."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        written.append(Written(path, plan_of(writer._df), writer._df.inputFiles()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return written

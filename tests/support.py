@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
@@ -21,6 +22,18 @@ from orderscope.sources.schemas import CSV_RECORDS, MONEY, ORDER_UPDATES, TABLES
 SPECS = {**TABLES, "order_updates": ORDER_UPDATES, "csv_records": CSV_RECORDS}
 
 
+class Written(NamedTuple):
+    """Where a table was written, by which plan, and from which files."""
+
+    path: str
+    plan: str
+    inputs: list[str]
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def source_name(table: str) -> str:
     return f"raw_{table}" if table in TABLES else table
 
