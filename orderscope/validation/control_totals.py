@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderscope.frames import Frames, LazyFrames
 from orderscope.functions import rules
 from orderscope.functions.numbers import money_sum
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import lookup, salted_lookup
 from orderscope.operators.reshape import aggregate, side_by_side
 from orderscope.sources.scratch import materialize
 
@@ -19,8 +19,14 @@ def _delivered(tables: Frames) -> DataFrame:
     return tables["orders"].where(rules.is_delivered())
 
 
-def _of_delivered(tables: Frames, rows: DataFrame) -> DataFrame:
-    return lookup(rows, _delivered(tables), "order_id", "left_semi")
+def _of_delivered(tables: Frames, child: str, position: str) -> DataFrame:
+    orders = _delivered(tables)
+    return salted_lookup(tables[child], orders, "order_id", "left_semi", spread_by=position)
+
+
+def _purchases(tables: Frames, customers: DataFrame) -> DataFrame:
+    orders = salted_lookup(tables["orders"], customers, "customer_id", spread_by="order_id")
+    return orders.where(rules.is_delivered())
 
 
 def _orders(tables: Frames) -> DataFrame:
@@ -36,9 +42,8 @@ def _orders(tables: Frames) -> DataFrame:
 
 
 def _buyers(tables: Frames) -> DataFrame:
-    purchases = lookup(_delivered(tables), tables["customers"], "customer_id")
     return aggregate(
-        purchases.groupBy("customer_unique_id").count(),
+        _purchases(tables, tables["customers"]).groupBy("customer_unique_id").count(),
         delivered_customers=F.count("*"),
         repeat_customers=F.count_if(F.col("count") > 1),
     )
@@ -46,7 +51,7 @@ def _buyers(tables: Frames) -> DataFrame:
 
 def _items(tables: Frames) -> DataFrame:
     return aggregate(
-        _of_delivered(tables, tables["order_items"]),
+        _of_delivered(tables, "order_items", "order_item_id"),
         items_sold=F.count("*"),
         product_gmv=money_sum("price"),
         freight_value=money_sum("freight_value"),
@@ -56,7 +61,7 @@ def _items(tables: Frames) -> DataFrame:
 
 def _payments(tables: Frames) -> DataFrame:
     return aggregate(
-        _of_delivered(tables, tables["payments"]),
+        _of_delivered(tables, "payments", "payment_sequential"),
         total_payment_value=money_sum("payment_value"),
         card_records=F.count_if(rules.is_card_payment()),
     )
@@ -101,6 +106,22 @@ def _reviews(tables: Frames) -> DataFrame:
     )
 
 
+def _shipments(tables: Frames) -> DataFrame:
+    def geocoded(party: str) -> DataFrame:
+        prefix = f"{party}_zip_code_prefix"
+        prefixes = tables["geolocation"].select("geolocation_zip_code_prefix").toDF(prefix)
+        return lookup(tables[f"{party}s"], prefixes, prefix, "left_semi")
+
+    items = salted_lookup(
+        tables["order_items"], geocoded("seller"), "seller_id", "left_semi", spread_by="order_id"
+    )
+    per_order = aggregate(items, "order_id", sellers=F.count_distinct("seller_id"))
+    return aggregate(
+        per_order.join(_purchases(tables, geocoded("customer")), "order_id", "left_semi"),
+        geocoded_pairs=F.zeroifnull(F.sum("sellers")),
+    )
+
+
 _TOTALS = {
     "orders": _orders,
     "buyers": _buyers,
@@ -108,6 +129,7 @@ _TOTALS = {
     "payments": _payments,
     "paid_orders": _paid_orders,
     "reviews": _reviews,
+    "shipments": _shipments,
 }
 
 

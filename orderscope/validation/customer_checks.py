@@ -13,8 +13,8 @@ from orderscope.validation.evidence import Evidence
 
 def customer_checks(evidence: Evidence) -> dict[str, Check]:
     """However buyers are grouped, each buyer and each of their orders is counted exactly once."""
-    frequency, months, cohorts, rfm = evidence.fetch(
-        "purchase_frequency", "new_vs_returning", "cohort_retention", "buyer_rfm"
+    frequency, value, months, cohorts, rfm = evidence.fetch(
+        "purchase_frequency", "customer_value", "new_vs_returning", "cohort_retention", "buyer_rfm"
     )
     per_buyer = evidence.market.buyers("items", "payments")
     buyers = evidence.control("buyers", "delivered_customers")
@@ -30,8 +30,11 @@ def customer_checks(evidence: Evidence) -> dict[str, Check]:
             evidence.control("buyers", "repeat_customers"),
             total(frequency, is_repeat * F.col("customers")),
         ),
-        "customer_order_counts_match_delivered_orders": Check(orders, total(per_buyer, "orders")),
-        "customer_count_matches_overall": Check(buyers, count(per_buyer)),
+        # The groups behind the frequency report; those behind the value report also join totals.
+        "customer_order_counts_match_delivered_orders": Check(
+            orders, total(evidence.market.buyers(), "orders")
+        ),
+        "customer_count_matches_overall": Check(buyers, total(value, "customers")),
         "customer_orders_match_overall": Check(orders, total(per_buyer, "orders")),
         "customer_items_match_overall": Check(
             evidence.control("items", "items_sold"), total(per_buyer, "items_count")
@@ -63,8 +66,8 @@ def customer_checks(evidence: Evidence) -> dict[str, Check]:
 def geography_checks(evidence: Evidence) -> dict[str, Check]:
     """States and cities add up to the totals, and every distance is possible."""
     market = evidence.market
-    states, seller_states, coverage, distances = evidence.fetch(
-        "customer_states", "seller_states", "geolocation_coverage", "distance_summary"
+    states, seller_states, distances = evidence.fetch(
+        "customer_states", "seller_states", "distance_summary"
     )
     cities = sales_by_destination(market, "state", "city")
     orders = evidence.control("orders", "delivered_orders")
@@ -85,7 +88,7 @@ def geography_checks(evidence: Evidence) -> dict[str, Check]:
         "seller_state_items_match_overall": Check(items, total(seller_states, "items_sold")),
         "seller_state_gmv_matches_overall": Check(gmv, total(seller_states, "product_gmv")),
         "geolocation_pairs_match_distance_pairs": Check(
-            total(coverage, "pairs_with_geolocation"), total(distances, "pairs_with_distance")
+            evidence.control("shipments", "geocoded_pairs"), total(distances, "pairs_with_distance")
         ),
         "delivered_orders_without_customer_state": none_where(
             purchases, F.isnull("customer_state")

@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from orderscope.marketplace import Marketplace
 from orderscope.marts import all_marts
 from orderscope.operators.checks import run_checks
+from orderscope.sources.folder import read_raw_tables
 from orderscope.validation import known_issues
 from orderscope.validation.control_totals import control_totals, headline_totals
 from orderscope.validation.customer_checks import customer_checks, geography_checks
 from orderscope.validation.evidence import Evidence
 from orderscope.validation.mart_checks import mart_checks
 from orderscope.validation.order_checks import delivery_checks, payment_checks, review_checks
+from orderscope.validation.order_payments import reconcile_payments
 from orderscope.validation.sales_checks import sales_checks, seller_checks
 
 
@@ -74,3 +76,8 @@ def validate_dashboard_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the grain, totals and flags of all marts."""
     market = Marketplace.from_folder(spark, data_dir).sharing()
     return run_checks(mart_checks(market.tables, all_marts(market), control_totals(market.tables)))
+
+
+def reconcile_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payments against its prices and freight."""
+    return reconcile_payments(read_raw_tables(spark, data_dir))

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderscope import Marketplace
+from orderscope import Marketplace, facts
 from orderscope.marts import all_marts
 from orderscope.operators.checks import Check, KnownIssue, count, run_checks, total
 from orderscope.validation.evidence import Evidence
@@ -68,9 +68,11 @@ FAULTS = {
     "check_customer_reports": (
         {
             "new_vs_returning": {"new_buyers": "monthly_active_buyers"},
+            "customer_value": {"customers": "customers - 1"},
             "buyer_rfm": {"recency_days": "recency_days - 1"},
         },
         {
+            "customer_count_matches_overall",
             "each_customer_is_new_exactly_once",
             "monthly_active_equals_new_plus_returning",
             "rfm_recency_less_than_one",
@@ -122,6 +124,28 @@ def test_a_damaged_report_fails_just_its_own_checks(evidence, suite):
     assert failed - {"rfm_null_monetary"} == expected
 
 
+@pytest.mark.parametrize(
+    "join, suite, check",
+    [
+        ("shipment_facts", "check_geography_reports", "geolocation_pairs_match_distance_pairs"),
+        ("order_facts", "check_sales_reports", "monthly_product_gmv_matches_overall"),
+        ("item_facts", "check_seller_reports", "seller_items_match_overall"),
+        ("buyer_facts", "check_customer_reports", "rfm_customer_count_matches"),
+    ],
+)
+def test_a_join_that_loses_rows_does_not_move_the_expected_value(
+    spark, evidence, monkeypatch, join, suite, check
+):
+    def outcome(of: Evidence):
+        return run_checks({check: REPORT_SUITES[suite](of)[check]}).first()
+
+    sound, build = outcome(evidence), getattr(facts, join)
+    monkeypatch.setattr(facts, join, lambda *inputs: build(*inputs).sample(0.5, seed=1))
+    lossy = outcome(Evidence.computed_from(Marketplace(spark, evidence.market.tables)))
+    assert (sound.status, lossy.status) == ("PASS", "FAIL")
+    assert lossy.expected_value == sound.expected_value
+
+
 def test_damaged_marts_fail_just_their_own_checks(evidence):
     faults = {
         "dashboard_orders": {"is_canceled": "true"},
