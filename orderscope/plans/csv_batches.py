@@ -4,41 +4,41 @@ The store gets the nine typed tables, whose rows keep their `batch_id` and `reco
 
 - `loaded_batches`, the ledger of accepted deliveries, which keeps a rerun from loading them twice;
 - `rejected_batches` and `bad_records`, about the latest run. A corrected delivery may come again.
+
+The ledger holds a digest of each delivery. One that was loaded and comes again with other records
+is rejected, with all its records reported as bad; the rows loaded earlier stay as they are.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.frames import concurrently
-from orderscope.functions.csv_text import CANONICAL, is_record, parse_value, split_record
 from orderscope.functions.numbers import money_sum
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import hot_keys, salted_lookup
 from orderscope.operators.reshape import aggregate, union_all
+from orderscope.sources.csv_records import NO_TARGET, check_records, typed_values
 from orderscope.sources.schemas import MONEY, TABLES, TEXT, TableSpec
 from orderscope.sources.scratch import materialize
-from orderscope.sources.snapshots import Snapshot, Store
+from orderscope.sources.snapshots import Draft, Snapshot, Store
 
-_BAD = "bad"
+CHANGED = "its delivery was loaded before, with other records"
 
 
 def load_batches(records: DataFrame, store: Store) -> Snapshot:
     """Append the rows of every new delivery that has no bad record."""
     draft = store.draft()
-    if "loaded_batches" in draft:
-        records = lookup(records, draft["loaded_batches"], "batch_id", "left_anti")
-
     # Stored by target, so that each table's writer reads only its own records.
-    checked = materialize(_check_records(records), "target")
-    bad = checked.where(F.col("target") == _BAD)
-    verdicts = materialize(
-        aggregate(checked, "batch_id", records=F.count("*"), bad_records=F.count("problem"))
-    ).withColumn("accepted", F.col("bad_records") == 0)
-    loadable = lookup(checked, verdicts.where(~F.col("accepted")), "batch_id", "left_anti")
+    checked = materialize(_check_unloaded(draft, records).drop("record_text"), "target")
+    bad = checked.where(F.col("target") == NO_TARGET)
+    counts = {"records": F.count("*"), "bad_records": F.count("problem"), "digest": F.sum("digest")}
+    verdicts = materialize(aggregate(checked, "batch_id", **counts))
+    verdicts = verdicts.withColumn("accepted", F.col("bad_records") == 0)
+    loadable = _of_batches(checked, verdicts.where(~F.col("accepted")), "left_anti", records)
 
     def load(table: str) -> DataFrame:
         own = loadable.where(F.col("target") == table)
-        stored = draft.append(table, own.select(*_values(TABLES[table]), "batch_id", "record_id"))
-        return _row_measures(stored, TABLES[table])
+        typed = own.select(*typed_values(TABLES[table]), "batch_id", "record_id")
+        return _row_measures(draft.append(table, typed), TABLES[table])
 
     report = _with_totals(verdicts, union_all(concurrently(store.spark, TABLES, load).values()))
     draft.append("loaded_batches", report.where("accepted"))
@@ -48,40 +48,36 @@ def load_batches(records: DataFrame, store: Store) -> Snapshot:
 
 
 def batch_report(loaded: Snapshot) -> DataFrame:
-    """Per delivery: its records, its verdict, and totals of the rows that were loaded from it."""
-    return loaded["loaded_batches"].unionByName(loaded["rejected_batches"])
-
-
-def _check_records(records: DataFrame) -> DataFrame:
-    """Each record's `fields`, its first `problem` if it has one, and else its `target` table."""
-    text = F.col("record_text")
-    problem = F.when(F.isnull("fields"), "misplaced quote or line break")
-    for table, spec in TABLES.items():
-        problem = problem.when(F.col("table_name") == table, _first_problem(spec))
-    return (
-        records.withColumn("fields", F.when(is_record(text), split_record(text)))
-        .withColumn("problem", problem.otherwise("unknown table"))
-        .withColumn("target", F.when(F.isnull("problem"), F.col("table_name")).otherwise(_BAD))
-        .drop("record_text")
+    """Per delivery, as it last came: its records, its verdict, and totals of the rows loaded."""
+    rejected = loaded["rejected_batches"]
+    accepted = loaded["loaded_batches"].join(rejected, "batch_id", "left_anti")
+    return accepted.unionByName(rejected).drop("digest")
+
+
+def _digest() -> Column:
+    """A record's hash, in a type that can hold the sum over any delivery."""
+    return F.xxhash64("record_id", "table_name", "record_text").cast("decimal(28,0)")
+
+
+def _of_batches(rows: DataFrame, batches: DataFrame, how: str, records: DataFrame) -> DataFrame:
+    """Filter rows by their batch, spreading those batches that are very large in `records`."""
+    hot = hot_keys(records, "batch_id")
+    keys = batches.select("batch_id")
+    return salted_lookup(rows, keys, "batch_id", how, spread_by="record_id", hot=hot)
+
+
+def _check_unloaded(draft: Draft, records: DataFrame) -> DataFrame:
+    """`check_records` for all deliveries except those that were loaded just as they are."""
+    hashed = records.withColumn("digest", _digest())
+    if "loaded_batches" not in draft:
+        return check_records(hashed)
+    ledger = draft["loaded_batches"]
+    current = aggregate(records, "batch_id", now=F.sum(_digest()))
+    changed = materialize(current.join(ledger, "batch_id").where(F.col("now") != F.col("digest")))
+    refused = _of_batches(hashed, changed, "left_semi", records).withColumns(
+        {"problem": F.lit(CHANGED), "target": F.lit(NO_TARGET)}
     )
-
-
-def _first_problem(spec: TableSpec) -> Column:
-    problem = F.when(F.size("fields") != len(spec.columns), "wrong number of fields")
-    for position, (name, kind) in enumerate(spec.columns.items()):
-        if kind != TEXT:
-            text = F.get("fields", position)
-            unreadable = text.isNotNull() & parse_value(text, kind, CANONICAL).isNull()
-            problem = problem.when(unreadable, f"invalid {name}")
-    return problem
-
-
-def _values(spec: TableSpec) -> list[Column]:
-    """The typed columns of records that `_check_records` has found good."""
-    return [
-        F.get("fields", position).cast(kind).alias(name)
-        for position, (name, kind) in enumerate(spec.columns.items())
-    ]
+    return union_all([check_records(_of_batches(hashed, ledger, "left_anti", records)), refused])
 
 
 def _row_measures(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -5,8 +5,10 @@ from collections import defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+from orderscope.operators import joins
 from orderscope.plans import queries
-from orderscope.plans.csv_batches import batch_report, load_batches
+from orderscope.plans.csv_batches import CHANGED, batch_report, load_batches
+from orderscope.sources.csv_records import first_records
 from orderscope.sources.schemas import INTEGER, MONEY, TABLES, TEXT, TIMESTAMP
 from tests.support import rows, run_sql, source_frame
 
@@ -126,3 +128,40 @@ def test_a_delivery_is_loaded_whole_and_once(spark, store):
     assert rows(final["categories"], "record_id") == [(1,), (2,), (3,)]
     assert rows(batch_report(final))[1] == (2, 2, 0, True, 1, 6, Decimal("2.50"))
     assert final["bad_records"].isEmpty()
+
+
+def test_a_loaded_delivery_that_comes_again_changed_is_reported(spark, store):
+    first = [(number, number, "categories", "a,b") for number in (1, 2, 3)]
+    load_batches(source_frame(spark, "csv_records", first), store)
+    later = [*first[:2], (3, 3, "categories", "a,other"), (4, 2, "categories", "one,more")]
+    again = load_batches(source_frame(spark, "csv_records", later), store)
+    report = rows(batch_report(again), "batch_id", "records", "bad_records", "accepted")
+    assert report == [(1, 1, 0, True), (2, 2, 2, False), (3, 1, 1, False)]
+    assert rows(again["bad_records"], "record_id", "problem") == [(n, CHANGED) for n in (2, 3, 4)]
+    assert rows(again["categories"], "product_category_name_english") == [("b",)] * 3
+
+
+def test_a_very_large_delivery_is_salted(spark, store, writes, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    records = [(n, min(n, 9), "categories", "a,b" if n else "short") for n in range(900)]
+    loaded = load_batches(source_frame(spark, "csv_records", records), store)
+    assert loaded["categories"].count() == 899
+    assert ["_salt" in step.plan for step in writes if "/categories/" in step.path] == [True]
+
+
+def test_the_first_records_of_each_table_are_shown_field_by_field(spark):
+    texts = ['007,"a\n""b"""', '"",NULL,more', 'a"b', "", "a", "unseen"]
+    records = [(10 * n, 9 - n, "categories", text) for n, text in enumerate(texts)]
+    frame = source_frame(spark, "csv_records", [(99, 1, "Categories", "x"), *reversed(records)])
+    name, english = TABLES["categories"].columns
+    assert rows(first_records(frame)) == [
+        ("Categories", 1, 99, 1, None, "x"),
+        ("categories", 1, 0, 1, name, "007"),
+        ("categories", 1, 0, 2, english, 'a\n"b"'),
+        ("categories", 2, 10, 1, name, None),
+        ("categories", 2, 10, 2, english, "NULL"),
+        ("categories", 2, 10, 3, None, "more"),
+        ("categories", 3, 20, 0, None, 'a"b'),
+        ("categories", 4, 30, 1, name, None),
+        ("categories", 5, 40, 1, name, "a"),
+    ]
