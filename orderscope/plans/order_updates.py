@@ -1,43 +1,48 @@
 """Keeping a stored orders table, and a monthly summary of it, current between full refreshes.
 
-Both are stored by purchase month. Updates mostly concern recent orders, so they touch few months.
+Orders are stored by key bucket and purchase month, and the summary keeps one partial sum for each
+such part. An update therefore costs the parts that its order leaves and enters, and no others.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.facts import order_facts
+from orderscope.facts import item_totals
 from orderscope.functions import rules
 from orderscope.functions.numbers import money_sum
 from orderscope.operators.joins import with_match_flag
 from orderscope.operators.reshape import aggregate
+from orderscope.sources import upserts
 from orderscope.sources.schemas import BIGINT, TABLES, TIMESTAMP
 from orderscope.sources.scratch import materialize
-from orderscope.sources.snapshots import Snapshot, Store
-from orderscope.sources.upserts import upsert
+from orderscope.sources.snapshots import Draft, Snapshot, Store
 
 _ORDERS = TABLES["orders"]
-
-
-def _month_part() -> Column:
-    return rules.purchase_month().cast("string")
+_STORED_ORDERS = upserts.KeyedTable("orders", _ORDERS.key, "order_purchase_timestamp")
+_ORDER_VALUES = upserts.KeyedTable("order_values", _ORDERS.key)
 
 
 def store_orders(orders: DataFrame, store: Store) -> Snapshot:
     """Start the stored `orders` table afresh from a full export."""
+    draft = store.draft()
+    replace_orders(draft, orders)
+    return draft.commit()
+
+
+def replace_orders(draft: Draft, orders: DataFrame) -> None:
+    """`store_orders` as a step of a larger publication."""
     untouched = {
         "last_update_id": F.lit(None).cast(BIGINT),
         "last_changed_at": F.lit(None).cast(TIMESTAMP),
     }
-    draft = store.draft()
-    all_months = draft.parts("orders")
-    draft.replace_parts("orders", orders.withColumns(untouched), _month_part(), all_months)
-    return draft.commit()
+    _STORED_ORDERS.replace(draft, orders.withColumns(untouched))
 
 
 def with_rejection_reason(updates: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the constraints of the orders table that an update breaks; null if it breaks none."""
-    flagged = with_match_flag(updates, customers.select("customer_id"), "customer_known")
+    named = updates.select("customer_id")
+    known = upserts.filter_by_keys(customers.select("customer_id"), named, "left_semi")
+    flagged = with_match_flag(updates, known, "customer_known", spread_by="update_id")
     problems = F.concat_ws(
         ", ",
         *(F.when(F.isnull(column), f"missing {column}") for column in _ORDERS.required),
@@ -53,6 +58,12 @@ def merge_updates(updates: DataFrame, customers: DataFrame, store: Store) -> Sna
     into runs matters, and merging one again changes nothing.
     """
     draft = store.draft()
+    apply_updates(draft, updates, customers)
+    return draft.commit()
+
+
+def apply_updates(draft: Draft, updates: DataFrame, customers: DataFrame) -> DataFrame:
+    """`merge_updates` as a step of a larger publication. Returns the orders that it wrote."""
     checked = materialize(with_rejection_reason(updates, customers))
 
     rejected = checked.where(F.isnotnull("reason")).dropDuplicates(["update_id"])
@@ -66,47 +77,59 @@ def merge_updates(updates: DataFrame, customers: DataFrame, store: Store) -> Sna
         F.col("changed_at").alias("last_changed_at"),
     )
     version = F.struct("last_changed_at", "last_update_id")
-    latest = aggregate(accepted, "order_id", row=F.max_by(F.struct(*accepted.columns), version))
-    applied = draft["orders"].dropna(subset=["last_update_id"])
-    newer = (
-        latest.select("row.*")
-        .join(applied.select("order_id", version.alias("applied")), "order_id", "left")
-        .where(F.isnull("applied") | (version > F.col("applied")))
-        .drop("applied")
-    )
-    # A correction may move an order from any month to another.
-    upsert(draft, "orders", materialize(newer), ["order_id"], _month_part(), draft.parts("orders"))
-    return draft.commit()
-
-
-def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per purchase month: orders by status, and the late orders and GMV among the delivered."""
-    sold = F.when(F.col("is_delivered"), F.col("product_value"))
+    rows = aggregate(accepted, "order_id", row=F.max_by(F.struct(*accepted.columns), version))
+    latest = materialize(rows.select("row.*"))
+    stored = _STORED_ORDERS.rows_for(draft, latest).select("order_id", F.struct("*").alias("old"))
+    applied = F.struct("old.last_changed_at", "old.last_update_id")
+    is_newer = F.isnull("old.last_update_id") | (version > applied)
+    newer = materialize(latest.join(stored, "order_id", "left").where(is_newer))
+    outdated = newer.dropna(subset=["old"]).select("old.*")
+    _STORED_ORDERS.upsert(draft, newer.drop("old"), outdated)
+    return newer.drop("old")
+
+
+def _partial_sales(orders: DataFrame, values: DataFrame, part: Column) -> DataFrame:
+    """Per part of the orders: those by status, and the late ones and GMV among the delivered."""
     return aggregate(
-        order_facts({"orders": orders, "order_items": items}, ["items"]),
-        "month",
+        orders.join(values, "order_id", "left"),
+        part.alias(upserts.SOURCE_PART),
+        rules.purchase_month().alias("month"),
         total_orders=F.count("*"),
-        delivered_orders=F.count_if("is_delivered"),
-        canceled_orders=F.count_if("is_canceled"),
-        late_orders=F.count_if("is_late"),
-        product_gmv=F.zeroifnull(money_sum(sold)),
+        delivered_orders=F.count_if(rules.is_delivered()),
+        canceled_orders=F.count_if(rules.is_canceled()),
+        late_orders=F.count_if(rules.is_late()),
+        product_gmv=money_sum(F.when(rules.is_delivered(), F.col("product_value"))),
     )
 
 
+def _monthly_sales(partials: DataFrame) -> DataFrame:
+    counts = {name: F.sum(name) for name in partials.columns if name.endswith("_orders")}
+    gmv = F.zeroifnull(money_sum("product_gmv"))
+    return aggregate(partials, "month", **counts, product_gmv=gmv)
+
+
 def refresh_monthly_sales(orders: Snapshot, items: DataFrame, store: Store) -> DataFrame:
     """Bring the stored `monthly_sales` in line with the stored orders, and return it.
 
-    The summary remembers which files each month was computed from. Only months whose orders have
-    been rewritten since are computed again, and one that lost its last order disappears. The flag
-    `refreshed` marks the months that the latest such change touched.
+    The summary remembers which files it was computed from. Only parts that have been rewritten
+    since are summed again, and a month that lost its last order disappears. The flag `refreshed`
+    marks the months that the latest such change touched. Updates change no item, so `items` is
+    summed per order only when all orders are new; later runs look those sums up.
     """
     summary, current = store.latest(), orders.parts("orders")
-    summarized = summary.notes.get("order_parts", {})
-    stale = {month for month, _ in current.items() ^ summarized.items()}
+    stale = upserts.changed_parts(summary.notes.get("order_parts", {}), current)
+    month = F.col("month").cast("string")
     if stale or not summary:
         draft = store.draft()
-        recomputed = monthly_sales(orders.read_parts("orders", stale), items)
-        draft.replace_parts("monthly_sales", recomputed, F.col("month").cast("string"), stale)
-        summary = draft.commit(order_parts=current, refreshed=sorted(stale) if summary else [])
-    refreshed = F.col("month").cast("string").isin(summary.notes["refreshed"])
-    return summary["monthly_sales"].withColumn("refreshed", refreshed)
+        if stale >= current.keys():
+            values = item_totals(items).select("order_id", "product_value")
+            _ORDER_VALUES.replace(draft, values, sized_like=orders["orders"])
+        changed = orders.read_parts("orders", stale)
+        values = _ORDER_VALUES.rows_for(draft, changed)
+        fresh = _partial_sales(changed, values, _STORED_ORDERS.part(orders))
+        partials = upserts.revise_partial_sums(draft, "partial_sales", fresh, stale)
+        months = sorted(set(map(upserts.month_of_part, stale)))
+        recomputed = _monthly_sales(partials.where(month.isin(months)))
+        draft.replace_parts("monthly_sales", recomputed, month, months)
+        summary = draft.commit(order_parts=current, refreshed=months if summary else [])
+    return summary["monthly_sales"].withColumn("refreshed", month.isin(summary.notes["refreshed"]))

@@ -1,38 +1,115 @@
-"""Changing some rows of a published table without rewriting all of it."""
+"""Reading and changing some rows of a published table without touching the rest of it."""
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from orderscope.sources.snapshots import Draft
+from orderscope.functions.times import month_of
+from orderscope.operators.joins import lookup
+from orderscope.sources.snapshots import Draft, Snapshot
 
+ROWS_PER_PART = 2_000_000
 
-def part_labels(rows: DataFrame, part: Column) -> set[str]:
-    """The parts that the rows belong to. Parts are weeks or months, so there are few of them."""
-    return {label for (label,) in rows.select(part).distinct().collect()}
+# Up to this many keys are sent to the stored rows. More than that meet them in a shuffle.
+BROADCAST_KEYS = 500_000
 
+SOURCE_PART = "source_part"
 
-def upsert(
-    draft: Draft,
-    table: str,
-    changes: DataFrame,
-    key: Sequence[str],
-    part: Column,
-    moving_from: Collection[str] = (),
-) -> set[str]:
-    """Replace or add one row per key, and return the parts that were rewritten for it.
 
-    Those are the parts that receive a row and the ones that lose a row. If a change can move a row
-    to another part, `moving_from` names the parts to search for its older version. `changes` is
-    read several times, so it should be stored.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that is split into buckets by a hash of its key, and those by month.
+
+    A row never leaves its bucket, so a change reads only the buckets of its keys and rewrites only
+    their months that gain or lose a row. A part is labelled `<month>_<bucket>_<buckets>`. The
+    number of buckets is a power of two and rises with the table.
     """
-    if table not in draft:
-        draft.replace_parts(table, changes, part)
-        return set(draft.parts(table))
-    keys = changes.select(*key)
-    outdated = draft.read_parts(table, moving_from).join(keys, list(key), "left_semi")
-    touched = part_labels(changes.unionByName(outdated) if moving_from else changes, part)
-    if touched:
-        kept = draft.read_parts(table, touched).join(keys, list(key), "left_anti")
-        draft.replace_parts(table, changes.unionByName(kept), part, touched)
-    return touched
+
+    name: str
+    key: tuple[str, ...]
+    dated_by: str | None = None
+
+    def replace(self, draft: Draft, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Make `rows` the whole table. They are read twice, unless `sized_like` stands in once."""
+        buckets = self._buckets_for(rows if sized_like is None else sized_like)
+        draft.replace_parts(self.name, rows, self._label(buckets), draft.parts(self.name))
+
+    def rows_for(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in `wanted`, which is read twice and should be stored."""
+        keys = wanted.select(*self.key)
+        buckets = _few_values(keys, self._bucket(self._buckets(snapshot)))
+        parts = {part for part in snapshot.parts(self.name) if int(part.split("_")[1]) in buckets}
+        return filter_by_keys(snapshot.read_parts(self.name, parts), keys, "left_semi")
+
+    def upsert(self, draft: Draft, rows: DataFrame, outdated: DataFrame | None = None) -> set[str]:
+        """Put stored `rows` in place of those with their keys; return the parts that changed.
+
+        A caller that has the `outdated` rows at hand saves a search, and can have keys deleted.
+        """
+        before = draft.parts(self.name)
+        if not before:
+            self.replace(draft, rows)
+            return set(draft.parts(self.name))
+        if outdated is None:
+            outdated, leaving = self.rows_for(draft, rows), rows.select(*self.key)
+        else:
+            leaving = outdated.select(*self.key)
+        if touched := _few_values(rows.unionByName(outdated), self.part(draft)):
+            kept = filter_by_keys(draft.read_parts(self.name, touched), leaving, "left_anti")
+            draft.replace_parts(self.name, kept.unionByName(rows), self.part(draft), touched)
+            is_full = draft.read_parts(self.name, touched).count() > ROWS_PER_PART * len(touched)
+            if is_full and self._buckets_for(draft[self.name]) > self._buckets(draft):
+                self.replace(draft, draft[self.name])
+        return changed_parts(before, draft.parts(self.name))
+
+    def part(self, snapshot: Snapshot) -> Column:
+        """The label of the part that a row belongs to."""
+        return self._label(self._buckets(snapshot))
+
+    def _buckets(self, snapshot: Snapshot) -> int:
+        return next((int(part.split("_")[2]) for part in snapshot.parts(self.name)), 1)
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        largest = rows.groupBy(self._month()).count().agg(F.max("count")).first()[0] or 1
+        return 2 ** max(math.ceil(math.log2(largest / ROWS_PER_PART)), 0)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(buckets))
+
+    def _month(self) -> Column:
+        month = month_of(self.dated_by) if self.dated_by else F.lit(None)
+        return F.coalesce(month.cast("string"), F.lit("undated"))
+
+    def _label(self, buckets: int) -> Column:
+        return F.concat_ws("_", self._month(), self._bucket(buckets), F.lit(buckets))
+
+
+def month_of_part(label: str) -> str:
+    return label.partition("_")[0]
+
+
+def changed_parts(before: dict[str, str], after: dict[str, str]) -> set[str]:
+    """The parts that were added, rewritten or removed between two states."""
+    return {part for part, _ in before.items() ^ after.items()}
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join that counts the stored `keys`, and moves no row if they are few."""
+    sent = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.distinct()
+    return lookup(rows, sent, keys.columns, how)
+
+
+def revise_partial_sums(
+    draft: Draft, table: str, fresh: DataFrame, stale: Collection[str]
+) -> DataFrame:
+    """Replace what the `stale` parts gave to a small table of sums per `SOURCE_PART`."""
+    if table in draft:
+        fresh = fresh.unionByName(draft[table].where(~F.col(SOURCE_PART).isin(list(stale))))
+    return draft.replace(table, fresh)
+
+
+def _few_values(rows: DataFrame, bucket_or_part: Column) -> set:
+    return {value for (value,) in rows.select(bucket_or_part).distinct().collect()}

@@ -1,7 +1,5 @@
 """Monthly category sales, fed by a stream of order items."""
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,11 +8,14 @@ from orderscope.facts import categorized_products
 from orderscope.frames import Frames
 from orderscope.functions import rules
 from orderscope.functions.numbers import money_sum
-from orderscope.marketplace import Marketplace
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import lookup, salted_lookup
 from orderscope.operators.reshape import aggregate, union_all
 from orderscope.sources.snapshots import Draft, Store
-from orderscope.streaming.sink import maintain
+from orderscope.sources.upserts import KeyedTable
+from orderscope.streaming.sink import maintain, stored
+
+_SALE_MONTHS = KeyedTable("sale_months", ("order_id",))
+_CATEGORIES = KeyedTable("product_categories", ("product_id",))
 
 
 def _totals(sales: DataFrame, key: str) -> DataFrame:
@@ -28,12 +29,20 @@ def _totals(sales: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _product_sales(items: DataFrame, tables: Frames) -> DataFrame:
-    """The delivered ones of some items, summed per month and product before they get a category."""
-    sold = Marketplace(items.sparkSession, ChainMap({"order_items": items}, tables)).sold_items()
+def _prepare_lookups(draft: Draft, tables: Frames) -> None:
+    delivered = tables["orders"].where(rules.is_delivered())
+    _SALE_MONTHS.replace(draft, delivered.select("order_id", rules.purchase_month().alias("month")))
+    category = rules.category_label().alias("category")
+    products = categorized_products(tables).select("product_id", category)
+    _CATEGORIES.replace(draft, products, sized_like=tables["products"])
+
+
+def _product_sales(draft: Draft, items: DataFrame) -> DataFrame:
+    """The delivered ones of stored items, summed per month and product, with their category."""
+    months = _SALE_MONTHS.rows_for(draft, items)
+    sold = salted_lookup(items, months, "order_id", spread_by="order_item_id")
     sales = sold.withColumns({"items_sold": F.lit(1), "product_gmv": F.col("price")})
-    categories = categorized_products(tables).withColumn("category", rules.category_label())
-    return lookup(_totals(sales, "product_id"), categories, "product_id")
+    return lookup(_totals(sales, "product_id"), _CATEGORIES.rows_for(draft, items), "product_id")
 
 
 def start_category_sales(
@@ -41,13 +50,15 @@ def start_category_sales(
 ) -> list[StreamingQuery]:
     """Maintain the table `category_sales` against the fixed orders, products and categories.
 
-    Sums need no state besides the stored totals. Each micro-batch is therefore joined as a batch,
-    where Spark can adapt the joins to its size, and is then added to those totals.
+    The fixed tables are read once, into two narrow lookups. A micro-batch fetches just the rows of
+    those that its items refer to, and its sums are added to the stored totals.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         so_far = [draft["category_sales"]] if "category_sales" in draft else []
-        sales = union_all([_product_sales(batch, tables), *so_far])
+        if not so_far:
+            _prepare_lookups(draft, tables)
+        sales = union_all([_product_sales(draft, stored(draft, batch)), *so_far])
         draft.replace("category_sales", _totals(sales, "category"))
 
-    return [maintain(items, store, apply, interval)]
+    return [maintain(items.drop("seller_id", "shipping_limit_date"), store, apply, interval)]

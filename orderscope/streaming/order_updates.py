@@ -1,38 +1,25 @@
 """Tables fed by the stream of order updates, in which a repeated `update_id` counts once."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderscope.functions import rules
 from orderscope.functions.conditions import any_null
-from orderscope.functions.times import month_of
 from orderscope.operators.reshape import aggregate
 from orderscope.sources.schemas import TABLES
 from orderscope.sources.snapshots import Draft, Store
-from orderscope.sources.upserts import upsert
+from orderscope.sources.upserts import KeyedTable
 from orderscope.streaming.sink import maintain, set_aside, stored
 
 _IDENTIFYING_COLUMNS = ["order_id", "order_status"]
+_ORDER_STATE = KeyedTable("order_state", ("order_id",), "first_changed_at")
+_DAILY_STATUS = KeyedTable("daily_status", ("change_date", "order_status"), "change_date")
 
 
 def first_copies(updates: DataFrame) -> DataFrame:
-    """Each update once, however often and however much later it comes again.
-
-    A stream's `dropDuplicates` sends all copies of an update to one task. So that a flood of copies
-    cannot hold up that task, those that are read together are dropped before the shuffle.
-    """
-
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            _, firsts = np.unique(chunk["update_id"].to_numpy(), return_index=True)
-            yield chunk.take(firsts)
-
-    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+    """Each update once, however often and however much later it comes again."""
+    return updates.dropDuplicates(["update_id"])
 
 
 def order_state(updates: DataFrame) -> DataFrame:
@@ -62,16 +49,11 @@ def start_order_state(
 ) -> list[StreamingQuery]:
     """Maintain the table `order_state`. Rows without an order or status go to `set_aside/rows`.
 
-    The table is stored by the week of an order's first change, so settled orders are left alone.
+    A micro-batch reads only the buckets of its orders, and rewrites only their months in those.
     """
-    week = F.trunc(F.col("first_changed_at").cast("date"), "week").cast("string")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changes = stored(draft, batch)
-        # A late update can move an order to an earlier week, but nothing moves one to a later week.
-        earliest = changes.agg(F.min(week)).first()[0]
-        later = [part for part in draft.parts("order_state") if earliest and part > earliest]
-        upsert(draft, "order_state", changes, ["order_id"], week, moving_from=later)
+        _ORDER_STATE.upsert(draft, stored(draft, batch))
 
     unusable = updates.where(any_null(_IDENTIFYING_COLUMNS))
     return [
@@ -103,9 +85,8 @@ def start_daily_status(
     updates: DataFrame, store: Store, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Maintain the table `daily_status`, correcting past days as late updates arrive."""
-    month = month_of("change_date").cast("string")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        upsert(draft, "daily_status", stored(draft, batch), ["change_date", "order_status"], month)
+        _DAILY_STATUS.upsert(draft, stored(draft, batch))
 
     return [maintain(daily_status(updates), store, apply, interval)]

@@ -1,15 +1,17 @@
 """Satisfaction by delivery lateness, fed by a stream of orders and a stream of reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderscope.functions import rules
 from orderscope.operators.reshape import aggregate, union_all
 from orderscope.sources.snapshots import Draft, Store
-from orderscope.sources.upserts import upsert
+from orderscope.sources.upserts import SOURCE_PART, KeyedTable, revise_partial_sums
 from orderscope.streaming.sink import maintain, stored
 
+_REVIEWED = KeyedTable("reviewed_orders", ("order_id",), "month")
+
 
 def reviewed_orders(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per delivered, dated and reviewed order: its month, deviation and mean score.
@@ -31,27 +33,42 @@ def reviewed_orders(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     ).dropna()
 
 
-def satisfaction_by_timeliness(reviewed: DataFrame) -> DataFrame:
-    """`reviewed_orders` summed up by month and timeliness group."""
+def _partial_sums(reviewed: DataFrame, part: Column) -> DataFrame:
+    """`reviewed_orders` summed up by stored part and timeliness group."""
     return aggregate(
         reviewed,
+        part.alias(SOURCE_PART),
         "month",
         rules.timeliness_group(F.col("deviation")).alias("delivery_group"),
-        reviewed_orders=F.count("*"),
-        negative_review_orders=F.count_if(rules.is_negative(F.col("score"))),
-        avg_order_review_score=F.avg("score"),
+        orders=F.count("*"),
+        negative_orders=F.count_if(rules.is_negative(F.col("score"))),
+        scores=F.sum("score"),
+    )
+
+
+def _satisfaction_by_timeliness(partials: DataFrame) -> DataFrame:
+    return aggregate(
+        partials,
+        "month",
+        "delivery_group",
+        reviewed_orders=F.sum("orders"),
+        negative_review_orders=F.sum("negative_orders"),
+        avg_order_review_score=F.sum("scores") / F.sum("orders"),
     )
 
 
 def start_reviews_by_timeliness(
     orders: DataFrame, reviews: DataFrame, store: Store, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Maintain `reviewed_orders` and, for the months that change, `reviews_by_timeliness`."""
-    month = F.col("month").cast("string")
+    """Maintain `reviewed_orders` and `reviews_by_timeliness`.
+
+    A review rewrites and sums anew only its order's bucket of one month.
+    """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        touched = upsert(draft, "reviewed_orders", stored(draft, batch), ["order_id"], month)
-        revised = satisfaction_by_timeliness(draft.read_parts("reviewed_orders", touched))
-        draft.replace_parts("reviews_by_timeliness", revised, month, touched)
+        touched = _REVIEWED.upsert(draft, stored(draft, batch))
+        fresh = _partial_sums(draft.read_parts(_REVIEWED.name, touched), _REVIEWED.part(draft))
+        partials = revise_partial_sums(draft, "partial_sums", fresh, touched)
+        draft.replace("reviews_by_timeliness", _satisfaction_by_timeliness(partials))
 
     return [maintain(reviewed_orders(orders, reviews), store, apply, interval)]

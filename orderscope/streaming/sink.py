@@ -1,11 +1,13 @@
 """Running a stream into a `Store`, exactly once."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderscope.sources.files import Folder
 from orderscope.sources.snapshots import Draft, Store
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
@@ -18,6 +20,10 @@ STATE_SETTINGS = {
 }
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream's checkpoint and its stored tables do not come from the same run."""
+
+
 def maintain(
     stream: DataFrame,
     store: Store,
@@ -27,21 +33,29 @@ def maintain(
     """Start a query that lets `apply` work each micro-batch's new or changed rows into the store.
 
     The batch's number is published in the same step as its changes. If Spark repeats the batch
-    after a stop, that number shows whether it has been applied already.
+    after a stop, that number shows whether it has been applied already. Numbers mean nothing once
+    either the checkpoint or the tables are lost, so the query then fails instead of skipping rows.
     """
+    checkpoint = Folder(store.spark, f"{store.location}/checkpoint")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        draft = store.draft()
-        if batch_id > draft.notes.get("batch_id", -1):
+        draft, query_id = store.draft(), json.loads(checkpoint.read_text("metadata"))["id"]
+        applied = draft.notes.get("batch_id", -1)
+        if draft.notes.get("query_id", query_id) != query_id or batch_id - applied not in (0, 1):
+            raise LostCheckpointError(
+                f"The checkpoint in {store.location} does not belong to the tables there; "
+                "restore both, or start again in a new folder"
+            )
+        if batch_id > applied:
             apply(draft, batch)
-            draft.commit(batch_id=batch_id)
+            draft.commit(batch_id=batch_id, query_id=query_id)
         else:
             # Spark advances its own state only by running the batch.
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     with _defaults(stream.sparkSession, STATE_SETTINGS):
-        return _start(writer, f"{store.location}/checkpoint", interval)
+        return _start(writer, checkpoint.location, interval)
 
 
 def stored(draft: Draft, batch: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
+import re
 from datetime import date
 
 import pytest
 
 from orderscope.definitions import definition
 from orderscope.plans.order_updates import merge_updates, refresh_monthly_sales, store_orders
+from orderscope.sources import upserts
 from orderscope.sources.folder import read_raw_tables, read_source
 from orderscope.sources.snapshots import Draft, Store
 from tests.builders import customer, item, order, update
@@ -72,3 +74,27 @@ def test_only_touched_months_are_refreshed_also_after_a_stop(spark, store, tmp_p
             (date(2023, 3, 1), 2, 20, True),
         ]
     assert summary.read().parts("monthly_sales")["2023-01-01"] == january
+
+
+def test_one_update_reads_and_rewrites_only_its_bucket(spark, store, tmp_path, monkeypatch, writes):
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", 25)
+    summary, names = Store(spark, str(tmp_path / "summary")), list(map(str, range(210)))
+    bought = (order(name, bought=f"2023-0{1 + int(name) % 3}-05") for name in names)
+    exported = store_orders(source_frame(spark, "orders", bought), store)
+    refresh_monthly_sales(exported, source_frame(spark, "order_items", map(item, names)), summary)
+    assert len(exported.parts("orders")) == 3 * 4
+
+    writes.clear()
+    moved = [update(1, "2024-01-01", order("0", bought="2023-02-09"))]
+    customers = source_frame(spark, "customers", [customer("0")])
+    merged = merge_updates(source_frame(spark, "order_updates", moved), customers, store)
+    # The items are not needed again, so leaving them out shows that they are not read.
+    result = refresh_monthly_sales(merged, None, summary)
+    assert rows(result, "product_gmv", "refreshed") == [(690, True), (700, False), (710, True)]
+
+    rewritten = upserts.changed_parts(exported.parts("orders"), merged.parts("orders"))
+    (bucket,) = {part.split("_")[1] for part in rewritten}
+    read = " ".join(file for step in writes for file in step.inputs)
+    assert sorted(map(upserts.month_of_part, rewritten)) == ["2023-01-01", "2023-02-01"]
+    assert set(re.findall(r"/orders/[^/]+/part=[^_]+_(\d+)", read)) == {bucket}
+    assert len(set(re.findall(r"/order_values/[^/]+/part=(\w+)", read))) == 16 / 4

@@ -1,15 +1,15 @@
 """Readers see a whole state or the one before it, whatever happens to the writer."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderscope.plans.analytics_layer import build_analytics_layer, rebuild_table
-from orderscope.sources import scratch
+from orderscope.sources import scratch, upserts
 from orderscope.sources.folder import read_raw_tables
 from orderscope.sources.snapshots import NothingPublishedError
-from orderscope.sources.upserts import upsert
 from tests.builders import customer, order, payment
 from tests.support import frame_of, rows, source_frame
 
@@ -42,24 +42,41 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert "a" in store.read()
 
 
+STOCK = upserts.KeyedTable("stock", ("id",), "counted")
+
+
+def restock(store, *months: tuple[int, int]):
+    records = [(key, date(2023, month, 9)) for key, month in months]
+    draft = store.draft()
+    touched = STOCK.upsert(draft, frame_of(store.spark, "id int, counted date", records))
+    return touched, draft.commit()
+
+
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, store):
-    def apply(*records):
-        draft, changes = store.draft(), frame_of(spark, "id int, shelf string", records)
-        touched = upsert(draft, "stock", changes, ["id"], F.col("shelf"), draft.parts("stock"))
-        return touched, draft.commit()
-
-    _, before = apply((1, "a"), (2, "b"), (3, "c"))
-    touched, after = apply((2, "c"), (4, "d"))
-    assert touched == {"b", "c", "d"}
-    assert after.parts("stock").keys() == {"a", "c", "d"}
-    assert after.parts("stock")["a"] == before.parts("stock")["a"]
-    assert rows(after["stock"]) == [(1, "a"), (2, "c"), (3, "c"), (4, "d")]
+    january, february, march, april = (f"2023-0{month}-01_0_1" for month in range(1, 5))
+    _, before = restock(store, (1, 1), (2, 2), (3, 3))
+    touched, after = restock(store, (2, 3), (4, 4))
+    assert touched == {february, march, april}
+    assert after.parts("stock").keys() == {january, march, april}
+    assert after.parts("stock")[january] == before.parts("stock")[january]
+    months = [(key, day.month) for key, day in rows(after["stock"])]
+    assert months == [(1, 1), (2, 3), (3, 3), (4, 4)]
 
     store.draft().replace("stock", spark.range(1))
-    superseded = [f"{store.location}/{before.parts('stock')[shelf]}" for shelf in "bc"]
+    superseded = [f"{store.location}/{before.parts('stock')[part]}" for part in (february, march)]
     assert store.superseded_directories() == superseded
 
 
+def test_a_growing_table_gets_more_buckets(store, monkeypatch):
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", 10)
+    monkeypatch.setattr(upserts, "BROADCAST_KEYS", 10)
+    restock(store, *((key, 1) for key in range(8)))
+    _, grown = restock(store, *((key, 1) for key in range(5, 35)))
+    assert len(grown.parts("stock")) == 4
+    touched, final = restock(store, (3, 1))
+    assert len(touched) == 1 and rows(final["stock"], "id") == [(key,) for key in range(35)]
+
+
 def test_a_rejected_build_keeps_the_published_layer(spark, small_dir, rough_dir, store):
     assert build_analytics_layer(read_raw_tables(spark, small_dir), store).published
     rejected = build_analytics_layer(read_raw_tables(spark, rough_dir), store)
@@ -90,9 +107,11 @@ def test_one_table_is_rebuilt_only_if_it_and_its_children_stay_valid(spark, stor
     assert rows(sound, "violating_rows", "published", "visible_rows") == [(0, True, 2)] * 7
 
 
-def test_scratch_tables_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, "")
-    assert all(shared in file for file in scratch.materialize(spark.range(1)).inputFiles())
+def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(session.conf, "get", {scratch.CHECKPOINT_SETTING: str(tmp_path)}.get)
+    files = scratch.materialize(session.range(1)).inputFiles()
+    assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

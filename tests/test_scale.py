@@ -3,20 +3,21 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope import Marketplace
 from orderscope.catalog import all_queries
 from orderscope.definitions import definition
 from orderscope.marts import dashboard
-from orderscope.operators import joins
+from orderscope.operators import correlation, joins
 from orderscope.operators import percentiles as selection
 from orderscope.operators.joins import lookup, with_group_count
-from orderscope.operators.ranks import with_position
+from orderscope.operators.ranks import with_average_rank, with_dense_rank, with_position
+from orderscope.plans.order_updates import with_rejection_reason
 from orderscope.reports import products, queries
-from tests.builders import customer, geocode, item, order, product, seller
-from tests.support import assert_same_rows, rows, run_sql, settings
+from tests.builders import customer, geocode, item, order, payment, product, seller, update
+from tests.support import assert_same_rows, plan_of, rows, run_sql, settings, source_frame
 
 NOT_MERGED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -32,10 +33,6 @@ AS_IF_LARGE = {
 }
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def split_join_keys(frame: DataFrame) -> set[str]:
     """Run a query and return the keys of the joins in which Spark split a hot partition."""
     frame.collect()
@@ -90,7 +87,7 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, mon
     hot = joins.hot_keys(skewed, "key")
     labels = spark.range(30_000).select(F.col("id").alias("key"), F.col("id").alias("label"))
     with settings(spark, {**NOT_MERGED, "spark.sql.adaptive.enabled": "false"}):
-        salted = joins.salted_lookup(skewed, labels, "key", "left", hot, spread_by="id")
+        salted = joins.salted_lookup(skewed, labels, "key", "left", spread_by="id")
         plain = lookup(skewed, labels, "key", "left")
         assert largest_partition_share(salted, "label") < 0.15
         assert largest_partition_share(plain, "label") > 0.33
@@ -99,15 +96,69 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, mon
 
 @pytest.mark.parametrize(
     "name",
-    ["top_products", "seller_states", "dashboard_order_categories", "dashboard_order_sellers"],
+    [
+        "top_products",
+        "seller_states",
+        "payment_methods",
+        "comments_by_score",
+        "dashboard_order_categories",
+        "dashboard_order_sellers",
+        "delivered_control_totals",
+        "spearman_matrix",
+    ],
 )
-def test_salting_products_and_sellers_changes_no_result(spark, rough_dir, monkeypatch, name):
+def test_salting_changes_no_result(spark, rough_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
     result = all_queries()[name](spark, rough_dir)
     assert "_salt" in plan_of(result)
     assert_same_rows(result.collect(), run_sql(definition(name), rough_dir)[1])
 
 
+def test_a_hot_order_or_customer_is_spread_and_searched_for_once(spark, market_of, monkeypatch):
+    names = [str(number) for number in range(6000)]
+    hot = {name: "0" if int(name) % 3 == 0 else name for name in names}
+    orders = [order(name, hot[name]) for name in names]
+    market = market_of(
+        orders=orders,
+        customers=map(customer, names),
+        order_items=(item(hot[name], int(name), seller_id=name) for name in names),
+        payments=(payment(hot[name], int(name)) for name in names),
+        sellers=map(seller, names),
+    )
+    versions = (update(number, "2024-01-01", row) for number, row in enumerate(orders))
+    updates = source_frame(spark, "order_updates", versions)
+    searched, search = [], joins._sample_hot_keys
+
+    def counting(table, key):
+        searched.append((id(table), key))
+        return search(table, key)
+
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 500)
+    monkeypatch.setattr(joins, "_sample_hot_keys", counting)
+    with settings(spark, {**NOT_MERGED, "spark.sql.adaptive.enabled": "false"}):
+        joined = {
+            "customer_state": market.orders("customer"),
+            "month": market.sold_items(),
+            "payment_value": market.delivered_payments(),
+            "customer_city": market.shipments(),
+            "reason": with_rejection_reason(updates, market.tables["customers"]),
+        }
+        for column, frame in joined.items():
+            assert largest_partition_share(frame, column) < 0.17, column
+    assert len(searched) == len(set(searched)) == 5
+
+
+def test_rows_with_a_tied_value_get_their_ranks_in_many_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5000)
+    with settings(spark, {**NOT_MERGED, "spark.sql.adaptive.enabled": "false"}):
+        for ranked in (
+            with_dense_rank(skewed, "key", "rank"),
+            with_average_rank(skewed, "key"),
+            correlation._with_ranks(skewed, {"pair": correlation.Pair("id", "key")}, ()),
+        ):
+            assert largest_partition_share(ranked, ranked.columns[-1]) < 0.15
+
+
 def test_group_counts_and_positions_are_spread_over_tasks(spark, skewed):
     with settings(spark, NOT_MERGED):
         assert largest_partition_share(with_group_count(skewed, "key", "n", "id"), "n") < 0.2
@@ -142,14 +193,23 @@ def test_filters_and_column_choices_reach_the_files(spark, small_dir):
 @pytest.mark.parametrize(
     "job", ["publish_business_reports", "validate_dashboard_marts", "hypothesis_report"]
 )
-def test_no_step_pairs_all_rows_gathers_a_group_or_runs_python(spark, small_dir, monkeypatch, job):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    plans.append(plan_of(all_queries()[job](spark, small_dir)))
+def test_no_step_pairs_all_rows_gathers_a_group_or_runs_python(spark, small_dir, writes, job):
+    plans = [plan_of(all_queries()[job](spark, small_dir)), *(step.plan for step in writes)]
     unwanted = r"CartesianProduct|NestedLoopJoin|EvalPython|\bpercentile\(|collect_list\("
     assert re.findall(unwanted, "".join(plans)) == []
+
+
+@pytest.mark.parametrize(
+    "name, most_writes, most_shuffles",
+    [
+        ("hypothesis_report", 10, 31),
+        ("distance_summary", 5, 13),
+        ("spearman_matrix", 3, 8),
+        ("dashboard_order_sellers", 3, 10),
+        ("dashboard_order_geography", 3, 10),
+    ],
+)
+def test_the_heaviest_plans_stay_slim(spark, small_dir, writes, name, most_writes, most_shuffles):
+    plans = [plan_of(all_queries()[name](spark, small_dir)), *(step.plan for step in writes)]
+    shuffles = len(re.findall(r"\bExchange\b", "".join(plans)))
+    assert len(writes) <= most_writes and shuffles <= most_shuffles, (len(writes), shuffles)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from datetime import timedelta
 
@@ -10,11 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderscope.definitions import definition
+from orderscope.sources import upserts
 from orderscope.sources.folder import stream_source
-from orderscope.sources.snapshots import Draft
+from orderscope.sources.snapshots import Draft, Store
 from orderscope.streaming import queries
 from orderscope.streaming.order_updates import start_daily_status
 from orderscope.streaming.sink import STATE_SETTINGS
+from tests.builders import item, order, product, review, update
 from tests.rough_data import rough_tables
 from tests.support import SPECS, arrow_table, assert_same_rows, run_sql, settings, source_name
 
@@ -90,3 +93,60 @@ def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, store):
     assert store.read().version == DELIVERIES
     expected = run_sql(definition("stream_daily_status"), data_dir)[1]
     assert_same_rows(store.read()["daily_status"].collect(), expected)
+
+
+@pytest.mark.parametrize("lost", ["checkpoint", "manifests"])
+def test_a_lost_checkpoint_or_lost_tables_stop_the_stream(spark, tmp_path, lost):
+    data_dir, whole, damaged = tmp_path / "data", tmp_path / "whole", tmp_path / "damaged"
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        deliver(data_dir, ["order_updates"], 0)
+        queries.stream_daily_status(spark, str(data_dir), str(whole))
+        shutil.copytree(whole, damaged, ignore=shutil.ignore_patterns(lost))
+        deliver(data_dir, ["order_updates"], 1)
+        with pytest.raises(StreamingQueryException, match="does not belong to the tables"):
+            queries.stream_daily_status(spark, str(data_dir), str(damaged))
+
+
+@pytest.mark.parametrize(
+    "stream, table, arrival",
+    [
+        (queries.stream_order_state, "order_state", "order_updates"),
+        (queries.stream_reviews_by_timeliness, "reviewed_orders", "reviews"),
+        (queries.stream_category_sales, "sale_months", "order_items"),
+    ],
+)
+def test_a_tiny_batch_touches_one_bucket_of_a_month(
+    spark, tmp_path, monkeypatch, writes, stream, table, arrival
+):
+    def add(name: str, records, file: str) -> None:
+        directory = tmp_path / f"{source_name(name)}.parquet"
+        directory.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(name, records), directory / file)
+
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", 40)
+    store, names = Store(spark, str(tmp_path / "store")), list(map(str, range(100)))
+    makers = {
+        "orders": lambda name, n: order(name, arrived="2023-01-15"),
+        "order_updates": lambda name, n: update(n, "2024-01-01", order(name)),
+        "reviews": lambda name, n: review(name, 1 + n % 3, str(n)),
+        "order_items": lambda name, n: item(name, n),
+    }
+    for name, make in makers.items():
+        add(name, map(make, names, range(100)), "first.parquet")
+    add("products", [product("p")], "first.parquet")
+    for name in SPECS.keys() - {*makers, "products"}:
+        add(name, [], "first.parquet")
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        stream(spark, str(tmp_path), store.location)
+        before = store.read().parts(table)
+        add(arrival, [makers[arrival]("7", 500)], "second.parquet")
+        writes.clear()
+        result = stream(spark, str(tmp_path), store.location)
+
+    assert_same_rows(result.collect(), run_sql(definition(stream.__name__), tmp_path)[1])
+    read = {os.path.dirname(file) for step in writes for file in step.inputs}
+    assert len(before) == 4
+    assert sum(folder.endswith(part) for folder in read for part in before.values()) == 1
+    assert not any(file.endswith("first.parquet") for step in writes for file in step.inputs)
+    assert len(upserts.changed_parts(before, store.read().parts(table))) <= 1
