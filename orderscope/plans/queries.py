@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.marketplace import DETAILS, Marketplace
 from orderscope.operators.profiling import row_counts
-from orderscope.plans import analytics_layer, csv_batches, exploration, order_updates, publishing
+from orderscope.plans import (
+    analytics_layer,
+    csv_batches,
+    exploration,
+    mart_updates,
+    order_updates,
+    publishing,
+    quarantine,
+)
 from orderscope.reports import all_reports
 from orderscope.sources.folder import read_raw_tables, read_source
 from orderscope.sources.scratch import scratch_path
@@ -36,6 +44,17 @@ def load_csv_batches(
     return csv_batches.batch_report(csv_batches.load_batches(records, _store(spark, output_dir)))
 
 
+def quarantine_broken_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the sound CSV records to stored copies of the raw tables; one row per record."""
+    store = _store(spark, output_dir)
+    if not store.latest():
+        store.publish(read_raw_tables(spark, data_dir))
+    records = read_source(spark, data_dir, "csv_records")
+    return quarantine.record_outcomes(quarantine.admit_records(records, store))
+
+
 def build_analytics_layer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -102,3 +121,14 @@ def refresh_changed_months(
     updates = read_source(spark, data_dir, "order_updates")
     merged = order_updates.merge_updates(updates, raw["customers"], orders)
     return order_updates.refresh_monthly_sales(merged, raw["order_items"], summary)
+
+
+def propagate_order_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the updates and bring the stored marts in line; one row per mart and changed order."""
+    market, store = Marketplace.from_folder(spark, data_dir).sharing(), _store(spark, output_dir)
+    if not store.latest():
+        mart_updates.store_marts(market, store)
+    updates = read_source(spark, data_dir, "order_updates")
+    return mart_updates.propagate_updates(updates, market.tables, store)["mart_changes"]
