@@ -53,7 +53,8 @@ def test_outcomes_cascade_survive_a_stop_and_follow_a_late_parent(spark, store,
     def crash(draft):
         raise OSError("power cut")
 
-    start = store.publish({name: source_frame(spark, name, STORED.get(name, [])) for name in TABLES})
+    tables = {name: source_frame(spark, name, STORED.get(name, [])) for name in TABLES}
+    start = store.publish(tables)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(Draft, "commit", crash)
         deliver(*enumerate(CASES))
