@@ -27,6 +27,7 @@ from orderscope.llm.shared_tokens import TokenSets, distinct_within, shared_toke
 from orderscope.llm.stored import store
 from orderscope.llm.token_groups import all_links, joinable_sets, spanning_links
 from orderscope.llm.words import Words, phrase_hashes, small_batches
+from orderscope.llm.workers import prefer_small_batches
 from orderscope.operators.joins import lookup
 
 THRESHOLD = 0.75
@@ -121,6 +122,7 @@ def _shingled(docs: DataFrame, bar: Fraction, shingle_words: int) -> tuple[DataF
     """Which set each row has, and the contents of the sets that may have a link."""
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
+    prefer_small_batches(docs.sparkSession)
 
     def sets_of(batch: pa.RecordBatch) -> TokenSets:
         return shingle_sets(batch["text"], shingle_words)

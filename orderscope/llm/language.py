@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.arrays import offsets_of, owners_of, sums_of
+from orderscope.llm.columns import carrying, restoring
 from orderscope.llm.sampling import sample_per_label
 from orderscope.llm.viterbi import best_spans
 from orderscope.llm.words import SLICE_BYTES, Words, extend_hashes, join_words, slices_of
+from orderscope.llm.workers import costly_udf, prefer_small_batches
 
 UNDETERMINED = "und"
 TRAINING_TEXTS = 2000
@@ -94,10 +96,11 @@ def identify_languages(
     `lang` and runs from character `start`, counted from 0, up to `end`. `switch_penalty` is the
     log likelihood that a change of language has to gain.
     """
+    prefer_small_batches(docs.sparkSession)
     penalty = round(switch_penalty * _SCALE)
     slice_bytes = SLICE_BYTES // (1 + len(model.languages) // 8)
 
-    @F.arrow_udf(_RESULT)
+    @costly_udf(_RESULT)
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         script_bits = _script_bits()
         for texts in batches:
@@ -108,7 +111,8 @@ def identify_languages(
         result = identify("text")
     else:
         result = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_RESULT}>")
-    return docs.withColumns({name: result[name] for name in ("lang_pred", "score", "spans")})
+    fields = {name: F.col("result")[name] for name in ("lang_pred", "score", "spans")}
+    return restoring(carrying(docs, result=result), docs, **fields)
 
 
 @dataclass(frozen=True)

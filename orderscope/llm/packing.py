@@ -21,6 +21,7 @@ from orderscope.llm.arrays import offsets_of, owners_of
 from orderscope.llm.numbering import number_in_place
 from orderscope.llm.tokenizing import ID_BYTES, id_bytes, text_encoder
 from orderscope.llm.words import small_batches, utf8_of
+from orderscope.llm.workers import prefer_small_batches
 
 MAX_LENGTH = 2048
 
@@ -38,6 +39,7 @@ def pack_documents(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two")
+    prefer_small_batches(docs.sparkSession)
     definition, end = Path(tokenizer_file).read_text(encoding="utf-8"), id_bytes([end_id])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

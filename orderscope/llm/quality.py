@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from orderscope.llm.sampling import sample_per_label
 from orderscope.llm.stored import store
 from orderscope.llm.words import utf8_of
+from orderscope.llm.workers import costly_udf, prefer_small_batches
 
 TRAINING_TEXTS = 2000
 TRAINING_BYTES = 8 * 2**20
@@ -77,27 +78,27 @@ def fit_quality(
     return QualityModel(tuple(_dictionary(texts, size) for texts in examples), weights)
 
 
-def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
-    """The probability that a text is good."""
-
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = _compressors(model.dictionaries)
-        for texts in batches:
-            yield pa.array(_logistic(_evidence(utf8_of(texts), compressors) @ model.weights))
-
-    return score(text)
-
-
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, and `predicted`: 1 from a score of one half, else 0."""
-    scored = docs.withColumn("score", quality_score(model))
+    """Add `score`, the probability that the text is good, and `predicted`: 1 from one half."""
+    prefer_small_batches(docs.sparkSession)
+    scored = docs.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least_score: float = 0.5) -> DataFrame:
     """The rows that reach `least_score`, unchanged."""
-    return docs.where(quality_score(model) >= least_score)
+    prefer_small_batches(docs.sparkSession)
+    return docs.where(_score(model) >= least_score)
+
+
+def _score(model: QualityModel) -> Column:
+    @costly_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compressors = _compressors(model.dictionaries)
+        for texts in batches:
+            yield pa.array(_logistic(_evidence(utf8_of(texts), compressors) @ model.weights))
+
+    return score("text")
 
 
 def _examples(docs: DataFrame, known: DataFrame, most: int, most_bytes: int) -> list[list[bytes]]:

@@ -28,6 +28,7 @@ from orderscope.llm.shared_tokens import TokenSets, distinct_within, shared_toke
 from orderscope.llm.stored import store
 from orderscope.llm.suffix_trees import SPANS, later_repeats
 from orderscope.llm.words import Words, phrase_hashes, slices_of, small_batches
+from orderscope.llm.workers import costly_udf, prefer_small_batches
 from orderscope.operators.joins import lookup
 
 WINDOW_WORDS = 13
@@ -45,12 +46,13 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
+    prefer_small_batches(docs.sparkSession)
     keyed = carrying(
         docs, doc_id=F.col("doc_id").cast("long"), text_id=F.xxhash64("text"), text=F.col("text")
     )
     repeats = _repeats(keyed.select(*_ROW, "text").dropna(), window_words)
 
-    @F.arrow_udf(f"text string, n_words long, n_removed long, removed_spans {SPANS}")
+    @costly_udf(f"text string, n_words long, n_removed long, removed_spans {SPANS}")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         parts = [_cut(texts[rows], spans[rows], window_words) for rows in slices_of(texts)]
         return pa.concat_arrays(parts)

@@ -14,7 +14,7 @@ from tests.llm.corpora import (
     texts_frame,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, plan_of
 
 
 def expected_words(corpus, length):
@@ -91,3 +91,8 @@ def test_an_empty_table_stays_empty(spark):
     cleaned = remove_repeats(texts_frame(spark, []))
     assert cleaned.columns == ["doc_id", "text", "n_words", "n_removed", "removed_spans"]
     assert cleaned.collect() == []
+
+
+def test_filtering_on_the_result_does_not_cut_twice(spark):
+    changed = remove_repeats(texts_frame(spark, [(1, "a")])).where("n_removed > 0")
+    assert plan_of(changed).count("ArrowEvalPython") == 1

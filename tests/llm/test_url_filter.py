@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderscope.llm.recipe import URL_RULES
 from orderscope.llm.url_filter import entropy, fit_url_model, judge_urls, seed_labels
 from tests.llm.corpora import assert_clashing_columns_kept, with_clashing_columns, words
-from tests.support import assert_same_rows, frame_of, rows
+from tests.support import assert_same_rows, frame_of
 
 LABELLED = "url string, blocked boolean"
 
