@@ -136,7 +136,7 @@ def _qualifying_groups(sets: DataFrame, families: DataFrame, threshold: Fraction
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         pairs = pairs.withColumn(f"{side}part", every_part).drop("parts")
     same_family = F.col("query_family") == F.col("family")
-    pairs = pairs.where(~same_family | (F.col("query_part") <= F.col("part")))
+    pairs = pairs.where(~same_family | (F.col("query_part") < F.col("part")))
 
     group, asking = ["family", "part"], ["query_family", "query_part"]
     asked = lookup(pairs, groups.select(*group, "members").toDF(*asking, "queries"), asking)
@@ -147,13 +147,15 @@ def _qualifying_groups(sets: DataFrame, families: DataFrame, threshold: Fraction
         subset = divide_up(query["size"].cast("long") * threshold.numerator, threshold.denominator)
         return bound >= _least_overlap(threshold, query["size"], F.greatest("smallest", subset))
 
-    qualifying = bounded.select(
-        *group,
-        (same_family & (F.col("query_part") == F.col("part"))).alias("own_group"),
-        # Generating the list keeps Spark from computing the bounds again for the filter below.
-        F.explode(F.array(F.filter("queries", qualifies))).alias("queries"),
-    ).where(F.size("queries") > F.col("own_group").cast("int"))
-    return lookup(qualifying, groups.select(*group, "members", "tokens"), group).drop(*group)
+    # Generating the list keeps Spark from computing the bounds again for the filter that follows.
+    queries = F.explode(F.array(F.filter("queries", qualifies))).alias("queries")
+    qualifying = bounded.select(*group, queries).where(F.size("queries") > 0)
+    foreign = lookup(qualifying, groups, group).withColumn("own_group", F.lit(False))
+    # A group's union holds all tokens of its own members, so it is opened for them where it lies.
+    own = groups.where((F.col("family") % 2 == 0) & (F.size("members") > 1)).withColumns(
+        {"queries": F.col("members"), "own_group": F.lit(True)}
+    )
+    return own.unionByName(foreign).select("queries", "members", "tokens", "own_group")
 
 
 def _family_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -182,8 +184,7 @@ def _family_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
 def _links(opened: DataFrame, threshold: Fraction, pick: LinkPicker, schema: str) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch[name] for name in ("queries", "members", "tokens", "own_group"))
-            for queries, members, tokens, own_group in zip(*columns):
+            for queries, members, tokens, own_group in zip(*batch.columns):
                 sides = queries.values, members.values
                 nodes, others = (side.field("node").to_numpy() for side in sides)
                 similarity = _similarities(*sides, tokens.values.to_numpy(), threshold)
