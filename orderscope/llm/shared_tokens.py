@@ -18,7 +18,7 @@ from orderscope.llm.arrays import offsets_of, opens_run, owners_of, run_offsets,
 from orderscope.llm.buckets import bucket_count, pack, packed_schema, per_bucket
 from orderscope.llm.words import small_batches
 
-BUCKET_TOKENS = 1_000_000
+BUCKET_TOKENS = 2_000_000
 
 # Bounds the table that every task gets. A token beyond it is in under a millionth of all entries.
 MOST_HOT_TOKENS = 1_000_000
