@@ -120,11 +120,12 @@ def leading_records(
     found: list[str] = []
     for file in sorted(spark.read.text(path).inputFiles()):
         lines = [row.value for row in spark.read.text(unquote(file), lineSep="\n").take(most_lines)]
-        records = csv_lines.forgiving_records(lines)
-        found += islice(records, bool(found), bool(found) + count + 1 - len(found))
+        records = list(islice(csv_lines.forgiving_records(lines), 1 + count))
+        # Only the first file's header is kept.
+        found += records[1:] if found else records
         if len(found) > count:
             break
-    return found
+    return found[: 1 + count]
 
 
 def _records(lines: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern))
         return self._name(matches[len(matches) - 1]) if matches else None
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

@@ -20,6 +20,10 @@ from orderscope.sources.files import Folder
 _PART_COLUMN = "part"
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class NothingPublishedError(LookupError):
     """A store was read before anything had been published in it."""
 
@@ -93,7 +97,7 @@ class Draft(Snapshot):
     def commit(self, **notes: Any) -> Snapshot:
         """Publish the draft. Raises `FileExistsError` if another writer got there first."""
         manifest = json.dumps({"tables": self.layout, "notes": notes}, sort_keys=True)
-        self.store.manifests.create_text(f"{self.version:012d}.json", manifest)
+        self.store.manifests.create_text(_manifest_name(self.version), manifest)
         return Snapshot(self.store, self.version, self.layout, notes)
 
     def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
@@ -112,16 +116,25 @@ class Store:
         self.spark = spark
         self.location = str(location)
         self.manifests = Folder(spark, f"{location}/manifests")
+        self._last_seen = 0
 
     def latest(self) -> Snapshot:
         """The current state, which has no tables and version 0 before the first publication."""
-        name = self.manifests.last_name("*.json")
-        if name is None:
+        version = self._last_seen = self._latest_version()
+        if version == 0:
             return Snapshot(self, 0, {}, {})
-        manifest = json.loads(self.manifests.read_text(name))
-        version = int(name.removesuffix(".json"))
+        manifest = json.loads(self.manifests.read_text(_manifest_name(version)))
         return Snapshot(self, version, manifest["tables"], manifest["notes"])
 
+    def _latest_version(self) -> int:
+        """The manifests are listed once. Versions have no gaps, so later ones are just probed."""
+        version = self._last_seen
+        if version == 0 and (name := self.manifests.last_name("*.json")):
+            version = int(name.removesuffix(".json"))
+        while self.manifests.has(_manifest_name(version + 1)):
+            version += 1
+        return version
+
     def read(self) -> Snapshot:
         """The current state, for readers that need something to have been published."""
         snapshot = self.latest()

@@ -6,9 +6,11 @@ from datetime import datetime
 from decimal import Decimal
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from orderscope.cli import main
 from orderscope.operators.profiling import null_profile
 from orderscope.plans.raw_layer import (
     MalformedExportError,
@@ -19,6 +21,7 @@ from orderscope.plans.raw_layer import (
 )
 from orderscope.sources import csv_files
 from orderscope.sources.csv_files import export_tables, read_csv, read_inferred, write_csv
+from orderscope.sources.csv_lines import join_lines
 from orderscope.sources.folder import read_raw_tables
 from orderscope.sources.schemas import DOUBLE, INTEGER, MONEY, TABLES, TEXT, TIMESTAMP
 from tests.support import frame_of, rows, settings
@@ -130,6 +133,24 @@ def test_bad_quotes_fail_before_the_lines_between_are_gathered(
         read_csv(spark, path, TWO_TEXTS).collect()
 
 
+@pytest.mark.parametrize("block_lines", [1, 3, 7, 500])
+@pytest.mark.parametrize("batch_lines", [1, 2, 5])
+def test_pieces_rebuild_the_records_wherever_blocks_and_batches_end(block_lines, batch_lines):
+    records = ['1,"' + text.replace('"', '""') + '"' for text in texts_of('a"\n')[1:]]
+    texts = "\n".join(records).split("\n")
+    blocks = [number - number % block_lines for number in range(len(texts))]
+    opens_quoted = ["".join(texts[:block]).count('"') % 2 == 1 for block in blocks]
+    columns = {"file": ["f"] * len(texts), "block": blocks, "opens_quoted": opens_quoted}
+    lines = pa.table({**columns, "text": texts}).to_batches(batch_lines)
+
+    rebuilt, is_open = [], False
+    for piece in pa.Table.from_batches(join_lines(lines)).to_pylist():
+        assert piece["continues"] == is_open
+        rebuilt.append(f"{rebuilt.pop()}\n{piece['text']}" if is_open else piece["text"])
+        is_open = piece["unfinished"]
+    assert rebuilt == records
+
+
 def test_any_header_and_very_long_whole_numbers_are_kept(spark, file_of):
     ids = [10**22 + 1, 10**22 + 2]
     table = read_inferred(spark, file_of(f"order.id,a `b`\n{ids[0]},\n{ids[1]},x\n7,y\n"))
@@ -209,3 +230,9 @@ def test_the_preview_counts_empty_text_as_missing(spark, rough_dir, exports):
     assert preview["sellers", "seller_zip_code_prefix"].inferred_type == "bigint"
     assert preview["order_items", "price"].inferred_type == "double"
     assert preview["reviews", "review_comment_message"].inferred_type == "string"
+
+
+def test_the_head_command_shows_every_export(spark, exports, capsys):
+    assert main(["--rows", "1000", "head", str(exports)]) == 0
+    shown = capsys.readouterr().out
+    assert all(column in shown for spec in TABLES.values() for column in spec.columns)

@@ -148,6 +148,13 @@ def test_a_hot_order_or_customer_is_spread_and_searched_for_once(spark, market_o
     assert len(searched) == len(set(searched)) == 5
 
 
+def test_the_delivery_model_salts_hot_sellers(spark, rough_dir, monkeypatch, writes):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    result = all_queries()["delivery_time_model"](spark, rough_dir)
+    plans = [plan_of(result), *(step.plan for step in writes)]
+    assert any(re.search(r"\[seller_id#\d+, _salt", plan) for plan in plans if "avg(effect" in plan)
+
+
 def test_rows_with_a_tied_value_get_their_ranks_in_many_tasks(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5000)
     with settings(spark, {**NOT_MERGED, "spark.sql.adaptive.enabled": "false"}):
