@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderscope.llm.columns import carrying, restoring, word_count
 from orderscope.llm.numbering import number_in_order
-from orderscope.llm.stored import broadcast_if_small
+from orderscope.llm.stored import broadcast_if_small, store
 from orderscope.operators.joins import lookup
 
 # A weight by source name, or a list that is dealt out to the sources by code point, repeating.
@@ -74,8 +74,12 @@ def _plan(
         size=F.zeroifnull(size).cast("long") if size else word_count("text"),
         draw=F.xxhash64("doc_id", F.lit(seed)),
         content=F.xxhash64(size or "text"),
+        row=F.monotonically_increasing_id(),
     )
-    ranked = number_in_order(sized, "source", [F.desc("size"), "draw", "content"])
+    # Only short rows are sorted by size; whole ones would bring the longest texts to one task.
+    rows = store(sized)
+    measures = rows.select("row", "source", "size", "draw", "content")
+    ranked = number_in_order(measures, "source", [F.desc("size"), "draw", "content"])
     sources = ranked.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = _targets(sources.withColumn("weight", _weight(weights)), total_share, max_repeats)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(10**9)) / 1e9
@@ -90,7 +94,8 @@ def _plan(
     before = F.col("number").cast("decimal(18, 0)") * F.col("expected") + F.col("offset")
     crossed = F.floor(before + F.col("expected")) - F.floor(before)
     placed = lookup(ranked, broadcast_if_small(rates), "source", match_nulls=True)
-    return placed.withColumn("copies", crossed.cast("int"))
+    copies = crossed.cast("int").alias("copies")
+    return rows.join(placed.select("row", "source_size", "target", copies), "row")
 
 
 def _weight(weights: Weights) -> Column:

@@ -53,7 +53,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's target."""
     docs = read_table(spark, data_dir, "documents")
-    sizes = store(docs.select("doc_id", "source", word_count("text").alias("size")))
+    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
     plan = plan_mix(sizes, size="size", **recipe.MIX)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
