@@ -24,7 +24,7 @@ from orderscope.llm.arrays import offsets_of, ranges, scramble, sums_of
 from orderscope.llm.columns import carrying, restoring
 from orderscope.llm.components import connected_components
 from orderscope.llm.shared_tokens import TokenSets, distinct_within, shared_tokens
-from orderscope.llm.stored import store
+from orderscope.llm.stored import broadcast_if_small, store
 from orderscope.llm.token_groups import all_links, joinable_sets, spanning_links
 from orderscope.llm.words import Words, phrase_hashes, small_batches
 from orderscope.llm.workers import prefer_small_batches
@@ -84,16 +84,16 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, one is kept. Rows without an id all stay.
     """
     key = ["doc_id", "text_id"]
-    classed = _components(docs, threshold, shingle_words)
-    firsts = classed.where(F.col("doc_id") == F.col("class_id"))
-    keepers = store(firsts.groupBy(*key).agg(F.count("*").alias("rows")))
-    repeated = keepers.where(F.col("rows") > 1)
-
-    keyed = carrying(docs, doc_id=F.col("doc_id"), text_id=F.xxhash64("text"))
-    marked = lookup(keyed, keepers, key, "left")
-    kept = marked.where((F.col("rows") == 1) | F.isnull("doc_id"))
-    if not repeated.isEmpty():
-        kept = kept.unionByName(lookup(keyed, repeated, key).dropDuplicates(key))
+    classed = _components(docs, threshold, shingle_words).dropna(subset=["doc_id"])
+    counted = classed.groupBy(*key, (F.col("doc_id") == F.col("class_id")).alias("first")).count()
+    copies = broadcast_if_small(counted.where(~F.col("first") | (F.col("count") > 1)))
+    repeated_firsts = copies.where("first")
+
+    keyed = carrying(docs, doc_id=F.col("doc_id").cast("long"), text_id=F.xxhash64("text"))
+    kept = lookup(keyed, copies, key, "left_anti")
+    if not repeated_firsts.isEmpty():
+        once = lookup(keyed, repeated_firsts, key, "left_semi").dropDuplicates(key)
+        kept = kept.unionByName(once)
     return restoring(kept, docs)
 
 

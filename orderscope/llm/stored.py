@@ -26,7 +26,12 @@ def store(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Store a table of short rows, and have it broadcast if it has at most `BROADCAST_ROWS`."""
+def broadcast_if_small(narrow: DataFrame, listed_in: str | None = None) -> DataFrame:
+    """Store a table of short rows, and have it broadcast if it has at most `BROADCAST_ROWS`.
+
+    If rows hold a list, `listed_in` names it and each element counts as a row. A larger table is
+    joined through a shuffle.
+    """
     table = store(narrow)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    rows = table.agg(F.sum(F.size(listed_in) if listed_in else F.lit(1))).first()[0] or 0
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderscope.llm.arrays import merge_intervals, offsets_of, opens_run, owners_of, ranges, sums_of
 from orderscope.llm.columns import carrying, restoring
 from orderscope.llm.shared_tokens import TokenSets, distinct_within, shared_tokens
-from orderscope.llm.stored import store
+from orderscope.llm.stored import broadcast_if_small, store
 from orderscope.llm.suffix_trees import SPANS, later_repeats
 from orderscope.llm.words import Words, phrase_hashes, slices_of, small_batches
 from orderscope.llm.workers import costly_udf, prefer_small_batches
@@ -79,7 +79,7 @@ def _repeats(texts: DataFrame, window_words: int) -> DataFrame:
     total_bytes = digests.agg(F.sum("bytes")).first()[0] or 0
     passages = store(_deep_passages(texts, originals, window_words, total_bytes))
     repeats = later_repeats(passages, window_words)
-    return store(repeats.unionByName(copies.withColumn("spans", everything)))
+    return broadcast_if_small(repeats.unionByName(copies.withColumn("spans", everything)), "spans")
 
 
 def _deep_passages(

@@ -104,7 +104,8 @@ def test_a_flood_of_near_copies_opens_no_group_and_leaves_one_document(spark, mo
     base = prose(120, "flood")
     flood = [(number, edited(base, 1, number)) for number in range(10, 2000)]
     others = [(1, "twice"), (1, "twice"), (2, None), (3, None), (None, base), (None, base)]
-    docs = with_clashing_columns(texts_frame(spark, flood + others))
+    narrow_ids = texts_frame(spark, flood + others).selectExpr("int(doc_id) AS doc_id", "text")
+    docs = with_clashing_columns(narrow_ids)
     kept = drop_near_duplicates(docs)
     assert opened == [0]
     assert kept.columns == docs.columns
