@@ -12,7 +12,8 @@ from orderscope.operators.joins import lookup
 def number_in_place(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
     """Add `number`, from 0 in each group: partition after partition, and by `order` within one.
 
-    No row is shuffled. Each task counts its own rows, and the counts of earlier tasks are added.
+    Each task counts its own rows, and the counts of earlier tasks are added. No row is shuffled
+    unless there are too many of those counts to broadcast.
     """
     counted = store(
         rows.sortWithinPartitions(group, *order).withColumns(

@@ -35,7 +35,8 @@ def pack_documents(
 
     `ids` holds `length` little-endian 32-bit ids, from position `start` of the `doc_tokens` that
     document `doc_id` has with its `end_id`. `bucket_index` numbers the sequences of one length from
-    0, and `sequence_id` all of them, longest first. No token is shuffled.
+    0, and `sequence_id` all of them, longest first. Tokens are shuffled for this only beyond some
+    150,000 input partitions.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two")

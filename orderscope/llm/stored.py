@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderscope.sources.scratch import scratch_path
 
 BROADCAST_ROWS = 2_000_000
+BROADCAST_LIST_ITEMS = 500_000
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,9 +30,12 @@ def store(frame: DataFrame) -> DataFrame:
 def broadcast_if_small(narrow: DataFrame, listed_in: str | None = None) -> DataFrame:
     """Store a table of short rows, and have it broadcast if it has at most `BROADCAST_ROWS`.
 
-    If rows hold a list, `listed_in` names it and each element counts as a row. A larger table is
-    joined through a shuffle.
+    If rows hold a list, `listed_in` names it and the limit is `BROADCAST_LIST_ITEMS` in all. A
+    larger table is joined through a shuffle.
     """
     table = store(narrow)
-    rows = table.agg(F.sum(F.size(listed_in) if listed_in else F.lit(1))).first()[0] or 0
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+    if listed_in:
+        is_small = (table.agg(F.sum(F.size(listed_in))).first()[0] or 0) <= BROADCAST_LIST_ITEMS
+    else:
+        is_small = table.count() <= BROADCAST_ROWS
+    return F.broadcast(table) if is_small else table

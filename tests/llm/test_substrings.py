@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from orderscope.llm import suffix_trees
+from orderscope.llm import stored, suffix_trees
 from orderscope.llm.substrings import remove_repeats
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -14,7 +14,7 @@ from tests.llm.corpora import (
     texts_frame,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, by_key, plan_of
+from tests.support import assert_same_rows, by_key, plan_of, settings
 
 
 def expected_words(corpus, length):
@@ -39,7 +39,9 @@ def found_words(result):
 
 
 @pytest.mark.parametrize("length", [13, 3, 1])
-def test_removed_words_match_a_dictionary_of_windows(spark, length):
+def test_removed_words_match_a_dictionary_of_windows(spark, monkeypatch, length):
+    # The cuts meet their texts in a shuffle here, as on a large corpus.
+    monkeypatch.setattr(stored, "BROADCAST_LIST_ITEMS", 0)
     base, long = prose(200, "base"), prose(40_000, "long")
     parts = base.split(" ")
     texts = [
@@ -61,7 +63,8 @@ def test_removed_words_match_a_dictionary_of_windows(spark, length):
     same_id = [(500, twin), (500, twin), (500, f"{twin} {base}")]
     corpus = [*numbered, numbered[15], *same_id, (None, base)]
     docs = with_clashing_columns(texts_frame(spark, corpus)).repartition(3)
-    result = remove_repeats(docs, length).collect()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = remove_repeats(docs, length).collect()
     assert_same_rows(found_words(result), expected_words(corpus, length))
     assert_clashing_columns_kept(result)
 
