@@ -77,9 +77,9 @@ def writes(monkeypatch) -> list[Written]:
     """Every Parquet table that is written from now on."""
     written, write = [], DataFrameWriter.parquet
 
-    def recording(writer, path):
+    def recording(writer, path, **options):
         written.append(Written(path, plan_of(writer._df), writer._df.inputFiles()))
-        write(writer, path)
+        write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return written
