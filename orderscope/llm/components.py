@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.stored import store
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import hot_keys, salted_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not passes or not links.isEmpty():
         parents = store(_first_neighbours(links, len(passes)))
         passes.append(parents)
-        contracted = _relabel(_relabel(links, "node", parents), "other", parents)
+        contracted = _relabel(links, parents, "node", "other")
         links = store(
             contracted.where(F.col("node") != F.col("other"))
             .select(F.greatest("node", "other"), F.least("node", "other"))
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = passes.pop()
     while passes:
         earlier = passes.pop().withColumnRenamed("parent", "other")
-        labels = store(_relabel(earlier, "other", labels).withColumnRenamed("other", "parent"))
+        labels = store(_relabel(earlier, labels, "other").withColumnRenamed("other", "parent"))
     return labels.withColumnRenamed("parent", "component")
 
 
@@ -46,6 +46,13 @@ def _first_neighbours(links: DataFrame, finished_passes: int) -> DataFrame:
     return parents.toDF("node", "parent")
 
 
-def _relabel(links: DataFrame, end: str, parents: DataFrame) -> DataFrame:
-    joined = lookup(links, parents.withColumnRenamed("node", end), end, "left")
-    return joined.withColumn(end, F.coalesce("parent", end)).drop("parent")
+def _relabel(links: DataFrame, parents: DataFrame, *ends: str) -> DataFrame:
+    """Replace these `ends` of the stored links by their parents. The links of a hub are salted."""
+    relabelled = links
+    for end in ends:
+        far_end, hubs = "other" if end == "node" else "node", hot_keys(links, end)
+        named = parents.withColumnRenamed("node", end)
+        joined = salted_lookup(relabelled, named, end, "left", spread_by=far_end, hot=hubs)
+        relabelled = joined.withColumnRenamed("parent", f"{end}_parent")
+    replaced = {end: F.coalesce(f"{end}_parent", end) for end in ends}
+    return relabelled.withColumns(replaced).select("node", "other")

@@ -28,7 +28,7 @@ from orderscope.llm.stored import broadcast_if_small, store
 from orderscope.llm.token_groups import all_links, joinable_sets, spanning_links
 from orderscope.llm.words import Words, phrase_hashes, small_batches
 from orderscope.llm.workers import prefer_small_batches
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import hot_keys, lookup, salted_lookup
 
 THRESHOLD = 0.75
 SHINGLE_WORDS = 5
@@ -55,8 +55,10 @@ def jaccard_join(
     rows, sets = _shingled(docs, bar, shingle_words)
     firsts = store(_first_ids(rows))
     names = lookup(sets, firsts, _SET).select("node", "first_id")
-    named = lookup(all_links(sets, bar), names, "node")
-    pairs = lookup(named, names.toDF("other", "second_id"), "other").select(
+    links = store(all_links(sets, bar))
+    named = salted_lookup(links, names, "node", spread_by="other")
+    seconds, hubs = names.toDF("other", "second_id"), hot_keys(links, "other")
+    pairs = salted_lookup(named, seconds, "other", spread_by="node", hot=hubs).select(
         F.least("first_id", "second_id").alias("doc_id"),
         F.greatest("first_id", "second_id").alias("other_id"),
         "similarity",
@@ -148,7 +150,8 @@ def _first_ids(rows: DataFrame) -> DataFrame:
 def _with_class(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """Add `class_id`: the `first_id` of the row's set, or its own id if it has none."""
     class_id = F.when(F.isnotnull("doc_id"), F.coalesce("first_id", "doc_id"))
-    return lookup(rows, firsts, _SET, "left").withColumn("class_id", class_id)
+    matched = salted_lookup(rows, firsts, "set_id", "left", spread_by="doc_id", within=["size"])
+    return matched.withColumn("class_id", class_id)
 
 
 def _components(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -159,5 +162,5 @@ def _components(docs: DataFrame, threshold: float, shingle_words: int) -> DataFr
     firsts = store(_first_ids(rows).join(components, _SET, "left"))
     linked, alone = firsts.dropna(subset=["component"]), firsts.where(F.isnull("component"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("first_id"))
-    merged = lookup(linked.drop("first_id"), smallest, "component").unionByName(alone)
-    return _with_class(rows, merged.drop("component"))
+    merged = salted_lookup(linked.drop("first_id"), smallest, "component", spread_by="set_id")
+    return _with_class(rows, merged.unionByName(alone).drop("component"))

@@ -1,6 +1,6 @@
 """An exact Jaccard self-join through a token-group matrix (after Li, Yu and Koudas, 2021).
 
-1. Similar sets are partitioned into families, and families into groups of bounded size.
+1. Similar sets are partitioned into `families`, and families into groups of bounded size.
 2. Each group is stored with the union of its members' tokens: its column of the matrix.
 3. A set's overlap with that union bounds its overlap with every member. The bound is too low for
    all groups that lack the set's rarest tokens, so only those tokens' rows are looked up.
@@ -9,6 +9,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,16 @@ from pyspark.sql import functions as F
 
 from orderscope.llm.arrays import offsets_of, owners_of
 from orderscope.llm.columns import divide_up
+from orderscope.llm.families import (
+    find_families,
+    find_followers,
+    is_unsettled,
+    rarest_tokens,
+    settle_followers,
+    typicality_rank,
+)
 from orderscope.llm.stored import store
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import hot_keys, lookup, salted_lookup
 
 # A group holds about this many sets or this many tokens, whichever is reached first.
 GROUP_SETS = 256
@@ -33,164 +42,165 @@ LinkPicker = Callable[[np.ndarray, np.ndarray, np.ndarray, bool], dict[str, np.n
 def joinable_sets(shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Store those `shared_tokens` rows that share enough to have a link, each with its own `node`.
 
-    Tokens are in one global order. Of two linked sets, the larger one's first `probed` shared
-    tokens and the smaller one's first `indexed` must have one in common.
+    Tokens are in one global order, so two linked sets have a common token among the first `probed`
+    of each. `load` is the share of a group that a set fills.
     """
-    size = F.col("size").cast("long")
-
-    def prefix(share: Fraction) -> Column:
-        needed = divide_up(size * share.numerator, share.denominator)
-        return (F.size("tokens") - needed + 1).cast("int")
-
-    sets = shared.withColumns(
-        {"probed": prefix(threshold), "indexed": prefix(2 * threshold / (1 + threshold))}
-    ).where(F.col("probed") > 0)
-    # A set is typical of its kind if even its rarest tokens are common. Those sets rank first.
-    commonness = F.aggregate(
-        F.slice("holders", 1, F.col("probed")), F.lit(0.0), lambda total, n: total + F.log(n)
-    ) / (F.col("probed") + size - F.size("tokens"))
-    rank = F.shiftleft((-1000 * commonness).cast("long"), 44) + F.pmod("set_id", F.lit(2**44))
+    needed = divide_up(F.col("size").cast("long") * threshold.numerator, threshold.denominator)
+    sets = shared.withColumn("probed", (F.size("tokens") - needed + 1).cast("int"))
     return store(
-        sets.select(
+        sets.where(F.col("probed") > 0).select(
             # This hash is one to one on 64-bit integers.
             F.xxhash64(F.monotonically_increasing_id()).alias("node"),
             "set_id",
             "size",
             "tokens",
             "probed",
-            "indexed",
-            rank.alias("rank"),
+            typicality_rank().alias("rank"),
+            F.greatest(F.size("tokens") / GROUP_TOKENS, F.lit(1 / GROUP_SETS)).alias("load"),
         )
     )
 
 
 def all_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every linked pair of `joinable_sets` once: `node`, `other` and `similarity`."""
-    opened = _qualifying_groups(sets, _families(sets), threshold)
-    return _links(opened, threshold, _every_link, "node long, other long, similarity double")
+    visits = _visits(sets, find_families(sets), threshold)
+    return _links(visits, threshold, _every_link, "node long, other long, similarity double")
 
 
 def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs `(node, other)` that have the same connected components as `all_links`.
 
-    In a family of many groups, the members that link with its most typical one are connected
-    already and are not compared with each other. That keeps a flood of near copies linear.
+    The followers of one leader are connected already and are not compared with each other. That
+    keeps a flood of near copies linear.
     """
-    families = _families(sets)
-    followers = _followers(sets, families, threshold)
-    split = lookup(families, followers, "node", "left").withColumn(
-        "family", F.col("family") + F.isnotnull("other").cast("long")
-    )
-    opened = _qualifying_groups(sets, split, threshold)
-    return _links(opened, threshold, _stars, "node long, other long").unionByName(followers)
+    families = find_families(sets)
+    followers = find_followers(sets, families, threshold)
+    visits = _visits(sets, settle_followers(families, followers), threshold)
+    return _links(visits, threshold, _stars, "node long, other long").unionByName(followers)
+
+
+def _visits(sets: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
+    """A group's `members` and `tokens` with a batch of `queries`; null stands for its members."""
+    batched = _in_batches(families.select("node", "load", "family"), sets, "family")
+    union = F.sort_array(F.array_distinct(F.flatten("members.tokens")))
+    groups = store(batched.withColumns({"group": F.array_min("members.node"), "tokens": union}))
+    queries = _in_batches(_candidates(groups, threshold), sets, "group").toDF("group", "queries")
+    # A group's union holds all tokens of its own members, so it is opened for them where it lies.
+    own = groups.where(is_unsettled("family") & (F.size("members") > 1))
+    visits = own.unionByName(lookup(queries, groups, "group"), allowMissingColumns=True)
+    return visits.select("queries", "members", "tokens")
 
 
-def _least_overlap(threshold: Fraction, size: Column, other_size: Column) -> Column:
-    """The overlap that links sets of these sizes."""
-    both = size.cast("long") + other_size
-    return divide_up(both * threshold.numerator, threshold.numerator + threshold.denominator)
+def _in_batches(nodes: DataFrame, sets: DataFrame, key: str) -> DataFrame:
+    """The sets of each `key`'s stored nodes, in as many lists of `members` as their load needs."""
+    counts = nodes.groupBy(key).agg(F.ceil(F.sum("load")).alias("batches"))
+    dealt = salted_lookup(nodes, counts, key, spread_by="node").select(
+        "node", key, F.pmod(F.xxhash64("node", key), "batches").alias("batch")
+    )
+    members = F.collect_list(F.struct("node", "size", "tokens", "probed", "load")).alias("members")
+    return lookup(dealt, sets, "node").groupBy(key, "batch").agg(members).drop("batch")
 
 
-def _families(sets: DataFrame) -> DataFrame:
-    """Each set joins the best-ranked set with which it shares one of its rarest tokens.
+def _entries(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row for each set and each of its rarest tokens; `cell` names the token and the family.
 
-    Families have even numbers; the next odd one is for members known to be connected.
+    If a token is the first that two sets share, only those from there on can overlap. `reach` is
+    the size of the largest set for which these would be enough.
     """
-    load = F.greatest(F.size("tokens") / GROUP_TOKENS, F.lit(1 / GROUP_SETS))
-    rarest = sets.withColumn("load", load).select(
-        "node", "rank", "load", F.explode(F.slice("tokens", 1, F.col("probed"))).alias("token")
+    entries = groups.select("family", "group", F.inline("members")).select(
+        "*", F.size("tokens").alias("shared"), F.posexplode(rarest_tokens()).alias("place", "token")
     )
-    best = rarest.groupBy("token").agg(F.min("rank").alias("best"))
-    choices = lookup(rarest, best, "token").groupBy("node", "rank", "load")
-    return store(choices.agg((2 * F.min("best")).alias("family")))
-
-
-def _followers(sets: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links of each large family's most typical member, `other`, within that family."""
-    crowds = families.groupBy("family").agg(
-        F.sum("load").alias("groups"), F.min_by("node", "rank").alias("other")
+    rest = (F.col("shared") - F.col("place")).cast("long")
+    both_sizes = F.call_function(
+        "div", rest * (threshold.numerator + threshold.denominator), F.lit(threshold.numerator)
     )
-    pairs = lookup(families, crowds.where(F.col("groups") > 1), "family").select("node", "other")
-    contents = sets.select("node", "size", "tokens")
-    leaders = contents.toDF("other", "other_size", "other_tokens")
-    compared = lookup(lookup(pairs, contents, "node"), leaders, "other")
-    needed = _least_overlap(threshold, F.col("size"), F.col("other_size"))
-    linked = compared.where(F.size(F.array_intersect("tokens", "other_tokens")) >= needed)
-    return store(linked.select("node", "other"))
-
-
-def _qualifying_groups(sets: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per group to open: its `members` and `tokens`, and one group's `queries` for it."""
-    parts = store(families.groupBy("family").agg(F.ceil(F.sum("load")).alias("parts")))
-    placed = lookup(families.select("node", "family"), parts, "family").join(sets, "node")
-    member = F.struct("node", "size", "tokens", "probed", "indexed")
-    groups = store(
-        placed.groupBy("family", F.pmod("node", "parts").alias("part"))
-        .agg(F.collect_list(member).alias("members"), F.min("size").alias("smallest"))
-        .withColumn("tokens", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
+    return entries.select(
+        *("node", "load", "size", "family", "group", "token"),
+        (both_sizes - F.col("size")).alias("reach"),
+        F.xxhash64("token", "family").alias("cell"),
     )
 
-    pairs = _family_pairs(groups, threshold)
-    for side in ("query_", ""):
-        pairs = lookup(pairs, parts.toDF(f"{side}family", "parts"), f"{side}family")
-        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        pairs = pairs.withColumn(f"{side}part", every_part).drop("parts")
-    same_family = F.col("query_family") == F.col("family")
-    pairs = pairs.where(~same_family | (F.col("query_part") < F.col("part")))
-
-    group, asking = ["family", "part"], ["query_family", "query_part"]
-    asked = lookup(pairs, groups.select(*group, "members").toDF(*asking, "queries"), asking)
-    bounded = lookup(asked, groups.select(*group, "tokens", "smallest"), group)
-
-    def qualifies(query: Column) -> Column:
-        bound = F.size(F.array_intersect("tokens", query["tokens"]))
-        subset = divide_up(query["size"].cast("long") * threshold.numerator, threshold.denominator)
-        return bound >= _least_overlap(threshold, query["size"], F.greatest("smallest", subset))
-
-    # Generating the list keeps Spark from computing the bounds again for the filter that follows.
-    queries = F.explode(F.array(F.filter("queries", qualifies))).alias("queries")
-    qualifying = bounded.select(*group, queries).where(F.size("queries") > 0)
-    foreign = lookup(qualifying, groups, group).withColumn("own_group", F.lit(False))
-    # A group's union holds all tokens of its own members, so it is opened for them where it lies.
-    own = groups.where((F.col("family") % 2 == 0) & (F.size("members") > 1)).withColumns(
-        {"queries": F.col("members"), "own_group": F.lit(True)}
-    )
-    return own.unionByName(foreign).select("queries", "members", "tokens", "own_group")
 
+def _most_linkable() -> list[Column]:
+    """The `size` and `reach` that let several entries link with whatever one of them might."""
+    return [F.min("size").alias("size"), F.max("reach").alias("reach")]
 
-def _family_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of families that meet in a rare token's row of the matrix."""
-    entries = groups.select("family", F.inline("members")).select(
-        "family",
-        F.col("size").cast("long"),
-        "indexed",
-        F.posexplode(F.slice("tokens", 1, F.col("probed"))).alias("place", "token"),
-    )
+
+def _within_reach() -> Column:
+    return (F.col("reach") >= F.col("other_size")) & (F.col("other_reach") >= F.col("size"))
+
+
+def _as_other(frame: DataFrame) -> DataFrame:
+    return frame.toDF(*(f"other_{name}" for name in frame.columns))
+
+
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Each `cell` with the cells of the same token in which its sets have to look for links.
+
+    Of two families only one looks: an unsettled one before a settled one, then the less typical.
+    """
     cells = entries.groupBy("token", "family").agg(
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
-        F.bool_or(F.col("place") < F.col("indexed")).alias("indexed"),
+        *_most_linkable(), (F.min("group") < F.max("group")).alias("in_several_groups")
     )
-    smaller = cells.where("indexed").drop("indexed").toDF("token", "other", "least", "most")
-    meeting = cells.join(smaller, "token").where(
-        (F.col("least") <= F.col("largest"))
-        & (F.col("most") * threshold.denominator >= F.col("smallest") * threshold.numerator)
-        & ((F.col("family") != F.col("other")) | (F.col("family") % 2 == 0))
+    own, other = (
+        F.struct(is_unsettled(side).alias("unsettled"), F.col(side).alias("family"))
+        for side in ("family", "other_family")
     )
-    ordered = meeting.select(F.least("family", "other"), F.greatest("family", "other"))
-    return ordered.toDF("query_family", "family").distinct()
+    looks = (own > other) | ((own == other) & is_unsettled("family") & F.col("in_several_groups"))
+    met = cells.join(_as_other(cells), F.col("token") == F.col("other_token"))
+    return store(
+        met.where(looks & _within_reach()).select(
+            F.xxhash64("token", "family").alias("cell"),
+            F.xxhash64("token", "other_family").alias("other_cell"),
+            "other_size",
+            "other_reach",
+        )
+    )
+
 
+def _candidates(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's `node` and `load`, with every other `group` in which it has to look for links.
 
-def _links(opened: DataFrame, threshold: Fraction, pick: LinkPicker, schema: str) -> DataFrame:
+    Families are matched with families, then sets with families, and only then sets with groups. So
+    a token that a whole flood holds leads to its groups only for the sets that could link there.
+    """
+    entries = _entries(groups, threshold)
+    meetings = _meetings(entries)
+    entries_in = partial(salted_lookup, entries, spread_by="node", hot=hot_keys(entries, "cell"))
+    looking = entries_in(meetings, "cell").where(_within_reach())
+    probes = store(looking.select("node", "load", "size", "reach", "cell", "group", "other_cell"))
+    wanted = store(meetings.select(F.col("other_cell").alias("cell")).distinct())
+    targets = entries_in(wanted, "cell").groupBy("cell", "group").agg(*_most_linkable())
+    found = salted_lookup(probes, _as_other(targets), "other_cell", spread_by="node")
+    once = (F.col("cell") != F.col("other_cell")) | (F.col("group") > F.col("other_group"))
+    candidates = found.where(once & _within_reach()).select("node", "load", "other_group")
+    return store(candidates.toDF("node", "load", "group").distinct())
+
+
+def _links(visits: DataFrame, threshold: Fraction, pick: LinkPicker, schema: str) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for queries, members, tokens, own_group in zip(*batch.columns):
-                sides = queries.values, members.values
-                nodes, others = (side.field("node").to_numpy() for side in sides)
-                similarity = _similarities(*sides, tokens.values.to_numpy(), threshold)
-                yield pa.record_batch(pick(nodes, others, similarity, own_group.as_py()))
+            for visitors, group, tokens in zip(*batch.columns):
+                members, union = group.values, tokens.values.to_numpy()
+                queries = members
+                if visitors.is_valid:
+                    queries = _qualifying(visitors.values, members, union, threshold)
+                if len(queries):
+                    nodes, others = (side.field("node").to_numpy() for side in (queries, members))
+                    similarity = _similarities(queries, members, union, threshold)
+                    yield pa.record_batch(pick(nodes, others, similarity, not visitors.is_valid))
+
+    return visits.mapInArrow(compare, schema)
+
 
-    return opened.mapInArrow(compare, schema)
+def _qualifying(
+    queries: pa.StructArray, members: pa.StructArray, union: np.ndarray, threshold: Fraction
+) -> pa.StructArray:
+    """The queries that would link with the smallest member if it held all they share with any."""
+    bound = np.bincount(_held(queries, union)[0], minlength=len(queries))
+    smallest = members.field("size").to_numpy().min()
+    either = queries.field("size").to_numpy() + np.maximum(smallest - bound, 0)
+    return queries.filter(bound * threshold.denominator >= either * threshold.numerator)
 
 
 def _similarities(
@@ -205,13 +215,20 @@ def _similarities(
     return np.where(linked, overlap / either, 0)
 
 
-def _strips(sets: pa.StructArray, union: np.ndarray) -> Iterator[np.ndarray]:
-    """A 0/1 matrix of which set holds which token of the sorted `union`, in strips of columns."""
+def _held(sets: pa.StructArray, union: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which set holds which token of the sorted `union`, as two lists of positions."""
     lists = sets.field("tokens")
     tokens = lists.flatten().to_numpy()
     rows = owners_of(offsets_of(lists.value_lengths().to_numpy()))
     columns = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
-    strip_of = np.where(union[columns] == tokens, columns // _STRIP, -1)
+    found = union[columns] == tokens
+    return rows[found], columns[found]
+
+
+def _strips(sets: pa.StructArray, union: np.ndarray) -> Iterator[np.ndarray]:
+    """A 0/1 matrix of which set holds which token of the sorted `union`, in strips of columns."""
+    rows, columns = _held(sets, union)
+    strip_of = columns // _STRIP
     for number, first in enumerate(range(0, len(union), _STRIP)):
         strip = np.zeros((len(sets), min(_STRIP, len(union) - first)), np.float32)
         inside = strip_of == number

@@ -1,11 +1,15 @@
 """The similarity join against a comparison of all pairs."""
 
 import itertools
+import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderscope.llm import token_groups
 from orderscope.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
+from orderscope.operators import joins
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -14,7 +18,7 @@ from tests.llm.corpora import (
     texts_frame,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan_of, rows
 
 
 def shingles(text, length=5):
@@ -93,21 +97,83 @@ def test_the_join_gives_every_link_between_different_sets(spark, corpus, monkeyp
     assert rows(joined.members) == members
 
 
-def test_a_flood_of_near_copies_opens_no_group_and_leaves_one_document(spark, monkeypatch):
-    opened, compare = [], token_groups._links
+@pytest.fixture
+def visits(monkeypatch) -> list:
+    """For each join from now on, the groups that it looks into, with their queries."""
+    seen, compare = [], token_groups._links
 
-    def counting(groups, *arguments):
-        opened.append(groups.count())
+    def recording(groups, *arguments):
+        seen.append(groups)
         return compare(groups, *arguments)
 
-    monkeypatch.setattr(token_groups, "_links", counting)
+    monkeypatch.setattr(token_groups, "_links", recording)
+    return seen
+
+
+def test_copies_that_are_cut_and_padded_unevenly_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(token_groups, "GROUP_SETS", 12)
+    rng, flood = random.Random(0), []
+    for doc_id in range(500):
+        parts = prose(70, "uneven").split()[rng.randrange(12) :]
+        for _ in range(rng.randrange(5)):
+            place = rng.randrange(len(parts))
+            parts[place : place + rng.randrange(2)] = rng.choices("xy", k=rng.randrange(3))
+        flood.append((doc_id, " ".join(parts)))
+    expected = expected_components(flood)
+    assert len({component for *_, component in expected}) > 50
+    assert_same_rows(jaccard_components(texts_frame(spark, flood)).collect(), expected)
+
+
+def test_loose_copies_visit_only_groups_that_share_an_edit_with_them(spark, monkeypatch, visits):
+    monkeypatch.setattr(token_groups, "GROUP_SETS", 16)
+    base = prose(200, "loose").split()
+
+    def loose(version):
+        return " ".join(f"v{version}" if at % 25 == 9 else word for at, word in enumerate(base))
+
+    close = [edited(" ".join(base), 1, seed) for seed in range(400)]
+    twins = [f"{loose(version)} {end}" for version in range(300) for end in ("one", "two")]
+    found = jaccard_components(texts_frame(spark, enumerate(close + twins)))
+    assert rows(found, "doc_id", "component_id") == [
+        (doc_id, 0 if doc_id < 400 else doc_id - doc_id % 2) for doc_id in range(1000)
+    ]
+    assert visits[0].select(F.explode("queries")).count() <= 300
+
+
+def test_two_floods_in_one_family_each_get_a_leader(spark, monkeypatch, visits):
+    monkeypatch.setattr(token_groups, "GROUP_SETS", 16)
+    family_of = token_groups.find_families
+    monkeypatch.setattr(
+        token_groups, "find_families", lambda sets: family_of(sets).withColumn("family", F.lit(0))
+    )
+    floods = [(doc_id, edited(prose(120, doc_id % 2), 1, doc_id)) for doc_id in range(600)]
+    found = jaccard_components(texts_frame(spark, floods))
+    assert rows(found, "doc_id", "component_id") == [(doc_id, doc_id % 2) for doc_id in range(600)]
+    assert visits[0].count() == 0
+
+
+def test_hot_sets_families_and_hubs_are_salted_without_a_change(spark, corpus, monkeypatch, writes):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(joins, "_BYTES_PER_ROW", 0)
+    monkeypatch.setattr(joins, "SALTS", 8)
+    monkeypatch.setattr(token_groups, "GROUP_SETS", 16)
+    near = [(1000 + copy, edited(prose(120, "hot"), 1, copy)) for copy in range(150)]
+    flooded = [*corpus, *near, *((2000 + copy, "an exact copy") for copy in range(150))]
+    found = jaccard_components(texts_frame(spark, flooded))
+    assert_same_rows(found.collect(), expected_components(flooded))
+    plans = "".join([plan_of(found), *(step.plan for step in writes)])
+    salted = set(re.findall(r"(\w+)#\d+L, _salt#\d+, 42\)", plans))
+    assert salted >= {"set_id", "token", "family", "cell", "other", "component"}
+
+
+def test_a_flood_of_near_copies_opens_no_group_and_leaves_one_document(spark, visits):
     base = prose(120, "flood")
     flood = [(number, edited(base, 1, number)) for number in range(10, 2000)]
     others = [(1, "twice"), (1, "twice"), (2, None), (3, None), (None, base), (None, base)]
     narrow_ids = texts_frame(spark, flood + others).selectExpr("int(doc_id) AS doc_id", "text")
     docs = with_clashing_columns(narrow_ids)
     kept = drop_near_duplicates(docs)
-    assert opened == [0]
+    assert [groups.count() for groups in visits] == [0]
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id") == [(1,), (2,), (3,), (10,), (None,), (None,)]
     assert_clashing_columns_kept(kept.collect())
