@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderscope.functions.numbers import cents, exact_mean, from_cents, money_sum, percent, ratio
 from orderscope.marketplace import Marketplace
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import hot_keys, salted_lookup
 from orderscope.operators.percentiles import median, summarize
 from orderscope.operators.ranks import with_dense_rank
 from orderscope.operators.reshape import aggregate, side_by_side
@@ -89,8 +89,10 @@ def seller_scorecard(market: Marketplace) -> DataFrame:
     outcomes = market.delivered_orders("reviews").select(
         "order_id", "delivery_time_days", "is_late", "avg_review_score"
     )
+    bulk_orders = hot_keys(market.tables["order_items"], "order_id")
+    delivered = salted_lookup(parcels, outcomes, "order_id", spread_by="seller_id", hot=bulk_orders)
     scorecard = summarize(
-        materialize(lookup(parcels, outcomes, "order_id").drop("order_id")),
+        materialize(delivered.drop("order_id")),
         "seller_id",
         orders=F.count("*"),
         items_sold=F.sum("units"),

@@ -155,6 +155,13 @@ def test_the_delivery_model_salts_hot_sellers(spark, rough_dir, monkeypatch, wri
     assert any(re.search(r"\[seller_id#\d+, _salt", plan) for plan in plans if "avg(effect" in plan)
 
 
+def test_the_scorecard_salts_bulk_orders(spark, rough_dir, monkeypatch, writes):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    result = all_queries()["seller_scorecard"](spark, rough_dir)
+    assert re.search(r"\[order_id#\d+, _salt", writes[0].plan)
+    assert_same_rows(result.collect(), run_sql(definition("seller_scorecard"), rough_dir)[1])
+
+
 def test_rows_with_a_tied_value_get_their_ranks_in_many_tasks(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5000)
     with settings(spark, {**NOT_MERGED, "spark.sql.adaptive.enabled": "false"}):
