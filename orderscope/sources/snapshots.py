@@ -5,6 +5,7 @@ directories that make up the new state. Readers go by the latest manifest, so a
 stops changes nothing for them, and a query that is running keeps the state it started with.
 """
 
+import itertools
 import json
 import posixpath
 import uuid
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 from orderscope.frames import Frames, concurrently
 from orderscope.sources.files import Folder
 
+# So many appended parts of one generation become a single part of the next.
+PARTS_PER_MERGE = 16
+
 _PART_COLUMN = "part"
 
 
@@ -73,10 +77,17 @@ class Draft(Snapshot):
         return self[table]
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table as a new part, and return that part as stored."""
-        directory = self._write(table, rows)
-        self._record(table, rows, {**self.parts(table), directory: directory})
-        return self.read_parts(table, [directory])
+        """Add `rows` to a table as a new part, and return that part as stored.
+
+        Earlier parts are merged as they pile up. Both the number of parts and how often a row is
+        rewritten grow only with the logarithm of the number of appends.
+        """
+        for generation in itertools.count():
+            piled = [part for part in self.parts(table) if part.startswith(f"{generation}:")]
+            if len(piled) < PARTS_PER_MERGE:
+                break
+            self._add_part(table, self.read_parts(table, piled), generation + 1, replaced=piled)
+        return self._add_part(table, rows, generation=0)
 
     def replace_parts(
         self, table: str, rows: DataFrame, part: Column, replaced: Collection[str] = ()
@@ -100,6 +111,15 @@ class Draft(Snapshot):
         self.store.manifests.create_text(_manifest_name(self.version), manifest)
         return Snapshot(self.store, self.version, self.layout, notes)
 
+    def _add_part(
+        self, table: str, rows: DataFrame, generation: int, replaced: Collection[str] = ()
+    ) -> DataFrame:
+        directory = self._write(table, rows)
+        part = f"{generation}:{directory}"
+        kept = {name: path for name, path in self.parts(table).items() if name not in replaced}
+        self._record(table, rows, {**kept, part: directory})
+        return self.read_parts(table, [part])
+
     def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
         directory = f"{table}/{self.version}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.store.location}/{directory}")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderscope.plans.analytics_layer import build_analytics_layer, rebuild_table
-from orderscope.sources import scratch, upserts
+from orderscope.sources import scratch, snapshots, upserts
 from orderscope.sources.folder import read_raw_tables
 from orderscope.sources.snapshots import NothingPublishedError
 from tests.builders import customer, order, payment
@@ -42,6 +42,18 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert "a" in store.read()
 
 
+def test_appended_parts_are_merged_as_they_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr(snapshots, "PARTS_PER_MERGE", 3)
+    states = []
+    for number in range(11):
+        draft = store.draft()
+        assert rows(draft.append("log", spark.range(number, number + 1))) == [(number,)]
+        states.append(draft.commit())
+    assert [len(state.parts("log")) for state in states] == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    for appends, state in enumerate(states, start=1):
+        assert rows(state["log"]) == [(number,) for number in range(appends)]
+
+
 STOCK = upserts.KeyedTable("stock", ("id",), "counted")
 
 
