@@ -83,8 +83,9 @@ def _refresh(spark: SparkSession, args: Arguments) -> int:
         return 1
     if args.stop_after:
         return 0
-    stores = (_store(spark, args, name) for name in ("report_checks", "mart_checks"))
-    failed = union_all(store.read()["checks"] for store in stores).where(F.col("status") == FAIL)
+    reports, marts = (_store(spark, args, name).read() for name in ("report_checks", "mart_checks"))
+    checks = union_all([reports["checks"], reports["excerpt_checks"], marts["checks"]])
+    failed = checks.where(F.col("status") == FAIL)
     if failed.isEmpty():
         return 0
     _show(failed.select("check_name", "expected_value", "actual_value", "status"), args)

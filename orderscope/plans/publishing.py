@@ -19,6 +19,7 @@ from orderscope.reports import all_reports
 from orderscope.sources.snapshots import Snapshot, Store
 from orderscope.validation.control_totals import headline_totals
 from orderscope.validation.evidence import Evidence
+from orderscope.validation.excerpt_checks import excerpt_checks
 from orderscope.validation.known_issues import RECORDED_ISSUES
 from orderscope.validation.mart_checks import mart_checks
 from orderscope.validation.suites import run_all_suites
@@ -41,9 +42,14 @@ def publish_reports(market: Marketplace, store: Store) -> Snapshot:
 def validate_reports(
     evidence: Evidence, store: Store, known: Mapping[str, KnownIssue] = RECORDED_ISSUES
 ) -> Snapshot:
-    """Store the `control_totals`, and all `checks` of the reports whatever their outcome."""
-    checks = run_all_suites(evidence, known)
-    return store.publish({"control_totals": headline_totals(evidence.totals), "checks": checks})
+    """Store the `control_totals`, and all `checks` and `excerpt_checks` whatever their outcome."""
+    return store.publish(
+        {
+            "control_totals": headline_totals(evidence.totals),
+            "checks": run_all_suites(evidence, known),
+            "excerpt_checks": run_checks(excerpt_checks(evidence), known),
+        }
+    )
 
 
 def publish_marts(market: Marketplace, store: Store) -> Snapshot:

@@ -73,6 +73,7 @@ def _paid_orders(tables: Frames) -> DataFrame:
         "order_id",
         records=F.count("*"),
         by_card=F.bool_or(rules.has_valid_installments()),
+        spread=F.bool_or(rules.has_valid_installments() & (F.col("payment_installments") > 1)),
     )
     priced = aggregate(tables["order_items"], "order_id", gmv=F.sum("price"))
     gmv, by_card = F.col("gmv"), F.col("by_card")
@@ -83,6 +84,8 @@ def _paid_orders(tables: Frames) -> DataFrame:
         paid_orders_with_items=F.count(gmv),
         paid_gmv=money_sum(gmv),
         card_orders=F.count_if(by_card),
+        card_orders_with_items=F.count(F.when(by_card, gmv)),
+        installment_orders_with_items=F.count(F.when(F.col("spread"), gmv)),
         card_gmv=money_sum(F.when(by_card, gmv)),
         single_card_orders=F.count(single_card_gmv),
         single_card_gmv=money_sum(single_card_gmv),
@@ -143,6 +146,28 @@ def stored_control_totals(tables: Frames) -> Frames:
     return LazyFrames(_TOTALS, lambda subject: materialize(_TOTALS[subject](tables)))
 
 
+def gmv_by_seller(tables: Frames) -> DataFrame:
+    items = _of_delivered(tables, "order_items", "order_item_id")
+    return aggregate(items, "seller_id", gmv=money_sum("price"))
+
+
+def gmv_by_product(tables: Frames) -> DataFrame:
+    """Only products that are in the catalogue count."""
+    items = _of_delivered(tables, "order_items", "order_item_id")
+    sold = aggregate(items, "product_id", gmv=money_sum("price"))
+    return sold.join(tables["products"], "product_id", "left_semi")
+
+
+def gmv_by_city(tables: Frames) -> DataFrame:
+    """A city whose delivered orders have no items has a null `gmv`."""
+    priced = aggregate(tables["order_items"], "order_id", amount=money_sum("price"))
+    return aggregate(
+        _purchases(tables, tables["customers"]).join(priced, "order_id", "left"),
+        *(F.col(f"customer_{level}").alias(level) for level in ("state", "city")),
+        gmv=money_sum("amount"),
+    )
+
+
 def headline_totals(totals: Frames) -> DataFrame:
     """The control totals that a reader would hold any report or dashboard against."""
     return side_by_side(

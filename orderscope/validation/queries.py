@@ -10,6 +10,7 @@ from orderscope.validation import known_issues
 from orderscope.validation.control_totals import control_totals, headline_totals
 from orderscope.validation.customer_checks import customer_checks, geography_checks
 from orderscope.validation.evidence import Evidence
+from orderscope.validation.excerpt_checks import excerpt_checks
 from orderscope.validation.mart_checks import mart_checks
 from orderscope.validation.order_checks import delivery_checks, payment_checks, review_checks
 from orderscope.validation.order_payments import reconcile_payments
@@ -72,6 +73,12 @@ def check_review_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(review_checks(Evidence.computed_from(market)))
 
 
+def check_excerpt_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the leading products, cities and sellers, and installment usage, against the tables."""
+    market = Marketplace.from_folder(spark, data_dir)
+    return run_checks(excerpt_checks(Evidence.computed_from(market)))
+
+
 def validate_dashboard_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the grain, totals and flags of all marts."""
     market = Marketplace.from_folder(spark, data_dir).sharing()

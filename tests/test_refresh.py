@@ -58,6 +58,7 @@ def test_a_resumed_refresh_repeats_no_stage_and_stores_the_right_rows(spark, sma
             assert_same_rows(table.collect(), run_sql(definition(name), small_dir)[1])
     sizes = Store(spark, f"{output_dir}/report_checks").read()
     assert (sizes["checks"].count(), sizes["control_totals"].count()) == (109, 1)
+    assert rows(sizes["excerpt_checks"], "status") == [("PASS",)] * 14
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from orderscope import Marketplace, facts
 from orderscope.marts import all_marts
 from orderscope.operators.checks import Check, KnownIssue, count, run_checks, total
+from orderscope.reports.products import top_products
 from orderscope.validation.evidence import Evidence
+from orderscope.validation.excerpt_checks import excerpt_checks
 from orderscope.validation.known_issues import known_data_issues
 from orderscope.validation.mart_checks import mart_checks
 from orderscope.validation.suites import REPORT_SUITES
@@ -57,6 +59,23 @@ def test_any_check_can_have_a_known_issue(spark):
     assert rows(result, "check_name", "status") == [("a", "KNOWN_DATA_ISSUE"), ("b", "FAIL")]
 
 
+def test_wrong_missing_and_repeated_leaders_are_noticed(evidence):
+    faults = {
+        "top_sellers": {"product_gmv": "product_gmv + 0.01"},
+        "installment_usage": {"installment_orders": "installment_orders - 1"},
+    }
+    reports = damaged(evidence.reports, faults)
+    reports["top_products"] = top_products(evidence.market, 21).where("gmv_rank > 1")
+    first_half = evidence.reports["top_cities"].orderBy(F.desc("product_gmv")).limit(10)
+    reports["top_cities"] = first_half.union(first_half)
+    assert failures(excerpt_checks(replace(evidence, reports=reports))) == {
+        "top_sellers_gmv_differs_from_tables",
+        "top_products_leaves_out_higher_gmv",
+        "top_cities_names_fill_the_list",
+        "installment_usage_installment_orders_match",
+    }
+
+
 FAULTS = {
     "check_sales_reports": (
         {
