@@ -14,7 +14,7 @@ from orderscope.functions import rules
 from orderscope.functions.conditions import is_true
 from orderscope.functions.geo import BoundingBox, great_circle_km
 from orderscope.functions.numbers import money_sum
-from orderscope.operators.joins import hot_keys, lookup, salted_lookup
+from orderscope.operators.joins import hot_keys, is_broadcast, lookup, salted_lookup
 from orderscope.operators.reshape import aggregate
 from orderscope.sources.schemas import TABLES
 
@@ -68,6 +68,9 @@ ITEM_DETAILS = ("product", "seller", "reviews")
 BUYER_DETAILS = ("items", "payments")
 SHIPMENT_DETAILS = ("location", "variety")
 
+# The two parties of a shipment, each with the table whose rows refer to it.
+PARTIES = {"customer": "orders", "seller": "order_items"}
+
 
 def _variety_on_request(facts: DataFrame, details: Collection[str]) -> DataFrame:
     """Counting distinct products and sellers costs more than all other item totals together."""
@@ -185,26 +188,43 @@ def shipment_facts(
     sent = sent.drop("sellers_count")
     shipments = join_parent(tables, "order_items", tables["sellers"], "seller_id", rows=sent)
     if "location" in details:
-        shipments = locate(shipments, tables["geolocation"], area)
+        shipments = locate(tables, shipments, area)
     return _variety_on_request(shipments, details)
 
 
-def locate(shipments: DataFrame, geolocation: DataFrame, area: BoundingBox) -> DataFrame:
+def join_prefix(tables: Frames, shipments: DataFrame, party: str, places: DataFrame) -> DataFrame:
+    """Add what `places` has for the ZIP prefix of one of the `PARTIES`, or nulls.
+
+    If there are too many places to broadcast, a prefix is salted where very many parties live, or
+    one party that has very many shipments.
+    """
+    prefix = f"{party}_zip_code_prefix"
+    if is_broadcast(places):
+        return lookup(shipments, places, prefix, "left")
+    parties, key = tables[f"{party}s"], f"{party}_id"
+    hot = hot_keys(parties, prefix)
+    if busy := hot_keys(tables[PARTIES[party]], key):
+        homes = parties.where(F.col(key).isin(busy)).select(prefix).distinct()
+        hot = [*hot, *(home[prefix] for home in homes.take(len(busy)))]
+    return salted_lookup(shipments, places, prefix, "left", spread_by="order_id", hot=hot)
+
+
+def locate(tables: Frames, shipments: DataFrame, area: BoundingBox) -> DataFrame:
     """Add both parties' coordinates to shipment facts, and the distance between them.
 
     `geocoded_distance_km` uses any coordinates found. `distance_km` is given only where
     `has_valid_geolocation`: both points lie inside `area` and in the state the party names.
     """
     valid = F.lit(True)
-    for party in ("customer", "seller"):
-        points = geolocation.select(
+    for party in PARTIES:
+        points = tables["geolocation"].select(
             F.col("geolocation_zip_code_prefix").alias(f"{party}_zip_code_prefix"),
             F.lit(True).alias(f"{party}_geocoded"),
             F.col("geolocation_lat").alias(f"{party}_lat"),
             F.col("geolocation_lng").alias(f"{party}_lng"),
             F.col("geolocation_state").alias(f"{party}_geocoded_state"),
         )
-        shipments = lookup(shipments, points, f"{party}_zip_code_prefix", "left")
+        shipments = join_prefix(tables, shipments, party, points)
         valid &= area.contains(f"{party}_lat", f"{party}_lng")
         valid &= F.col(f"{party}_geocoded_state") == F.col(f"{party}_state")
     distance = great_circle_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.operators import weiszfeld
-from orderscope.operators.joins import lookup
+from orderscope.operators.joins import hot_keys, is_broadcast, salted_lookup
 from orderscope.operators.reshape import aggregate, rows_of, union_all
 from orderscope.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def geometric_medians(frame: DataFrame, key: str, x: str, y: str) -> DataFrame:
     sizes = aggregate(points, key, shards=F.ceil(F.count("*") / SHARD_POINTS))
     large = materialize(sizes.where(F.col("shards") > 1))
     shard = F.pmod(F.xxhash64("x", "y"), "shards")
-    sharded = lookup(points, large, key, "left").withColumn("shard", shard)
+    sharded = _join_groups(points, large, key, "left").withColumn("shard", shard)
     # Lists would not shrink before a shuffle, so they are built only after it.
     members = {axis: F.collect_list(axis) for axis in "xy"}
     shards = aggregate(sharded.repartition(key, "shard"), key, "shard", **members)
@@ -59,6 +59,13 @@ def geometric_medians(frame: DataFrame, key: str, x: str, y: str) -> DataFrame:
     return union_all(results)
 
 
+def _join_groups(points: DataFrame, groups: DataFrame, key: str, how: str) -> DataFrame:
+    """Give each point the rows of its group. Unless those are broadcast, hot groups are salted."""
+    hot = [] if is_broadcast(groups) else hot_keys(points, key)
+    named = points.withColumn("_point", F.xxhash64("x", "y"))
+    return salted_lookup(named, groups, key, how, spread_by="_point", hot=hot).drop("_point")
+
+
 def _best_trial(points: DataFrame, trials: DataFrame, key: str) -> DataFrame:
     """Per key: the trial center with the smallest total distance, and the `next` step from it.
 
@@ -69,7 +76,7 @@ def _best_trial(points: DataFrame, trials: DataFrame, key: str) -> DataFrame:
     weight = 1 / F.greatest(distance, F.lit(weiszfeld.SMALLEST_DISTANCE))
     nearest = F.min(F.struct(distance, dx.alias("x"), dy.alias("y")))
     sums = aggregate(
-        lookup(points, trials, key, match_nulls=True),
+        _join_groups(points, trials, key, "inner"),
         key,
         "center_x",
         "center_y",

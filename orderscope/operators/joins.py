@@ -55,6 +55,11 @@ def hot_keys(table: DataFrame, key: str) -> list:
     return found[search]
 
 
+def is_broadcast(dimension: DataFrame) -> bool:
+    """Whether Spark finds a table small enough to broadcast, so that no key of its join is hot."""
+    return _estimated_bytes(dimension) <= dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

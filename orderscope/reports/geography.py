@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderscope.facts import PARTIES, join_prefix
 from orderscope.functions.numbers import money_sum, percent, ratio, rounded, share_of_report
 from orderscope.marketplace import Marketplace
-from orderscope.operators.joins import with_match_flag
 from orderscope.operators.percentiles import Percentile, median, summarize
 from orderscope.operators.reshape import aggregate
 from orderscope.reports.item_sales import TOP_ROWS, leaders, sales_by, share_of_gmv
@@ -67,8 +67,9 @@ def geolocation_coverage(market: Marketplace) -> DataFrame:
     """The share of order and seller pairs whose two ZIP prefixes are both geocoded."""
     prefixes = market.tables["geolocation"].select("geolocation_zip_code_prefix").distinct()
     pairs = market.delivered_shipments()
-    for party in ("customer", "seller"):
-        pairs = with_match_flag(pairs, prefixes.toDF(f"{party}_zip_code_prefix"), f"{party}_found")
+    for party in PARTIES:
+        found = prefixes.toDF(f"{party}_zip_code_prefix").withColumn(f"{party}_found", F.lit(True))
+        pairs = join_prefix(market.tables, pairs, party, found)
     counts = aggregate(
         pairs,
         delivered_order_seller_pairs=F.count("*"),

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from orderscope import Marketplace
 from orderscope.catalog import all_queries
 from orderscope.definitions import definition
+from orderscope.facts import PARTIES, join_prefix
 from orderscope.marts import dashboard
-from orderscope.operators import correlation, joins
+from orderscope.operators import correlation, geometric_median, joins
 from orderscope.operators import percentiles as selection
 from orderscope.operators.joins import lookup, with_group_count
 from orderscope.operators.ranks import with_average_rank, with_dense_rank, with_position
 from orderscope.plans.order_updates import with_rejection_reason
 from orderscope.reports import products, queries
+from orderscope.sources.scratch import materialize
 from tests.builders import customer, geocode, item, order, payment, product, seller, update
 from tests.support import assert_same_rows, plan_of, rows, run_sql, settings, source_frame
 
@@ -99,6 +101,7 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, mon
     [
         "top_products",
         "seller_states",
+        "geolocation_coverage",
         "payment_methods",
         "comments_by_score",
         "dashboard_order_categories",
@@ -148,6 +151,41 @@ def test_a_hot_order_or_customer_is_spread_and_searched_for_once(spark, market_o
     assert len(searched) == len(set(searched)) == 5
 
 
+def test_crowded_prefixes_are_salted_unless_places_are_broadcast(spark, market_of, monkeypatch):
+    names = [str(number) for number in range(6000)]
+    hot = {name: "0" if int(name) % 3 == 0 else name for name in names}
+    # A third of the customers share a prefix, and one seller has a third of the items.
+    market = market_of(
+        orders=map(order, names),
+        customers=(customer(name, zip_prefix=hot[name]) for name in names),
+        order_items=(item(name, seller_id=hot[name]) for name in names),
+        sellers=(seller(name, name) for name in names),
+    )
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 500)
+    shipments = materialize(market.shipments())
+    for party in PARTIES:
+        prefix = F.col("id").cast("string").alias(f"{party}_zip_code_prefix")
+        places = spark.range(5000).select(prefix, F.col("id").alias("place"))
+        broadcast = join_prefix(market.tables, shipments, party, places)
+        assert "BroadcastHashJoin" in plan_of(broadcast) and "_salt" not in plan_of(broadcast)
+        with settings(spark, {**NOT_MERGED, "spark.sql.adaptive.enabled": "false"}):
+            shuffled = join_prefix(market.tables, shipments, party, places)
+            assert largest_partition_share(shuffled, "place") < 0.17, party
+            assert rows(shuffled) == rows(broadcast)
+
+
+def test_salting_a_large_group_does_not_move_its_median(spark, skewed, monkeypatch, writes):
+    points = skewed.selectExpr("key % 7 AS key", "sqrt(id) AS x", "sin(id) AS y")
+    monkeypatch.setattr(geometric_median, "SHARD_POINTS", 5000)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5000)
+    plain = geometric_median.geometric_medians(points, "key", "x", "y").collect()
+    assert not any("_salt#" in step.plan for step in writes)
+    with settings(spark, NOT_MERGED):
+        salted = geometric_median.geometric_medians(points, "key", "x", "y").collect()
+    assert any("_salt#" in step.plan for step in writes)
+    assert_same_rows(salted, plain)
+
+
 def test_the_delivery_model_salts_hot_sellers(spark, rough_dir, monkeypatch, writes):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
     result = all_queries()["delivery_time_model"](spark, rough_dir)
