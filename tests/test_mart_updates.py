@@ -24,7 +24,8 @@ def merged_dir(rough_dir, tmp_path_factory):
 
 
 def rows_by_order(mart: str, data_dir: str) -> dict[str, list[dict]]:
-    columns, records = run_sql(f"FROM ({definition(mart)}) ORDER BY 1, 2", data_dir)
+    # The key of the category mart has three columns; rows that tie would be paired at random.
+    columns, records = run_sql(f"FROM ({definition(mart)}) ORDER BY 1, 2, 3", data_dir)
     found = defaultdict(list)
     for record in records:
         steady = (round(value, 6) if isinstance(value, float) else value for value in record)
