@@ -65,7 +65,9 @@ def seller_states(market: Marketplace) -> DataFrame:
 
 def geolocation_coverage(market: Marketplace) -> DataFrame:
     """The share of order and seller pairs whose two ZIP prefixes are both geocoded."""
-    prefixes = market.tables["geolocation"].select("geolocation_zip_code_prefix").distinct()
+    geocoded = market.tables["geolocation"].select("geolocation_zip_code_prefix")
+    # Stored, so that Spark sees how few they are before it shuffles the pairs by prefix.
+    prefixes = materialize(geocoded.distinct())
     pairs = market.delivered_shipments()
     for party in PARTIES:
         found = prefixes.toDF(f"{party}_zip_code_prefix").withColumn(f"{party}_found", F.lit(True))
