@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from orderscope.facts import ORDER_DETAILS, categorized_products, item_totals, join_parent
 from orderscope.functions import rules
 from orderscope.marketplace import Marketplace
-from orderscope.operators.joins import with_group_count
+from orderscope.operators.joins import hot_keys, with_group_count
 from orderscope.operators.reshape import aggregate
 
 
-def with_buyer_history(orders: DataFrame) -> DataFrame:
+def with_buyer_history(orders: DataFrame, skewed: bool = True) -> DataFrame:
     """Add the buyer's number of delivered orders among these, and whether they have repeated."""
     counted = with_group_count(
         orders,
@@ -22,6 +22,7 @@ def with_buyer_history(orders: DataFrame) -> DataFrame:
         name="customer_delivered_orders",
         spread_by="order_id",
         where=F.col("is_delivered"),
+        skewed=skewed,
     )
     return counted.withColumn("is_repeat_customer", F.col("customer_delivered_orders") > 1)
 
@@ -31,7 +32,9 @@ def dashboard_orders(market: Marketplace) -> DataFrame:
 
     The repeat flag looks at the buyer's whole history, so it is also set on their first order.
     """
-    mart = with_buyer_history(market.orders(*ORDER_DETAILS)).select(
+    orders, customers = market.tables["orders"], market.tables["customers"]
+    skewed = bool(hot_keys(orders, "customer_id") or hot_keys(customers, "customer_unique_id"))
+    mart = with_buyer_history(market.orders(*ORDER_DETAILS), skewed).select(
         "order_id",
         "customer_id",
         "customer_unique_id",
@@ -129,6 +132,7 @@ def dashboard_payments(market: Marketplace) -> DataFrame:
         key="order_id",
         name="payment_records_count",
         spread_by="payment_sequential",
+        skewed=bool(hot_keys(market.tables["payments"], "order_id")),
     )
     return payments.withColumns(
         {

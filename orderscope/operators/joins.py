@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.conditions import any_of
@@ -113,18 +113,24 @@ def with_match_flag(
 
 
 def with_group_count(
-    rows: DataFrame, key: str, name: str, spread_by: str, where: Column | None = None
+    rows: DataFrame,
+    key: str,
+    name: str,
+    spread_by: str,
+    where: Column | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """Add to every row the number of rows with the same non-null `key` that satisfy `where`.
 
     A window would sort a hot key's rows in one task. Here they are salted by `spread_by`, a column
     that varies within the key, and each count is copied to just the salts its key has rows in.
+    That computes `rows` twice, so those known not to be `skewed` get the window after all.
     """
+    count = F.count("*") if where is None else F.count_if(where)
+    if not skewed:
+        return rows.withColumn(name, F.when(F.isnotnull(key), count.over(Window.partitionBy(key))))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    counts = salted.groupBy(key).agg(
-        (F.count("*") if where is None else F.count_if(where)).alias(name),
-        F.collect_set("_salt").alias("_salts"),
-    )
+    counts = salted.groupBy(key).agg(count.alias(name), F.collect_set("_salt").alias("_salts"))
     copies = counts.select(key, F.explode("_salts").alias("_salt"), name)
     # This grouping shares the join's shuffle, and lets Spark skip the join if the count is unused.
     unique = copies.groupBy(key, "_salt").agg(F.max(name).alias(name))

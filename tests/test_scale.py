@@ -10,7 +10,7 @@ from orderscope import Marketplace
 from orderscope.catalog import all_queries
 from orderscope.definitions import definition
 from orderscope.facts import PARTIES, join_prefix
-from orderscope.marts import dashboard
+from orderscope.marts import MARTS, dashboard
 from orderscope.operators import correlation, geometric_median, joins
 from orderscope.operators import percentiles as selection
 from orderscope.operators.joins import lookup, with_group_count
@@ -102,6 +102,7 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, mon
         "top_products",
         "seller_states",
         "geolocation_coverage",
+        "dashboard_orders",
         "payment_methods",
         "comments_by_score",
         "dashboard_order_categories",
@@ -217,6 +218,31 @@ def test_group_counts_and_positions_are_spread_over_tasks(spark, skewed):
         assert largest_partition_share(with_position(skewed, ["key", "id"], "n"), "n") < 0.2
 
 
+def test_group_counts_are_the_same_with_and_without_salt(skewed):
+    keyed = skewed.withColumn("key", F.nullif(F.col("key") % 100, F.lit(1)))
+    for where in (None, F.when(F.col("id") % 5 > 0, F.col("id") % 2 == 0)):
+        salted, plain = (with_group_count(keyed, "key", "n", "id", where, s) for s in (True, False))
+        assert rows(salted) == rows(plain)
+
+
+@pytest.mark.parametrize(
+    "mart, table", [("dashboard_orders", "customers"), ("dashboard_payments", "payments")]
+)
+def test_marts_read_a_table_twice_only_for_hot_keys(spark, market_of, monkeypatch, mart, table):
+    names = [str(number) for number in range(3000)]
+    hot = {name: "0" if int(name) % 3 == 0 else name for name in names}
+    market = market_of(
+        orders=map(order, names),
+        customers=((name, hot[name], "01000", "city", "SP") for name in names),
+        payments=(payment(hot[name], int(name)) for name in names),
+    )
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert plan_of(MARTS[mart](market)).count(f"raw_{table}.parquet") == 1
+        monkeypatch.setattr(joins, "HOT_KEY_ROWS", 300)
+        plan = plan_of(MARTS[mart](market))
+    assert "_salt#" in plan and "Window" not in plan
+
+
 def test_a_percentile_sorts_only_a_sliver_of_a_dense_group(spark, monkeypatch):
     sizes, wanted_cells = [], selection._wanted_cells
 
