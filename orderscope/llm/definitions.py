@@ -112,3 +112,57 @@ SELECT
 FROM scores
 QUALIFY rank <= 5
 """
+
+LANGUAGE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT
+            coalesce(lang, 'und') AS lang,
+            unnest(regexp_split_to_array(
+                translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                '[.,;:!?\x0A-\x0D]'
+            )) AS piece
+        FROM documents
+    )
+),
+sizes AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (
+        SELECT
+            lang,
+            unnest([
+                array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)
+            ]) AS phrase
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces)
+    )
+    GROUP BY lang, phrase
+    HAVING f >= 30
+),
+inside AS (
+    SELECT lang, array_to_string(words[i:j], ' ') AS phrase, max(f) AS longer
+    FROM (
+        SELECT *, unnest(range(i + 1, len(words) + 1)) AS j
+        FROM (SELECT *, unnest(range(1, len(words))) AS i FROM frequent)
+    )
+    WHERE j - i + 1 < len(words)
+    GROUP BY ALL
+),
+scored AS (
+    SELECT
+        cuts.lang, cuts.phrase, cuts.f AS a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent) AS cuts
+    JOIN frequent AS head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN frequent AS tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT
+    lang,
+    row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN sizes USING (lang) LEFT JOIN inside USING (lang, phrase)
+WHERE longer IS NULL OR 100 * longer < 80 * a
+QUALIFY rank <= 2000
+"""

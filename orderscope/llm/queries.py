@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.llm import recipe
+from orderscope.llm.collocations import mine_collocations, top_collocations
 from orderscope.llm.columns import WORD, word_count
 from orderscope.llm.jaccard import jaccard_components
 from orderscope.llm.language import fit_languages, identify_languages
@@ -15,8 +16,10 @@ from orderscope.llm.recipe import held_out, read_table
 from orderscope.llm.sharding import assign_shards, rendezvous_shard
 from orderscope.llm.stored import store
 from orderscope.llm.substrings import remove_repeats
+from orderscope.llm.token_shards import write_token_shards
 from orderscope.llm.top_k import integer_vector, top_inner_products
 from orderscope.llm.url_filter import fit_url_model, judge_urls, seed_labels
+from orderscope.sources.scratch import scratch_path
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +105,28 @@ def embedding_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.withColumn("embedding", integer_vector("embedding", 256))
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def stored_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write the token shards, and read back where each document lies and a checksum of its ids.
+
+    Without `output_dir`, the shards go to the shared scratch folder.
+    """
+    shards = write_token_shards(
+        read_table(spark, data_dir, "documents"),
+        output_dir or scratch_path(spark),
+        recipe.tokenizer_file(tokenizer_dir),
+        recipe.SHARD_END_ID,
+    )
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return shards.documents().select("doc_id", "start", "n_tokens", checksum)
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return top_collocations(mine_collocations(read_table(spark, data_dir, "documents")), 2000)

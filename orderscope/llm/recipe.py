@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from orderscope.llm.url_filter import ALLOW, BLOCK, Rule
 
 TOKENIZER = "word_bpe_49k.json"
+# The id that closes a document in packed sequences, and the one that does so in token shards.
 END_ID = 1
+SHARD_END_ID = 2
 
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_repeats": 2}
 SHARDS = 16
