@@ -151,7 +151,7 @@ inside AS (
 ),
 scored AS (
     SELECT
-        cuts.lang, cuts.phrase, cuts.f AS a, head.f AS l, tail.f AS r,
+        cuts.lang, cuts.phrase, k, cuts.f AS a, head.f AS l, tail.f AS r,
         (2000000::HUGEINT * a // (l + r))::BIGINT AS score
     FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent) AS cuts
     JOIN frequent AS head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
@@ -161,7 +161,7 @@ scored AS (
 SELECT
     lang,
     row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
-    phrase, a, l, r, n, score
+    phrase, a, l, r, n, score, k::INTEGER AS cut
 FROM scored JOIN sizes USING (lang) LEFT JOIN inside USING (lang, phrase)
 WHERE longer IS NULL OR 100 * longer < 80 * a
 QUALIFY rank <= 2000

@@ -2,8 +2,8 @@
 
 Within a tile, one matrix product of the codes estimates every pair, and what rounding left over
 bounds the error of each estimate. A pair survives if its upper bound reaches the query's k-th best
-lower bound. Only survivors are recomputed, in double precision from the original vectors. Since
-the bounds always hold, no true neighbour is lost.
+lower bound, and the k-th score that earlier tiles gave it. Only survivors are recomputed, in double
+precision from the original vectors. Since the bounds always hold, no true neighbour is lost.
 
 Vectors that are null or zero, or have a null or non-finite component, take no part. `tiles` says
 what happens to missing and repeated ids, unequal lengths, other columns and empty tables.
@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.llm.tiles import Block, all_finite, search_tiles
+from orderscope.llm.tiles import Block, Heaps, all_finite, search_all
 
 _LARGEST_CODE = 127
 _PAIRS_AT_ONCE = 2**19
@@ -28,14 +28,14 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     """Each query's `k` largest inner products: `query_id`, `rank`, `vec_id` and `score`."""
     usable = all_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     sides = queries.where(usable), candidates.where(usable)
-    return search_tiles(*sides, k, quantise, partial(_search, k=k), "double")
+    return search_all(*sides, k, (quantise, quantise), partial(offer_survivors, k=k), "double")
 
 
 def quantise(ids: np.ndarray, vectors: np.ndarray) -> Block:
     """Each vector is its `scale` times its `codes`, plus a rest no longer than `error`."""
     exact = vectors.astype(np.float64)
     scale = np.abs(exact).max(axis=1) / _LARGEST_CODE
-    units = exact / scale[:, None]
+    units = exact / np.where(scale > 0, scale, 1)[:, None]
     codes = np.rint(units)
     length = scale * np.linalg.norm(codes, axis=1)
     return {
@@ -48,8 +48,10 @@ def quantise(ids: np.ndarray, vectors: np.ndarray) -> Block:
     }
 
 
-def surviving_pairs(queries: Block, block: Block, k: int) -> Iterator[np.ndarray]:
-    """For each quantised query, the rows of the block that may be among its `k` best."""
+def surviving_pairs(
+    queries: Block, block: Block, k: int, thresholds: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each quantised query, the rows that may be among its `k` best and reach its threshold."""
     # NumPy has no fast integer product, but sums of this size are exact in floating point.
     small = block["codes"].shape[1] * _LARGEST_CODE**2 < 2**24
     codes = block["codes"].astype(np.float32 if small else np.float64).T
@@ -65,13 +67,15 @@ def surviving_pairs(queries: Block, block: Block, k: int) -> Iterator[np.ndarray
         lower = estimate - error
         lower[itself] = -np.inf
         lower.partition(kth, axis=1)
-        yield from map(np.flatnonzero, (estimate + error >= lower[:, [kth]]) & ~itself)
+        needed = np.maximum(lower[:, kth], thresholds[first : first + step])
+        yield from map(np.flatnonzero, (estimate + error >= needed[:, None]) & ~itself)
 
 
-def _search(queries: Block, block: Block, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    survivors = surviving_pairs(quantise(queries["ids"], queries["vectors"]), block, k)
-    for query_id, query, rows in zip(queries["ids"], queries["vectors"], survivors):
+def offer_survivors(queries: Block, block: Block, heaps: Heaps, k: int) -> None:
+    """Offer each query's heap the exact scores of the pairs that can still get in."""
+    own = [heaps[(query_id,)] for query_id in queries["ids"].tolist()]
+    survivors = surviving_pairs(queries, block, k, np.array([heap.threshold for heap in own]))
+    for heap, query, rows in zip(own, queries["vectors"], survivors):
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
         scores = (block["vectors"][rows] * query.astype(np.float64)).sum(axis=1)
-        best = np.argsort(-scores, kind="stable")[:k]
-        yield query_id, block["ids"][rows[best]], scores[best]
+        heap.offer(block["ids"][rows], scores)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderscope.llm import recipe
 from orderscope.llm.collocations import mine_collocations, top_collocations
 from orderscope.llm.columns import WORD, word_count
+from orderscope.llm.integers import integer_vector
 from orderscope.llm.jaccard import jaccard_components
 from orderscope.llm.language import fit_languages, identify_languages
 from orderscope.llm.mixing import plan_mix
@@ -17,7 +18,7 @@ from orderscope.llm.sharding import assign_shards, rendezvous_shard
 from orderscope.llm.stored import store
 from orderscope.llm.substrings import remove_repeats
 from orderscope.llm.token_shards import write_token_shards
-from orderscope.llm.top_k import integer_vector, top_inner_products
+from orderscope.llm.top_k import top_inner_products
 from orderscope.llm.url_filter import fit_url_model, judge_urls, seed_labels
 from orderscope.sources.scratch import scratch_path
 

@@ -11,14 +11,14 @@ BROADCAST_LIST_ITEMS = 500_000
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a DataFrame to the shared checkpoint folder and continue from the files.
 
     The table outlives any executor, so the shuffles behind it are released at once instead of
     filling local disks while the next step runs.
     """
     spark = frame.sparkSession
-    path, before = scratch_path(spark), spark.conf.get(_DROP_SHUFFLE_FILES)
+    path, before = path or scratch_path(spark), spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         frame.write.parquet(path, compression="zstd")

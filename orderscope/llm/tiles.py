@@ -1,43 +1,103 @@
 """Searching all vectors for a set of queries, one block of each at a time.
 
-Both sides are dealt into blocks that fit in memory. A tile is a block of queries with a block of
-candidates; it yields only each query's best few, and heaps merge those lists. No task holds more
-than two blocks, and nothing is broadcast.
+Both sides are dealt into blocks of a fixed size and stored once. Each block of queries is then sent
+to the tasks of one scan over the stored candidates. A task streams its share of those and carries
+every query's heap from block to block, so later blocks meet a high threshold. No block is copied
+into a shuffle: only each task's best few per query are, and heaps merge those lists.
 
 - Rows without `vec_id` take no part. Of several rows with one id, the smallest vector counts.
 - Shorter vectors are filled up with zeros.
 - A query is never its own result. Without queries or candidates, the result is empty.
-- Only `vec_id` and `embedding` are read.
+- Other columns than those that a search names are not read.
 """
 
 import heapq
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, islice
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderscope.llm.stored import store
+from orderscope.llm.workers import prefer_small_batches
+from orderscope.sources.scratch import scratch_path
 
 BLOCK_COMPONENTS = 2**20
+# A block of queries is also kept so small that its heaps have no more entries than this.
+HEAP_ENTRIES = 2**19
 
-# Blocks are made smaller to keep all cores busy, but not below this.
+# Blocks of candidates are made smaller to keep all cores busy, but not below this.
 _LEAST_BLOCK_ROWS = 1024
 # Runs of ids that differ only in these low bits stay together, since neighbours are often alike.
 _ID_RUN_BITS = 5
-_MERGED_AT_ONCE = 1000
+_LISTS_AT_ONCE = 1000
 
+
+class Heap:
+    """The `k` highest scores offered so far; of equal ones, those with the smallest ids."""
+
+    def __init__(self, k: int):
+        # The root is the entry to give up first: the lowest score, and of those the largest id.
+        self._k, self._entries = k, []
+
+    @property
+    def threshold(self) -> float:
+        """No lower score can still get in."""
+        return self._entries[0][0] if len(self._entries) == self._k else -math.inf
+
+    def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        if len(ids) > self._k:
+            high = scores >= np.partition(scores, -self._k)[-self._k]
+            ids, scores = ids[high], scores[high]
+        best = np.lexsort((ids, -scores))[: self._k]
+        for entry in zip(scores[best].tolist(), (-vec_id for vec_id in ids[best].tolist())):
+            if len(self._entries) < self._k:
+                heapq.heappush(self._entries, entry)
+            else:
+                heapq.heappushpop(self._entries, entry)
+
+    def ranked(self) -> tuple[list[int], list]:
+        """The ids and the scores, best first."""
+        best = sorted(self._entries, reverse=True)
+        return [-negated for _, negated in best], [score for score, _ in best]
+
+
+Batches = Iterator[pa.RecordBatch]
 Block = dict[str, np.ndarray]
-# Makes a block from ascending ids and their vectors.
-Indexer = Callable[[np.ndarray, np.ndarray], Block]
-# Yields each query's id with the ids and scores of its best candidates, best first.
-Searcher = Callable[[Block, Block], Iterable[tuple[int, np.ndarray, np.ndarray]]]
+# Makes a block from ascending ids, their vectors and an Arrow array for each further column.
+Indexer = Callable[..., Block]
+# One heap for each list of results, by the integers that name the list. New ones appear on use.
+Heaps = Mapping[tuple[int, ...], Heap]
+# Offers the heaps of a block of queries what a block of candidates has for them.
+Searcher = Callable[[Block, Block, Heaps], None]
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """A stored table of `rows` distinct ids, whose longest vector has `width` components."""
+
+    table: DataFrame
+    rows: int
+    width: int
+
+    @classmethod
+    def of(cls, frame: DataFrame, *further: str) -> "Vectors":
+        named = frame.select(F.col("vec_id").cast("long"), "embedding", *further).dropna()
+        first = F.min(F.struct("embedding", *further)).alias("first")
+        table = store(named.groupBy("vec_id").agg(first).select("vec_id", "first.*"))
+        rows, width = table.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        return cls(table, rows, width or 1)
 
 
 def all_finite(vector: Column | str) -> Column:
@@ -45,80 +105,77 @@ def all_finite(vector: Column | str) -> Column:
     return F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf).eqNullSafe(True)
 
 
+def plain_block(ids: np.ndarray, vectors: np.ndarray) -> Block:
+    return {"ids": ids, "vectors": vectors}
+
+
+def candidate_blocks(candidates: Vectors, index: Indexer) -> DataFrame:
+    """The stored blocks, in one partition per core however many they are."""
+    cores = candidates.table.sparkSession.sparkContext.defaultParallelism
+    fitting = math.ceil(candidates.rows * candidates.width / BLOCK_COMPONENTS)
+    count = max(fitting, min(cores, candidates.rows // _LEAST_BLOCK_ROWS), 1)
+    return store(_blocks(candidates.table, count, candidates.width, index)).coalesce(cores)
+
+
+def query_blocks(queries: Vectors, width: int, results: int, index: Indexer) -> Iterator[bytes]:
+    """The blocks one by one, for so many `results` per query and candidates of that `width`."""
+    count = math.ceil(queries.rows * max(width / BLOCK_COMPONENTS, results / HEAP_ENTRIES))
+    blocks = store(_blocks(queries.table, max(count, 1), width, index))
+    # Each block was written by a task of its own, and so is a file.
+    for file in map(unquote, blocks.inputFiles()):
+        for row in blocks.sparkSession.read.schema(blocks.schema).parquet(file).collect():
+            yield row.arrays
+
+
 def search_tiles(
-    queries: DataFrame,
+    queries: Iterable[bytes],
     candidates: DataFrame,
     k: int,
-    index: Indexer,
     search: Searcher,
     score_type: str,
+    list_names: Sequence[str] = ("query_id",),
 ) -> DataFrame:
-    """Each query's `k` best: `query_id`, `rank` from 1, `vec_id`, `score`; ties to the smaller id.
-
-    Candidate blocks are built once by `index`. Query blocks hold `ids` and `vectors`.
-    """
-    if k < 1:
-        raise ValueError("Ask for at least one result")
-    spark = queries.sparkSession
-    queries, candidates = _one_per_id(queries), _one_per_id(candidates)
-    shapes = [
-        side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, candidates)
-    ]
-    width = max(longest or 1 for _, longest in shapes)
-    cores = spark.sparkContext.defaultParallelism
-    down, across = (_block_count(rows, width, cores) for rows, _ in shapes)
-
-    block = F.col("block").cast("long")
-    row_of_tiles = F.sequence(block * across, block * across + (across - 1))
-    column_of_tiles = F.sequence(block, block + (down - 1) * across, F.lit(across))
-    asking = _blocks(queries, down, width, _plain).withColumn("tile", F.explode(row_of_tiles))
-    held = _blocks(candidates, across, width, index).withColumn("tile", F.explode(column_of_tiles))
-
-    lists = StructType.fromDDL(f"query_id long, ids array<long>, scores array<{score_type}>")
-    arrow_lists = to_arrow_schema(lists)
-
-    def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        if not (len(query_rows) and len(candidate_rows)):
-            return arrow_lists.empty_table()
-        found = search(_load(query_rows), _load(candidate_rows))
-        return pa.table(list(map(list, zip(*found))), schema=arrow_lists)
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = _merge_lists(batches, k)
-        while rows := list(islice(merged, _MERGED_AT_ONCE)):
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_lists)
-
-    tasks = min(down * across, max(int(spark.conf.get("spark.sql.shuffle.partitions")), across))
-    task = F.pmod("tile", F.lit(tasks)).cast("int")
-    left, right = (
-        side.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "tile")
-        for side in (asking, held)
-    )
-    found = left.cogroup(right).applyInArrow(search_tile, lists)
-    best = found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, lists)
-    return best.select("query_id", F.posexplode(F.arrays_zip("ids", "scores"))).select(
-        "query_id",
+    """The `k` best of each list: its names, `rank` from 1, `vec_id` and `score`."""
+    spark, path = candidates.sparkSession, scratch_path(candidates.sparkSession)
+    prefer_small_batches(spark)
+    schema = StructType.fromDDL(f"name array<long>, ids array<long>, scores array<{score_type}>")
+    settings = {"k": k, "schema": to_arrow_schema(schema)}
+    paths = []
+    for number, arrays in enumerate(queries):
+        asking = spark.sparkContext.broadcast(arrays)
+        found = candidates.mapInArrow(partial(_scan, asking, search, **settings), schema)
+        gathered = found.repartition("name").sortWithinPartitions("name")
+        paths.append(f"{path}/{number}")
+        store(gathered.mapInArrow(partial(_merge, **settings), schema), paths[-1])
+        asking.destroy()
+    best = spark.read.schema(schema).parquet(*paths)
+    return best.select("name", F.posexplode(F.arrays_zip("ids", "scores"))).select(
+        *(F.col("name")[place].alias(name) for place, name in enumerate(list_names)),
         (F.col("pos") + 1).alias("rank"),
         F.col("col.ids").alias("vec_id"),
         F.col("col.scores").alias("score"),
     )
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    named = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna()
-    return store(named.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-
-
-def _block_count(rows: int, width: int, cores: int) -> int:
-    return max(math.ceil(rows * width / BLOCK_COMPONENTS), min(cores, rows // _LEAST_BLOCK_ROWS), 1)
-
-
-def _plain(ids: np.ndarray, vectors: np.ndarray) -> Block:
-    return {"ids": ids, "vectors": vectors}
+def search_all(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    indexers: tuple[Indexer, Indexer],
+    search: Searcher,
+    score_type: str,
+) -> DataFrame:
+    """Each query's `k` best candidates. `indexers` make the blocks of the two sides."""
+    if k < 1:
+        raise ValueError("Ask for at least one result")
+    held = Vectors.of(candidates)
+    asking = query_blocks(Vectors.of(queries), held.width, k, indexers[0])
+    return search_tiles(asking, candidate_blocks(held, indexers[1]), k, search, score_type)
 
 
 def _blocks(vectors: DataFrame, count: int, width: int, index: Indexer) -> DataFrame:
-    """One row per `block`, with its serialised `arrays`."""
+    """One row of serialised `arrays` per block. Components past `width` would only meet zeros."""
+    further = vectors.columns[2:]
 
     def build(unsorted: pa.Table) -> pa.Table:
         rows = unsorted.sort_by("vec_id")
@@ -126,33 +183,46 @@ def _blocks(vectors: DataFrame, count: int, width: int, index: Indexer) -> DataF
         components = lists.flatten().to_numpy()
         matrix = np.zeros((len(rows), width), components.dtype)
         matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = components
-        arrays = io.BytesIO()
-        np.savez(arrays, **index(rows["vec_id"].to_numpy(), matrix))
-        return pa.table({"block": rows["block"][:1], "arrays": [arrays.getvalue()]})
+        arrays, columns = io.BytesIO(), (rows[name].combine_chunks() for name in further)
+        np.savez(arrays, **index(rows["vec_id"].to_numpy(), matrix, *columns))
+        return pa.table({"arrays": [arrays.getvalue()]})
 
     block = F.pmod(F.hash(F.shiftright("vec_id", _ID_RUN_BITS)), F.lit(count))
-    dealt = vectors.withColumn("block", block).repartitionById(count, "block")
-    return dealt.groupBy("block").applyInArrow(build, "block int, arrays binary")
+    fitted = vectors.withColumns({"block": block, "embedding": F.slice("embedding", 1, width)})
+    dealt = fitted.repartitionById(count, "block")
+    return dealt.groupBy("block").applyInArrow(build, "arrays binary")
 
 
-def _load(rows: pa.Table) -> Block:
-    with np.load(io.BytesIO(rows["arrays"][0].as_py())) as arrays:
+def _load(serialised: bytes) -> Block:
+    with np.load(io.BytesIO(serialised)) as arrays:
         return dict(arrays)
 
 
-def _merge_lists(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[tuple[int, list, list]]:
-    """Merge each query's consecutive lists, holding no more than `k` entries between them."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for query_id, lists in groupby(rows, key=lambda row: row[0]):
-        # The root is the entry to give up first: the lowest score, and of those the largest id.
-        heap = []
+def _scan(
+    asking: Broadcast, search: Searcher, batches: Batches, k: int, schema: pa.Schema
+) -> Batches:
+    queries, heaps = _load(asking.value), defaultdict(partial(Heap, k))
+    for batch in batches:
+        for arrays in batch["arrays"]:
+            search(queries, _load(arrays.as_py()), heaps)
+    yield from _as_batches(heaps.items(), schema)
+
+
+def _merge(batches: Batches, k: int, schema: pa.Schema) -> Batches:
+    """Merge the consecutive lists of each name, holding no more than `k` entries between them."""
+
+    def merged(lists: Iterable[tuple]) -> Heap:
+        heap = Heap(k)
         for _, ids, scores in lists:
-            for vec_id, score in zip(ids, scores):
-                if len(heap) < k:
-                    heapq.heappush(heap, (score, -vec_id))
-                elif (score, -vec_id) > heap[0]:
-                    heapq.heapreplace(heap, (score, -vec_id))
-                else:
-                    break
-        best = sorted(heap, reverse=True)
-        yield query_id, [-negated for _, negated in best], [score for score, _ in best]
+            heap.offer(np.array(ids), np.array(scores))
+        return heap
+
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    named = groupby(rows, key=lambda row: row[0])
+    return _as_batches(((name, merged(lists)) for name, lists in named), schema)
+
+
+def _as_batches(heaps: Iterable[tuple], schema: pa.Schema) -> Batches:
+    lists = ((name, *heap.ranked()) for name, heap in heaps)
+    while rows := list(islice(lists, _LISTS_AT_ONCE)):
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)

@@ -6,47 +6,46 @@ visits the blocks in descending order of the bound that these give, scores them
 forward index, and stops once no bound can displace its k-th result. How much is skipped depends
 on the data: most for sparse vectors or similar neighbours in id, little for dense random ones.
 
-Vectors that are null or have a null component take no part, nor do those so long that a score
-might not fit in 64 bits. A zero vector scores 0. `tiles` says what happens to missing and repeated
-ids, unequal lengths, other columns and empty tables.
+The k-th score is carried from one index to the next, so later ones are pruned from their start.
+
+Vectors that are null or have a null component take no part. All others do, however long, and a zero
+vector scores 0. The job fails only if a score that it has to return does not fit in 64 bits.
+`tiles` says what happens to missing and repeated ids, unequal lengths, other columns and empty
+tables.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.llm.tiles import Block, all_finite, search_tiles
+from orderscope.llm.integers import fitting, saturated
+from orderscope.llm.tiles import Block, Heaps, plain_block, search_all
 
 BLOCK_DOCUMENTS = 8
 
 # Blocks are scored in growing batches, to spread the cost of a NumPy call.
 _GROWTH = 3
 _BOUNDS_AT_ONCE = 2**20
-_LARGEST_SQUARED_LENGTH = 2.0**63 * (1 - 1e-9)
-
-
-def integer_vector(vector: Column | str, scale: float) -> Column:
-    """Each component times `scale`, rounded down; null unless all are finite."""
-    scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    return F.when(all_finite(vector), scaled)
+_EXACT_BELOW = {np.float32: 2**24, np.float64: 2**52, np.int64: 2**62, object: math.inf}
 
 
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
     """Each query's `k` highest integer inner products: `query_id`, `rank`, `vec_id` and `score`."""
-    squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    sides = (side.where(squared_length < _LARGEST_SQUARED_LENGTH) for side in (queries, candidates))
-    index = partial(block_index, block_documents=block_documents)
-    return search_tiles(*sides, k, index, partial(_search, k=k), "long")
+    sides = (side.where(F.forall("embedding", F.isnotnull)) for side in (queries, candidates))
+    indexers = plain_block, partial(block_index, block_documents=block_documents)
+    found = search_all(*sides, k, indexers, partial(offer_best, k=k), "long")
+    return found.withColumn("score", fitting(F.col("score")))
 
 
 def block_index(ids: np.ndarray, vectors: np.ndarray, block_documents: int) -> Block:
     """The `forward` index of each block, in the narrowest type, and its term extremes."""
-    narrow = vectors.astype(np.min_scalar_type(-int(np.abs(vectors.astype(np.int64)).max()) - 1))
+    narrow = vectors.astype(np.min_scalar_type(min(int(vectors.min()), ~int(vectors.max()), -1)))
     filled = np.pad(narrow, ((0, -len(ids) % block_documents), (0, 0)), mode="edge")
     forward = filled.reshape(-1, block_documents, vectors.shape[1])
     return {"ids": ids, "forward": forward, "highest": forward.max(1), "lowest": forward.min(1)}
@@ -65,18 +64,27 @@ def block_bounds(queries: np.ndarray, index: Block) -> Iterator[np.ndarray]:
 
 
 def best_rows(
-    query: np.ndarray, bounds: np.ndarray, forward: np.ndarray, eligible: np.ndarray, k: int
+    query: np.ndarray,
+    bounds: np.ndarray,
+    forward: np.ndarray,
+    eligible: np.ndarray,
+    k: int,
+    threshold: float = -math.inf,
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The query's `k` best `eligible` rows, their scores, and the number of blocks it scored."""
+    """The query's `k` best `eligible` rows, their scores, and the number of blocks it scored.
+
+    Blocks that cannot reach `threshold` are left out.
+    """
     block_documents = forward.shape[1]
     rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    waiting, visited = np.argsort(-bounds, kind="stable"), 0
+    hopeful = np.flatnonzero(bounds >= threshold)
+    waiting, visited = hopeful[np.argsort(-bounds[hopeful], kind="stable")], 0
     while len(waiting):
         count = max(k, _GROWTH * visited)
         blocks, waiting = waiting[:count], waiting[count:]
         visited += len(blocks)
         new_rows = (blocks[:, None] * block_documents + np.arange(block_documents)).ravel()
-        new_scores = (forward[blocks].reshape(len(new_rows), -1) @ query).astype(np.int64)
+        new_scores = saturated(forward[blocks].reshape(len(new_rows), -1) @ query)
         worthy = eligible[new_rows]
         if len(rows) == k:
             worthy &= new_scores >= scores[-1]
@@ -90,15 +98,17 @@ def best_rows(
     return rows, scores, visited
 
 
-def _search(queries: Block, index: Block, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def offer_best(queries: Block, index: Block, heaps: Heaps, k: int) -> None:
+    """Offer each query's heap the documents of one index that can still get in."""
     ids, vectors = index["ids"], queries["vectors"]
     # Floating point is much faster than integers, and exact while no sum can pass its precision.
     heaviest = max(-int(index["lowest"].min()), int(index["highest"].max()))
-    largest = heaviest * np.abs(vectors.astype(np.float64)).sum(axis=1).max()
-    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64
-    forward = index["forward"].astype(exact)
-    eligible = np.zeros(forward.shape[0] * forward.shape[1], bool)
-    for query_id, query, bounds in zip(queries["ids"], vectors, block_bounds(vectors, index)):
-        eligible[: len(ids)] = ids != query_id
-        rows, scores, _ = best_rows(query.astype(exact), bounds, forward, eligible, k)
-        yield query_id, ids[rows], scores
+    largest = heaviest * np.abs(vectors.astype(np.float64)).sum(axis=1)
+    forward = cache(index["forward"].astype)
+    eligible = np.zeros(index["forward"].shape[0] * index["forward"].shape[1], bool)
+    for row, bounds in enumerate(block_bounds(vectors, index)):
+        exact = next(kind for kind, limit in _EXACT_BELOW.items() if largest[row] < limit)
+        query, query_id = vectors[row].astype(exact), int(queries["ids"][row])
+        eligible[: len(ids)], heap = ids != query_id, heaps[(query_id,)]
+        rows, scores, _ = best_rows(query, bounds, forward(exact), eligible, k, heap.threshold)
+        heap.offer(ids[rows], scores)

@@ -3,17 +3,29 @@
 import zlib
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from orderscope.llm import definitions, queries
-from tests.support import assert_same_rows
+from orderscope.llm.recipe import tokenizer_file
+from tests.support import assert_same_rows, rows
 
 
 def table(sample_dir, name):
     return pd.read_parquet(f"{sample_dir}/{name}.parquet")
 
 
+def token_ids(sample_dir, end_id):
+    """Each document's ids as little-endian 32-bit integers, in order of `doc_id`."""
+    docs = table(sample_dir, "documents").sort_values("doc_id")
+    encoded = Tokenizer.from_file(tokenizer_file()).encode_batch(
+        docs.text.tolist(), add_special_tokens=False
+    )
+    return {i: np.array([*each.ids, end_id], "<u4") for i, each in zip(docs.doc_id, encoded)}
+
+
 def is_held_out(ids):
     return [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in ids]
 
@@ -25,6 +37,7 @@ def is_held_out(ids):
         (queries.near_duplicates, definitions.NEAR_DUPLICATES_SQL),
         (queries.embedding_neighbours, definitions.EMBEDDING_NEIGHBOURS_SQL),
         (queries.embedding_top_scores, definitions.EMBEDDING_TOP_SCORES_SQL),
+        (queries.language_collocations, definitions.LANGUAGE_COLLOCATIONS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -91,3 +104,13 @@ def test_sequences_hold_every_token_once(spark, small_dir):
     assert len(documents) == len(table(small_dir, "documents"))
     assert documents.length.equals(documents.doc_tokens)
     assert pieces.sequence_id.is_unique and not pieces.offset.any()
+    ids = token_ids(small_dir, end_id=1)
+    own = (ids[piece.doc_id][piece.start :][: piece.length] for piece in pieces.itertuples())
+    assert pieces.ids_crc32.tolist() == list(map(zlib.crc32, own))
+
+
+def test_stored_tokens_are_the_tokenizer_s_in_order_of_the_documents(spark, small_dir):
+    ids = token_ids(small_dir, end_id=2)
+    starts = np.cumsum([0, *map(len, ids.values())]).tolist()
+    expected = [(i, start, len(own), zlib.crc32(own)) for (i, own), start in zip(ids.items(), starts)]
+    assert rows(queries.stored_tokens(spark, small_dir)) == expected

@@ -1,14 +1,17 @@
 """Both vector searches against scoring every pair."""
 
 import math
+import re
+from collections import defaultdict
 from operator import mul
 
 import numpy as np
 import pytest
 
 from orderscope.llm import tiles, top_k
+from orderscope.llm.integers import integer_vector
 from orderscope.llm.neighbours import nearest_neighbours, quantise, surviving_pairs
-from orderscope.llm.top_k import integer_vector, top_inner_products
+from orderscope.llm.top_k import top_inner_products
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_same_rows, frame_of, rows
 
@@ -49,12 +52,51 @@ def test_top_scores_match_all_pairs(spark, small_blocks, largest):
     matrix = rng.integers(-largest, largest, (300, 6)) * (rng.random((300, 6)) < 0.6)
     matrix[100:200] = matrix[100]
     vectors = [*enumerate(matrix.tolist()), (300, [0] * 6), (304, [1])]
-    unusable = [(-4, None), (-8, [1, None]), (-12, [2**62, 2**62]), (None, [1])]
+    unusable = [(-4, None), (-8, [1, None]), (None, [1])]
     frame = with_clashing_columns(frame_of(spark, INTEGERS, [*vectors, *vectors[:9], *unusable]))
     found = top_inner_products(frame.where("vec_id % 4 = 0"), frame, k=5, block_documents=4)
     assert_same_rows(found.collect(), best_of_all_pairs(vectors, lambda i: i % 4 == 0, 5))
 
 
+def test_very_long_vectors_take_part_and_only_a_returned_overflow_fails(spark):
+    floats = [(0, [0.5, 0.25]), (1, [2e7, 0]), (2, [0.1, 0.1]), (50, [0, 2e7])]
+    scaled = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in floats]
+    cancelling = [(0, [2**62, 2**62]), (1, [2**62, 1 - 2**62]), (2, [0, 0]), (3, [-(2**62), 0])]
+    for vectors, k in ((scaled, 5), (cancelling, 2)):
+        frame = frame_of(spark, INTEGERS, vectors)
+        found = top_inner_products(frame.where("vec_id % 50 = 0"), frame, k)
+        assert rows(found) == list(best_of_all_pairs(vectors, lambda i: i % 50 == 0, k))
+    with pytest.raises(Exception, match="score does not fit in 64 bits"):
+        top_inner_products(frame.where("vec_id = 0"), frame, 3).collect()
+
+
+@pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
+def test_blocks_are_stored_once_and_only_result_lists_are_shuffled(
+    spark, small_blocks, writes, search
+):
+    matrix = np.random.default_rng(0).integers(1, 9, (150, 8))
+    frame = frame_of(spark, INTEGERS, enumerate(matrix.tolist()))
+    assert search(frame, frame, 2).count() == 300
+    scans = [step for step in writes if "Coalesce" in step.plan]
+    assert len(scans) > 1 and len({frozenset(step.inputs) for step in scans}) == 1
+    assert all(re.findall(r"Exchange \w+\((\w+)", step.plan) == ["name"] for step in scans)
+
+
+def test_the_kth_score_is_carried_to_the_next_index(monkeypatch):
+    visited, best_rows = [], top_k.best_rows
+
+    def counting(*arguments):
+        visited.append((found := best_rows(*arguments))[2])
+        return found
+
+    monkeypatch.setattr(top_k, "best_rows", counting)
+    matrix = np.random.default_rng(0).integers(1, 10, (800, 4))
+    query, heaps = tiles.plain_block(np.array([-1]), matrix[:1]), defaultdict(lambda: tiles.Heap(5))
+    for first, vectors in ((0, 2 * matrix), (800, matrix)):
+        top_k.offer_best(query, top_k.block_index(first + np.arange(800), vectors, 8), heaps, 5)
+    assert visited[0] > 0 and visited[1] == 0
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
 def test_few_or_no_candidates(spark, search):
     frame = frame_of(spark, INTEGERS, [(1, [1, 2]), (2, [-3, 1])])
@@ -74,7 +116,10 @@ def test_error_bounds_leave_few_pairs_to_recompute():
     matrix = np.random.default_rng(0).normal(size=(5000, 64))
     block, queries = quantise(np.arange(5000), matrix), quantise(np.arange(50), matrix[:50])
     assert block["codes"].dtype == np.int8
-    assert all(20 <= len(survivors) <= 60 for survivors in surviving_pairs(queries, block, 20))
+    afresh = surviving_pairs(queries, block, 20, np.full(50, -math.inf))
+    assert all(20 <= len(survivors) <= 60 for survivors in afresh)
+    third_best = np.sort(matrix[:50] @ matrix[50:].T)[:, -3]
+    assert all(3 <= len(left) < 12 for left in surviving_pairs(queries, block, 20, third_best))
 
 
 @pytest.mark.parametrize("kind", ["sparse", "identical"])
