@@ -10,9 +10,10 @@ inside a longer one.
 - An empty table gives no phrases. Only `lang` and `text` are read.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderscope.llm.numbering import number_in_order
 from orderscope.llm.stored import store
 from orderscope.llm.stripes import count_stripes, extensions
 from orderscope.operators.joins import salted_lookup
@@ -23,8 +24,6 @@ LONGEST_PHRASE = 4
 SUBSUMING_PERCENT = 80
 SCORE_SCALE = 1_000_000
 
-_RANKING_SALTS = 1024
-
 
 def mine_collocations(
     docs: DataFrame,
@@ -55,15 +54,9 @@ def mine_collocations(
 
 def top_collocations(collocations: DataFrame, count: int) -> DataFrame:
     """Each language's best `count` of `mine_collocations`, with their `rank` from 1."""
-
-    def leading(rows: DataFrame, *group: Column | str) -> DataFrame:
-        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-
-    # Many tasks thin out a language before one ranks what is left of it.
-    thinned = leading(collocations, "lang", F.pmod(F.hash("phrase"), F.lit(_RANKING_SALTS)))
-    rank = F.col("rank").cast("long")
-    return leading(thinned, "lang").select("lang", rank, *collocations.drop("lang").columns)
+    numbered = number_in_order(collocations, "lang", [F.desc("score"), F.desc("a"), "phrase"])
+    rank, others = (F.col("number") + 1).alias("rank"), collocations.drop("lang").columns
+    return numbered.where(F.col("number") < count).select("lang", rank, *others)
 
 
 def _standing_alone(phrases: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact counts of frequent phrases by the stripes pattern (Lin and Dyer, 2010).
 
 A stripe belongs to one prefix. It holds the prefix's `total` occurrences and a counter of the words
-that follow it. Tasks emit one stripe per prefix and batch of texts; after the shuffle, the stripes
-of a prefix are added up word by word.
+that follow it. Tasks emit one stripe per prefix and batch of texts, packed by destination; after
+the shuffle, the stripes of a prefix are added up word by word.
 
 Prefixes grow by a word per pass over the texts. A phrase is only frequent if it is so without its
 first and without its last word, so each pass counts just what the one before has left possible.
@@ -19,11 +19,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.arrays import offsets_of, owners_of, ranges, run_offsets, scramble, sums_of
-from orderscope.llm.buckets import bucket_count
+from orderscope.llm.buckets import bucket_count, pack, packed_schema
 from orderscope.llm.stored import store
 from orderscope.llm.words import (
     SLICE_BYTES,
@@ -41,7 +43,7 @@ PART_OCCURRENCES = 2**20
 # The most bytes that tell the next pass what is frequent. A crowded sieve just rules out less.
 SIEVE_SLOTS = 2**26
 
-_PARTS_PER_TASK = 4
+_PARTS_PER_TASK = 2
 _SLOTS_PER_PHRASE = 16
 _SLOTS_PER_ROW = 2**20
 _BYTES_PER_WORD = 6
@@ -50,8 +52,17 @@ _NORMALISED = bytes.maketrans(
     string.ascii_uppercase.encode() + _PIECE_ENDS,
     string.ascii_lowercase.encode() + b"\n" * len(_PIECE_ENDS),
 )
-# `key` is a hash of language, prefix and part. It only places a stripe; texts decide what is equal.
-_STRIPE = "key long, lang string, prefix binary, split boolean, total long, next map<binary, long>"
+# A stripe in the shuffle. It has `size` next `words`, with their `counts` in decimal digits.
+_PACKED = {
+    "lang": bytes,
+    "prefix": bytes,
+    "split": np.bool_,
+    "total": np.int32,
+    "size": np.int32,
+    "words": bytes,
+    "counts": bytes,
+}
+_MERGED = "lang binary, prefix binary, total long, next map<binary, long>"
 
 
 def count_stripes(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
@@ -63,7 +74,7 @@ def count_stripes(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
     """
     spark = texts.sparkSession
     prefer_small_batches(spark)
-    seeded = texts.select("lang", F.xxhash64("lang").alias("seed"), "text")
+    seeded = texts.select(F.hex("lang").alias("lang"), F.xxhash64("lang").alias("seed"), "text")
     size = seeded.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     occurrences = size // _BYTES_PER_WORD
     sieve, passes = _sieve_marks(np.array([occurrences])), []
@@ -84,8 +95,13 @@ def extensions(stripes: DataFrame) -> DataFrame:
     return entries.select("lang", phrase.alias("phrase"), "count")
 
 
-def emit_stripes(batch: pa.RecordBatch, length: int, sieve: np.ndarray) -> pa.RecordBatch:
-    """A stripe for each occurrence of a prefix of `length` words that passes the sieve."""
+def emit_stripes(
+    batch: pa.RecordBatch, length: int, sieve: np.ndarray, tasks: int
+) -> pa.RecordBatch:
+    """A stripe for each occurrence of a prefix of `length` words that passes the sieve.
+
+    Hashes only choose the `task` that will merge it; the words themselves decide what is equal.
+    """
     normalised = [text.translate(_NORMALISED) + b"\n" for text in utf8_of(batch["text"])]
     words = Words.of(pa.array(normalised, pa.large_binary()))
     owner, word_hashes, spellings = owners_of(words.offsets), words.hashes(), words.spellings()
@@ -104,7 +120,7 @@ def emit_stripes(batch: pa.RecordBatch, length: int, sieve: np.ndarray) -> pa.Re
     once = np.ones(len(starts), np.int64)
     return pa.record_batch(
         {
-            "key": hashes[starts] + part,
+            "task": (hashes[starts] % tasks + part) % tasks,
             "lang": batch["lang"].take(owner[starts]),
             "prefix": join_words(spellings.take(ranges(starts, lengths)), offsets_of(lengths)),
             "split": parts > 1,
@@ -115,11 +131,11 @@ def emit_stripes(batch: pa.RecordBatch, length: int, sieve: np.ndarray) -> pa.Re
 
 
 def merge_stripes(stripes: pa.RecordBatch, min_count: int = 1) -> pa.RecordBatch:
-    """Add up the stripes of each key, language and prefix, keeping their first order.
+    """Add up the stripes of each task, language and prefix, word by word.
 
     Words and whole stripes below `min_count` go. A part stays, as its total is still needed.
     """
-    merged, firsts = _number_groups(stripes["key"], stripes["lang"], stripes["prefix"])
+    merged, firsts = _number_groups(stripes["task"], stripes["lang"], stripes["prefix"])
     counters = stripes["next"].cast(pa.list_(stripes["next"].type.field(0).type))
     words, counts = counters.flatten().flatten()
     vocabulary = words.dictionary_encode()
@@ -136,7 +152,7 @@ def merge_stripes(stripes: pa.RecordBatch, min_count: int = 1) -> pa.RecordBatch
     sizes = np.bincount(stripe, minlength=len(firsts))
     return pa.record_batch(
         {
-            "key": stripes["key"].take(firsts),
+            "task": stripes["task"].take(firsts),
             "lang": stripes["lang"].take(firsts),
             "prefix": stripes["prefix"].take(firsts).cast(pa.binary()),
             "split": split,
@@ -153,27 +169,69 @@ def _count_pass(
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2 * SLICE_BYTES):
-            yield merge_stripes(emit_stripes(batch, length, shared.value))
+            yield _packed(merge_stripes(emit_stripes(batch, length, shared.value, tasks)))
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Keys ascend, so only the stripes of a batch's last key can go on in the next batch.
-        unfinished = []
-        for batch in filter(len, batches):
-            stripes = pa.concat_batches([*(rest.cast(batch.schema) for rest in unfinished), batch])
-            keys = stripes["key"].to_numpy()
-            last = np.searchsorted(keys, keys[-1])
-            yield merge_stripes(stripes[:last], min_count)
-            unfinished = [merge_stripes(stripes[last:])]
-        yield from (merge_stripes(rest, min_count) for rest in unfinished)
-
-    gathered = seeded.mapInArrow(emit, _STRIPE).repartition(tasks, "key")
-    merged = gathered.sortWithinPartitions("key").mapInArrow(merge, _STRIPE)
-    texts = F.col("prefix").cast("string"), F.col("next").cast("map<string, long>")
-    stored = store(merged.select("lang", "total", *texts))
+        # Merging as they pile up bounds the memory, however many tasks send the same stripe.
+        held, piled = [], 0
+        for rows in filter(len, batches):
+            held.append(_unpacked(rows))
+            piled += len(held[-1]) + len(held[-1]["next"].keys)
+            if piled > _PARTS_PER_TASK * PART_OCCURRENCES:
+                held, piled = [merge_stripes(pa.concat_batches(held))], 0
+        if held:
+            yield merge_stripes(pa.concat_batches(held), min_count).drop_columns(["task", "split"])
+
+    dealt = seeded.mapInArrow(emit, packed_schema(_PACKED)).repartitionById(tasks, "bucket")
+    merged = dealt.mapInArrow(merge, _MERGED).select(
+        F.unhex(F.col("lang").cast("string")).cast("string").alias("lang"),
+        F.translate(F.col("prefix").cast("string"), "\t", " ").alias("prefix"),
+        "total",
+        F.col("next").cast("map<string, long>"),
+    )
+    stored = store(merged)
     shared.destroy()
     return stored
 
 
+def _packed(stripes: pa.RecordBatch) -> pa.RecordBatch:
+    """Spaces part the packed texts, so `lang` is hexadecimal and a prefix gets tabs instead."""
+    counters, offsets = stripes["next"], stripes["next"].offsets.to_numpy()
+    entries = counters.keys, counters.items.cast(pa.string())
+    return pack(
+        _PACKED,
+        stripes["task"].to_numpy(),
+        stripes["lang"].cast(pa.large_binary()),
+        pc.replace_substring(stripes["prefix"], " ", "\t").cast(pa.large_binary()),
+        stripes["split"].to_numpy(zero_copy_only=False),
+        stripes["total"].to_numpy(),
+        np.diff(offsets),
+        *(join_words(texts.cast(pa.large_binary()), offsets) for texts in entries),
+    )
+
+
+def _unpacked(rows: pa.RecordBatch) -> pa.RecordBatch:
+    decompress, fields = zstandard.ZstdDecompressor().decompress, {}
+    for name, kind in _PACKED.items():
+        flagged = zip(rows[name].to_pylist(), rows["compressed"].to_pylist())
+        cells = [decompress(cell) if compressed else cell for cell, compressed in flagged]
+        if kind is bytes:
+            fields[name] = pc.split_pattern(pa.array(cells, pa.binary()), " ").flatten()
+        else:
+            fields[name] = np.frombuffer(b"".join(cells), kind)
+    # A stripe without next words has left one empty text.
+    filled = pc.not_equal(fields["words"], b"")
+    counts = fields["counts"].filter(filled).cast(pa.int64()).to_numpy()
+    return pa.record_batch(
+        {
+            "task": np.zeros(len(fields["size"]), np.int64),
+            **{name: fields[name] for name in ("lang", "prefix", "split")},
+            "total": fields["total"].astype(np.int64),
+            "next": _counters(fields["size"], fields["words"].filter(filled), counts),
+        }
+    )
+
+
 def _sieve_after(stripes: DataFrame, length: int) -> tuple[np.ndarray, int]:
     """A sieve for the frequent phrases of `length` words, and how often those occur in all.
 
