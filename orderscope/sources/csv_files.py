@@ -4,12 +4,13 @@ Fields are separated by commas and quoted with doubled inner quotes. An unquoted
 null and `""` is empty text. A path may be one file or a directory of files, each with a header.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import islice
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby, islice
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -18,6 +19,7 @@ from orderscope.functions.csv_text import COMMON, is_record, parse_value, split_
 from orderscope.operators.reshape import aggregate
 from orderscope.sources import csv_lines
 from orderscope.sources.schemas import BIGINT, DOUBLE, HUGE_INTEGER, TABLES, TEXT, TIMESTAMP
+from orderscope.sources.scratch import materialize, materialize_by
 
 MALFORMED = "Malformed CSV"
 
@@ -74,7 +76,7 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.csv(path, header=True, escape='"').columns
     # A header may hold any character, so its names are given only at the end.
     names = [f"field_{position}" for position in range(len(header))]
-    texts = read_texts(spark, path, names).replace("", None)
+    texts = materialize(read_texts(spark, path, names).replace("", None))
 
     def fitting_types(name: str) -> Column:
         """Aggregate: the flags of the types that fit all values."""
@@ -90,11 +92,18 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read every field as text, with many tasks per file even if fields hold line breaks."""
-    lines = spark.read.text(path, lineSep="\n")
-    line = _without_carriage_return(F.col("value"))
-    is_simple = is_record(line, len(names)) & ~line.rlike(r"[\r\x00]") & F.is_valid_utf8("value")
-    if lines.where(~is_simple).isEmpty():
+    """Read every field as text, with many tasks per file even if fields hold line breaks.
+
+    A file is passed over twice. The first pass tells of each block whether it has an odd number of
+    quotes, and whether each line is a plain record; only if all are is Spark's own reader exact.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("text"),
+    )
+    blocks = _survey(lines, len(names))
+    if all(block.is_plain for block in blocks):
         schema = StructType([StructField(name, TEXT) for name in names])
         # No field can equal this `nullValue`, so empty text is not taken for null.
         return spark.read.csv(path, schema, header=True, escape='"', nullValue="\n")
@@ -104,31 +113,51 @@ def read_texts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFram
     problem = _malformed_text(f"not {len(names)} UTF-8 fields")
     # The header's names do not matter, but a broken header may have swallowed records.
     is_data = F.when(~F.col("is_header"), True).when(is_record(record), False)
-    records = _records(lines).where(is_data.otherwise(_malformed_text("a broken header")))
+    records = _records(lines, blocks).where(is_data.otherwise(_malformed_text("a broken header")))
     split = records.select(fields.otherwise(problem).alias("fields"))
     return split.select(*(F.get("fields", at).alias(name) for at, name in enumerate(names)))
 
 
-def leading_records(
-    spark: SparkSession, path: str, count: int, most_lines: int = 10_000
-) -> list[str]:
+def leading_records(spark: SparkSession, path: str, count: int) -> list[str]:
     """The texts of the header and of the first `count` records, in file order, for a first look.
 
-    Only the first `most_lines` lines of a file are fetched. A line whose quote does not close among
-    them counts as a record of its own, so that a malformed file can still be looked at.
+    Lines are fetched until those records have closed, however many that takes. A line whose quote
+    never closes properly is a record of its own, so that a malformed file can still be looked at.
+    The executors search the rest of the file for that quote; the lines between are not fetched.
     """
     found: list[str] = []
     for file in sorted(spark.read.text(path).inputFiles()):
-        lines = [row.value for row in spark.read.text(unquote(file), lineSep="\n").take(most_lines)]
-        records = list(islice(csv_lines.forgiving_records(lines), 1 + count))
+        lines = spark.read.text(unquote(file), lineSep="\n")
+        quoting = lines.where(F.replace("value", F.lit('""')).contains('"'))
+        streams = _streamed(lines, first_fetch=8 * count + 1), _streamed(quoting, first_fetch=2)
+        records = csv_lines.forgiving_records(*streams)
         # Only the first file's header is kept.
-        found += records[1:] if found else records
+        skipped = 1 if found else 0
+        found += islice(records, skipped, skipped + 1 + count - len(found))
         if len(found) > count:
             break
-    return found[: 1 + count]
+    return found
+
 
+def _streamed(lines: DataFrame, first_fetch: int) -> Iterator[str]:
+    """The lines in file order, fetched in growing numbers and only as they are asked for."""
+    seen, wanted = 0, first_fetch
+    while len(fetched := lines.take(wanted)) == wanted:
+        yield from (row.value for row in fetched[seen:])
+        seen, wanted = wanted, 4 * wanted
+    yield from (row.value for row in fetched[seen:])
 
-def _records(lines: DataFrame) -> DataFrame:
+
+def _survey(lines: DataFrame, fields: int) -> list[Row]:
+    """One short row per block, in order: no more than Spark's own list of splits."""
+    line = _without_carriage_return(F.col("text"))
+    is_plain = is_record(line, fields) & ~line.rlike(r"[\r\x00]") & F.is_valid_utf8("text")
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    verdicts = {"is_odd": F.sum(quotes) % 2 == 1, "is_plain": F.bool_and(is_plain)}
+    return sorted(aggregate(lines, "file", "block", **verdicts).collect())
+
+
+def _records(lines: DataFrame, blocks: Sequence[Row]) -> DataFrame:
     """Join the lines of text files into records: their `text`, and whether each `is_header`.
 
     Spark's `multiLine` option reads a whole file in one task. But a line ends a record exactly
@@ -136,13 +165,8 @@ def _records(lines: DataFrame) -> DataFrame:
     counted, each task can therefore join its own lines, and only the pieces of records that cross
     a block are shuffled. Bad quoting fails the job before any of those are put together.
     """
-    located = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
-    )
-    # One short row per input split: no more than the list of splits that Spark keeps anyway.
-    known = located.join(F.broadcast(_block_openings(located)), ["file", "block"], "left")
+    openings = lines.sparkSession.createDataFrame(pa.Table.from_pylist(list(_openings(blocks))))
+    known = lines.join(F.broadcast(openings), ["file", "block"], "left")
     shifted = F.raise_error("Splits changed during the read; set spark.sql.files.minPartitionNum")
     opened = known.withColumn("opens_quoted", F.coalesce("opens_quoted", shifted))
     pieces = opened.mapInArrow(csv_lines.join_lines, csv_lines.PIECES).withColumn(
@@ -150,9 +174,12 @@ def _records(lines: DataFrame) -> DataFrame:
     )
 
     continues, unfinished = F.col("continues"), F.col("unfinished")
+    # Stored, because both kinds of piece come from the one pass over the lines.
+    sorted_out = pieces.withColumn("crosses", (continues | unfinished).cast("int"))
+    whole, partial = materialize_by(sorted_out, "crosses", 2)
     completed = F.concat_ws("", F.when(continues, '"'), "text", F.when(unfinished, '"'))
     is_sound = is_record(_without_carriage_return(completed))
-    crossing = pieces.where(continues | unfinished).withColumn(
+    crossing = partial.withColumn(
         "text", F.when(is_sound, F.col("text")).otherwise(_malformed_text("a misplaced quote"))
     )
     record = F.count_if(~continues).over(Window.partitionBy("file").orderBy("block", "place"))
@@ -164,19 +191,18 @@ def _records(lines: DataFrame) -> DataFrame:
         text=F.array_join(in_order["text"], "\n"),
         is_header=F.bool_or("is_header"),
     ).drop("record")
-    return pieces.where(~continues & ~unfinished).select(*joined.columns).unionByName(joined)
+    return whole.select(*joined.columns).unionByName(joined)
 
 
-def _block_openings(lines: DataFrame) -> DataFrame:
+def _openings(blocks: Sequence[Row]) -> Iterator[dict]:
     """Whether each block of each file `opens_quoted`. Fails if a file ends inside quotes."""
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    in_file = Window.partitionBy("file")
-    earlier = F.sum("quotes").over(in_file.orderBy("block")) - F.col("quotes")
-    unclosed = _malformed(F.col("file"), F.lit(": a quote is never closed"))
-    opens_quoted = F.when(F.sum("quotes").over(in_file) % 2 == 0, earlier % 2 == 1)
-    return aggregate(lines, "file", "block", quotes=F.sum(quotes)).select(
-        "file", "block", opens_quoted.otherwise(unclosed).alias("opens_quoted")
-    )
+    for file, own in groupby(blocks, lambda block: block.file):
+        is_quoted = False
+        for block in own:
+            yield {"file": file, "block": block.block, "opens_quoted": is_quoted}
+            is_quoted ^= block.is_odd
+        if is_quoted:
+            raise ValueError(f"{MALFORMED} in {file}: a quote is never closed")
 
 
 def _without_carriage_return(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise, tee
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 PIECES = "file string, block long, place long, text string, continues boolean, unfinished boolean"
 
 _QUOTED_TEXT = r'[^"]*(?:""[^"]*)*'
-_ENDS_INSIDE_A_FIELD = re.compile(rf'(?:(?:"{_QUOTED_TEXT}"|[^",]*),)*"{_QUOTED_TEXT}')
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*)'
+_ENDS_INSIDE_A_FIELD = re.compile(rf'(?:{_FIELD},)*"{_QUOTED_TEXT}')
+_ENDS_A_RECORD = re.compile(rf"(?:{_FIELD},)*{_FIELD}\r?")
 
 
 def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,16 +39,35 @@ def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _pieces(pending, np.array([0, len(pending)]), place, False, True)
 
 
-def forgiving_records(lines: list[str]) -> Iterator[str]:
-    """The records in a few lines. A line with a stray or unclosed quote is a record by itself."""
-    start = 0
-    while start < len(lines):
-        end = start + 1
-        if _ENDS_INSIDE_A_FIELD.fullmatch(lines[start]):
-            closing = (at + 1 for at in range(end, len(lines)) if lines[at].count('"') % 2)
-            end = next(closing, end)
-        yield "\n".join(lines[start:end]).removesuffix("\r")
-        start = end
+def forgiving_records(lines: Iterator[str], quoting_lines: Iterator[str]) -> Iterator[str]:
+    """The records of a file. A line with a stray or unclosed quote is a record by itself.
+
+    `lines` is consumed only as far as records are. Whether a quote closes is looked up in
+    `quoting_lines`, which repeats those lines that have a quote other than in doubled pairs.
+    """
+    passed = 0
+    for line in lines:
+        record = [line]
+        passed = last = passed + _has_lone_quote(line)
+        if _ENDS_INSIDE_A_FIELD.fullmatch(line):
+            quoting_lines, ahead = tee(quoting_lines)
+            last += _needed_to_close(islice(ahead, passed, None))
+        while passed < last:
+            record.append(next(lines))
+            passed += _has_lone_quote(record[-1])
+        yield "\n".join(record).removesuffix("\r")
+
+
+def _has_lone_quote(line: str) -> bool:
+    return '"' in line.replace('""', "")
+
+
+def _needed_to_close(quoting_lines: Iterable[str]) -> int:
+    """How many of these lines complete a record that has an open field; 0 if they never do."""
+    for count, line in enumerate(quoting_lines, start=1):
+        if not _ENDS_INSIDE_A_FIELD.fullmatch(f'"{line}'):
+            return count if _ENDS_A_RECORD.fullmatch(f'"{line}') else 0
+    return 0
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

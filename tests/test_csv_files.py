@@ -4,6 +4,7 @@ import gzip
 import itertools
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from zlib import crc32
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from orderscope.sources.csv_files import export_tables, read_csv, read_inferred,
 from orderscope.sources.csv_lines import join_lines
 from orderscope.sources.folder import read_raw_tables
 from orderscope.sources.schemas import DOUBLE, INTEGER, MONEY, TABLES, TEXT, TIMESTAMP
-from tests.support import frame_of, rows, settings
+from tests.support import frame_of, plan_of, rows, settings
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}
 TWO_TEXTS = {"id": INTEGER, "a": TEXT, "b": TEXT}
@@ -177,6 +178,49 @@ def test_the_first_records_of_files_are_shown_as_they_stand(spark, file_of, tmp_
     assert rows(first_file_records(spark, file_of("only,header\n"))) == []
 
 
+@pytest.mark.parametrize("lines, splits", [(10_001, {}), (200_000, {}), (3000, TINY_BLOCKS)])
+def test_a_record_of_any_number_of_lines_is_previewed_whole(spark, file_of, lines, splits):
+    letter = 'x "y"\n' * lines
+    quoted = letter.replace('"', '""')
+    path = file_of(f'"a\nb",c\n"{quoted}","\n,"\r\n2,"\n"\n3,unseen')
+    with settings(spark, splits):
+        shown = rows(first_file_records(spark, path, count=2))
+    assert shown[:2] == [(1, 1, "a\nb", letter), (1, 2, "c", "\n,")]
+    assert shown[2:] == [(2, 1, "a\nb", "2"), (2, 2, "c", "\n")]
+
+
+@pytest.mark.parametrize("ending", ["", '3,"sound"', '3,stray"quote'])
+def test_an_open_quote_is_shown_without_fetching_the_lines_after_it(
+    spark, file_of, monkeypatch, ending
+):
+    frames, fetched = type(spark.range(1)), []
+    take = frames.take
+    monkeypatch.setattr(frames, "take", lambda frame, n: fetched.append(n) or take(frame, n))
+    path = file_of('a,b\n1,"open\n' + '2,""\n' * 50_000 + ending)
+    assert csv_files.leading_records(spark, path, 2) == ["a,b", '1,"open', '2,""']
+    assert sum(fetched) < 50
+
+
+@pytest.mark.parametrize("field, python_stages", [("plain", 0), ('"two\nlines"', 1)])
+def test_a_file_is_passed_over_twice_and_through_python_once_at_most(
+    spark, file_of, writes, field, python_stages
+):
+    def bytes_read() -> int:
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    content = "id,a,b\n" + f"1,{field},{'x' * 1000}\n" * 8000
+    path = file_of(content)
+    for read in (partial(read_csv, columns=TWO_TEXTS), read_inferred):
+        writes.clear()
+        before = bytes_read()
+        table = read(spark, path)
+        assert len(table.distinct().collect()) == 1
+        assert 2 <= (bytes_read() - before) / len(content) < 2.3
+        plans = plan_of(table) + "".join(step.plan for step in writes)
+        assert plans.count("MapInArrow") == python_stages
+
+
 def test_types_are_inferred_from_all_values(spark, file_of):
     lines = ["zip,price,at,late_text,blank", *["01000,1,2023-01-02 03:04:05,1,"] * 300]
     table = read_inferred(spark, file_of("\n".join([*lines, '"",2.5,," \n",""'])))
