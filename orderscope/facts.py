@@ -16,21 +16,29 @@ from orderscope.functions.geo import BoundingBox, great_circle_km
 from orderscope.functions.numbers import money_sum
 from orderscope.operators.joins import hot_keys, is_broadcast, lookup, salted_lookup
 from orderscope.operators.reshape import aggregate
+from orderscope.operators.traits import traits_of
 from orderscope.sources.schemas import TABLES
 
 
 def item_totals(items: DataFrame, *within_order: str) -> DataFrame:
     """Counts and amounts per order, or per finer group. One item row is one unit sold."""
-    return aggregate(
-        items,
-        "order_id",
-        *within_order,
-        items_count=F.count("*"),
-        unique_products_count=F.count_distinct("product_id"),
-        sellers_count=F.count_distinct("seller_id"),
-        product_value=money_sum("price"),
-        freight_value=money_sum("freight_value"),
-    )
+    measures = {
+        "items_count": F.count("*"),
+        "unique_products_count": F.count_distinct("product_id"),
+        "sellers_count": F.count_distinct("seller_id"),
+        "product_value": money_sum("price"),
+        "freight_value": money_sum("freight_value"),
+    }
+    totals = aggregate(items, "order_id", *within_order, **measures)
+    if within_order or not _lies_by_order(items):
+        return totals
+    # For two distinct counts in one aggregate, Spark copies the rows and forgets their buckets.
+    sellers = aggregate(items, "order_id", sellers_count=measures["sellers_count"])
+    return totals.drop("sellers_count").join(sellers, "order_id", "left").select(*totals.columns)
+
+
+def _lies_by_order(table: DataFrame) -> bool:
+    return traits_of(table).bucketed_by == "order_id"
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -89,13 +97,14 @@ def order_facts(tables: Frames, details: Collection[str]) -> DataFrame:
             "is_late": rules.is_late(),
         }
     )
-    if "customer" in details:
-        customers = tables["customers"].withColumn("has_customer", F.lit(True))
-        facts = join_parent(tables, "orders", customers, "customer_id", "left", rows=facts)
     # These joins are one to one, so they cannot be skewed and all share one partitioning.
     for detail, (table, totals) in _ORDER_TOTALS.items():
         if detail in details:
             facts = facts.join(totals(tables[table]), "order_id", "left")
+    # Customers come last, since their join takes the orders out of that partitioning.
+    if "customer" in details:
+        customers = tables["customers"].withColumn("has_customer", F.lit(True))
+        facts = join_parent(tables, "orders", customers, "customer_id", "left", rows=facts)
     return _variety_on_request(facts, details)
 
 
@@ -183,7 +192,8 @@ def shipment_facts(
         sent = salted_lookup(parcels, destinations, "order_id", spread_by="seller_id", hot=hot)
     else:
         # One shuffle by order serves these totals, the join, and any later totals per order.
-        parcels = item_totals(items.repartition("order_id"), "seller_id")
+        by_order = items if _lies_by_order(items) else items.repartition("order_id")
+        parcels = item_totals(by_order, "seller_id")
         sent = parcels.join(destinations, "order_id")
     sent = sent.drop("sellers_count")
     shipments = join_parent(tables, "order_items", tables["sellers"], "seller_id", rows=sent)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderscope.facts import ORDER_DETAILS, categorized_products, item_totals, join_parent
 from orderscope.functions import rules
 from orderscope.marketplace import Marketplace
-from orderscope.operators.joins import hot_keys, with_group_count
+from orderscope.operators.joins import may_be_skewed, with_group_count
 from orderscope.operators.reshape import aggregate
 
 
@@ -33,7 +33,7 @@ def dashboard_orders(market: Marketplace) -> DataFrame:
     The repeat flag looks at the buyer's whole history, so it is also set on their first order.
     """
     orders, customers = market.tables["orders"], market.tables["customers"]
-    skewed = bool(hot_keys(orders, "customer_id") or hot_keys(customers, "customer_unique_id"))
+    skewed = may_be_skewed(orders, "customer_id") or may_be_skewed(customers, "customer_unique_id")
     mart = with_buyer_history(market.orders(*ORDER_DETAILS), skewed).select(
         "order_id",
         "customer_id",
@@ -132,7 +132,7 @@ def dashboard_payments(market: Marketplace) -> DataFrame:
         key="order_id",
         name="payment_records_count",
         spread_by="payment_sequential",
-        skewed=bool(hot_keys(market.tables["payments"], "order_id")),
+        skewed=may_be_skewed(market.tables["payments"], "order_id"),
     )
     return payments.withColumns(
         {

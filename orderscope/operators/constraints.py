@@ -1,18 +1,21 @@
 """Primary keys, foreign keys and required columns, checked on the data.
 
-Parquet enforces none of them, so a job checks its rows before it publishes them.
+Parquet enforces none of them, so a job checks its rows before it publishes them. Rows and nulls are
+counted as a draft is written. Only the key columns are read again, unless a key is at fault.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderscope.frames import Frames, concurrently
-from orderscope.functions.conditions import any_of
+from orderscope.functions.conditions import any_null, any_of
 from orderscope.operators.joins import with_match_flag
 from orderscope.operators.profiling import orphan_keys, repeated_keys
+from orderscope.operators.reshape import named, union_all
+from orderscope.operators.traits import traits_of
 from orderscope.sources.schemas import TableSpec
 from orderscope.sources.scratch import materialize
 
@@ -26,16 +29,44 @@ class Violations:
     by_constraint: Mapping[str, int]
 
 
+class NullWatch:
+    """Counts a table's rows and missing values while they pass by on their way to being written."""
+
+    def __init__(self, table: DataFrame, spec: TableSpec):
+        """Write `rows` with no shuffle in between: only a last stage counts a retried task once."""
+        self._observation = Observation()
+        measures = {"rows": F.count("*"), "incomplete": F.count_if(any_null(spec.required))}
+        missing = {f"not_null_{column}": F.count_if(F.isnull(column)) for column in spec.required}
+        self._constraints = list(missing)
+        self.rows = table.observe(self._observation, *named(measures | missing))
+
+    def violations(self) -> Violations:
+        """Those of the required columns. Waits until `rows` has been written."""
+        seen = self._observation.get
+        by_constraint = {name: seen[name] for name in self._constraints}
+        return Violations(seen["rows"], seen["incomplete"], by_constraint)
+
+
+def offending_keys(table: DataFrame, spec: TableSpec, parents: Frames) -> dict[str, DataFrame]:
+    """The distinct keys that break the primary key and each foreign key."""
+    offenders = {"primary_key": repeated_keys(table, spec.key).drop("copies")}
+    for column, parent in spec.parents.items():
+        name = "foreign_key" if len(spec.parents) == 1 else f"foreign_key_{column}"
+        if traits_of(table).bucketed_by == column:
+            used = table.select(column).dropna().distinct()
+            offenders[name] = used.join(parents[parent], column, "left_anti")
+        else:
+            offenders[name] = orphan_keys(table, parents[parent], column)
+    return offenders
+
+
 def violation_flags(table: DataFrame, spec: TableSpec, parents: Frames) -> DataFrame:
     """For every row of the table, one boolean per constraint: true where the row breaks it.
 
     The offending keys are found and stored first. As they are normally none or few, Spark then
     flags the rows without shuffling them. A null key breaks only the `not_null_` constraint.
     """
-    offenders = {"primary_key": repeated_keys(table, spec.key).drop("copies")}
-    for column, parent in spec.parents.items():
-        name = "foreign_key" if len(spec.parents) == 1 else f"foreign_key_{column}"
-        offenders[name] = orphan_keys(table, parents[parent], column)
+    offenders = offending_keys(table, spec, parents)
     stored = concurrently(table.sparkSession, offenders, lambda name: materialize(offenders[name]))
     for name, keys in stored.items():
         table = with_match_flag(table, keys, name)
@@ -43,8 +74,16 @@ def violation_flags(table: DataFrame, spec: TableSpec, parents: Frames) -> DataF
     return table.select(*offenders, *missing)
 
 
-def count_violations(table: DataFrame, spec: TableSpec, parents: Frames) -> Violations:
-    """Check a table against its constraints. `parents` holds the tables that it refers to."""
+def count_violations(
+    table: DataFrame, spec: TableSpec, parents: Frames, watched: Violations | None = None
+) -> Violations:
+    """Check a table against its constraints. `parents` holds the tables that it refers to.
+
+    What a `NullWatch` has `watched` is the whole answer if all keys are sound.
+    """
+    offenders = offending_keys(table, spec, parents)
+    if watched and union_all(keys.select() for keys in offenders.values()).count() == 0:
+        return replace(watched, by_constraint=dict.fromkeys(offenders, 0) | watched.by_constraint)
     flags = violation_flags(table, spec, parents)
     rows, violating_rows, *counts = flags.agg(
         F.count("*"),

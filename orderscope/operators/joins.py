@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.conditions import any_of
+from orderscope.operators.traits import traits_of
 
 SALTS = 4096
 
@@ -46,21 +47,36 @@ def lookup(
 def hot_keys(table: DataFrame, key: str) -> list:
     """A column's most common values, if they are hot. Missing one costs time but never rows.
 
-    A table is searched once per column, and not at all if it is too small to hold up a task.
+    A published table brings its common values along. Another is searched once per column, and not
+    at all if it is too small to hold up a task or must not be read yet.
     """
+    traits = traits_of(table)
+    if key in traits.common_values or not traits.searchable:
+        return [value for value, rows in traits.common_values.get(key, ()) if rows >= HOT_KEY_ROWS]
     found, search = _HOT_KEYS.setdefault(table, {}), (key, HOT_KEY_ROWS)
     if search not in found:
-        is_small = _estimated_bytes(table) < HOT_KEY_ROWS * _BYTES_PER_ROW
+        is_small = estimated_bytes(table) < HOT_KEY_ROWS * _BYTES_PER_ROW
         found[search] = [] if is_small else _sample_hot_keys(table, key)
     return found[search]
 
 
+def may_be_skewed(table: DataFrame, key: str) -> bool:
+    """Whether a column has a hot key, or might have one because nobody could look."""
+    return bool(hot_keys(table, key)) or not traits_of(table).searchable
+
+
+def counted_hot_keys(counts: DataFrame, key: str, rows: str) -> list:
+    """The `hot_keys` of a table whose `rows` per key are already counted and stored."""
+    hot = counts.where(F.col(rows) >= HOT_KEY_ROWS).orderBy(F.desc(rows))
+    return [row[key] for row in hot.select(key).take(MOST_HOT_KEYS)]
+
+
 def is_broadcast(dimension: DataFrame) -> bool:
     """Whether Spark finds a table small enough to broadcast, so that no key of its join is hot."""
-    return _estimated_bytes(dimension) <= dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(dimension) <= dimension.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -84,8 +100,11 @@ def salted_lookup(
 
     Adaptive execution splits a partition only once it is large in compressed bytes, and the rows
     of a hot key compress very well. The `hot` keys are searched for in `rows` unless they are
-    given. `within` names further key columns, in which nulls match.
+    given. `within` names further key columns, in which nulls match. Rows that are bucketed by the
+    key have no hot one, and are joined where they lie.
     """
+    if traits_of(rows).bucketed_by == key and not within:
+        return rows.join(dimension, key, how)
     hot = hot_keys(rows, key) if hot is None else hot
     keys, known = [*within, key], dimension.dropna(subset=[key]) if within else dimension
     if not hot:

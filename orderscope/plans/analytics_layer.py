@@ -1,5 +1,11 @@
-"""Building the curated layer behind a gate of constraints."""
+"""Building the curated layer behind a gate of constraints.
 
+Each table is written once, into a draft, and the draft is checked. Orders and their items, payments
+and reviews get the same buckets, so that neither the checks nor later reports shuffle them to bring
+an order together. The common values of all join keys are published with the tables.
+"""
+
+from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -9,11 +15,14 @@ from pyspark.sql import functions as F
 from orderscope.curation.tables import curate
 from orderscope.frames import Frames, concurrently
 from orderscope.marts.views import expose_curated_tables
-from orderscope.operators.constraints import Violations, count_violations
+from orderscope.operators.constraints import NullWatch, Violations, count_violations
 from orderscope.operators.profiling import row_counts
 from orderscope.operators.reshape import constant_rows
+from orderscope.sources.bucketing import Bucketing
 from orderscope.sources.schemas import TABLES
-from orderscope.sources.snapshots import Store
+from orderscope.sources.snapshots import Draft, Snapshot, Store
+
+ORDER_TABLES = tuple(name for name, spec in TABLES.items() if "order_id" in spec.key)
 
 
 @dataclass(frozen=True)
@@ -70,11 +79,38 @@ class Build:
         )
 
 
-def _check(store: Store, layer: Frames, tables: list[str]) -> Build:
+def _write(draft: Draft, table: str, rows: DataFrame, by_order: Bucketing) -> Violations:
+    """Put a table into the draft, and return what was seen of its required columns meanwhile."""
+    spec = TABLES[table]
+    if table in ORDER_TABLES:
+        watch = NullWatch(by_order.arrange(rows), spec)
+        draft.replace_bucketed(table, watch.rows, by_order)
+    else:
+        watch = NullWatch(rows, spec)
+        draft.replace(table, watch.rows)
+    if spec.join_keys:
+        draft.sketch(table, spec.join_keys)
+    return watch.violations()
+
+
+def _offer(store: Store, tables: Frames) -> Build:
+    """Publish the tables if they, and the stored ones that refer to them, break no constraint."""
+    spark, draft = store.spark, store.draft()
+    layer = ChainMap(tables, draft)
+    # A lone table takes the buckets of those that stay.
+    staying = (draft.bucketing(name) for name in draft if name not in tables)
+    sized = (layer[name] for name in ORDER_TABLES if name in layer)
+    by_order = next(filter(None, staying), None) or Bucketing.fitting(spark, "order_id", sized)
+    watched = concurrently(spark, tables, lambda name: _write(draft, name, tables[name], by_order))
+
     def violations(table: str) -> Violations:
-        return count_violations(layer[table], TABLES[table], layer)
+        return count_violations(draft[table], TABLES[table], draft, watched.get(table))
 
-    return Build(store, concurrently(store.spark, tables, violations))
+    children = (name for name in draft if set(tables) & set(TABLES[name].parents.values()))
+    build = Build(store, concurrently(spark, dict.fromkeys([*tables, *children]), violations))
+    if build.published:
+        draft.commit()
+    return build
 
 
 def build_analytics_layer(raw: Frames, store: Store) -> Build:
@@ -83,19 +119,20 @@ def build_analytics_layer(raw: Frames, store: Store) -> Build:
     Nothing is repaired or dropped: a violation is a fault of the export that someone has to see.
     Published tables are also exposed to SQL as `analytics_<table>`.
     """
-    curated = curate(raw)
-    build = _check(store, curated, list(curated))
+    build = _offer(store, curate(raw))
     if build.published:
-        expose_curated_tables(store.publish(curated))
+        expose_curated_tables(store.read())
     return build
 
 
 def rebuild_table(table: str, rows: DataFrame, store: Store) -> Build:
     """Replace one curated table, if it and the published tables that refer to it stay valid."""
-    draft = store.draft()
-    children = [name for name in draft if table in TABLES[name].parents.values()]
-    build = _check(store, {**draft, table: rows}, [table, *children])
-    if build.published:
-        draft.replace(table, rows)
-        draft.commit()
-    return build
+    return _offer(store, {table: rows})
+
+
+def publish_by_order(tables: Frames, store: Store) -> Snapshot:
+    """Store the `ORDER_TABLES` in the layer's layout but unchecked, to study a faulty export."""
+    spark, draft = store.spark, store.draft()
+    by_order = Bucketing.fitting(spark, "order_id", (tables[name] for name in ORDER_TABLES))
+    concurrently(spark, ORDER_TABLES, lambda name: _write(draft, name, tables[name], by_order))
+    return draft.commit()

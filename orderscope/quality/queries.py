@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.curation.tables import curate
 from orderscope.frames import Frames, LazyFrames
+from orderscope.frames import concurrently
 from orderscope.marketplace import Marketplace
+from orderscope.operators.heavy_hitters import dominant_values
+from orderscope.operators.reshape import union_labelled
 from orderscope.quality import raw_profile
 from orderscope.quality.audit import audit
 from orderscope.sources import csv_records
 from orderscope.sources.folder import read_raw_tables, read_source
+from orderscope.sources.schemas import TABLES
 
 
 def _raw_tables_and_updates(spark: SparkSession, data_dir: str) -> Frames:
@@ -70,3 +74,11 @@ def product_field_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """ZIP prefixes with more than one city or state."""
     return raw_profile.ambiguous_zip_prefixes(read_raw_tables(spark, data_dir))
+
+
+def dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyers, sellers, products, orders and places that have 1% or more of a table's rows."""
+    raw = read_raw_tables(spark, data_dir)
+    keys = {table: spec.join_keys for table, spec in TABLES.items() if spec.join_keys}
+    found = concurrently(spark, keys, lambda table: dominant_values(raw[table], keys[table]))
+    return union_labelled(found, "table_name")

@@ -29,18 +29,25 @@ class TableSpec:
     """A table's columns in file order, and the rules that its curated copy must obey.
 
     `optional` lists the columns that may be null. `parents` maps each foreign key to the table it
-    refers to, whose key column has the same name. The raw layer enforces types only.
+    refers to, whose key column has the same name. The raw layer enforces types only. `grouped_by`
+    lists further columns that analyses join or count by.
     """
 
     columns: Mapping[str, DataType]
     key: tuple[str, ...]
     optional: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
+    grouped_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.columns.items()])
 
+    @property
+    def join_keys(self) -> tuple[str, ...]:
+        """The columns in which a very common value would hold up a job."""
+        return (*self.parents, *self.grouped_by)
+
     @property
     def required(self) -> tuple[str, ...]:
         return tuple(name for name in self.columns if name not in self.optional)
@@ -79,6 +86,7 @@ TABLES = {
             "order_delivered_customer_date",
         ),
         parents={"customer_id": "customers"},
+        grouped_by=("order_id",),
     ),
     "customers": TableSpec(
         columns={
@@ -89,6 +97,7 @@ TABLES = {
             "customer_state": TEXT,
         },
         key=("customer_id",),
+        grouped_by=("customer_unique_id", "customer_zip_code_prefix"),
     ),
     "order_items": TableSpec(
         columns={
@@ -127,6 +136,7 @@ TABLES = {
             "seller_state": TEXT,
         },
         key=("seller_id",),
+        grouped_by=("seller_zip_code_prefix",),
     ),
     "payments": TableSpec(
         columns={

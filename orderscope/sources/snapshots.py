@@ -9,13 +9,17 @@ import itertools
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderscope.frames import Frames, concurrently
+from orderscope.operators.heavy_hitters import common_values
+from orderscope.operators.joins import hot_keys
+from orderscope.operators.traits import Traits, with_traits
+from orderscope.sources.bucketing import Bucketing
 from orderscope.sources.files import Folder
 
 # So many appended parts of one generation become a single part of the next.
@@ -40,9 +44,12 @@ class Snapshot(Mapping[str, DataFrame]):
         self.version = version
         self.layout = layout
         self.notes = notes
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.read_parts(table, self.layout[table]["parts"])
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
 
     def __contains__(self, table: object) -> bool:
         return table in self.layout
@@ -57,6 +64,10 @@ class Snapshot(Mapping[str, DataFrame]):
         """The directory of each part of a table. A part that is rewritten gets a new one."""
         return dict(self.layout[table]["parts"]) if table in self else {}
 
+    def bucketing(self, table: str) -> Bucketing | None:
+        described = self.layout[table]
+        return Bucketing(*described["bucketing"]) if "bucketing" in described else None
+
     def read_parts(self, table: str, parts: Collection[str]) -> DataFrame:
         """The rows of the named parts only; no other file is opened."""
         schema = StructType.fromJson(self.layout[table]["schema"])
@@ -67,6 +78,18 @@ class Snapshot(Mapping[str, DataFrame]):
         ]
         return self.store.spark.read.schema(schema).parquet(*paths)
 
+    def _open(self, table: str) -> DataFrame:
+        """Buckets are ignored if their key has a hot value, as one task would read all its rows."""
+        described = self.layout[table]
+        common = described.get("common_values", {})
+        rows = with_traits(self.read_parts(table, described["parts"]), Traits(None, common))
+        bucketing = self.bucketing(table)
+        if not bucketing or hot_keys(rows, bucketing.column):
+            return rows
+        path = f"{self.store.location}/{described['parts']['all']}"
+        bucketed = bucketing.read(self.store.spark, rows.schema, path)
+        return with_traits(bucketed, Traits(bucketing.column, common))
+
 
 class Draft(Snapshot):
     """The next state of a store. Its writer can read it; others see it after `commit`."""
@@ -76,6 +99,20 @@ class Draft(Snapshot):
         self._record(table, rows, {"all": self._write(table, rows)})
         return self[table]
 
+    def replace_bucketed(self, table: str, arranged: DataFrame, bucketing: Bucketing) -> None:
+        """Make rows that `bucketing` has arranged the whole content of a table."""
+        directory = self._new_directory(table)
+        bucketing.write(arranged, f"{self.store.location}/{directory}")
+        self._record(table, arranged, {"all": directory}, bucketing=bucketing)
+
+    def sketch(self, table: str, columns: Sequence[str]) -> None:
+        """Note the columns' common values, so that no reader has to search for hot keys.
+
+        Like its buckets, the note goes when the table next changes.
+        """
+        found = common_values(self.read_parts(table, self.parts(table)), columns)
+        self._describe(table, {**self.layout[table], "common_values": found})
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table as a new part, and return that part as stored.
 
@@ -120,13 +157,20 @@ class Draft(Snapshot):
         self._record(table, rows, {**kept, part: directory})
         return self.read_parts(table, [part])
 
+    def _new_directory(self, table: str) -> str:
+        return f"{table}/{self.version}-{uuid.uuid4().hex}"
+
     def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
-        directory = f"{table}/{self.version}-{uuid.uuid4().hex}"
+        directory = self._new_directory(table)
         rows.write.partitionBy(*partition_by).parquet(f"{self.store.location}/{directory}")
         return directory
 
-    def _record(self, table: str, rows: DataFrame, parts: Mapping[str, str]) -> None:
-        self.layout[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
+    def _record(self, table: str, rows: DataFrame, parts: Mapping[str, str], **more: Any) -> None:
+        self._describe(table, {"schema": rows.schema.jsonValue(), "parts": parts, **more})
+
+    def _describe(self, table: str, description: Mapping[str, Any]) -> None:
+        self.layout[table] = description
+        self._opened.pop(table, None)
 
 
 class Store:
