@@ -16,6 +16,7 @@ from orderscope.catalog import AREAS, all_queries, queries_of
 from orderscope.frames import register_views
 from orderscope.inference.hypotheses import hypothesis_report, sample_summary
 from orderscope.marketplace import Marketplace
+from orderscope.marts.views import expose_folder
 from orderscope.operators.checks import FAIL, KnownIssue
 from orderscope.operators.profiling import row_counts
 from orderscope.operators.reshape import union_all
@@ -112,6 +113,12 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _show(spark.sql(args.statement), args)
 
 
+def _ask(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL over views of the curated tables and marts of a folder of raw Parquet tables."""
+    expose_folder(spark, args.data_dir)
+    _show(spark.sql(args.statement), args)
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run one query, job or stream on a folder of raw Parquet tables."""
     query = all_queries()[args.name]
@@ -191,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_explore, "output_dir")
     command(_hypotheses, "output_dir")
     command(_sql, "output_dir", "statement")
+    command(_ask, "data_dir", "statement")
     command(_export, "data_dir", "csv_dir")
     command(_superseded, "store_dir")
     running = command(_run)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderscope.frames import Frames, LazyFrames
 from orderscope.operators.percentiles import median, percentiles
 from orderscope.operators.reshape import aggregate
+from orderscope.operators.traits import Traits, with_traits
 from orderscope.sources.schemas import TABLES
 from orderscope.sources.scratch import materialize
 
@@ -39,6 +40,18 @@ def curate(raw: Frames) -> Frames:
     return LazyFrames(TABLES, build)
 
 
+def curate_on_use(raw: Frames) -> Frames:
+    """The same tables as plans alone: neither they nor the marts over them read anything yet."""
+    curated = curate(raw)
+
+    def declare(name: str) -> DataFrame:
+        is_costly = name == "geolocation"
+        table = collapse_geolocation(raw[name], deferred=True) if is_costly else curated[name]
+        return with_traits(table, Traits(searchable=False))
+
+    return LazyFrames(TABLES, declare)
+
+
 def complete_categories(translations: DataFrame, products: DataFrame) -> DataFrame:
     """The translated categories, plus those that only products name, without an English name."""
     listed = translations.dropna(subset=[CATEGORY])
@@ -46,18 +59,19 @@ def complete_categories(translations: DataFrame, products: DataFrame) -> DataFra
     return listed.unionByName(used.join(listed, CATEGORY, "left_anti"), allowMissingColumns=True)
 
 
-def collapse_geolocation(geocodes: DataFrame) -> DataFrame:
+def collapse_geolocation(geocodes: DataFrame, deferred: bool = False) -> DataFrame:
     """One row per ZIP prefix: its median coordinates and its most frequent city and state.
 
     Exact repeats are dropped first, so that a point does not gain weight by being exported often.
     Medians keep stray points from moving a prefix. Equally frequent places are decided by name.
+    Unless `deferred`, the distinct points are stored at once, which spares repeating that step.
     """
-    points = materialize(geocodes.distinct())
+    points = geocodes.distinct() if deferred else materialize(geocodes.distinct())
     city, state = F.col("geolocation_city"), F.col("geolocation_state")
     votes = aggregate(points, ZIP_PREFIX, city, state, votes=F.count("*"))
     preference = F.struct(-F.col("votes"), city.isNull(), city, state.isNull(), state)
     places = aggregate(votes, ZIP_PREFIX, place=F.min_by(F.struct(city, state), preference))
-    return places.join(_centers(points), ZIP_PREFIX, "left").select(
+    return places.join(_centers(points, deferred), ZIP_PREFIX, "left").select(
         ZIP_PREFIX, "geolocation_lat", "geolocation_lng", "place.*"
     )
 
@@ -72,11 +86,12 @@ def coordinates_only(geocodes: DataFrame) -> DataFrame:
     return centers.withColumns(dict.fromkeys(place, F.lit(None).cast("string")))
 
 
-def _centers(points: DataFrame) -> DataFrame:
+def _centers(points: DataFrame, deferred: bool = False) -> DataFrame:
     return percentiles(
         points,
         ZIP_PREFIX,
         first_digits=_COORDINATE_DIGITS,
+        deferred=deferred,
         geolocation_lat=median("geolocation_lat"),
         geolocation_lng=median("geolocation_lng"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.marketplace import Marketplace
-from orderscope.marts import all_marts, dashboard, views
+from orderscope.marts import dashboard, views
 
 
 def dashboard_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +39,13 @@ def dashboard_installment_orders(spark: SparkSession, data_dir: str) -> DataFram
 def dashboard_sql_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, lateness and reviews by month, state and category, asked in SQL of the named marts.
 
-    All curated tables and marts stay available to `spark.sql` afterwards.
+    All curated tables and marts stay available to `spark.sql` afterwards, at no cost until used.
     """
-    market = Marketplace.from_folder(spark, data_dir)
-    views.expose_curated_tables(market.tables)
-    views.expose_marts(all_marts(market))
+    views.expose_folder(spark, data_dir)
     return views.sales_by_month_state_and_category(spark)
+
+
+def shipping_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, freight and lateness between each two states, asked in SQL of the named marts."""
+    views.expose_folder(spark, data_dir)
+    return views.shipments_by_route(spark)

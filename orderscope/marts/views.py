@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderscope.curation.tables import curate_on_use
 from orderscope.frames import Frames, register_views
+from orderscope.marketplace import Marketplace
+from orderscope.marts import all_marts
+from orderscope.sources.folder import declare_raw_tables
 
 CURATED_PREFIX = "analytics_"
 
@@ -28,6 +32,32 @@ SALES_BY_MONTH_STATE_AND_CATEGORY = """
     GROUP BY order_month, customer_state, category_name
 """
 
+SHIPMENTS_BY_ROUTE = """
+    SELECT
+        seller_state,
+        customer_state,
+        count(*) AS shipments,
+        count(distance_km) AS located_shipments,
+        avg(distance_km) AS avg_distance_km,
+        CAST(sum(freight_value) AS DECIMAL(18, 2)) AS freight_value,
+        count_if(is_late) AS late_shipments
+    FROM dashboard_order_sellers
+    JOIN (SELECT order_id, is_late FROM dashboard_orders WHERE is_delivered) USING (order_id)
+    GROUP BY seller_state, customer_state
+"""
+
+
+def expose_folder(spark: SparkSession, data_dir: str) -> None:
+    """Make the nine curated tables and six marts of a raw folder available to `spark.sql`.
+
+    These are true views. Creating them runs no job, and a statement reads only the tables and
+    columns that it needs, so the others may even be missing. As nothing can be searched for hot
+    keys beforehand, counts are always salted and joins are left for adaptive execution to split.
+    """
+    market = Marketplace(spark, curate_on_use(declare_raw_tables(spark, data_dir)))
+    expose_curated_tables(market.tables)
+    expose_marts(all_marts(market))
+
 
 def expose_curated_tables(tables: Frames) -> None:
     """Make each curated table available to `spark.sql` as `analytics_<table>`."""
@@ -42,3 +72,8 @@ def expose_marts(marts: Frames) -> None:
 def sales_by_month_state_and_category(spark: SparkSession) -> DataFrame:
     """A typical dashboard question, answered from the exposed marts."""
     return spark.sql(SALES_BY_MONTH_STATE_AND_CATEGORY)
+
+
+def shipments_by_route(spark: SparkSession) -> DataFrame:
+    """Distance, freight and lateness of delivered shipments between each two states."""
+    return spark.sql(SHIPMENTS_BY_ROUTE)

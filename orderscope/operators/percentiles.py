@@ -25,6 +25,8 @@ MAX_CELL_ROWS = 100_000
 # so a cell has at most 2**11 subdivisions and there are at most four passes.
 DIGITS_PER_PASS = 11
 _DOUBLE_DIGITS = 53
+# A plan that cannot look at its cells always divides them twice, and then has 2**17 values left.
+_BLIND_DIGITS = (18, 36)
 
 
 class Percentile(NamedTuple):
@@ -47,18 +49,23 @@ def summarize(frame: DataFrame, *by: str, **measures: Column | Percentile) -> Da
 
 
 def percentiles(
-    frame: DataFrame, *by: str, first_digits: int = DIGITS_PER_PASS, **wanted: Percentile
+    frame: DataFrame,
+    *by: str,
+    first_digits: int = DIGITS_PER_PASS,
+    deferred: bool = False,
+    **wanted: Percentile,
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles of finite numbers, for each group that has any.
 
     `frame` is read more than once, so materialize it first if it is costly to compute. Where the
     values of a group are known to lie very close together, more `first_digits` save a pass.
+    With `deferred`, nothing runs or is stored now; all passes become part of the returned plan.
     """
     columns = list(dict.fromkeys(percentile.column for percentile in wanted.values()))
     fractions = sorted({percentile.fraction for percentile in wanted.values()})
     stacked = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns)))
     values = frame.select(*by, stacked.alias("_column", "_value")).where(F.isnotnull("_value"))
-    found = _values_at(values, [*by, "_column"], fractions, first_digits)
+    found = _values_at(values, [*by, "_column"], fractions, first_digits, deferred)
     measures = {
         name: _interpolated(columns.index(column), fraction)
         for name, (column, fraction) in wanted.items()
@@ -67,17 +74,24 @@ def percentiles(
 
 
 def _values_at(
-    values: DataFrame, series: Sequence[str], fractions: Collection[float], first_digits: int
+    values: DataFrame,
+    series: Sequence[str],
+    fractions: Collection[float],
+    first_digits: int,
+    deferred: bool,
 ) -> DataFrame:
     """The distinct values next to the wanted positions, each as a cell of its own."""
     candidates = values.withColumns({"_offset": F.lit(0), "_size": F.lit(None).cast("long")})
-    for digits in range(first_digits, _DOUBLE_DIGITS, DIGITS_PER_PASS):
+    passes = _BLIND_DIGITS if deferred else range(first_digits, _DOUBLE_DIGITS, DIGITS_PER_PASS)
+    for digits in passes:
         divided = candidates.withColumn("_cell", _leading_digits(F.col("_value"), digits))
-        cells = materialize(_wanted_cells(divided, series, fractions))
+        cells = _wanted_cells(divided, series, fractions)
+        cells = cells if deferred else materialize(cells)
         candidates = lookup(
             divided.drop("_size"), cells, [*series, "_offset", "_cell"], match_nulls=True
         ).select(*series, "_value", F.col("_below").alias("_offset"), "_size")
-        if cells.where((F.col("_rows") > MAX_CELL_ROWS) & F.col("_mixed")).isEmpty():
+        crowded = cells.where((F.col("_rows") > MAX_CELL_ROWS) & F.col("_mixed"))
+        if not deferred and crowded.isEmpty():
             break
     return _wanted_cells(candidates.withColumn("_cell", F.col("_value")), series, fractions)
 

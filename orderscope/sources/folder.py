@@ -4,8 +4,10 @@ Each source may be one file or a directory of files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderscope.frames import Frames, LazyFrames
+from orderscope.sources.files import Folder
 from orderscope.sources.schemas import CSV_RECORDS, ORDER_UPDATES, TABLES
 
 MICRO_BATCH_BYTES = 64 * 2**30
@@ -27,6 +29,19 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> Frames:
     return LazyFrames(TABLES, lambda name: read_source(spark, data_dir, f"raw_{name}"))
 
 
+def declare_raw_tables(spark: SparkSession, data_dir: str) -> Frames:
+    """Like `read_raw_tables`, but a table that is missing fails only the queries that read it."""
+
+    def declare(name: str) -> DataFrame:
+        if Folder(spark, data_dir).names(f"raw_{name}.parquet"):
+            return read_source(spark, data_dir, f"raw_{name}")
+        missing = F.raise_error(f"There is no raw_{name}.parquet in {data_dir}")
+        columns = (missing.cast(field.dataType).alias(field.name) for field in TABLES[name].schema)
+        return spark.range(1, numPartitions=1).where(missing.isNull()).select(*columns)
+
+    return LazyFrames(TABLES, declare)
+
+
 def stream_source(
     spark: SparkSession, data_dir: str, source: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
