@@ -26,7 +26,7 @@ from orderscope.operators.distributions import describe
 from orderscope.operators.joins import require_unique
 from orderscope.operators.profiling import fanout_profile, value_counts
 from orderscope.operators.ranks import with_average_rank
-from orderscope.operators.reshape import union_all, union_labelled
+from orderscope.operators.reshape import constant_rows, side_by_side, union_labelled
 from orderscope.sources.scratch import materialize
 
 
@@ -102,23 +102,22 @@ HYPOTHESES = {
 def hypothesis_report(market: Marketplace, alpha: float = ALPHA) -> DataFrame:
     """Test all `HYPOTHESES` as one family, with Holm's correction at level `alpha`.
 
-    The samples of independent orders have different columns, so they are stacked into one stored
-    table and ranked together.
+    The four samples are stacked as rows of test, x and y, so one ranking serves them all.
     """
-    independent = {name: test for name, test in HYPOTHESES.items() if not test.clustered_by_order}
-
-    def run(name: str) -> DataFrame:
-        if name in HYPOTHESES:
-            return HYPOTHESES[name].test(market).withColumn("pair", F.lit(name))
-        stacked = materialize(union_all(test.rows(market) for test in independent.values()))
-        return spearman_tests(stacked, {n: Pair(test.x, test.y) for n, test in independent.items()})
-
-    jobs = ["independent", *(name for name in HYPOTHESES if name not in independent)]
-    labels = {name: test.label for name, test in HYPOTHESES.items()}
-    tests = union_all(concurrently(market.spark, jobs, run).values()).select(
-        F.col("pair").alias("test_id"), F.col("pair").alias("hypothesis"), "n", "rho", "p_value"
-    )
-    return with_holm_correction(tests.replace(labels, subset="hypothesis"), alpha)
+
+    def sample(test: Hypothesis) -> DataFrame:
+        cluster = F.col("order_id") if test.clustered_by_order else F.lit(None).cast("string")
+        values = (F.col(name).cast("double") for name in (test.x, test.y))
+        return test.rows(market, "order_id").select(*values, cluster).toDF("x", "y", "cluster")
+
+    samples = {name: sample(test) for name, test in HYPOTHESES.items()}
+    stacked = materialize(union_labelled(samples, "test_id"))
+    tests = clustered_spearman_test(stacked, "x", "y", "cluster", by=["test_id"])
+    # A test whose sample is empty is still listed.
+    labels = ({"test_id": name, "hypothesis": HYPOTHESES[name].label, "n": 0} for name in samples)
+    results = tests.select("test_id", "n", "rho", "p_value")
+    family = side_by_side(constant_rows(market.spark, labels), results, by=["test_id"])
+    return with_holm_correction(family, alpha)
 
 
 def sample_summary(market: Marketplace) -> DataFrame:

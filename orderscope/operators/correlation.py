@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.student_t import critical_value, two_sided_p_value
-from orderscope.operators.joins import hot_keys, salted_lookup
-from orderscope.operators.ranks import centered_rank, running_totals
+from orderscope.operators.joins import counted_hot_keys, salted_lookup
+from orderscope.operators.ranks import centered_rank, running_totals, stored_slices
 from orderscope.operators.reshape import aggregate, aggregate_to_rows, rows_of
-from orderscope.sources.scratch import materialize_by
+from orderscope.sources.scratch import materialize
 
 ALPHA = 0.05
 CONFIDENCE = 0.95
@@ -42,52 +42,53 @@ def _rank_name(column: str, pair: str) -> str:
     return f"_rank_of_{column}_in_{pair}"
 
 
-def _with_ranks(frame: DataFrame, pairs: Mapping[str, Pair], by: Sequence[str]) -> DataFrame:
-    """Add each column's centered average rank within each pair that it belongs to.
+def _with_ranks(
+    frame: DataFrame, pairs: Mapping[str, Pair], by: Sequence[str], *kept: str
+) -> DataFrame:
+    """Per row: the `by` and `kept` columns, and each column's centered rank in each of its pairs.
 
     Pairs cover different rows, so a column has different ranks in each. Rather than copying the
     rows once per pair, each distinct value gets one count per pair, and all are ranked in one sort.
+    The columns are stacked for that. One join gives every stacked value its ranks, and they return
+    to their row by its number, so the plan is the same for any number of columns.
     """
     partners: dict[str, list[str]] = defaultdict(list)
     for name, pair in pairs.items():
         for column in dict.fromkeys((pair.x, pair.y)):
             partners[column].append(name)
     slots = [f"_ties_{index}" for index in range(max(map(len, partners.values())))]
-    rows = frame.withColumns({column: F.col(column).cast("double") for column in partners})
 
     def entry(index: int, column: str) -> dict:
         covered = (pairs[name].covers_row() for name in partners[column])
         flags = dict(zip_longest(slots, covered, fillvalue=False))
-        return {"_column": index, "_value": F.col(column), **flags}
-
-    stacked = rows.select(*by, rows_of(entry(*numbered) for numbered in enumerate(partners)))
-    series = [*by, "_column"]
-    counts = aggregate(
-        stacked.dropna(subset=["_value"]),
-        *series,
-        "_value",
-        **{slot: F.count_if(slot) for slot in slots},
-    )
+        return {"_column": index, "_value": F.col(column).cast("double"), **flags}
+
+    row, series = ["_row", *by, *kept], [*by, "_column"]
+    numbered = frame.withColumn("_row", F.monotonically_increasing_id())
+    entries = rows_of(entry(index, column) for index, column in enumerate(partners))
+    stacked = numbered.select(*row, entries).dropna(subset=["_value"])
+    ties = {slot: F.count_if(slot) for slot in slots}
+    counts = aggregate(stacked, *series, "_value", _rows=F.count("*"), **ties)
+    counts = stored_slices(counts, *series, "_value")
+    centered = (centered_rank(slot).alias(f"{slot}_rank") for slot in slots)
     totals = running_totals(counts, ["_value"], slots, series)
-    centered = (centered_rank(slot).alias(slot) for slot in slots)
-    # Stored by column, so that Spark sees how few ranks a column of few values has.
-    ranks = materialize_by(totals.select(*series, "_value", *centered), "_column", len(partners))
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    for stored, (column, names) in zip(ranks, partners.items()):
-        own = stored.select(
-            *by,
-            F.col("_value").alias(column),
-            *(F.col(slot).alias(_rank_name(column, name)) for slot, name in zip(slots, names)),
+    # Stored, so that Spark sees when there are few enough values to broadcast their ranks.
+    ranks = materialize(totals.select(*series, "_value", *centered))
+    tied = counted_hot_keys(counts, "_value", "_rows")
+    ranked = salted_lookup(stacked, ranks, "_value", spread_by="_row", hot=tied, within=series)
+    returned = {
+        _rank_name(column, name): F.max(
+            F.when((F.col("_column") == index) & F.col(slot), F.col(f"{slot}_rank"))
         )
-        tied = hot_keys(frame, column)
-        rows = salted_lookup(rows, own, column, "left", spread_by="_row", hot=tied, within=by)
-    return rows
+        for index, (column, names) in enumerate(partners.items())
+        for slot, name in zip(slots, names)
+    }
+    return aggregate(ranked, *row, **returned)
 
 
 def _ranks(name: str, pair: Pair) -> tuple[Column, Column]:
-    """The two ranks that `_with_ranks` added for a pair; null in the rows it does not cover."""
-    x, y = (F.when(pair.covers_row(), F.col(_rank_name(side, name))) for side in (pair.x, pair.y))
-    return x, y
+    """The two ranks that `_with_ranks` gives for a pair; null in the rows it does not cover."""
+    return F.col(_rank_name(pair.x, name)), F.col(_rank_name(pair.y, name))
 
 
 def _rho(xy: Column, xx: Column, yy: Column) -> Column:
@@ -147,7 +148,12 @@ def spearman_tests(
 
 
 def clustered_spearman_test(
-    frame: DataFrame, x: str, y: str, cluster: str, confidence: float = CONFIDENCE
+    frame: DataFrame,
+    x: str,
+    y: str,
+    cluster: str,
+    confidence: float = CONFIDENCE,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Spearman's test for rows that depend on each other within a cluster.
 
@@ -155,6 +161,9 @@ def clustered_spearman_test(
     slope's cluster-robust standard error, with the usual small-sample correction and one degree of
     freedom less than there are clusters. A single cluster gives rho but nothing about its
     uncertainty. The job fails if the fitted slope is not rho.
+
+    Each `by` group is tested on its own. One that names no cluster at all has independent rows, and
+    gets the p-value of `spearman_test`.
     """
     pair = Pair(x, y)
     rank_x, rank_y = _ranks("tested", pair)
@@ -166,7 +175,8 @@ def clustered_spearman_test(
         "yy": rank_y * rank_y,
     }
     per_cluster = aggregate(
-        _with_ranks(frame.where(pair.covers_row()), {"tested": pair}, ()),
+        _with_ranks(frame.where(pair.covers_row()), {"tested": pair}, by, cluster),
+        *by,
         F.col(cluster).alias("cluster"),
         n=F.count("*"),
         **{name: F.sum(product) for name, product in products.items()},
@@ -175,8 +185,10 @@ def clustered_spearman_test(
     sum_x, sum_y, xx, xy, yy = map(F.col, products)
     sums = aggregate(
         per_cluster,
+        *by,
         n=F.zeroifnull(F.sum(n)),
         clusters=F.count("*"),
+        is_clustered=F.count("cluster") > 0,
         **{name: F.sum(name) for name in products},
         xy_xy=F.sum(xy * xy),
         xy_xx=F.sum(xy * xx),
@@ -190,19 +202,27 @@ def clustered_spearman_test(
     error = F.sqrt(F.try_divide(correction * F.greatest(scores, F.lit(0.0)), xx * yy))
     misfit = F.abs(slope * F.sqrt(F.try_divide(xx, yy)) - rho) > _SLOPE_TOLERANCE
     checked_error = F.when(misfit, F.raise_error("The fitted slope differs from Spearman's rho"))
-    estimable = rho.isNotNull() & (clusters > 1)
-    fitted = sums.select(n, clusters, rho, checked_error.when(estimable, error).alias("std_error"))
+    estimable, is_clustered = rho.isNotNull() & (clusters > 1), F.col("is_clustered")
+    plain_error = F.sqrt(F.try_divide((1 - rho) * (1 + rho), n - 2))
+    fitted = sums.select(
+        *by,
+        n,
+        clusters,
+        rho,
+        checked_error.when(estimable, error).when(~is_clustered, plain_error).alias("std_error"),
+        F.when(is_clustered, clusters - 1).otherwise(n - 2).alias("degrees"),
+    )
 
-    std_error = F.col("std_error")
-    margin = std_error * critical_value(confidence, clusters - 1)
-    tails = two_sided_p_value(F.try_divide(rho, std_error), clusters - 1)
+    std_error, degrees = F.col("std_error"), F.col("degrees")
+    margin = std_error * critical_value(confidence, degrees)
+    tails = two_sided_p_value(F.try_divide(rho, std_error), degrees)
     return fitted.withColumns(
         {
             "ci_low": rho - margin,
             "ci_high": rho + margin,
             "p_value": F.when(std_error == 0, 0.0).otherwise(tails),
         }
-    )
+    ).drop("degrees")
 
 
 def with_holm_correction(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:

@@ -10,10 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderscope.operators.joins import hot_keys, lookup, salted_lookup
+from orderscope.operators.joins import counted_hot_keys, lookup, salted_lookup
 from orderscope.operators.reshape import aggregate
 from orderscope.sources.scratch import materialize
 
+SLICE = "_slice"
+
+
+def stored_slices(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows with the number of their `SLICE`, which rises with the order."""
+    # Spark samples the slice limits anew on each run, so the cut is stored before it is used twice.
+    return materialize(frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
 
 def running_totals(
     frame: DataFrame,
@@ -23,23 +31,23 @@ def running_totals(
 ) -> DataFrame:
     """Add `<weight>_before`, the sum over earlier rows of the group, and `<weight>_total`.
 
-    `order` must tell all rows of a group apart, which also keeps the slices even.
+    `order` must tell all rows of a group apart, which also keeps the slices even. A caller that
+    has `stored_slices` by the group and that order passes those.
     """
-    # Spark samples the slice limits anew on each run, so the cut is stored before it is used twice.
-    sliced = materialize(
-        frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    slices = Window.partitionBy(*by).orderBy("_slice")
+    sliced = frame if SLICE in frame.columns else stored_slices(frame, *by, *order)
+    if len(sliced.inputFiles()) == 1:
+        return _totals_within_one_slice(sliced.drop(SLICE), order, weights, by)
+    slices = Window.partitionBy(*by).orderBy(SLICE)
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = aggregate(sliced, *by, "_slice", **{name: F.sum(name) for name in weights}).select(
+    offsets = aggregate(sliced, *by, SLICE, **{name: F.sum(name) for name in weights}).select(
         *by,
-        "_slice",
+        SLICE,
         *(F.sum(name).over(earlier_slices).alias(f"{name}_before") for name in weights),
         *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in weights),
     )
     so_far = (
-        Window.partitionBy(*by, "_slice")
+        Window.partitionBy(*by, SLICE)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -47,10 +55,22 @@ def running_totals(
         f"{name}_before": F.zeroifnull(f"{name}_before") + F.sum(name).over(so_far) - F.col(name)
         for name in weights
     }
-    placed = lookup(sliced, offsets, [*by, "_slice"], "left", match_nulls=True)
+    placed = lookup(sliced, offsets, [*by, SLICE], "left", match_nulls=True)
     # Hashing the slice numbers would give some tasks several slices and others none.
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartitionById(tasks, "_slice").withColumns(before).drop("_slice")
+    return placed.repartitionById(tasks, SLICE).withColumns(before).drop(SLICE)
+
+
+def _totals_within_one_slice(
+    frame: DataFrame, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Spark found so few rows that it made one slice, as for the distinct values of a score."""
+    group = Window.partitionBy(*by).orderBy(*order)
+    spans = {"before": -1, "total": Window.unboundedFollowing}
+    windows = {end: group.rowsBetween(Window.unboundedPreceding, spans[end]) for end in spans}
+    return frame.withColumns(
+        {f"{w}_{end}": F.zeroifnull(F.sum(w).over(windows[end])) for end in spans for w in weights}
+    )
 
 
 def with_position(
@@ -64,16 +84,22 @@ def with_position(
 
 def with_dense_rank(frame: DataFrame, column: str, rank: str) -> DataFrame:
     """Rank the rows from 1 for the highest value; equal values share a rank and nulls get none."""
-    values = frame.select(column).dropna().distinct()
-    return _with_ranks(frame, with_position(values, [F.desc(column)], rank), column)
+    counts = stored_slices(_ties(frame, column).withColumn("_one", F.lit(1)), F.desc(column))
+    totals = running_totals(counts, [F.desc(column)], ["_one"])
+    ranks = totals.select(column, (F.col("_one_before") + 1).alias(rank))
+    return _with_ranks(frame, ranks, counts, column)
+
+
+def _ties(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    return aggregate(frame.dropna(subset=[column]), *by, column, ties=F.count("*"))
 
 
 def _with_ranks(
-    stored: DataFrame, ranks: DataFrame, column: str, by: Sequence[str] = ()
+    stored: DataFrame, ranks: DataFrame, counts: DataFrame, column: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Give each row the ranks of its value, spreading the rows of values that very many share."""
     rows = stored.withColumn("_row", F.monotonically_increasing_id())
-    tied = hot_keys(stored, column)
+    tied = counted_hot_keys(counts, column, "ties")
     ranked = salted_lookup(rows, ranks, column, "left", spread_by="_row", hot=tied, within=by)
     return ranked.drop("_row")
 
@@ -89,7 +115,7 @@ def with_average_rank(frame: DataFrame, column: str, by: Sequence[str] = ()) ->
     Standardized ranks have mean 0 and population deviation 1; they are null in a constant group.
     Only distinct values are ranked, so a very common value costs nothing. `frame` is read twice.
     """
-    counts = aggregate(frame.dropna(subset=[column]), *by, column, ties=F.count("*"))
+    counts = stored_slices(_ties(frame, column, by), *by, column)
     totals = running_totals(
         counts.withColumn("cubes", F.pow("ties", 3)), [column], ["ties", "cubes"], by
     )
@@ -101,4 +127,4 @@ def with_average_rank(frame: DataFrame, column: str, by: Sequence[str] = ()) ->
         (centered_rank("ties") + (size + 1) / 2).alias("average_rank"),
         F.when(F.col("ties") < size, centered_rank("ties") / deviation).alias("standardized_rank"),
     )
-    return _with_ranks(frame, ranks, column, by)
+    return _with_ranks(frame, ranks, counts, column, by)

@@ -201,13 +201,39 @@ def test_the_scorecard_salts_bulk_orders(spark, rough_dir, monkeypatch, writes):
     assert_same_rows(result.collect(), run_sql(definition("seller_scorecard"), rough_dir)[1])
 
 
+def stacked_ranks(frame: DataFrame, monkeypatch) -> DataFrame:
+    """The stacked values of a correlation just after they have met their ranks."""
+    joined = []
+
+    def recording(*arguments, **options):
+        joined.append(joins.salted_lookup(*arguments, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(correlation, "salted_lookup", recording)
+    correlation.spearman_test(frame, "id", "key")
+    (only_join,) = joined
+    return only_join
+
+
+def test_more_columns_add_no_join_to_a_correlation_matrix(spark, writes):
+    table = materialize(spark.range(50).selectExpr(*(f"id % {n} AS c{n}" for n in range(2, 9))))
+
+    def joins_and_writes(columns) -> tuple[int, int]:
+        writes.clear()
+        plan = plan_of(correlation.spearman_matrix(table, columns))
+        return (plan + "".join(step.plan for step in writes)).count("Join "), len(writes)
+
+    with settings(spark, NOT_MERGED):
+        assert joins_and_writes(table.columns[:2]) == joins_and_writes(table.columns) == (2, 2)
+
+
 def test_rows_with_a_tied_value_get_their_ranks_in_many_tasks(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5000)
     with settings(spark, {**NOT_MERGED, "spark.sql.adaptive.enabled": "false"}):
         for ranked in (
             with_dense_rank(skewed, "key", "rank"),
             with_average_rank(skewed, "key"),
-            correlation._with_ranks(skewed, {"pair": correlation.Pair("id", "key")}, ()),
+            stacked_ranks(skewed, monkeypatch),
         ):
             assert largest_partition_share(ranked, ranked.columns[-1]) < 0.15
 
@@ -280,9 +306,9 @@ def test_no_step_pairs_all_rows_gathers_a_group_or_runs_python(spark, small_dir,
 @pytest.mark.parametrize(
     "name, most_writes, most_shuffles",
     [
-        ("hypothesis_report", 10, 31),
+        ("hypothesis_report", 7, 25),
         ("distance_summary", 5, 13),
-        ("spearman_matrix", 3, 8),
+        ("spearman_matrix", 3, 7),
         ("dashboard_order_sellers", 3, 10),
         ("dashboard_order_geography", 3, 10),
     ],
