@@ -2,12 +2,16 @@
 
 The marts share one store with the merged orders, so both move on in a single step. The store's
 `mart_changes` lists each mart and order affected by the latest run that merged anything.
+
+The store also has, by key bucket, every table that mart rows are rebuilt from, and an index from
+buyers to their orders. An update therefore opens only its own buckets of each, whatever their size.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.frames import Frames, concurrently
+from orderscope.facts import PARTIES
+from orderscope.frames import concurrently
 from orderscope.functions import rules
 from orderscope.functions.conditions import is_true
 from orderscope.marketplace import DETAILS, Marketplace
@@ -29,30 +33,57 @@ AFFECTED_MARTS = {
     "dashboard_installment_orders": ("order_id",),
 }
 
+# The tables that those marts draw on, each by the key through which an order reaches it.
+SOURCES = {
+    table.name: table
+    for table in (
+        KeyedTable("customers", ("customer_id",)),
+        KeyedTable("order_items", ("order_id",)),
+        KeyedTable("payments", ("order_id",)),
+        KeyedTable("reviews", ("order_id",)),
+        KeyedTable("sellers", ("seller_id",)),
+        KeyedTable("geolocation", ("geolocation_zip_code_prefix",)),
+    )
+}
+
+_BUYER = "customer_unique_id"
+# An entry says where the order's mart row lies, and enough to count the buyer's history without it.
+BUYER_INDEX = KeyedTable("buyer_orders", (_BUYER, "order_id"), "order_month", bucketed_by=(_BUYER,))
+_ENTRY = (*BUYER_INDEX.key, "order_month", "is_delivered")
+_HISTORY = ("customer_delivered_orders", "is_repeat_customer")
+
 _DATED_MARTS = ("dashboard_orders", "dashboard_installment_orders")
 _RELATIVE_TOLERANCE = 1e-9
 
 
 def store_marts(market: Marketplace, store: Store) -> Snapshot:
-    """Start the stored orders and marts afresh. The locations are kept for later updates."""
+    """Start the stored orders and marts afresh, with all that later updates have to look up."""
     draft, marts = store.draft(), all_marts(market)
     orders = market.tables["orders"]
-    replace_orders(draft, orders)
-    draft.replace("geolocation", market.tables["geolocation"])
     months = orders.select(rules.purchase_month().alias("order_month"))
-    concurrently(store.spark, MARTS, lambda name: _table(name).replace(draft, marts[name], months))
+
+    def write(name: str) -> None:
+        if name == "orders":
+            replace_orders(draft, orders)
+        elif name in SOURCES:
+            SOURCES[name].replace(draft, market.tables[name])
+        else:
+            _table(name).replace(draft, marts[name], months)
+
+    concurrently(store.spark, [*MARTS, "orders", *SOURCES], write)
+    BUYER_INDEX.replace(draft, draft["dashboard_orders"].select(*_ENTRY))
     return draft.commit()
 
 
-def propagate_updates(updates: DataFrame, tables: Frames, store: Store) -> Snapshot:
+def propagate_updates(updates: DataFrame, store: Store) -> Snapshot:
     """Merge the updates, rebuild the mart rows of just the orders affected, and expose the marts.
 
-    `tables` are the ones that the marts were built from. Repeating a run changes nothing.
+    Repeating a run changes nothing.
     """
     draft = store.draft()
-    orders = apply_updates(draft, updates, tables["customers"])
+    orders = apply_updates(draft, updates, SOURCES["customers"].rows_for(draft, updates))
     if "mart_changes" not in draft or not orders.isEmpty():
-        rebuilt = all_marts(_market_of(draft, orders, tables))
+        rebuilt = all_marts(_market_of(draft, orders))
         changes = concurrently(
             store.spark, AFFECTED_MARTS, lambda name: _revise(draft, name, orders, rebuilt[name])
         )
@@ -66,28 +97,27 @@ def _table(mart: str) -> KeyedTable:
     return KeyedTable(mart, ("order_id",), "order_month" if mart in _DATED_MARTS else None)
 
 
-def _market_of(draft: Draft, orders: DataFrame, tables: Frames) -> Marketplace:
+def _market_of(draft: Draft, orders: DataFrame) -> Marketplace:
     """A marketplace of just these orders and the rows that belong to them."""
-    links = {"customers": "customer_id"} | dict.fromkeys(
-        ("order_items", "payments", "reviews"), "order_id"
-    )
-    own = {
-        name: filter_by_keys(tables[name], orders.select(key), "left_semi")
-        for name, key in links.items()
-    }
-    stored = concurrently(orders.sparkSession, own, lambda name: materialize(own[name]))
-    stored |= {"orders": orders, "sellers": tables["sellers"], "geolocation": draft["geolocation"]}
-    market = Marketplace(orders.sparkSession, stored)
+
+    def fetch(name: str, wanted: DataFrame = orders) -> DataFrame:
+        return materialize(SOURCES[name].rows_for(draft, wanted))
+
+    spark = orders.sparkSession
+    own = concurrently(spark, ("customers", "order_items", "payments", "reviews"), fetch)
+    own["sellers"] = fetch("sellers", own["order_items"])
+    homes, shops = (own[f"{party}s"].select(f"{party}_zip_code_prefix") for party in PARTIES)
+    own["geolocation"] = fetch("geolocation", homes.union(shops).toDF(*SOURCES["geolocation"].key))
+    market = Marketplace(spark, {**own, "orders": orders})
     return market.sharing(orders=DETAILS["orders"], shipments=DETAILS["shipments"])
 
 
 def _revise(draft: Draft, mart: str, orders: DataFrame, after: DataFrame) -> DataFrame:
     """Swap in the rows of the orders that really differ in a mart, and return the differences."""
     table = _table(mart)
-    before = materialize(table.rows_for(draft, orders))
+    before, after = materialize(table.rows_for(draft, orders)), materialize(after)
     if mart == "dashboard_orders":
-        before, after = _with_other_orders_of_buyers(draft[mart], before, after)
-    after = materialize(after)
+        before, after = _with_buyer_histories(draft, before, after)
     changes = materialize(_differences(before, after, AFFECTED_MARTS[mart]))
     keys = changes.select("order_id")
     new, old = (filter_by_keys(rows, keys, "left_semi") for rows in (after, before))
@@ -95,15 +125,28 @@ def _revise(draft: Draft, mart: str, orders: DataFrame, after: DataFrame) -> Dat
     return changes
 
 
-def _with_other_orders_of_buyers(
-    mart: DataFrame, before: DataFrame, after: DataFrame
+def _with_buyer_histories(
+    draft: Draft, before: DataFrame, after: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Every order shows its buyer's history, so the buyer's other orders are counted anew too."""
-    buyers = materialize(before.unionByName(after).select("customer_unique_id").distinct())
-    theirs = filter_by_keys(mart, buyers, "left_semi")
-    others = materialize(theirs.join(before, "order_id", "left_anti"))
-    recounted = with_buyer_history(after.unionByName(others).drop("customer_delivered_orders"))
-    return before.unionByName(others), recounted.select(*mart.columns)
+    """Bring the buyer index up to date, and count each affected buyer's history from it.
+
+    Every order shows that history. So a buyer's other orders are fetched and added to both sides,
+    but only if the buyer has gained or lost a delivered order.
+    """
+    old, new = before.select(*_ENTRY), after.select(*_ENTRY)
+    signed = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
+    net = materialize(aggregate(signed, *_ENTRY, sign=F.sum("sign")))
+    added, removed = (net.where(F.col("sign") == sign).drop("sign") for sign in (1, -1))
+    BUYER_INDEX.upsert(draft, added, removed)
+
+    entries = materialize(BUYER_INDEX.rows_for(draft, net))
+    gains = aggregate(net.where("is_delivered"), _BUYER, gain=F.sum("sign"))
+    stale = filter_by_keys(entries, gains.where("gain != 0").select(_BUYER), "left_semi")
+    places = materialize(stale.join(after, "order_id", "left_anti"))
+    others = materialize(_table("dashboard_orders").rows_at(draft, places))
+    histories = with_buyer_history(entries).select("order_id", *_HISTORY)
+    recounted = after.unionByName(others).drop(*_HISTORY).join(histories, "order_id")
+    return before.unionByName(others), materialize(recounted.select(*before.columns))
 
 
 def _differences(before: DataFrame, after: DataFrame, key: tuple[str, ...]) -> DataFrame:

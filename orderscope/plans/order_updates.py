@@ -20,6 +20,7 @@ from orderscope.sources.snapshots import Draft, Snapshot, Store
 _ORDERS = TABLES["orders"]
 _STORED_ORDERS = upserts.KeyedTable("orders", _ORDERS.key, "order_purchase_timestamp")
 _ORDER_VALUES = upserts.KeyedTable("order_values", _ORDERS.key)
+_REJECTED = upserts.KeyedTable("rejected_updates", ("update_id",))
 
 
 def store_orders(orders: DataFrame, store: Store) -> Snapshot:
@@ -62,16 +63,16 @@ def merge_updates(updates: DataFrame, customers: DataFrame, store: Store) -> Sna
     return draft.commit()
 
 
-def apply_updates(draft: Draft, updates: DataFrame, customers: DataFrame) -> DataFrame:
-    """`merge_updates` as a step of a larger publication. Returns the orders that it wrote."""
+def accept_updates(draft: Draft, updates: DataFrame, customers: DataFrame) -> DataFrame:
+    """The valid updates. The others are set aside in the draft's `rejected_updates`, once each."""
     checked = materialize(with_rejection_reason(updates, customers))
+    _REJECTED.upsert(draft, checked.where(F.isnotnull("reason")).dropDuplicates(["update_id"]))
+    return checked.where(F.isnull("reason")).drop("reason")
 
-    rejected = checked.where(F.isnotnull("reason")).dropDuplicates(["update_id"])
-    if "rejected_updates" in draft:
-        rejected = rejected.join(draft["rejected_updates"], "update_id", "left_anti")
-    draft.append("rejected_updates", rejected)
 
-    accepted = checked.where(F.isnull("reason")).select(
+def apply_updates(draft: Draft, updates: DataFrame, customers: DataFrame) -> DataFrame:
+    """`merge_updates` as a step of a larger publication. Returns the orders that it wrote."""
+    accepted = accept_updates(draft, updates, customers).select(
         *_ORDERS.columns,
         F.col("update_id").alias("last_update_id"),
         F.col("changed_at").alias("last_changed_at"),

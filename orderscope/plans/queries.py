@@ -17,6 +17,7 @@ from orderscope.plans import (
     publishing,
     quarantine,
 )
+from orderscope.plans.order_history import record_updates, start_history
 from orderscope.reports import all_reports
 from orderscope.sources.folder import read_raw_tables, read_source
 from orderscope.sources.scratch import scratch_path
@@ -63,6 +64,31 @@ def build_analytics_layer(
     return analytics_layer.build_analytics_layer(raw, _store(spark, output_dir)).table_report(raw)
 
 
+def bucketed_order_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store orders and their child rows in shared buckets; one row of totals per order.
+
+    Once they are stored, the totals need no shuffle.
+    """
+    raw, store = read_raw_tables(spark, data_dir), _store(spark, output_dir)
+    market = Marketplace(spark, analytics_layer.publish_by_order(raw, store))
+    return market.orders("items", "payments", "reviews", "variety").select(
+        "order_id",
+        "order_status",
+        "items_count",
+        "unique_products_count",
+        "sellers_count",
+        "product_value",
+        "freight_value",
+        "payment_records_count",
+        "payment_methods_count",
+        "total_payment_value",
+        "review_records_count",
+        "avg_review_score",
+    )
+
+
 def publish_business_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -131,4 +157,13 @@ def propagate_order_changes(
     if not store.latest():
         mart_updates.store_marts(market, store)
     updates = read_source(spark, data_dir, "order_updates")
-    return mart_updates.propagate_updates(updates, market.tables, store)["mart_changes"]
+    return mart_updates.propagate_updates(updates, store)["mart_changes"]
+
+
+def order_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the updates into the stored history of the orders; one row per order and version."""
+    raw, store = read_raw_tables(spark, data_dir), _store(spark, output_dir)
+    if not store.latest():
+        start_history(raw["orders"], store)
+    updates = read_source(spark, data_dir, "order_updates")
+    return record_updates(updates, raw["customers"], store)["order_history"]

@@ -25,12 +25,14 @@ class KeyedTable:
 
     A row never leaves its bucket, so a change reads only the buckets of its keys and rewrites only
     their months that gain or lose a row. A part is labelled `<month>_<bucket>_<buckets>`. The
-    number of buckets is a power of two and rises with the table.
+    number of buckets is a power of two and rises with the table. A secondary index is looked up by
+    some of its key columns only, and is `bucketed_by` those.
     """
 
     name: str
     key: tuple[str, ...]
     dated_by: str | None = None
+    bucketed_by: tuple[str, ...] = ()
 
     def replace(self, draft: Draft, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Make `rows` the whole table. They are read twice, unless `sized_like` stands in once."""
@@ -39,11 +41,16 @@ class KeyedTable:
 
     def rows_for(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in `wanted`, which is read twice and should be stored."""
-        keys = wanted.select(*self.key)
+        keys = wanted.select(*(self.bucketed_by or self.key))
         buckets = _few_values(keys, self._bucket(self._buckets(snapshot)))
         parts = {part for part in snapshot.parts(self.name) if int(part.split("_")[1]) in buckets}
         return filter_by_keys(snapshot.read_parts(self.name, parts), keys, "left_semi")
 
+    def rows_at(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """`rows_for` keys whose date is known too, which spares their buckets' other months."""
+        rows = snapshot.read_parts(self.name, _few_values(wanted, self.part(snapshot)))
+        return filter_by_keys(rows, wanted.select(*self.key), "left_semi")
+
     def upsert(self, draft: Draft, rows: DataFrame, outdated: DataFrame | None = None) -> set[str]:
         """Put stored `rows` in place of those with their keys; return the parts that changed.
 
@@ -77,7 +84,7 @@ class KeyedTable:
         return 2 ** max(math.ceil(math.log2(largest / ROWS_PER_PART)), 0)
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(buckets))
+        return F.pmod(F.xxhash64(*(self.bucketed_by or self.key)), F.lit(buckets))
 
     def _month(self) -> Column:
         month = month_of(self.dated_by) if self.dated_by else F.lit(None)

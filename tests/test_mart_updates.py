@@ -1,5 +1,6 @@
 """Marts that are kept current equal marts that are built anew."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -7,14 +8,14 @@ import pytest
 from orderscope import Marketplace
 from orderscope.definitions import definition
 from orderscope.marts import MARTS
-from orderscope.marts.queries import dashboard_sql_slice
 from orderscope.plans.mart_updates import propagate_updates, store_marts
 from orderscope.plans.queries import propagate_order_changes
+from orderscope.sources import upserts
 from orderscope.sources.folder import read_source
-from orderscope.sources.schemas import TABLES
 from orderscope.sources.snapshots import Draft
+from tests.builders import customer, geocode, item, order, payment, product, review, seller, update
 from tests.rough_data import rough_tables
-from tests.support import assert_same_rows, rows, run_sql, write_sources
+from tests.support import assert_same_rows, rows, run_sql, source_frame, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -67,17 +68,51 @@ def test_updates_may_come_in_any_order_and_after_a_stop(
     market = Marketplace.from_folder(spark, rough_dir).sharing()
     updates = read_source(spark, rough_dir, "order_updates")
     store_marts(market, store)
-    halfway = propagate_updates(updates.where("changed_at >= '2023-12-25'"), market.tables, store)
+    halfway = propagate_updates(updates.where("changed_at >= '2023-12-25'"), store)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(Draft, "commit", crash)
-        propagate_updates(updates, market.tables, store)
+        propagate_updates(updates, store)
     assert store.read().layout == halfway.layout
-    propagate_updates(updates, market.tables, store)
+    final = propagate_updates(updates, store)
     assert_views_match(spark, merged_dir)
+    index = final["buyer_orders"]
+    assert rows(index) == rows(final["dashboard_orders"], *index.columns)
 
 
-def test_the_sql_slice_leaves_every_table_and_mart_exposed(spark, small_dir):
-    session = spark.newSession()
-    dashboard_sql_slice(session, small_dir)
-    for view in (*MARTS, *(f"analytics_{table}" for table in TABLES)):
-        assert session.table(view).columns
+def test_one_update_opens_only_its_own_buckets_of_every_table(
+    spark, store, tmp_path, monkeypatch, writes
+):
+    names = list(map(str, range(120)))
+    # Orders 0 and 60 have one buyer, and so on. Seller and customer of an order share a prefix.
+    tables = {
+        "orders": [order(name, bought=f"2023-0{1 + int(name) // 60}-05") for name in names],
+        "customers": [customer(name, str(int(name) % 60), name) for name in names],
+        "order_items": [item(name, seller_id=name) for name in names],
+        "payments": list(map(payment, names)),
+        "reviews": [review(name, 5) for name in names],
+        "sellers": [seller(name, name) for name in names],
+        "geolocation": [geocode(name, -10.0, -50.0) for name in names],
+        "products": [product("p")],
+    }
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", 15)
+    market = Marketplace.from_folder(spark, write_sources(tmp_path / "before", tables)).sharing()
+    stored = store_marts(market, store)
+
+    writes.clear()
+    canceled = order("0", status="canceled", bought="2023-01-05")
+    updates = source_frame(spark, "order_updates", [update(1, "2024-01-01", canceled)])
+    changes = propagate_updates(updates, store)["mart_changes"]
+    assert rows(changes, "mart", "order_id", "change") == [
+        ("dashboard_installment_orders", "0", "deleted"),
+        ("dashboard_orders", "0", "updated"),
+        ("dashboard_orders", "60", "updated"),
+    ]
+    merged = tables | {"orders": [canceled, *tables["orders"][1:]]}
+    assert_views_match(spark, write_sources(tmp_path / "after", merged))
+
+    read = " ".join(file for step in writes for file in step.inputs)
+    opened = {name: set(re.findall(rf"/{name}/[^/]+/part=[^_]+_(\d+)", read)) for name in stored}
+    assert "raw_" not in read and all(len(stored.parts(name)) >= 4 for name in stored)
+    assert len(opened.pop("dashboard_orders")) <= 2
+    assert opened.pop("dashboard_payments") == opened.pop("dashboard_order_categories") == set()
+    assert {name: len(buckets) for name, buckets in opened.items()} == dict.fromkeys(opened, 1)
