@@ -14,6 +14,7 @@ from orderscope.functions.times import (
 # Values of order_status and payment_type that the definitions depend on.
 DELIVERED = "delivered"
 CANCELED = "canceled"
+UNAVAILABLE = "unavailable"
 CREDIT_CARD = "credit_card"
 
 # Report labels, in the order in which they are shown.
@@ -35,6 +36,11 @@ def is_canceled() -> Column:
     return F.col("order_status") == CANCELED
 
 
+def is_abandoned() -> Column:
+    """Nobody is working on the order any more, and it will not arrive."""
+    return F.col("order_status").isin(CANCELED, UNAVAILABLE)
+
+
 def purchase_month() -> Column:
     """Orders belong to the month of their purchase, also in delivery and review reports."""
     return month_of("order_purchase_timestamp")

@@ -11,6 +11,7 @@ from orderscope.reports import (
     delivery,
     estimates,
     geography,
+    operations,
     payments,
     products,
     reviews,
@@ -190,3 +191,13 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers, products and sellers per month."""
     return estimates.approx_monthly_reach(Marketplace.from_folder(spark, data_dir))
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and the value that were waiting in each fulfillment stage, day by day."""
+    return operations.daily_order_backlog(Marketplace.from_folder(spark, data_dir))
+
+
+def seller_handover_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each seller of a delivered order met their deadline, and whether it mattered."""
+    return operations.seller_handover_deadlines(Marketplace.from_folder(spark, data_dir))

@@ -15,8 +15,9 @@ from orderscope.validation.evidence import Evidence
 from orderscope.validation.excerpt_checks import excerpt_checks
 from orderscope.validation.known_issues import known_data_issues
 from orderscope.validation.mart_checks import mart_checks
+from orderscope.validation.sales_checks import seller_checks
 from orderscope.validation.suites import REPORT_SUITES
-from tests.builders import order, payment
+from tests.builders import item, order, payment
 from tests.support import rows
 
 
@@ -205,3 +206,13 @@ def test_a_known_issue_must_match_exactly(market_of, recorded, status):
     assert statuses["credit_card_nonpositive_installments"] == status
     assert statuses["carrier_before_approval"] == "PASS"
     assert statuses["missing_approval_timestamp"] == "FAIL"
+
+
+def test_sellers_without_any_gmv_are_ranked_but_have_no_shares(market_of):
+    market = market_of(orders=[order("a")], order_items=[item("a", price=0)])
+    failed = run_checks(seller_checks(Evidence.computed_from(market))).where("status = 'FAIL'")
+    assert rows(failed, "check_name", "actual_value") == [
+        ("seller_concentration_share_above_100", 1),
+        ("seller_concentration_shares_not_monotonic", 1),
+        ("seller_gmv_shares_sum_to_100", None),
+    ]
