@@ -104,7 +104,7 @@ def _paired_block(ids: np.ndarray, vectors: np.ndarray, labels: pa.Array, found:
 def _scored(
     anchors: Block, block: Block, same_label: bool
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each anchor's row, with the ids and scores of the candidates of its label or of the others."""
+    """Each anchor's row, with the ids and scores of the candidates of its label or the others."""
     names, numbers = np.unique(block["labels"], return_inverse=True)
     place = np.searchsorted(names, anchors["labels"]).clip(max=len(names) - 1)
     own = np.where(names[place] == anchors["labels"], place, -1)

@@ -2,7 +2,8 @@
 
 A word's script rules out the languages that were never seen to use it. The others get a score from
 the word's character n-grams, and Viterbi decoding with a penalty per switch turns the scores into
-spans. A document's language is the one that its spans give the most letters.
+spans. A document's language is the one that its spans give the most letters. Words end at white
+space and where the script changes; in scripts written without spaces, every few letters make one.
 
 - A text that is null or has no letter is `und`, with score 0 and no spans. So is every text if no
   language was learned.
@@ -12,14 +13,14 @@ spans. A document's language is the one that its spans give the most letters.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderscope.llm.arrays import offsets_of, owners_of, sums_of
+from orderscope.llm.arrays import offsets_of, opens_run, owners_of, ranges, run_offsets, sums_of
 from orderscope.llm.columns import carrying, restoring
 from orderscope.llm.sampling import sample_per_label
 from orderscope.llm.viterbi import best_spans
@@ -28,6 +29,7 @@ from orderscope.llm.workers import costly_udf, prefer_small_batches
 
 UNDETERMINED = "und"
 TRAINING_TEXTS = 2000
+TRAINING_BYTES = 32 * 2**20
 SWITCH_PENALTY = 12.0
 
 # The Unicode blocks of the most used scripts. All other letters count as one further script.
@@ -57,8 +59,13 @@ SCRIPT_RANGES = {
     "Kana": [(0x3040, 0x30FF)],
     "Han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0x20000, 0x2FA1F)],
 }
+UNSPACED_SCRIPTS = ("Thai", "Lao", "Myanmar", "Khmer", "Kana", "Han")
 
 _SCRIPTS = len(SCRIPT_RANGES) + 1
+_UNSPACED_BITS = sum(2 << list(SCRIPT_RANGES).index(script) for script in UNSPACED_SCRIPTS)
+_UNSPACED_WORD_LETTERS = 4
+# In UTF-8, every character beyond the first Latin blocks starts with at least this byte.
+_FIRST_OTHER_SCRIPT_BYTE = 0xCD
 _LEAST_SCRIPT_SHARE = 0.01
 _LONGEST_NGRAM = 4
 _FEATURE_BITS = 17
@@ -77,9 +84,11 @@ class LanguageModel:
     scripts: np.ndarray
 
 
-def fit_languages(docs: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Learn from `text` and `lang`, using at most `training_texts` whole texts per language."""
-    samples = sample_per_label(docs, "lang", "text", training_texts).groupBy("lang")
+def fit_languages(
+    docs: DataFrame, training_texts: int = TRAINING_TEXTS, training_bytes: int = TRAINING_BYTES
+) -> LanguageModel:
+    """Learn from `text` and `lang`. A language gets whole texts until it reaches either bound."""
+    samples = sample_per_label(docs, "lang", "text", training_texts, training_bytes).groupBy("lang")
     profiles = samples.applyInArrow(_learn, "lang string, weights binary, scripts int")
     learned = sorted(row for row in profiles.collect() if row.scripts)
     weights = np.array([np.frombuffer(row.weights, np.int16) for row in learned]).T.copy()
@@ -104,7 +113,7 @@ def identify_languages(
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         script_bits = _script_bits()
         for texts in batches:
-            parts = (Words.of(texts[rows]) for rows in slices_of(texts, slice_bytes))
+            parts = (_words(texts[rows], script_bits) for rows in slices_of(texts, slice_bytes))
             yield pa.concat_arrays([_identify(part, model, penalty, script_bits) for part in parts])
 
     if model.languages:
@@ -165,12 +174,31 @@ def _script_bits() -> np.ndarray:
     return bits
 
 
+def _words(texts: pa.Array, script_bits: np.ndarray) -> Words:
+    """The words between white space, cut further at script changes and within unspaced scripts."""
+    words = Words.of(texts)
+    if words.data.max() < _FIRST_OTHER_SCRIPT_BYTE:
+        return words
+    # Each byte that is not UTF-8 becomes a surrogate, so that positions stay true.
+    decoded = words.data.tobytes().decode(errors="surrogateescape")
+    codes = np.frombuffer(decoded.encode("utf-32-le", "surrogatepass"), "<i4")
+    sizes = np.where(codes >> 8 == 0xDC, 1, 1 + np.digitize(codes, (0x80, 0x800, 0x10000)))
+    is_letter = np.char.isalpha(codes.view("<U1"))
+    places, scripts = offsets_of(sizes)[:-1][is_letter], script_bits[codes[is_letter]]
+    word = np.searchsorted(words.starts, places, side="right")
+    in_run = ranges(0, np.diff(run_offsets(word, scripts)))
+    starts_word = np.where(scripts & _UNSPACED_BITS, in_run % _UNSPACED_WORD_LETTERS, in_run) == 0
+    cuts = places[starts_word & ~opens_run(word)]
+    edges = np.sort(np.concatenate([words.edges, cuts, cuts]))
+    return replace(words, edges=edges, offsets=np.searchsorted(edges, words.text_starts) // 2)
+
+
 def _learn(examples: pa.Table) -> pa.Table:
     """One language's `weights` and `scripts`, from its sample."""
     texts, script_bits = examples["text"], _script_bits()
     ngrams, scripts = np.zeros(2**_FEATURE_BITS), np.zeros(_SCRIPTS)
     for rows in slices_of(texts):
-        vocabulary = _Vocabulary.of(Words.of(texts[rows]), script_bits)
+        vocabulary = _Vocabulary.of(_words(texts[rows], script_bits), script_bits)
         # The root keeps one word that spam repeats from outweighing the rest.
         uses = np.sqrt(np.bincount(vocabulary.entry_of_word))
         per_symbol = np.repeat(uses, np.diff(vocabulary.offsets))

@@ -4,28 +4,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.llm.columns import uniform
-
-MOST_LABELS = 1000
+from orderscope.llm.stored import broadcast_if_small
+from orderscope.operators.joins import lookup
 
 # Rows are first thinned to this many times the limit, which allows for error in their count.
 _MARGIN = 1.5
 
 
-def sample_per_label(rows: DataFrame, label: str, example: str, limit: int) -> DataFrame:
+def sample_per_label(
+    rows: DataFrame, label: str, example: str, limit: int, enough_bytes: int | None = None
+) -> DataFrame:
     """At most `limit` distinct, non-null examples of each non-null label, chosen by their hash.
 
-    Returns the two columns. Copies count once, so a flood of them cannot crowd out the rest.
+    Returns the two columns. Copies count once, so a flood of them cannot crowd out the rest. A
+    label gets no further example once it has `enough_bytes`.
     """
     pairs = rows.select(label, example).dropna()
-    counts = pairs.groupBy(label).agg(F.approx_count_distinct(example)).take(MOST_LABELS + 1)
-    if len(counts) > MOST_LABELS:
-        raise ValueError(f"Column {label} has more than {MOST_LABELS} different labels")
-    if not counts:
-        return pairs
-    rates = F.map_from_arrays(
-        F.lit([value for value, _ in counts]),
-        F.lit([_MARGIN * limit / max(count, 1) for _, count in counts]),
-    )
-    likely = pairs.where(uniform(example) < rates[F.col(label)]).distinct()
-    place = F.row_number().over(Window.partitionBy(label).orderBy(uniform(example)))
-    return likely.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+    rate = _MARGIN * limit / F.greatest(F.approx_count_distinct(example), F.lit(1))
+    rated = lookup(pairs, broadcast_if_small(pairs.groupBy(label).agg(rate.alias("rate"))), label)
+    likely = rated.where(uniform(example) < F.col("rate")).select(label, example).distinct()
+    drawn, size = Window.partitionBy(label).orderBy(uniform(example)), F.octet_length(example)
+    wanted = F.row_number().over(drawn) <= limit
+    if enough_bytes is not None:
+        wanted &= F.sum(size).over(drawn) - size < enough_bytes
+    return likely.withColumn("wanted", wanted).where("wanted").drop("wanted")

@@ -100,7 +100,7 @@ class TokenShards:
         return self._ask(unpack, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens(self, start: int, stop: int) -> DataFrame:
-        """The `token_id` at each `position` of a stretch of the stream, such as a training batch."""
+        """The `token_id` at each `position` of a stretch of the stream, like a training batch."""
         first, end = F.col("first_token"), F.col("first_token") + F.col("tokens")
         overlapping = self._parts.where((first < stop) & (end > start))
         lowest, highest = overlapping.agg(F.min("part"), F.max("part")).first()

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -29,10 +30,10 @@ TRAINING_URLS = 50_000
 TREES = 12
 TREE_DEPTH = 4
 
-# Only so many suffixes of each kind get statistics, and only from so many training URLs.
-_MOST_SUFFIXES = 200
+# The blocked share of a suffix with fewer training URLs would just give their labels away.
 _LEAST_SUFFIX_URLS = 5
 _URLS_PER_TRAINING_TASK = 25_000
+_SUFFIX_TABLE = pa.schema({"suffix": pa.string(), "statistics": pa.list_(pa.float64())})
 
 
 class Rule(NamedTuple):
@@ -89,12 +90,9 @@ def fit_url_model(
     examples = sample.withColumns({"label": F.col("blocked").cast("double"), "weight": weight})
     suffixes = {kind: _suffix_statistics(examples, kind) for kind in _suffixes()}
     size = sum(drawn.values())
-    table = examples.select(
-        "url",
-        "label",
-        (F.col("weight") * size).alias("weight"),
-        _features(blocked_share, suffixes).alias("features"),
-    )
+    spread = examples.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "url")
+    described = _with_features(spread, blocked_share, suffixes)
+    table = store(described.select("url", "label", (weight * size).alias("weight"), "features"))
     # A fixed layout makes the split points, and so the trees, the same on every run.
     tasks = 1 + size // _URLS_PER_TRAINING_TASK
     arranged = table.repartitionById(tasks, F.hash("url")).sortWithinPartitions("url", "label")
@@ -113,8 +111,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     parts = _with_parts(carrying(pages, url=F.col("url")), rules)
     score = F.lit(model.blocked_share)
     if model.trees:
-        features = _features(model.blocked_share, model.suffixes)
-        parts = model.trees.transform(parts.withColumn("features", features))
+        parts = model.trees.transform(_with_features(parts, model.blocked_share, model.suffixes))
         score = vector_to_array(F.col("probability"))[1]
     return restoring(
         parts,
@@ -169,11 +166,14 @@ def _suffix_statistics(examples: DataFrame, kind: str) -> dict[str, tuple[float,
         F.round(F.sum("weight"), 6).alias("share"),
         F.round(F.sum(F.col("weight") * F.col("label")) / F.sum("weight"), 6).alias("blocked"),
     )
-    common = counted.where(F.col("urls") >= _LEAST_SUFFIX_URLS).orderBy(F.desc("urls"), "suffix")
-    return {row.suffix: (row.share, row.blocked) for row in common.take(_MOST_SUFFIXES)}
+    common = counted.where(F.col("urls") >= _LEAST_SUFFIX_URLS)
+    return {row.suffix: (row.share, row.blocked) for row in common.collect()}
 
 
-def _features(blocked_share: float, suffixes: Mapping[str, Mapping[str, tuple]]) -> Column:
+def _with_features(
+    parts: DataFrame, blocked_share: float, suffixes: Mapping[str, Mapping[str, tuple]]
+) -> DataFrame:
+    """Add `features`. The suffixes are broadcast: they are fewer than the URLs of the sample."""
     url, host, path, query = F.coalesce("url", F.lit("")), *map(F.col, ("host", "path", "query"))
 
     def count(text: Column, pattern: str) -> Column:
@@ -190,7 +190,11 @@ def _features(blocked_share: float, suffixes: Mapping[str, Mapping[str, tuple]])
         count(url, "%"),
     ]
     for kind, suffix in _suffixes().items():
-        known = [F.when(suffix == name, F.lit(list(pair))) for name, pair in suffixes[kind].items()]
-        statistics = F.coalesce(*known, F.lit([0.0, blocked_share]))
+        columns = {"suffix": list(suffixes[kind]), "statistics": list(suffixes[kind].values())}
+        known = parts.sparkSession.createDataFrame(pa.table(columns, schema=_SUFFIX_TABLE))
+        named = known.toDF(f"{kind}_suffix", f"{kind}_statistics")
+        parts = parts.join(F.broadcast(named), suffix == F.col(f"{kind}_suffix"), "left")
+        statistics = F.coalesce(f"{kind}_statistics", F.lit([0.0, blocked_share]))
         features += [statistics[0], statistics[1]]
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    return parts.withColumn("features", vector)

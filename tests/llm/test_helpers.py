@@ -91,6 +91,8 @@ def test_samples_are_bounded_repeatable_and_not_crowded_by_copies(spark):
     sample = rows(sample_per_label(frame, "label", "text", 100))
     assert Counter(label for label, _ in set(sample)) == {"a": 100, "b": 1}
     assert rows(sample_per_label(frame.repartition(5), "label", "text", 100)) == sample
+    light = rows(sample_per_label(frame, "label", "text", 100, enough_bytes=80))
+    assert set(light) < set(sample) and 80 <= sum(len(text) for _, text in light[:-1]) < 88
 
 
 def test_a_hot_token_is_spread_over_the_buckets_and_still_found_shared(spark, bucket_loads):

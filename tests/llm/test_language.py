@@ -1,5 +1,8 @@
 """Language identification, on languages that are made up for the test."""
 
+import random
+from functools import partial
+
 import pytest
 
 from orderscope.llm.language import fit_languages, identify_languages
@@ -78,3 +81,31 @@ def test_without_examples_nothing_is_determined(spark):
     model = fit_languages(frame_of(spark, LABELLED, []))
     found = identify_languages(texts_frame(spark, [(1, "word")]), model)
     assert list(map(tuple, found.collect())) == [(1, "word", "und", 0.0, [])]
+
+
+def test_scripts_without_spaces_are_weighed_by_length_and_cut_where_they_change(spark):
+    def unspaced(first, count, seed):
+        return "".join(random.Random(seed).choices([chr(first + n) for n in range(40)], k=count))
+
+    han, thai = partial(unspaced, 0x4E00), partial(unspaced, 0x0E01)
+    writers = {"han": han, "thai": thai, "north": partial(sample, "north")}
+    known = [(write(100, seed), lang) for lang, write in writers.items() for seed in range(5)]
+    latin = sample("north", 20)
+    texts = [[latin, han(400, -7), "iPhone", han(400, -8), latin], [han(300, -9), thai(200, -9)]]
+    docs = texts_frame(spark, enumerate(map("".join, texts)))
+    found = identify_languages(docs, fit_languages(frame_of(spark, LABELLED, known))).collect()
+    for row, parts in zip(sorted(found), texts):
+        assert [row.text[span.start : span.end] for span in row.spans] == parts
+        assert row.lang_pred == "han"
+    assert [span.lang for span in row.spans] == ["han", "thai"] and row.score == pytest.approx(0.6)
+
+
+def test_a_tie_goes_to_the_first_language_by_code_point(spark):
+    model = fit_languages(frame_of(spark, LABELLED, [("same text", lang) for lang in "baZ"]))
+    found = identify_languages(texts_frame(spark, [(1, "same")]), model).first()
+    assert (found.lang_pred, found.spans[0].lang, found.score) == ("Z", "Z", pytest.approx(1 / 3))
+
+
+def test_more_than_a_thousand_languages_can_be_learned(spark):
+    known = [(prose(5, number), f"lang{number}") for number in range(1001)]
+    assert len(fit_languages(frame_of(spark, LABELLED, known)).languages) == 1001

@@ -112,5 +112,5 @@ def test_sequences_hold_every_token_once(spark, small_dir):
 def test_stored_tokens_are_the_tokenizer_s_in_order_of_the_documents(spark, small_dir):
     ids = token_ids(small_dir, end_id=2)
     starts = np.cumsum([0, *map(len, ids.values())]).tolist()
-    expected = [(i, start, len(own), zlib.crc32(own)) for (i, own), start in zip(ids.items(), starts)]
+    expected = [(i, at, len(own), zlib.crc32(own)) for (i, own), at in zip(ids.items(), starts)]
     assert rows(queries.stored_tokens(spark, small_dir)) == expected

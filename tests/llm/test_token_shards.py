@@ -85,7 +85,8 @@ def test_counts_are_those_of_the_stream(spark, folder, documents):
 
 def test_phrases_are_found_within_documents_only(spark, folder, documents):
     shards, starts = TokenShards(spark, folder), np.cumsum([0, *map(len, documents)]).tolist()
-    for phrase in ([END], documents[-1][:2], documents[-1], documents[20][5:11], [END, END], [10**6]):
+    present = [END], documents[-1][:2], documents[-1], documents[20][5:11]
+    for phrase in (*present, [END, END], [10**6]):
         assert rows(shards.occurrences(phrase)) == [
             (doc_id, at, starts[doc_id] + at)
             for doc_id, ids in enumerate(documents)
@@ -97,7 +98,8 @@ def test_phrases_are_found_within_documents_only(spark, folder, documents):
 
 
 def test_repeated_and_missing_ids_are_kept_spread_and_ordered_alike(spark, tmp_path):
-    docs = texts_frame(spark, [(None, "x"), *[(5, "cat")] * 3000, (5, "a dog"), (5, None), (-1, "")])
+    copies = [(5, "cat")] * 3000
+    docs = texts_frame(spark, [(None, "x"), *copies, (5, "a dog"), (5, None), (-1, "")])
     written = (
         write_token_shards(docs.repartition(tasks), f"{tmp_path}/{tasks}", tokenizer_file(), END)
         for tasks in (1, 16)

@@ -65,6 +65,16 @@ def test_trees_judge_unseen_urls(spark):
     assert judge_urls(urls_frame(spark, []), URL_RULES, model).collect() == []
 
 
+def test_every_suffix_of_the_sample_keeps_its_statistics(spark):
+    def urls(hosts):
+        return [(f"http://{host}.t{n}/", n % 2 == 0) for n in range(100, 400) for host in hosts]
+
+    model = fit_url_model(frame_of(spark, LABELLED, urls("abcde")), trees=1)
+    assert len(model.suffixes["host"]) == 300
+    judged = judge_urls(frame_of(spark, LABELLED, urls("z")), [], model).collect()
+    assert all((row.verdict == "block") == row.blocked for row in judged)
+
+
 def test_without_labels_everything_is_allowed(spark):
     model = fit_url_model(frame_of(spark, LABELLED, []))
     assert judge_urls(urls_frame(spark, ["x://y.test/"]), [], model).first().verdict == "allow"
