@@ -23,19 +23,28 @@ from orderscope.llm.substrings import remove_repeats
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects."""
+    """Drop the documents that the compression classifier rejects.
+
+    Each row is scored on its whole text alone, however long, so repeated rows stay or go together.
+    A null text is scored like an empty one. Other columns pass through; no rows give no rows.
+    """
     return keep_good(docs, fit_quality(docs, recipe.training_labels(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Whole texts are compared, and the smallest `doc_id` stays. A null or empty text is a copy of
+    nothing. Other columns pass through; no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that earlier documents hold, and keep `n_chars` true.
 
-    A document that loses all its words goes; one that had none passes unchanged.
+    A document that loses all its words goes; one that had none, or a null text, passes unchanged.
+    Texts of any length are searched whole. Other columns pass through; no rows give no rows.
     """
     cleaned = remove_repeats(
         carrying(docs, doc_id=F.col("doc_id"), text=F.col("text"), n_chars=F.col("n_chars"))
@@ -47,16 +56,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target size."""
+    """Repeat or leave out documents until each source has its target size.
+
+    A null text has size 0, a null source is a source of its own, and each repeated row counts.
+    Equal sizes are ordered by a hash. Rows are never changed; no rows give no rows.
+    """
     return mix_sources(docs, **recipe.MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and cut it into sequences whose lengths are powers of two."""
+    """Tokenize every row and cut it into sequences whose lengths are powers of two.
+
+    A null or empty text gives just the end id, and a long one as many pieces as it needs. Repeated
+    rows are each packed. Only `doc_id` and `text` are read; no rows give no sequences.
+    """
     return pack_documents(docs, recipe.tokenizer_file(), recipe.END_ID)
 
 
-# Each operator's module says what it does with nulls, repeated rows and empty tables.
 STAGES = [
     ("quality_classifier", filter_quality),
     ("jaccard_near_duplicates", keep_one_of_each_group),
