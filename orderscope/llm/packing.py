@@ -14,11 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.llm.arrays import offsets_of, owners_of
-from orderscope.llm.numbering import number_in_place
+from orderscope.llm.numbering import number_in_order, number_in_place
+from orderscope.llm.stored import store
 from orderscope.llm.tokenizing import ID_BYTES, id_bytes, text_encoder
 from orderscope.llm.words import small_batches, utf8_of
 from orderscope.llm.workers import prefer_small_batches
@@ -29,14 +30,19 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = MAX_LENGTH
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    max_length: int = MAX_LENGTH,
+    seed: int | None = None,
 ) -> DataFrame:
     """One row per sequence. `tokenizer_file` is read where this is called, not by the executors.
 
     `ids` holds `length` little-endian 32-bit ids, from position `start` of the `doc_tokens` that
     document `doc_id` has with its `end_id`. `bucket_index` numbers the sequences of one length from
-    0, and `sequence_id` all of them, longest first. Tokens are shuffled for this only beyond some
-    150,000 input partitions.
+    0, and `sequence_id` all of them, longest first. With a `seed`, the numbers are a random order
+    to train in, which does not depend on the partitioning. Without one they follow the input, and
+    tokens are shuffled for them only beyond some 150,000 input partitions.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The longest sequence must be a power of two")
@@ -50,9 +56,14 @@ def pack_documents(
             yield _pieces(batch["doc_id"], encoded, max_length)
 
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
-    numbered = number_in_place(pieces, "length", ["doc_id", "start"])
+    if seed is None:
+        numbered = narrow = number_in_place(pieces, "length", ["doc_id", "start"])
+    else:
+        stored = store(pieces.withColumns(_identities()))
+        narrow = _numbered_at_random(stored.select("piece", "length", "content"), seed)
+        numbered = stored.join(narrow.select("piece", "number"), "piece")
     first_id, longer = F.lit(0), 0
-    for length, count in sorted(numbered.groupBy("length").count().collect(), reverse=True):
+    for length, count in sorted(narrow.groupBy("length").count().collect(), reverse=True):
         first_id = F.when(F.col("length") == length, longer).otherwise(first_id)
         longer += count
     return numbered.select(
@@ -76,6 +87,20 @@ def binary_lengths(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.
     return lengths, offsets_of(pieces.sum(axis=1))
 
 
+def _identities() -> dict[str, Column]:
+    return {
+        "piece": F.monotonically_increasing_id(),
+        "content": F.xxhash64("doc_id", "start", "doc_tokens", "ids"),
+    }
+
+
+def _numbered_at_random(pieces: DataFrame, seed: int) -> DataFrame:
+    """Copies of a piece first get consecutive numbers, so that each can draw a place of its own."""
+    listed = number_in_order(pieces, "length", ["content"])
+    drawn = listed.select("piece", "length", F.xxhash64("number", F.lit(seed)).alias("draw"))
+    return number_in_order(drawn, "length", ["draw"])
+
+
 def _pieces(doc_ids: pa.Array, encoded: list[bytes], max_length: int) -> pa.RecordBatch:
     totals = np.fromiter(map(len, encoded), np.int64) // ID_BYTES
     lengths, offsets = binary_lengths(totals, max_length)

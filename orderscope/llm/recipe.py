@@ -14,6 +14,7 @@ END_ID = 1
 SHARD_END_ID = 2
 
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_repeats": 2}
+ORDER_SEED = 0
 SHARDS = 16
 
 URL_RULES = (

@@ -68,6 +68,18 @@ def test_repeated_rows_and_rows_without_id_are_each_packed(spark):
     assert rows(pieces, "sequence_id", "doc_id", "length") == [(0, 1, 2), (1, 1, 2), (2, None, 1)]
 
 
+def test_a_seed_scatters_copies_the_same_way_for_any_partitioning(spark):
+    docs = texts_frame(spark, [(number // 2, "a cat sat") for number in range(2000)])
+    one, other, reseeded = (
+        rows(pack_documents(frame, tokenizer_file(), end_id=1, seed=seed), "sequence_id", "doc_id")
+        for frame, seed in ((docs, 0), (docs.repartition(3), 0), (docs, 1))
+    )
+    numbers, doc_ids = zip(*one)
+    assert one == other != reseeded and numbers == tuple(range(2000))
+    assert sorted(doc_ids) == [number // 2 for number in range(2000)]
+    assert np.count_nonzero(np.diff(doc_ids) == 0) < 6
+
+
 def test_an_empty_table_has_no_pieces_and_odd_lengths_are_refused(spark):
     assert pack_documents(texts_frame(spark, []), tokenizer_file(), end_id=1).collect() == []
     with pytest.raises(ValueError, match="power of two"):
