@@ -67,10 +67,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and cut it into sequences whose lengths are powers of two.
 
+    Sequences are numbered at random, so that the copies which mixing made rarely share a batch.
     A null or empty text gives just the end id, and a long one as many pieces as it needs. Repeated
     rows are each packed. Only `doc_id` and `text` are read; no rows give no sequences.
     """
-    return pack_documents(docs, recipe.tokenizer_file(), recipe.END_ID)
+    return pack_documents(docs, recipe.tokenizer_file(), recipe.END_ID, seed=recipe.ORDER_SEED)
 
 
 STAGES = [
