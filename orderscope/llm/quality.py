@@ -8,6 +8,7 @@ fitted on texts the dictionaries had not seen.
   counts as an empty one. Texts of any length are scored whole.
 - Labels other than 0 and 1, and labels of absent or empty documents, are ignored. Without texts of
   both kinds, every score is the smoothed share of good labels: one half if there are none.
+- A document that has both labels counts as an example of each kind.
 - Each row is scored by its text alone, so repeated rows get equal results.
 - Other columns pass through, unless they have the name of a result. An empty table stays empty.
 """

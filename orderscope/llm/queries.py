@@ -71,7 +71,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, and the shard it would have if one were added."""
+    """Each document's shard and slot, and the shard it would have if one were added.
+
+    Size and checksum cover the whole text; those of a null text are those of an empty one.
+    """
     content = F.coalesce("text", F.lit("")).cast("binary")
     records = read_table(spark, data_dir, "documents").select(
         "doc_id",

@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame_of
@@ -38,6 +39,14 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's signed `xxhash64` of the values' bytes."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
 def texts_frame(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return frame_of(spark, "doc_id long, text string", rows)
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import struct
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from orderscope.llm.mixing import mix_sources, plan_mix
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
+    spark_hash,
     split_words,
     with_clashing_columns,
 )
@@ -84,3 +86,16 @@ def test_an_empty_table_stays_empty_and_bad_weights_are_refused(spark):
     assert mix_sources(docs, (1,)).collect() == []
     with pytest.raises(ValueError):
         plan_mix(docs, (1, -1))
+
+
+def test_copies_are_the_boundaries_that_a_running_sum_crosses(spark, corpus):
+    def order(row):
+        return -row.size, spark_hash(struct.pack("<q", row.doc_id), seed)
+
+    seed = struct.pack("<i", 0)
+    plan = plan_mix(frame_of(spark, SOURCED, corpus[:1500]), (5, 2, 1), 1.5, 2).collect()
+    for source in "Babéz":
+        running = spark_hash(source.encode(), seed) % 10**9 / 1e9
+        for row in sorted((row for row in plan if row.source == source), key=order):
+            before, running = running, running + row.target / row.source_size
+            assert row.copies == math.floor(running) - math.floor(before)

@@ -28,6 +28,7 @@ def stages(spark, tmp_path_factory):
     texts |= {number: prose(80, number).upper().replace(" ", "!! ") for number in JUNK}
     texts |= {200: texts[90], 201: edited(texts[91], 2, 0), 202: f"{prose(200, 'own')} {texts[30]}"}
     texts |= {203: texts[99][:300].rpartition(" ")[0], **dict(enumerate(ODD_TEXTS, start=300))}
+    texts[204] = prose(60_000, "very long")
     documents = [(n, text, None, f"source{n % 4}", len(text or "")) for n, text in texts.items()]
     odd = [documents[50], (None, prose(50, "nameless"), None, None, None)]
     labels = [(number, int(number in CLEAN)) for number in range(0, 140, 2)]
@@ -52,7 +53,7 @@ def test_all_stages_but_the_last_return_the_columns_they_got(stages):
 
 def test_junk_goes_and_clean_documents_stay(stages):
     kept = ids(stages["quality_classifier"]).keys()
-    assert kept >= {*CLEAN, 200, 201, 202, 203, None} and kept.isdisjoint(JUNK)
+    assert kept >= {*CLEAN, 200, 201, 202, 203, 204, None} and kept.isdisjoint(JUNK)
 
 
 def test_one_document_of_each_group_stays(stages):

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+import zstandard
 
 from orderscope.llm.quality import fit_quality, keep_good, score_quality
 from tests.llm.corpora import (
@@ -66,3 +67,25 @@ def test_one_tiny_example_of_each_kind_is_enough_to_run(spark):
     docs = texts_frame(spark, [(1, "fine"), (2, "!!!")])
     scored = score_quality(docs, fit_quality(docs, frame_of(spark, LABELS, [(1, 1), (2, 0)])))
     assert all(0 <= value <= 1 for (value,) in rows(scored, "score"))
+
+
+def test_documents_with_both_labels_speak_for_neither(spark):
+    docs = texts_frame(spark, ((number, example(number)) for number in range(12)))
+    labels = frame_of(spark, LABELS, ((number, kind) for number in range(12) for kind in (0, 1)))
+    scored = score_quality(docs, fit_quality(docs, labels)).collect()
+    assert [row.score for row in scored] == pytest.approx([0.5] * 12)
+
+
+def test_a_score_is_the_logistic_of_the_bytes_saved(spark, model):
+    def size(text: bytes, dictionary: bytes) -> int:
+        options = {"write_content_size": False, "write_dict_id": False}
+        packer = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **options)
+        return len(packer.compress(text[:512])) + len(packer.compress(text[512:]))
+
+    texts = [write(400, 1001).encode("ascii", "ignore")[:1024] for write in (prose, junk)]
+    bad, good = model.dictionaries
+    saved = [size(text, bad) - size(text, good) for text in texts]
+    margins = np.array([model.weights @ [1, gain / 1124, 100 / 1124] for gain in saved])
+    scored = score_quality(texts_frame(spark, enumerate(map(bytes.decode, texts))), model)
+    found = [score for _, score in rows(scored, "doc_id", "score")]
+    assert found == pytest.approx(1 / (1 + np.exp(-margins)))

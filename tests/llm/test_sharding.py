@@ -1,11 +1,21 @@
 """The promises of rendezvous hashing: balance by weight, and few moves when shards change."""
 
+import math
+import struct
+import zlib
 from collections import Counter
 
 import pytest
 
+from orderscope.llm.queries import document_shards
 from orderscope.llm.sharding import assign_shards, rendezvous_shard, write_shards
-from tests.llm.corpora import assert_clashing_columns_kept, texts_frame, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    spark_hash,
+    texts_frame,
+    with_clashing_columns,
+)
 from tests.support import rows
 
 KEYS = 20_000
@@ -53,3 +63,21 @@ def test_an_empty_table_stays_empty(spark):
 def test_impossible_weights_are_refused(spark, shards):
     with pytest.raises(ValueError):
         rendezvous_shard("id", shards)
+
+
+def test_the_shard_with_the_shortest_wait_wins(spark):
+    def wait(key: int, shard: int) -> float:
+        drawn = spark_hash(str(key).encode(), struct.pack("<i", shard)) % 2**64
+        return -math.log(drawn / 2**64) / weights[shard]
+
+    weights = [1, 3, 0.5, 2]
+    expected = [(min(range(4), key=lambda shard: wait(key, shard)),) for key in range(KEYS)]
+    assert placements(spark, weights) == expected
+
+
+def test_sizes_and_checksums_of_null_empty_and_very_long_texts(spark, tmp_path):
+    texts = [*ODD_TEXTS, "é" * 2_000_000]
+    texts_frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    contents = [(text or "").encode() for text in texts]
+    found = rows(document_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32")
+    assert found == [(i, len(own) + 1, zlib.crc32(own)) for i, own in enumerate(contents)]
