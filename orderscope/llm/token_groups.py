@@ -4,7 +4,8 @@
 2. Each group is stored with the union of its members' tokens: its column of the matrix.
 3. A set's overlap with that union bounds its overlap with every member. The bound is too low for
    all groups that lack the set's rarest tokens, so only those tokens' rows are looked up.
-4. A group is opened only for the sets whose bound is high enough.
+4. The bound is worked out from the unions alone. A group's members are fetched afterwards, and
+   only if some set's bound is high enough.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -26,13 +27,16 @@ from orderscope.llm.families import (
     settle_followers,
     typicality_rank,
 )
-from orderscope.llm.stored import store
+from orderscope.llm.stored import broadcast_if_small, store
 from orderscope.operators.joins import hot_keys, lookup, salted_lookup
 
 # A group holds about this many sets or this many tokens, whichever is reached first.
 GROUP_SETS = 256
 GROUP_TOKENS = 2**18
 
+# The families that hold one token meet in tiles of about this many by this many.
+TILE_FAMILIES = 512
+
 # Overlaps are counted in single precision, this many tokens at a time.
 _STRIP = 4096
 
@@ -81,14 +85,47 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _visits(sets: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
     """A group's `members` and `tokens` with a batch of `queries`; null stands for its members."""
-    batched = _in_batches(families.select("node", "load", "family"), sets, "family")
-    union = F.sort_array(F.array_distinct(F.flatten("members.tokens")))
-    groups = store(batched.withColumns({"group": F.array_min("members.node"), "tokens": union}))
-    queries = _in_batches(_candidates(groups, threshold), sets, "group").toDF("group", "queries")
+    groups = _groups(sets, families)
+    qualified = _qualified(_candidates(groups, threshold), sets, groups, threshold)
+    opened = lookup(qualified, _named_in(qualified, groups), "group")
     # A group's union holds all tokens of its own members, so it is opened for them where it lies.
     own = groups.where(is_unsettled("family") & (F.size("members") > 1))
-    visits = own.unionByName(lookup(queries, groups, "group"), allowMissingColumns=True)
-    return visits.select("queries", "members", "tokens")
+    return own.unionByName(opened, allowMissingColumns=True).select("queries", "members", "tokens")
+
+
+def _groups(sets: DataFrame, families: DataFrame) -> DataFrame:
+    """Store each `group` with its `members`, their `tokens` and the size of the `smallest`."""
+    batched = _in_batches(families.select("node", "load", "family"), sets, "family")
+    summary = {
+        "group": F.array_min("members.node"),
+        "tokens": F.sort_array(F.array_distinct(F.flatten("members.tokens"))),
+        "smallest": F.array_min("members.size"),
+    }
+    return store(batched.withColumns(summary))
+
+
+def _named_in(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The groups that `rows` refer to. Unless those are very many, no other enters a shuffle."""
+    return groups.join(broadcast_if_small(rows.select("group").distinct()), "group", "left_semi")
+
+
+def _qualified(
+    candidates: DataFrame, sets: DataFrame, groups: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Each `group` with batches of those `queries` that pass its bound. No member is read."""
+
+    def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, visitors, tokens, smallest in zip(*batch.columns):
+                union = tokens.values.to_numpy()
+                queries = _qualifying(visitors.values, union, smallest.as_py(), threshold)
+                if len(queries):
+                    listed = pa.ListArray.from_arrays([0, len(queries)], queries)
+                    yield pa.record_batch({"group": [group.as_py()], "queries": listed})
+
+    asking = _in_batches(candidates, sets, "group").toDF("group", "queries")
+    unions = _named_in(candidates, groups.select("group", "tokens", "smallest"))
+    return store(lookup(asking, unions, "group").mapInArrow(bound, asking.schema.simpleString()))
 
 
 def _in_batches(nodes: DataFrame, sets: DataFrame, key: str) -> DataFrame:
@@ -134,6 +171,19 @@ def _as_other(frame: DataFrame) -> DataFrame:
     return frame.toDF(*(f"other_{name}" for name in frame.columns))
 
 
+def _sharing_a_token(cells: DataFrame) -> DataFrame:
+    """Join the stored cells of each token with each other, those of a common one tile by tile."""
+    sides = cells.groupBy("token").agg(divide_up(F.count("*"), TILE_FAMILIES).alias("sides"))
+    common = broadcast_if_small(sides.where(F.col("sides") > 1))
+    sized = lookup(cells, common, "token", "left").fillna({"sides": 1})
+    own = F.pmod(F.xxhash64("family"), "sides")
+    every = F.explode(F.sequence(F.lit(0), F.col("sides") - 1))
+    rows = sized.withColumn("row", own).withColumn("column", every)
+    columns = sized.withColumn("column", own).withColumn("row", every)
+    same_tile = [F.col(name) == F.col(f"other_{name}") for name in ("token", "row", "column")]
+    return rows.join(_as_other(columns), same_tile)
+
+
 def _meetings(entries: DataFrame) -> DataFrame:
     """Each `cell` with the cells of the same token in which its sets have to look for links.
 
@@ -147,7 +197,7 @@ def _meetings(entries: DataFrame) -> DataFrame:
         for side in ("family", "other_family")
     )
     looks = (own > other) | ((own == other) & is_unsettled("family") & F.col("in_several_groups"))
-    met = cells.join(_as_other(cells), F.col("token") == F.col("other_token"))
+    met = _sharing_a_token(store(cells))
     return store(
         met.where(looks & _within_reach()).select(
             F.xxhash64("token", "family").alias("cell"),
@@ -182,23 +232,19 @@ def _links(visits: DataFrame, threshold: Fraction, pick: LinkPicker, schema: str
         for batch in batches:
             for visitors, group, tokens in zip(*batch.columns):
                 members, union = group.values, tokens.values.to_numpy()
-                queries = members
-                if visitors.is_valid:
-                    queries = _qualifying(visitors.values, members, union, threshold)
-                if len(queries):
-                    nodes, others = (side.field("node").to_numpy() for side in (queries, members))
-                    similarity = _similarities(queries, members, union, threshold)
-                    yield pa.record_batch(pick(nodes, others, similarity, not visitors.is_valid))
+                queries = visitors.values if visitors.is_valid else members
+                nodes, others = (side.field("node").to_numpy() for side in (queries, members))
+                similarity = _similarities(queries, members, union, threshold)
+                yield pa.record_batch(pick(nodes, others, similarity, not visitors.is_valid))
 
     return visits.mapInArrow(compare, schema)
 
 
 def _qualifying(
-    queries: pa.StructArray, members: pa.StructArray, union: np.ndarray, threshold: Fraction
+    queries: pa.StructArray, union: np.ndarray, smallest: int, threshold: Fraction
 ) -> pa.StructArray:
     """The queries that would link with the smallest member if it held all they share with any."""
     bound = np.bincount(_held(queries, union)[0], minlength=len(queries))
-    smallest = members.field("size").to_numpy().min()
     either = queries.field("size").to_numpy() + np.maximum(smallest - bound, 0)
     return queries.filter(bound * threshold.denominator >= either * threshold.numerator)
 

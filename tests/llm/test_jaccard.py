@@ -140,6 +140,35 @@ def test_loose_copies_visit_only_groups_that_share_an_edit_with_them(spark, monk
     assert visits[0].select(F.explode("queries")).count() <= 300
 
 
+def test_templated_texts_open_only_the_groups_whose_union_allows_a_link(spark, monkeypatch, visits):
+    monkeypatch.setattr(token_groups, "GROUP_SETS", 4)
+    monkeypatch.setattr(token_groups, "TILE_FAMILIES", 2)
+    proposed, qualify = [], token_groups._qualified
+
+    def recording(candidates, *arguments):
+        proposed.append(candidates.count())
+        return qualify(candidates, *arguments)
+
+    monkeypatch.setattr(token_groups, "_qualified", recording)
+    rng, stock = random.Random(0), [prose(40, seed) for seed in range(16)]
+    texts = [(doc_id, " ".join(rng.sample(stock, rng.randint(4, 6)))) for doc_id in range(400)]
+    expected = expected_components(texts)
+    assert 50 < len({component for *_, component in expected}) < 400
+    assert_same_rows(jaccard_components(texts_frame(spark, texts)).collect(), expected)
+
+    opened = visits[0].select(F.explode("queries").alias("query"), "tokens").collect()
+    assert 0 < len(opened) < proposed[0] / 2
+    assert all(4 * len({*query.tokens} & {*union}) >= 3 * query.size for query, union in opened)
+
+
+def test_the_families_of_a_common_token_meet_once_in_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(token_groups, "TILE_FAMILIES", 20)
+    cells = spark.range(600).selectExpr("if(id < 200, -1, id div 2) AS token", "id AS family")
+    met = token_groups._sharing_a_token(cells)
+    assert met.count() == met.select("family", "other_family").distinct().count() == 200**2 + 800
+    assert met.groupBy("token", "row", "column").count().agg(F.max("count")).first()[0] <= 40**2
+
+
 def test_two_floods_in_one_family_each_get_a_leader(spark, monkeypatch, visits):
     monkeypatch.setattr(token_groups, "GROUP_SETS", 16)
     family_of = token_groups.find_families
