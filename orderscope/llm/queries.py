@@ -19,7 +19,7 @@ from orderscope.llm.stored import store
 from orderscope.llm.substrings import remove_repeats
 from orderscope.llm.token_shards import write_token_shards
 from orderscope.llm.top_k import top_inner_products
-from orderscope.llm.url_filter import fit_url_model, judge_urls, seed_labels
+from orderscope.llm.url_filter import fit_url_model, judge_urls
 from orderscope.sources.scratch import scratch_path
 
 
@@ -47,18 +47,24 @@ def packed_sequences(
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by a rule or by trees that generalise the lists."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
+    """Whether each page's URL is allowed, by a rule or by trees that learn from `labelled` URLs.
+
+    Those have `url` and `blocked`, and by default are the folder's table `url_labels`.
+    """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = fit_url_model(seed_labels(pages, recipe.URL_RULES, recipe.UNWANTED_HOST_WORDS))
-    return judge_urls(pages, recipe.URL_RULES, model).drop("url")
+    if labelled is None:
+        labelled = read_table(spark, data_dir, "url_labels")
+    return judge_urls(pages, recipe.URL_RULES, fit_url_model(labelled)).drop("url")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's target."""
     docs = read_table(spark, data_dir, "documents")
     sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
-    plan = plan_mix(sizes, size="size", **recipe.MIX)
+    plan = plan_mix(store(sizes), size="size", **recipe.MIX)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 

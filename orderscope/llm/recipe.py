@@ -24,8 +24,6 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
-# Words in a host name that mark its URLs as unwanted when the URL model is trained.
-UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

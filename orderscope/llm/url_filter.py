@@ -2,7 +2,8 @@
 
 The host is what follows the first `://` up to `/`, `?`, `#` or the end, with A to Z lower-cased.
 The path runs from there up to `?`, `#` or the end. The trees see only how a URL is written: its
-lengths, depth, digits, entropy and parameters, and how its suffixes fared among labelled URLs.
+lengths, depth, digits, entropy and parameters, and how its suffixes and words fared among labelled
+URLs. The labels are the caller's; `split_by_host` and `evaluate_url_model` say how far they carry.
 
 - A null URL, or one without `://`, has an empty host and path; no rule fits it.
 - If the labels are all alike, so are the model's verdicts. Without labels it allows everything.
@@ -12,26 +13,32 @@ lengths, depth, digits, entropy and parameters, and how its suffixes fared among
 
 import string
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm.columns import carrying, restoring
+from orderscope.llm.columns import carrying, restoring, uniform
 from orderscope.llm.sampling import sample_per_label
 from orderscope.llm.stored import store
+from orderscope.llm.workers import costly_udf
 
 ALLOW, BLOCK = "allow", "block"
 TRAINING_URLS = 50_000
+TRAINING_BYTES = 16 * 2**20
 TREES = 12
 TREE_DEPTH = 4
 
 # The blocked share of a suffix with fewer training URLs would just give their labels away.
 _LEAST_SUFFIX_URLS = 5
+# So would that of a word which a single host uses.
+_LEAST_WORD_HOSTS = 2
 _URLS_PER_TRAINING_TASK = 25_000
 _SUFFIX_TABLE = pa.schema({"suffix": pa.string(), "statistics": pa.list_(pa.float64())})
 
@@ -50,23 +57,16 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """`suffixes` maps each kind and suffix to its share of the labels and its blocked share."""
+    """The trees and their statistics, of two kinds: those of hosts and those of paths.
+
+    `suffixes` gives each suffix its share of the labels and its blocked share. `words` gives each
+    word the blocked share of the hosts that use it.
+    """
 
     trees: GBTClassificationModel | None
     blocked_share: float
     suffixes: Mapping[str, Mapping[str, tuple[float, float]]]
-
-
-def seed_labels(pages: DataFrame, rules: Sequence[Rule], host_words: Sequence[str]) -> DataFrame:
-    """Label each `url` as `blocked` or not from a word list, where nobody has labelled any.
-
-    A URL is a bad example if its host has one of `host_words` between its dots and hyphens. The
-    others are good examples, except those that a rule blocks: their label is null.
-    """
-    parts = _with_parts(pages.select("url"), rules)
-    listed = F.arrays_overlap(F.split("host", r"[.\-]"), F.lit(list(host_words)))
-    ruled_out = F.col("rule.verdict").eqNullSafe(BLOCK)
-    return parts.select("url", F.when(listed | ~ruled_out, listed).alias("blocked"))
+    words: Mapping[str, Mapping[str, float]]
 
 
 def fit_url_model(
@@ -74,14 +74,19 @@ def fit_url_model(
     training_urls: int = TRAINING_URLS,
     trees: int = TREES,
     tree_depth: int = TREE_DEPTH,
+    training_bytes: int = TRAINING_BYTES,
 ) -> UrlModel:
-    """Learn from `url` and the boolean `blocked`, using at most `training_urls` of each label."""
+    """Learn from `url` and the boolean `blocked`; rows with a null in either are ignored.
+
+    Each label gives at most `training_urls`, and no further one once it has `training_bytes`.
+    """
     totals = dict(labelled.select("url", "blocked").dropna().groupBy("blocked").count().collect())
     blocked_share = totals.get(True, 0) / max(sum(totals.values()), 1)
     if len(totals) < 2:
-        return UrlModel(None, blocked_share, {})
+        return UrlModel(None, blocked_share, {}, {})
 
-    sample = store(_with_parts(sample_per_label(labelled, "blocked", "url", training_urls), []))
+    chosen = sample_per_label(labelled, "blocked", "url", training_urls, training_bytes)
+    sample = store(_with_parts(chosen, []))
     drawn = dict(sample.groupBy("blocked").count().collect())
     # Weights undo the different rates at which the two labels were sampled.
     weight = F.when(F.col("blocked"), blocked_share / drawn.get(True, 1)).otherwise(
@@ -89,9 +94,10 @@ def fit_url_model(
     )
     examples = sample.withColumns({"label": F.col("blocked").cast("double"), "weight": weight})
     suffixes = {kind: _suffix_statistics(examples, kind) for kind in _suffixes()}
-    size = sum(drawn.values())
+    words = {kind: _word_statistics(examples, kind) for kind in _words()}
+    statistics, size = UrlModel(None, blocked_share, suffixes, words), sum(drawn.values())
     spread = examples.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "url")
-    described = _with_features(spread, blocked_share, suffixes)
+    described = _with_features(spread, statistics)
     table = store(described.select("url", "label", (weight * size).alias("weight"), "features"))
     # A fixed layout makes the split points, and so the trees, the same on every run.
     tasks = 1 + size // _URLS_PER_TRAINING_TASK
@@ -99,7 +105,7 @@ def fit_url_model(
     learner = GBTClassifier(
         weightCol="weight", maxIter=trees, maxDepth=tree_depth, stepSize=0.3, seed=0
     )
-    return UrlModel(learner.fit(arranged), blocked_share, suffixes)
+    return replace(statistics, trees=learner.fit(arranged))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataFrame:
@@ -111,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     parts = _with_parts(carrying(pages, url=F.col("url")), rules)
     score = F.lit(model.blocked_share)
     if model.trees:
-        parts = model.trees.transform(_with_features(parts, model.blocked_share, model.suffixes))
+        parts = model.trees.transform(_with_features(parts, model))
         score = vector_to_array(F.col("probability"))[1]
     return restoring(
         parts,
@@ -124,6 +130,30 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     )
 
 
+def split_by_host(labelled: DataFrame, held_out: float = 1 / 3) -> tuple[DataFrame, DataFrame]:
+    """The rows to learn from and those to test on: about the share `held_out` of all hosts.
+
+    The URLs of one host look alike, so a model would pass a split by URL by memorising hosts.
+    """
+    is_held_out = uniform(_parts()["host"]) < held_out
+    return labelled.where(~is_held_out), labelled.where(is_held_out)
+
+
+def evaluate_url_model(labelled: DataFrame, model: UrlModel) -> DataFrame:
+    """One row: the number of labelled `urls`, and the `precision` and `recall` of blocking.
+
+    Only the trees are judged, without rules. A ratio with nothing to divide by is null.
+    """
+    judged = judge_urls(labelled.select("url", "blocked").dropna(), [], model)
+    stopped, unwanted = F.col("verdict") == BLOCK, F.col("blocked")
+    caught = F.count_if(stopped & unwanted)
+    return judged.agg(
+        F.count("*").alias("urls"),
+        F.try_divide(caught, F.count_if(stopped)).alias("precision"),
+        F.try_divide(caught, F.count_if(unwanted)).alias("recall"),
+    )
+
+
 def entropy(text: Column) -> Column:
     """The Shannon entropy of a text's characters, in bits."""
 
@@ -135,12 +165,16 @@ def entropy(text: Column) -> Column:
     return F.zeroifnull(F.aggregate(characters, F.lit(0.0), add))
 
 
-def _with_parts(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add `host`, `path`, `query` and the deciding `rule`, with its `name` and `verdict`."""
+def _parts() -> dict[str, Column]:
     url, pattern = F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)\??([^#]*)"
     host, path, query = (F.regexp_extract(url, pattern, group) for group in (1, 2, 3))
     lower_host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    parts = urls.withColumns({"host": lower_host, "path": path, "query": query})
+    return {"host": lower_host, "path": path, "query": query}
+
+
+def _with_parts(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add `host`, `path`, `query` and the deciding `rule`, with its `name` and `verdict`."""
+    parts = urls.withColumns(_parts())
 
     def if_fitting(rule: Rule) -> Column:
         on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
@@ -170,10 +204,41 @@ def _suffix_statistics(examples: DataFrame, kind: str) -> dict[str, tuple[float,
     return {row.suffix: (row.share, row.blocked) for row in common.collect()}
 
 
-def _with_features(
-    parts: DataFrame, blocked_share: float, suffixes: Mapping[str, Mapping[str, tuple]]
-) -> DataFrame:
-    """Add `features`. The suffixes are broadcast: they are fewer than the URLs of the sample."""
+def _words() -> dict[str, Column]:
+    """The runs of three or more letters in the host, and those in the path and query."""
+    texts = {"host": F.col("host"), "path": F.lower(F.concat_ws("?", "path", "query"))}
+    word = F.lit(r"\p{L}{3,}")
+    return {kind: F.regexp_extract_all(text, word, 0) for kind, text in texts.items()}
+
+
+def _word_statistics(examples: DataFrame, kind: str) -> dict[str, float]:
+    """Each host has one vote. A further one for allowing keeps a rare word from looking certain."""
+    uses = examples.select("host", "label", F.explode(_words()[kind]).alias("word"))
+    votes = uses.groupBy("word", "host").agg(F.avg("label").alias("vote"))
+    counted = votes.groupBy("word").agg(
+        F.count("*").alias("hosts"), F.round(F.sum("vote") / (F.count("*") + 1), 6).alias("blocked")
+    )
+    return dict(counted.where(F.col("hosts") >= _LEAST_WORD_HOSTS).drop("hosts").collect())
+
+
+def _worst_word(spark: SparkSession, words: Column, shares: Mapping[str, float]) -> Column:
+    """The highest of the words' `shares`; 0 if none has one."""
+    table = pa.array(list(shares), pa.string()), np.array([*shares.values(), 0.0])
+    known = spark.sparkContext.broadcast(table)
+
+    @costly_udf("double")
+    def worst(lists: pa.Array) -> pa.Array:
+        vocabulary, values = known.value
+        places = pc.index_in(pc.list_flatten(lists), vocabulary).fill_null(len(vocabulary))
+        owners, highest = pc.list_parent_indices(lists).to_numpy(), np.zeros(len(lists))
+        np.maximum.at(highest, owners, values[places.to_numpy()])
+        return pa.array(highest)
+
+    return worst(words)
+
+
+def _with_features(parts: DataFrame, model: UrlModel) -> DataFrame:
+    """Add `features`. Suffixes and words are broadcast: they are pieces of the bounded sample."""
     url, host, path, query = F.coalesce("url", F.lit("")), *map(F.col, ("host", "path", "query"))
 
     def count(text: Column, pattern: str) -> Column:
@@ -190,11 +255,14 @@ def _with_features(
         count(url, "%"),
     ]
     for kind, suffix in _suffixes().items():
-        columns = {"suffix": list(suffixes[kind]), "statistics": list(suffixes[kind].values())}
+        seen = model.suffixes[kind]
+        columns = {"suffix": list(seen), "statistics": list(seen.values())}
         known = parts.sparkSession.createDataFrame(pa.table(columns, schema=_SUFFIX_TABLE))
         named = known.toDF(f"{kind}_suffix", f"{kind}_statistics")
         parts = parts.join(F.broadcast(named), suffix == F.col(f"{kind}_suffix"), "left")
-        statistics = F.coalesce(f"{kind}_statistics", F.lit([0.0, blocked_share]))
+        statistics = F.coalesce(f"{kind}_statistics", F.lit([0.0, model.blocked_share]))
         features += [statistics[0], statistics[1]]
+    for kind, words in _words().items():
+        features.append(_worst_word(parts.sparkSession, words, model.words[kind]))
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
     return parts.withColumn("features", vector)

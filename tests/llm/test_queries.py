@@ -74,12 +74,15 @@ def test_held_out_labels_do_not_reach_the_models(spark, small_dir, tmp_path):
         assert_same_rows(query(spark, str(tmp_path)).collect(), query(spark, small_dir).collect())
 
 
-def test_the_trees_block_unwanted_hosts_that_no_rule_covers(spark, sample_dir):
-    found = queries.url_verdicts(spark, sample_dir).toPandas()
-    assert len(found) == len(table(sample_dir, "pages"))
+def test_the_trees_learn_from_the_url_labels_of_the_folder(spark, sample_dir, tmp_path):
+    pages = table(sample_dir, "pages")
+    pages["blocked"] = pages.url.str.contains("&")
+    pages.to_parquet(tmp_path / "pages.parquet")
+    pages[::2].to_parquet(tmp_path / "url_labels.parquet")
+    found = queries.url_verdicts(spark, str(tmp_path)).toPandas().merge(pages)
+    assert len(found) == len(pages)
     unruled = found[found.rule.isna()]
-    unwanted = unruled.host.str.contains(r"\b(?:ads|adult|bets|casino|pills|spam)\b")
-    assert unwanted.any() and ((unruled.verdict == "block") == unwanted).all()
+    assert unruled.blocked.any() and ((unruled.verdict == "block") == unruled.blocked).all()
 
 
 def test_the_mix_takes_half_as_much_again(spark, sample_dir):

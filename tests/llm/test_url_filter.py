@@ -1,12 +1,23 @@
 """URL rules by hand, and the trees by held-out accuracy. All URLs are made up for the test."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderscope.llm import url_filter
 from orderscope.llm.recipe import URL_RULES
-from orderscope.llm.url_filter import entropy, fit_url_model, judge_urls, seed_labels
+from orderscope.llm.url_filter import (
+    UrlModel,
+    entropy,
+    evaluate_url_model,
+    fit_url_model,
+    judge_urls,
+    split_by_host,
+)
 from tests.llm.corpora import assert_clashing_columns_kept, with_clashing_columns, words
 from tests.support import assert_same_rows, frame_of
 
@@ -80,14 +91,64 @@ def test_without_labels_everything_is_allowed(spark):
     assert judge_urls(urls_frame(spark, ["x://y.test/"]), [], model).first().verdict == "allow"
 
 
-def test_seed_labels_come_from_whole_words_of_the_host(spark):
-    expected = [
-        ("http://free-bets.example.org/", True),
-        ("http://alphabets.example/bets", False),
-        ("http://example.com/de/", None),
-    ]
-    pages = urls_frame(spark, [url for url, _ in expected])
-    assert_same_rows(seed_labels(pages, URL_RULES, ["bets"]).collect(), expected)
+def test_held_out_hosts_are_judged_by_their_words_and_not_by_hyphens(spark):
+    rng, sites = random.Random(0), []
+    for number in range(400):
+        unwanted = number % 3 == 0
+        topic = rng.choice(["casino", "spam", "pills"] if unwanted else ["school", "news", "books"])
+        name = rng.choice("-.").join([*words(1, number), topic])
+        sites += [(f"https://{name}.example/{page}", unwanted) for page in range(3)]
+    known, unseen = split_by_host(frame_of(spark, LABELLED, sites))
+    hosts = [{row.url.split("/")[2] for row in side.collect()} for side in (known, unseen)]
+    assert not hosts[0] & hosts[1] and known.count() + unseen.count() == len(sites)
+
+    model = fit_url_model(known, trees=2)
+    assert tuple(evaluate_url_model(unseen, model).first()) == (unseen.count(), 1, 1)
+    names = {"red-cross": "allow", "city-library": "allow", "casino": "block", "spam7": "block"}
+    pages = urls_frame(spark, [f"https://{name}.example/" for name in names])
+    verdicts = {row.host: row.verdict for row in judge_urls(pages, [], model).collect()}
+    assert verdicts == {f"{name}.example": verdict for name, verdict in names.items()}
+
+
+def test_precision_and_recall_count_labelled_urls(spark):
+    labels = [("a", True), ("b", False), ("b", False), ("c", False), ("d", None), (None, True)]
+    labelled = frame_of(spark, LABELLED, labels)
+    for blocked_share, expected in [(1.0, (4, 0.25, 1)), (0.0, (4, None, 0))]:
+        model = UrlModel(None, blocked_share, {}, {})
+        assert tuple(evaluate_url_model(labelled, model).first()) == expected
+
+
+def plain_features(url, model):
+    def bits(text):
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    def pieces(text, separators):
+        return list(filter(None, re.split(separators, text)))
+
+    place, _, query = url.partition("://")[2].partition("#")[0].partition("?")
+    host = place.partition("/")[0].lower()
+    path = place[len(host) :]
+    features = [*map(len, (url, host, path, query, pieces(host, r"\."), pieces(path, "/")))]
+    features += [sum(map(str.isdigit, text)) / max(len(text), 1) for text in (url, host)]
+    features += [bits(url), bits(host), len(pieces(query, "[&;]")), host.count("-"), url.count("%")]
+    for kind, text in [("host", host.partition(":")[0]), ("path", path.lower())]:
+        features += model.suffixes[kind].get(text.rpartition(".")[2], (0, model.blocked_share))
+    for kind, text in [("host", host), ("path", f"{path}?{query}".lower())]:
+        features.append(max(model.words[kind].get(word, 0) for word in re.split(r"[\W\d_]", text)))
+    return features
+
+
+def test_features_match_a_plain_version(spark):
+    suffixes = {"host": {"test": (0.2, 0.9)}, "path": {"html": (0.3, 0.1)}}
+    shares = {"host": {"example": 0.3, "casino": 0.8}, "path": {"html": 0.1, "été": 0.6}}
+    model = UrlModel(None, 0.4, suffixes, shares)
+    urls = [url for url, _ in labelled_urls(60, "plain")]
+    urls += [None, "", "no scheme", "ftp://Casino7.example.test:21//a%20b/X.HTML?Été=1;b&&c#d?e"]
+    parts = url_filter._with_parts(urls_frame(spark, urls), [])
+    described = url_filter._with_features(parts, model).collect()
+    assert len(described) == len(urls)
+    for row in described:
+        assert list(row.features) == pytest.approx(plain_features(row.url or "", model))
 
 
 def test_entropy_in_bits(spark):
