@@ -1,6 +1,10 @@
 """Intermediate tables of operators whose steps each move as much data as the corpus holds."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.sources.scratch import scratch_path
@@ -10,6 +14,10 @@ BROADCAST_LIST_ITEMS = 500_000
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session that is storing tables: how many, and its own value of that setting.
+_WRITING: dict[SparkSession, tuple[int, str]] = {}
+_WRITING_LOCK = Lock()
+
 
 def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a DataFrame to the shared checkpoint folder and continue from the files.
@@ -18,12 +26,9 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     filling local disks while the next step runs.
     """
     spark = frame.sparkSession
-    path, before = path or scratch_path(spark), spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    path = path or scratch_path(spark)
+    with _releasing_shuffles(spark):
         frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -39,3 +44,21 @@ def broadcast_if_small(narrow: DataFrame, listed_in: str | None = None) -> DataF
     else:
         is_small = table.count() <= BROADCAST_ROWS
     return F.broadcast(table) if is_small else table
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have finished queries drop their shuffle files, until the last thread leaves this block."""
+    with _WRITING_LOCK:
+        writers, before = _WRITING.get(spark) or (0, spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        _WRITING[spark] = writers + 1, before
+    try:
+        yield
+    finally:
+        with _WRITING_LOCK:
+            writers, before = _WRITING.pop(spark)
+            if writers > 1:
+                _WRITING[spark] = writers - 1, before
+            else:
+                spark.conf.set(_DROP_SHUFFLE_FILES, before)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderscope.llm import shared_tokens as sharing
+from orderscope.llm import stored
 from orderscope.llm.components import connected_components
 from orderscope.llm.jaccard import shingle_sets
 from orderscope.llm.numbering import number_in_order
@@ -106,3 +107,13 @@ def test_a_hot_token_is_spread_over_the_buckets_and_still_found_shared(spark, bu
     assert sum(len(row.tokens) for row in found) == sum(n for n in holders.values() if n > 1)
     assert len({(row.tokens[-1], row.holders[-1]) for row in found}) == 1
     assert max(loads) < 1.3 * np.mean(loads)
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    with settings(spark, {stored._DROP_SHUFFLE_FILES: "false"}):
+        earlier = stored._releasing_shuffles(spark)
+        earlier.__enter__()
+        with stored._releasing_shuffles(spark):
+            earlier.__exit__(None, None, None)
+            assert spark.conf.get(stored._DROP_SHUFFLE_FILES) == "true"
+        assert spark.conf.get(stored._DROP_SHUFFLE_FILES) == "false"
