@@ -1,11 +1,16 @@
 """Language identification, on languages that are made up for the test."""
 
+import itertools
+import math
 import random
+import re
 from functools import partial
 
+import numpy as np
 import pytest
 
 from orderscope.llm.language import fit_languages, identify_languages
+from orderscope.llm.words import extend_hashes
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     prose,
@@ -109,3 +114,53 @@ def test_a_tie_goes_to_the_first_language_by_code_point(spark):
 def test_more_than_a_thousand_languages_can_be_learned(spark):
     known = [(prose(5, number), f"lang{number}") for number in range(1001)]
     assert len(fit_languages(frame_of(spark, LABELLED, known)).languages) == 1001
+
+
+def plain_word_scores(word, model, penalty):
+    def extended(value, symbol):
+        return extend_hashes(np.array([value]), symbol).item()
+
+    def ngram(end, length):
+        before = ngram(end - 1, length - 1) if end and length > 1 else 0
+        return extended(before + length, symbols[end])
+
+    symbols = [*map(ord, word.lower()), 0]
+    hashes = [ngram(end, length) for end in range(len(symbols)) for length in (1, 2, 3, 4)]
+    scores = sum(model.weights[extended(value, 0) % 2**64 >> 47].astype(int) for value in hashes)
+    fits = [(lang == "east") == (symbols[0] >= 0x400) for lang in model.languages]
+    behind = np.maximum(scores - scores[fits].max(), -penalty - 1)
+    return np.where(fits, behind, -2 * penalty - 2)
+
+
+def plain_identify(text, model, penalty=12 * 64):
+    found, labels = list(re.finditer(r"\S+", text)), range(len(model.languages))
+    scores = [plain_word_scores(word[0], model, penalty) for word in found]
+    paths = [(0, []) for _ in labels]
+    for score in scores:
+        best, leader = max(paths, key=lambda path: path[0])
+        entered = [own if own[0] >= best - penalty else (best - penalty, leader) for own in paths]
+        paths = [(worth + score[at], [*path, at]) for at, (worth, path) in zip(labels, entered)]
+    path, spans, letters = max(paths, key=lambda path: path[0])[1], [], np.zeros(len(labels))
+    for label, run in itertools.groupby(range(len(found)), key=path.__getitem__):
+        places = list(run)
+        evidence = sum(scores[place] for place in places) / 64
+        odds = np.exp(evidence - evidence.max())
+        letters += odds / odds.sum() * sum(len(found[place][0]) for place in places)
+        spans.append((found[places[0]].start(), found[places[-1]].end(), model.languages[label]))
+    return model.languages[letters.argmax()], letters.max() / letters.sum(), spans
+
+
+def test_mixed_texts_match_a_word_by_word_version_also_where_languages_tie(spark):
+    known = [(sample(lang, 600, "known"), lang) for lang in SYLLABLES]
+    model = fit_languages(frame_of(spark, LABELLED, [*known, (known[0][0], "twin")]))
+    rng = random.Random(0)
+
+    def mixed():
+        langs = rng.choices(list(SYLLABLES), k=rng.randint(1, 6))
+        return " ".join(sample(lang, rng.randint(1, 9), rng.random()) for lang in langs)
+
+    docs = texts_frame(spark, [(doc_id, mixed()) for doc_id in range(60)])
+    for row in identify_languages(docs, model).collect():
+        lang, score, spans = plain_identify(row.text, model)
+        assert (row.lang_pred, list(map(tuple, row.spans))) == (lang, spans)
+        assert math.isclose(row.score, score)
