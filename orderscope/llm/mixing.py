@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.llm.columns import carrying, restoring, word_count
-from orderscope.llm.numbering import number_in_order
+from orderscope.llm.numbering import number_in_order, number_in_place
 from orderscope.llm.stored import broadcast_if_small, store
 from orderscope.operators.joins import lookup
 
@@ -74,11 +74,9 @@ def _plan(
         size=F.zeroifnull(size).cast("long") if size else word_count("text"),
         draw=F.xxhash64("doc_id", F.lit(seed)),
         content=F.xxhash64(size or "text"),
-        row=F.monotonically_increasing_id(),
     )
-    # Only short rows are sorted by size; whole ones would bring the longest texts to one task.
-    rows = store(sized)
-    measures = rows.select("row", "source", "size", "draw", "content")
+    # Only short rows are stored and sorted by size; the texts stay in the caller's table.
+    measures = store(sized.select("source", "size", "draw", "content"))
     ranked = number_in_order(measures, "source", [F.desc("size"), "draw", "content"])
     sources = ranked.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = _targets(sources.withColumn("weight", _weight(weights)), total_share, max_repeats)
@@ -93,9 +91,27 @@ def _plan(
     # All documents of a source expect the same, so the sum before one is a multiple of that.
     before = F.col("number").cast("decimal(18, 0)") * F.col("expected") + F.col("offset")
     crossed = F.floor(before + F.col("expected")) - F.floor(before)
-    placed = lookup(ranked, broadcast_if_small(rates), "source", match_nulls=True)
-    copies = crossed.cast("int").alias("copies")
-    return rows.join(placed.select("row", "source_size", "target", copies), "row")
+    rated = lookup(_numbered(sized, ranked), broadcast_if_small(rates), "source", match_nulls=True)
+    return rated.withColumn("copies", crossed.cast("int"))
+
+
+def _numbered(sized: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Give each whole row the `size` and `number` of its short one, found by id, source and text.
+
+    Rows that agree in all three are neighbours in the ranking, and share out a run of numbers.
+    """
+    identity = F.xxhash64(F.xxhash64("source"), "draw", "content").alias("identity")
+    runs = store(
+        ranked.groupBy("draw", identity).agg(
+            F.min("size").alias("size"), F.min("number").alias("first"), F.count("*").alias("rows")
+        )
+    )
+    placed = lookup(sized.drop("size").withColumn("identity", identity), runs, ["draw", "identity"])
+    numbered = placed.where(F.col("rows") == 1).withColumn("number", F.lit(0))
+    if not runs.where(F.col("rows") > 1).isEmpty():
+        repeated = number_in_place(placed.where(F.col("rows") > 1), "identity", [])
+        numbered = numbered.unionByName(repeated)
+    return numbered.withColumn("number", F.col("first") + F.col("number"))
 
 
 def _weight(weights: Weights) -> Column:

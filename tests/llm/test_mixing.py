@@ -99,3 +99,15 @@ def test_copies_are_the_boundaries_that_a_running_sum_crosses(spark, corpus):
         for row in sorted((row for row in plan if row.source == source), key=order):
             before, running = running, running + row.target / row.source_size
             assert row.copies == math.floor(running) - math.floor(before)
+
+
+def test_no_text_is_stored_again(spark, corpus, writes):
+    assert mix_sources(frame_of(spark, SOURCED, corpus[:1500]), (1,), 9.0).count() == 1500
+    stored = {name for step in writes for name in spark.read.parquet(step.path).columns}
+    assert "size" in stored and not stored & {"text", "_1"}
+
+
+def test_a_row_that_is_often_repeated_is_sampled_like_so_many_documents(spark):
+    docs = frame_of(spark, SOURCED, [(1, "two words", "a")] * 600).repartition(4)
+    plan = plan_mix(docs, (1,), total_share=1.25, max_repeats=2)
+    assert Counter(row.copies for row in plan.collect()) == {1: 450, 2: 150}
