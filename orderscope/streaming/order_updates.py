@@ -1,5 +1,9 @@
 """Tables fed by the stream of order updates, in which a repeated `update_id` counts once."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +21,24 @@ _ORDER_STATE = KeyedTable("order_state", ("order_id",), "first_changed_at")
 _DAILY_STATUS = KeyedTable("daily_status", ("change_date", "order_status"), "change_date")
 
 
+def thin_copies(updates: DataFrame) -> DataFrame:
+    """Keep one copy of an update in each Arrow batch, without a shuffle and without state.
+
+    In a stream, Spark shuffles all rows before it drops duplicates. A sender that repeats one
+    update without end would have all its copies sent to a single task.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["update_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return updates.mapInArrow(thin, updates.schema)
+
+
 def first_copies(updates: DataFrame) -> DataFrame:
     """Each update once, however often and however much later it comes again."""
-    return updates.dropDuplicates(["update_id"])
+    return thin_copies(updates).dropDuplicates(["update_id"])
 
 
 def order_state(updates: DataFrame) -> DataFrame:

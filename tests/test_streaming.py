@@ -15,7 +15,7 @@ from orderscope.sources import upserts
 from orderscope.sources.folder import stream_source
 from orderscope.sources.snapshots import Draft, Store
 from orderscope.streaming import queries
-from orderscope.streaming.order_updates import start_daily_status
+from orderscope.streaming.order_updates import start_daily_status, thin_copies
 from orderscope.streaming.sink import STATE_SETTINGS
 from tests.builders import item, order, product, review, update
 from tests.rough_data import rough_tables
@@ -150,3 +150,12 @@ def test_a_tiny_batch_touches_one_bucket_of_a_month(
     assert sum(folder.endswith(part) for folder in read for part in before.values()) == 1
     assert not any(file.endswith("first.parquet") for step in writes for file in step.inputs)
     assert len(upserts.changed_parts(before, store.read().parts(table))) <= 1
+
+
+def test_a_flood_of_one_update_is_thinned_before_the_shuffle(spark):
+    # Ids this large differ only as integers, not as doubles.
+    ids = f"{2**62} + id * sign(id % 3)::long AS update_id"
+    updates = spark.range(30_000, numPartitions=4).selectExpr(ids)
+    copies = dict(thin_copies(updates).groupBy("update_id").count().collect())
+    assert copies.pop(2**62) == 4
+    assert copies == {2**62 + number: 1 for number in range(30_000) if number % 3}
