@@ -214,8 +214,9 @@ def join_prefix(tables: Frames, shipments: DataFrame, party: str, places: DataFr
     parties, key = tables[f"{party}s"], f"{party}_id"
     hot = hot_keys(parties, prefix)
     if busy := hot_keys(tables[PARTIES[party]], key):
-        homes = parties.where(F.col(key).isin(busy)).select(prefix).distinct()
-        hot = [*hot, *(home[prefix] for home in homes.take(len(busy)))]
+        homes = dict(parties.where(F.col(key).isin(busy)).groupBy(key).agg(F.min(prefix)).collect())
+        ranked = [*enumerate(hot), *enumerate(homes[name] for name in busy if name in homes)]
+        hot = [place for _, place in sorted(ranked, key=lambda entry: entry[0])]
     return salted_lookup(shipments, places, prefix, "left", spread_by="order_id", hot=hot)
 
 

@@ -1,7 +1,7 @@
 """Combinations of boolean columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -24,6 +24,12 @@ def all_null(columns: Iterable[str]) -> Column:
     return all_of(F.isnull(name) for name in columns)
 
 
+def is_among(column: str, values: Collection) -> Column:
+    """Whether a column holds one of the `values`, among which `None` stands for null."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return F.when(F.isnull(column), None in values).otherwise(listed)
+
+
 def is_true(condition: Column) -> Column:
     """The condition with unknown read as false."""
     return F.coalesce(condition, F.lit(False))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderscope.operators.joins import MOST_HOT_KEYS
+from orderscope.operators.joins import most_hot_keys
 from orderscope.operators.reshape import aggregate, rows_of
 from orderscope.operators.traits import CommonValues
 
@@ -19,9 +19,13 @@ _MERGE_GROUPS = 256
 
 
 def common_values(
-    table: DataFrame, columns: Sequence[str], most: int = MOST_HOT_KEYS
+    table: DataFrame, columns: Sequence[str], most: int | None = None
 ) -> CommonValues:
-    """Each column's `most` repeated values, with counts that are short by about 0.1% of rows."""
+    """Each column's `most` repeated values, with counts that are short by about 0.1% of rows.
+
+    By default these are as many as can be worth salting in this session.
+    """
+    most = most or min(most_hot_keys(table.sparkSession), TRACKED_VALUES)
     tracked = F.lit(TRACKED_VALUES)
 
     def commonest(sketches: str) -> Column:

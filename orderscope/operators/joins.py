@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderscope.functions.conditions import any_of
+from orderscope.functions.conditions import is_among
 from orderscope.operators.traits import traits_of
 
 SALTS = 4096
 
-# A key is hot from about this many rows. Only the hottest are salted, which bounds their copies.
+# A key is hot from about this many rows. Only the hottest get all salts, which bounds their copies.
 HOT_KEY_ROWS = 100_000
-MOST_HOT_KEYS = 100
+FULLY_SALTED_KEYS = 100
 _ROWS_SEEN_OF_A_HOT_KEY = 50
 _BYTES_PER_ROW = 32
 _HOT_KEYS: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
@@ -44,8 +44,13 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
+def most_hot_keys(spark: SparkSession) -> int:
+    """How many keys can be worth salting. Any further one has fewer rows than an average task."""
+    return max(FULLY_SALTED_KEYS, spark._jconf.numShufflePartitions())
+
+
 def hot_keys(table: DataFrame, key: str) -> list:
-    """A column's most common values, if they are hot. Missing one costs time but never rows.
+    """A column's hot values, the most common first. Missing one costs time but never rows.
 
     A published table brings its common values along. Another is searched once per column, and not
     at all if it is too small to hold up a task or must not be read yet.
@@ -68,7 +73,7 @@ def may_be_skewed(table: DataFrame, key: str) -> bool:
 def counted_hot_keys(counts: DataFrame, key: str, rows: str) -> list:
     """The `hot_keys` of a table whose `rows` per key are already counted and stored."""
     hot = counts.where(F.col(rows) >= HOT_KEY_ROWS).orderBy(F.desc(rows))
-    return [row[key] for row in hot.select(key).take(MOST_HOT_KEYS)]
+    return [row[key] for row in hot.select(key).take(most_hot_keys(counts.sparkSession))]
 
 
 def is_broadcast(dimension: DataFrame) -> bool:
@@ -83,7 +88,21 @@ def estimated_bytes(table: DataFrame) -> int:
 def _sample_hot_keys(table: DataFrame, key: str) -> list:
     seen = table.select(key).sample(_ROWS_SEEN_OF_A_HOT_KEY / HOT_KEY_ROWS, seed=0)
     hot = seen.groupBy(key).count().where(F.col("count") >= _ROWS_SEEN_OF_A_HOT_KEY)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+    hottest = hot.orderBy(F.desc("count")).take(most_hot_keys(table.sparkSession))
+    return [row[key] for row in hottest]
+
+
+def salts_of(key: str, hot: Sequence) -> Column:
+    """Over how many salts each value of `key` is spread; 1 unless it is `hot`.
+
+    The n-th most common key has at most one n-th of the rows, so the salts halve as n doubles. All
+    salts together therefore grow only with the logarithm of the number of hot keys.
+    """
+    tiers, start, end, salts = [], 0, FULLY_SALTED_KEYS, SALTS
+    while start < len(hot) and salts > 1:
+        tiers.append(F.when(is_among(key, hot[start:end]), salts))
+        start, end, salts = end, 2 * end, salts // 2
+    return F.coalesce(*tiers, F.lit(1))
 
 
 def salted_lookup(
@@ -100,8 +119,8 @@ def salted_lookup(
 
     Adaptive execution splits a partition only once it is large in compressed bytes, and the rows
     of a hot key compress very well. The `hot` keys are searched for in `rows` unless they are
-    given. `within` names further key columns, in which nulls match. Rows that are bucketed by the
-    key have no hot one, and are joined where they lie.
+    given, the most common first. `within` names further key columns, in which nulls match. Rows
+    that are bucketed by the key have no hot one, and are joined where they lie.
     """
     if traits_of(rows).bucketed_by == key and not within:
         return rows.join(dimension, key, how)
@@ -109,7 +128,7 @@ def salted_lookup(
     keys, known = [*within, key], dimension.dropna(subset=[key]) if within else dimension
     if not hot:
         return lookup(rows, known, keys, how, match_nulls=bool(within))
-    salts = F.when(any_of(F.col(key).eqNullSafe(value) for value in hot), SALTS).otherwise(1)
+    salts = salts_of(key, hot)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copies, [*keys, "_salt"], how, match_nulls=bool(within)).drop("_salt")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderscope.frames import Frames, LazyFrames
 from orderscope.functions import rules
 from orderscope.functions.numbers import money_sum
-from orderscope.operators.joins import lookup, salted_lookup
+from orderscope.operators.joins import salted_lookup
 from orderscope.operators.reshape import aggregate, side_by_side
 from orderscope.sources.scratch import materialize
 
@@ -113,7 +113,8 @@ def _shipments(tables: Frames) -> DataFrame:
     def geocoded(party: str) -> DataFrame:
         prefix = f"{party}_zip_code_prefix"
         prefixes = tables["geolocation"].select("geolocation_zip_code_prefix").toDF(prefix)
-        return lookup(tables[f"{party}s"], prefixes, prefix, "left_semi")
+        parties = tables[f"{party}s"]
+        return salted_lookup(parties, prefixes, prefix, "left_semi", spread_by=f"{party}_id")
 
     items = salted_lookup(
         tables["order_items"], geocoded("seller"), "seller_id", "left_semi", spread_by="order_id"

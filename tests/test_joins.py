@@ -1,15 +1,20 @@
+import math
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from orderscope.operators import joins
+from orderscope.operators.heavy_hitters import common_values
 from orderscope.operators.joins import (
     join_one_to_one,
     lookup,
     require_unique,
+    salted_lookup,
     with_group_count,
     with_match_flag,
 )
-from tests.support import frame_of, rows
+from tests.support import frame_of, rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +39,36 @@ def test_null_keys_match_only_on_request(facts, dimension):
     assert rows(flagged, "id", "known") == [(1, True), (2, True), (3, False), (4, False)]
 
 
+def test_as_many_hot_keys_are_found_as_there_are_tasks(spark, monkeypatch):
+    # Key k has 100 * (2k + 1) rows.
+    frame = spark.range(160_000).select(F.floor(F.sqrt(F.col("id") / 100)).alias("key"))
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(joins, "FULLY_SALTED_KEYS", 4)
+    hottest = list(range(39, 9, -1))
+    with settings(spark, {"spark.sql.shuffle.partitions": "30"}):
+        assert joins.hot_keys(frame, "key") == hottest
+        assert joins.counted_hot_keys(frame.groupBy("key").count(), "key", "count") == hottest
+        assert [key for key, _ in common_values(frame, ["key"])["key"]] == hottest
+
+
+def test_thousands_of_hot_keys_are_all_spread_with_few_copies(spark):
+    salts = dict(spark.range(1601).select("id", joins.salts_of("id", range(1600))).collect())
+    assert salts.pop(1600) == 1
+    assert all((place + 1) * count >= joins.SALTS for place, count in salts.items())
+    assert sum(salts.values()) == 3 * joins.FULLY_SALTED_KEYS * joins.SALTS
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_in_tiers_is_an_ordinary_join(spark, monkeypatch, how):
+    keys = [None, math.nan, 0.0, *map(float, range(1, 60))]
+    many = frame_of(spark, "id int, key double", list(enumerate([*keys, -0.0, 99.0] * 5)))
+    labels = frame_of(spark, "label int, key double", list(enumerate(keys[:-3])))
+    monkeypatch.setattr(joins, "SALTS", 8)
+    monkeypatch.setattr(joins, "FULLY_SALTED_KEYS", 12)
+    found = salted_lookup(many, labels, "key", how, spread_by="id", hot=keys).drop("key")
+    assert rows(found) == rows(many.join(labels, "key", how), *found.columns)
+
+
 def test_group_counts_reach_every_row_of_a_hot_key(spark):
     frame = spark.range(9000).withColumn("key", F.greatest("id", F.lit(7999)))
     counted = with_group_count(frame, "key", "even", spread_by="id", where=F.col("id") % 2 == 0)
