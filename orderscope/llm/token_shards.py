@@ -38,6 +38,7 @@ from orderscope.operators.ranks import running_totals
 SHARD_TOKENS = 2**22
 TASK_BYTES = 64 * 2**20
 
+_LEAST_STAND_IN_BYTES = 256
 _POSITIONS_AT_ONCE = 2**16
 _SHARD = "part int, offset long, doc_ids array<long>, ends array<long>, bits binary, ones binary"
 _PARTS = "part int, first_token long, tokens long"
@@ -169,7 +170,8 @@ def write_token_shards(
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, doc_ids, encoded, written, size = text_encoder(definition), [], [], 0, 0
-        for batch in small_batches(batches):
+        documents = (batch.filter(batch["is_document"]) for batch in batches)
+        for batch in small_batches(filter(len, documents)):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_of(batch["text"])):
                 doc_ids.append(doc_id)
                 encoded.append(encode(text) + end)
@@ -191,15 +193,29 @@ def write_token_shards(
 
 
 def _in_order(docs: DataFrame) -> DataFrame:
-    """The rows sorted across tasks that each get about `TASK_BYTES` of text."""
+    """The rows sorted across tasks that each get about `TASK_BYTES` of text.
+
+    Spark cuts ranges of equally many rows, so a run of books among short pages would go to one
+    task. A text therefore gets an empty stand-in row for each time that it holds the mean size;
+    `is_document` is false for those. They at most double the rows, and make them count like bytes.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    length = F.zeroifnull(F.octet_length("text"))
+    size, mean = texts.agg(F.sum(length), F.avg(length)).fillna(0).first()
     tasks = max(math.ceil(size / TASK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
-    # The partition of origin spreads even rows that are equal in both id and text.
-    keyed = texts.withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    stand_ins = (length / max(mean, _LEAST_STAND_IN_BYTES)).cast("int")
+    contents, is_document = F.array_repeat(F.xxhash64("text"), 1 + stand_ins), F.col("place") == 0
+    keyed = texts.select("*", F.posexplode(contents).alias("place", "content")).select(
+        "doc_id",
+        "content",
+        F.when(is_document, F.col("text")).alias("text"),
+        is_document.alias("is_document"),
+        # The partition of origin spreads even rows that are equal in both id and text.
+        F.spark_partition_id().alias("origin"),
+    )
     order = [F.asc_nulls_last("doc_id"), "content"]
     ranged = keyed.repartitionByRange(tasks, *order, "origin")
-    return ranged.sortWithinPartitions(*order).select("doc_id", "text")
+    return ranged.sortWithinPartitions(*order).select("doc_id", "text", "is_document")
 
 
 def _shard_row(offset: int, doc_ids: list[int | None], encoded: list[bytes]) -> pa.RecordBatch:

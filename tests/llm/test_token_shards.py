@@ -110,6 +110,18 @@ def test_repeated_and_missing_ids_are_kept_spread_and_ordered_alike(spark, tmp_p
     assert max(len(Shard.of(file).doc_ids) for file in files) < 2000
 
 
+def test_a_run_of_long_texts_is_shared_among_the_tasks(spark, tmp_path, monkeypatch):
+    pages, books = ["a short page"] * 2000, [prose(4000, seed) for seed in range(80)]
+    texts = [*pages, *books, *pages]
+    monkeypatch.setattr(token_shards, "TASK_BYTES", sum(map(len, texts)) // 8)
+    docs = texts_frame(spark, enumerate(texts))
+    shards = write_token_shards(docs, str(tmp_path), tokenizer_file(), END)
+    tokens = pq.read_table(tmp_path / "parts")["tokens"].to_pylist()
+    assert max(tokens) < 0.35 * sum(tokens)
+    order = [doc_id for _, doc_id in rows(shards.documents(), "start", "doc_id")]
+    assert order == list(range(len(texts)))
+
+
 def test_an_empty_table_gives_an_empty_stream(spark, tmp_path):
     shards = write_token_shards(texts_frame(spark, []), f"{tmp_path}/none", tokenizer_file(), END)
     assert rows(shards.documents()) == rows(shards.tokens(0, 9)) == []
