@@ -4,6 +4,7 @@ import re
 import string
 import struct
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 from tokenizers import Tokenizer
 
@@ -12,7 +13,8 @@ CACHED_WORDS = 800_000
 
 _LONGEST_CACHED_WORD = 64
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
+_PLAIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
+_PUNCTUATION = string.punctuation.encode()
 _PROBE = f" The  cat's\tÉté,\n{_LATIN_LETTERS} x{string.punctuation} 12 a-b ΟΔΟΣ Done.\r\n"
 
 
@@ -54,18 +56,37 @@ class _WordCache(dict):
             normal = tokenizer.normalizer.normalize_str(letter)
             pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
             self._spelling[ord(letter)] = "".join(piece for piece, _ in pieces)
+        self._ascii_spelling = _as_byte_table(self._spelling)
 
     def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
+        stem = word.rstrip(_PUNCTUATION)
+        if self._ascii_spelling and stem.isalpha():
+            spelled = stem.translate(self._ascii_spelling).decode()
+        else:
+            plain = _PLAIN_WORD.fullmatch(stem.decode(errors="replace"))
+            spelled = plain and plain[0].translate(self._spelling)
+        if spelled is None:
             ids = self._encode(word)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
         else:
-            tokens = self._tokenize(plain[1].translate(self._spelling))
-            ids = id_bytes([token.id for token in tokens])
+            ids = id_bytes([token.id for token in self._tokenize(spelled)])
         if len(word) <= _LONGEST_CACHED_WORD:
             if len(self) >= CACHED_WORDS:
-                self.clear()
+                self._forget_later_half()
             self[word] = ids
         return ids
+
+    def _forget_later_half(self) -> None:
+        """The common words of a corpus turn up first, so they stay."""
+        earlier = dict(islice(self.items(), len(self) // 2))
+        self.clear()
+        self.update(earlier)
+
+
+def _as_byte_table(spelling: dict[int, str]) -> bytes | None:
+    """A quicker form of the spelling of the ASCII letters, if each stays one ASCII character."""
+    spelled = [spelling[ord(letter)].encode() for letter in string.ascii_letters]
+    if any(len(letter) != 1 for letter in spelled):
+        return None
+    return bytes.maketrans(string.ascii_letters.encode(), b"".join(spelled))
