@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.frames import Frames, LazyFrames
+from orderscope.functions.conditions import is_among
+from orderscope.operators.joins import hot_keys
 from orderscope.operators.percentiles import median, percentiles
-from orderscope.operators.reshape import aggregate
+from orderscope.operators.reshape import aggregate, side_by_side
 from orderscope.operators.traits import Traits, with_traits
 from orderscope.sources.schemas import TABLES
 from orderscope.sources.scratch import materialize
@@ -64,16 +66,31 @@ def collapse_geolocation(geocodes: DataFrame, deferred: bool = False) -> DataFra
 
     Exact repeats are dropped first, so that a point does not gain weight by being exported often.
     Medians keep stray points from moving a prefix. Equally frequent places are decided by name.
-    Unless `deferred`, the distinct points are stored at once, which spares repeating that step.
+
+    One shuffle by prefix serves all these steps. Only the points of crowded prefixes are spread
+    over many tasks and stored in between. A `deferred` plan cannot look for those, and spreads all.
     """
-    points = geocodes.distinct() if deferred else materialize(geocodes.distinct())
+    if deferred:
+        return _collapse(geocodes.distinct(), deferred=True)
+    hot = hot_keys(geocodes, ZIP_PREFIX)
+    is_hot = is_among(ZIP_PREFIX, hot)
+    crowded, others = geocodes.where(is_hot), geocodes.where(~is_hot)
+    places = _collapse(others.repartition(ZIP_PREFIX).distinct(), skewed=False)
+    return places.unionByName(_collapse(materialize(crowded.distinct()))) if hot else places
+
+
+def _collapse(points: DataFrame, deferred: bool = False, skewed: bool = True) -> DataFrame:
     city, state = F.col("geolocation_city"), F.col("geolocation_state")
     votes = aggregate(points, ZIP_PREFIX, city, state, votes=F.count("*"))
     preference = F.struct(-F.col("votes"), city.isNull(), city, state.isNull(), state)
     places = aggregate(votes, ZIP_PREFIX, place=F.min_by(F.struct(city, state), preference))
-    return places.join(_centers(points, deferred), ZIP_PREFIX, "left").select(
-        ZIP_PREFIX, "geolocation_lat", "geolocation_lng", "place.*"
+    # A join would filter out null prefixes on one side only, and so shuffle the points twice.
+    both = side_by_side(places, _centers(points, deferred, skewed), by=[ZIP_PREFIX])
+    center = (
+        F.when(F.isnotnull(ZIP_PREFIX), F.col(axis)).alias(axis)
+        for axis in ("geolocation_lat", "geolocation_lng")
     )
+    return both.select(ZIP_PREFIX, *center, "place.*")
 
 
 def coordinates_only(geocodes: DataFrame) -> DataFrame:
@@ -86,12 +103,13 @@ def coordinates_only(geocodes: DataFrame) -> DataFrame:
     return centers.withColumns(dict.fromkeys(place, F.lit(None).cast("string")))
 
 
-def _centers(points: DataFrame, deferred: bool = False) -> DataFrame:
+def _centers(points: DataFrame, deferred: bool = False, skewed: bool = True) -> DataFrame:
     return percentiles(
         points,
         ZIP_PREFIX,
         first_digits=_COORDINATE_DIGITS,
         deferred=deferred,
+        skewed=skewed,
         geolocation_lat=median("geolocation_lat"),
         geolocation_lng=median("geolocation_lng"),
     )

@@ -6,7 +6,7 @@ row never multiplies another. `Marketplace` is the usual way to reach these func
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.frames import Frames
@@ -14,30 +14,35 @@ from orderscope.functions import rules
 from orderscope.functions.conditions import is_true
 from orderscope.functions.geo import BoundingBox, great_circle_km
 from orderscope.functions.numbers import money_sum
-from orderscope.operators.joins import hot_keys, is_broadcast, lookup, salted_lookup
+from orderscope.operators.joins import hot_keys, is_broadcast, lookup, may_be_skewed, salted_lookup
 from orderscope.operators.reshape import aggregate
 from orderscope.operators.traits import traits_of
 from orderscope.sources.schemas import TABLES
 
 
-def item_totals(items: DataFrame, *within_order: str) -> DataFrame:
-    """Counts and amounts per order, or per finer group. One item row is one unit sold."""
-    measures = {
-        "items_count": F.count("*"),
-        "unique_products_count": F.count_distinct("product_id"),
-        "sellers_count": F.count_distinct("seller_id"),
-        "product_value": money_sum("price"),
-        "freight_value": money_sum("freight_value"),
-    }
-    totals = aggregate(items, "order_id", *within_order, **measures)
-    if within_order or not _lies_by_order(items):
-        return totals
-    # For two distinct counts in one aggregate, Spark copies the rows and forgets their buckets.
-    sellers = aggregate(items, "order_id", sellers_count=measures["sellers_count"])
-    return totals.drop("sellers_count").join(sellers, "order_id", "left").select(*totals.columns)
+def item_totals(items: DataFrame, *within_order: str, skewed: bool = True) -> DataFrame:
+    """Counts and amounts per order, or per finer group. One item row is one unit sold.
+
+    For two distinct counts, Spark triples the rows and shuffles them twice. Orders that are known
+    not to be `skewed` are small, so each keeps a set of its products and sellers instead.
+    """
 
+    def distinct(column: str) -> Column:
+        return F.count_distinct(column) if skewed else F.size(F.collect_set(column)).cast("long")
 
-def _lies_by_order(table: DataFrame) -> bool:
+    return aggregate(
+        items,
+        "order_id",
+        *within_order,
+        items_count=F.count("*"),
+        unique_products_count=distinct("product_id"),
+        sellers_count=distinct("seller_id"),
+        product_value=money_sum("price"),
+        freight_value=money_sum("freight_value"),
+    )
+
+
+def lies_by_order(table: DataFrame) -> bool:
     return traits_of(table).bucketed_by == "order_id"
 
 
@@ -66,12 +71,7 @@ def review_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
-_ORDER_TOTALS = {
-    "items": ("order_items", item_totals),
-    "payments": ("payments", payment_totals),
-    "reviews": ("reviews", review_totals),
-}
-ORDER_DETAILS = ("customer", *_ORDER_TOTALS, "variety")
+ORDER_DETAILS = ("customer", "items", "payments", "reviews", "variety")
 ITEM_DETAILS = ("product", "seller", "reviews")
 BUYER_DETAILS = ("items", "payments")
 SHIPMENT_DETAILS = ("location", "variety")
@@ -87,7 +87,21 @@ def _variety_on_request(facts: DataFrame, details: Collection[str]) -> DataFrame
 
 def order_facts(tables: Frames, details: Collection[str]) -> DataFrame:
     """Every order with its status flags, delivery timing and the chosen `ORDER_DETAILS`."""
-    facts = tables["orders"].withColumns(
+    facts = tables["orders"]
+    # These joins are one to one, so they cannot be skewed and all share one partitioning.
+    if "items" in details:
+        items = tables["order_items"]
+        skewed = "variety" in details and may_be_skewed(items, "order_id")
+        facts = facts.join(item_totals(items, skewed=skewed), "order_id", "left")
+    for table, totals in (("payments", payment_totals), ("reviews", review_totals)):
+        if table in details:
+            facts = facts.join(totals(tables[table]), "order_id", "left")
+    # Customers come last, since their join takes the orders out of that partitioning.
+    if "customer" in details:
+        customers = tables["customers"].withColumn("has_customer", F.lit(True))
+        facts = join_parent(tables, "orders", customers, "customer_id", "left", rows=facts)
+    # Derived after the joins, so that no shuffle carries them beside the columns they come from.
+    return _variety_on_request(facts, details).withColumns(
         {
             "is_delivered": rules.is_delivered(),
             "is_canceled": rules.is_canceled(),
@@ -97,15 +111,6 @@ def order_facts(tables: Frames, details: Collection[str]) -> DataFrame:
             "is_late": rules.is_late(),
         }
     )
-    # These joins are one to one, so they cannot be skewed and all share one partitioning.
-    for detail, (table, totals) in _ORDER_TOTALS.items():
-        if detail in details:
-            facts = facts.join(totals(tables[table]), "order_id", "left")
-    # Customers come last, since their join takes the orders out of that partitioning.
-    if "customer" in details:
-        customers = tables["customers"].withColumn("has_customer", F.lit(True))
-        facts = join_parent(tables, "orders", customers, "customer_id", "left", rows=facts)
-    return _variety_on_request(facts, details)
 
 
 def categorized_products(tables: Frames) -> DataFrame:
@@ -192,7 +197,7 @@ def shipment_facts(
         sent = salted_lookup(parcels, destinations, "order_id", spread_by="seller_id", hot=hot)
     else:
         # One shuffle by order serves these totals, the join, and any later totals per order.
-        by_order = items if _lies_by_order(items) else items.repartition("order_id")
+        by_order = items if lies_by_order(items) else items.repartition("order_id")
         parcels = item_totals(by_order, "seller_id")
         sent = parcels.join(destinations, "order_id")
     sent = sent.drop("sellers_count")

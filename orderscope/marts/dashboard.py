@@ -78,7 +78,10 @@ def dashboard_order_categories(market: Marketplace) -> DataFrame:
         rules.category_label("Unknown").alias("category_name"),
     )
     items = join_parent(market.tables, "order_items", products, "product_id")
-    return item_totals(items, "product_category_name", "category_name")
+    skewed = may_be_skewed(market.tables["order_items"], "order_id")
+    # Spread by product, the items of an order rarely meet, so partial totals would only be wider.
+    by_order = items if skewed else items.repartition("order_id")
+    return item_totals(by_order, "product_category_name", "category_name", skewed=skewed)
 
 
 def dashboard_order_sellers(market: Marketplace) -> DataFrame:

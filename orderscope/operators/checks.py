@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderscope.functions.conditions import any_of
+from orderscope.operators.profiling import duplicate_rows, possible_repeats
 from orderscope.operators.reshape import aggregate, rows_of, side_by_side
 
 PASS = "PASS"
@@ -70,8 +71,9 @@ def holds(frame: DataFrame, condition: Column) -> Check:
 
 
 def unique(frame: DataFrame, *key: str) -> Check:
-    """Sets the rows against the distinct keys."""
-    return Check(count(frame), Figure(frame, F.count_distinct(F.struct(*key))))
+    """Sets the rows against the distinct keys. Repeated keys are searched for at once."""
+    (surplus,) = duplicate_rows(possible_repeats(frame.select(*key), key)).first()
+    return Check(count(frame), Figure(frame, F.count("*") - surplus))
 
 
 def shares_add_up(frame: DataFrame, amount: str) -> Check:

@@ -53,6 +53,7 @@ def percentiles(
     *by: str,
     first_digits: int = DIGITS_PER_PASS,
     deferred: bool = False,
+    skewed: bool = True,
     **wanted: Percentile,
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles of finite numbers, for each group that has any.
@@ -60,12 +61,14 @@ def percentiles(
     `frame` is read more than once, so materialize it first if it is costly to compute. Where the
     values of a group are known to lie very close together, more `first_digits` save a pass.
     With `deferred`, nothing runs or is stored now; all passes become part of the returned plan.
+    Groups known not to be `skewed` are small enough to be sorted whole, and need no such pass.
     """
     columns = list(dict.fromkeys(percentile.column for percentile in wanted.values()))
     fractions = sorted({percentile.fraction for percentile in wanted.values()})
     stacked = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns)))
     values = frame.select(*by, stacked.alias("_column", "_value")).where(F.isnotnull("_value"))
-    found = _values_at(values, [*by, "_column"], fractions, first_digits, deferred)
+    passes = _BLIND_DIGITS if deferred else range(first_digits, _DOUBLE_DIGITS, DIGITS_PER_PASS)
+    found = _values_at(values, [*by, "_column"], fractions, passes if skewed else (), deferred)
     measures = {
         name: _interpolated(columns.index(column), fraction)
         for name, (column, fraction) in wanted.items()
@@ -77,12 +80,11 @@ def _values_at(
     values: DataFrame,
     series: Sequence[str],
     fractions: Collection[float],
-    first_digits: int,
+    passes: Sequence[int],
     deferred: bool,
 ) -> DataFrame:
     """The distinct values next to the wanted positions, each as a cell of its own."""
     candidates = values.withColumns({"_offset": F.lit(0), "_size": F.lit(None).cast("long")})
-    passes = _BLIND_DIGITS if deferred else range(first_digits, _DOUBLE_DIGITS, DIGITS_PER_PASS)
     for digits in passes:
         divided = candidates.withColumn("_cell", _leading_digits(F.col("_value"), digits))
         cells = _wanted_cells(divided, series, fractions)

@@ -76,6 +76,18 @@ def repeated_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return aggregate(frame, *key, copies=F.count("*")).where(F.col("copies") > 1)
 
 
+def possible_repeats(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key repeats, and the rare others whose key only shares its hash.
+
+    For a key that ought to be unique, this shuffles eight bytes per row instead of the key itself.
+    """
+    hashed = frame.withColumn("_hash", F.xxhash64(*key))
+    shared = materialize(repeated_keys(hashed, ["_hash"]).select("_hash"))
+    if shared.isEmpty():
+        return frame.limit(0)
+    return lookup(hashed, shared, "_hash", "left_semi").drop("_hash")
+
+
 def duplicate_rows(frame: DataFrame) -> DataFrame:
     """The number of rows that repeat an earlier row in every column."""
     surplus = F.zeroifnull(F.sum(F.col("copies") - 1))
@@ -87,7 +99,7 @@ def key_profile(frame: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Equal rows have equal keys, so whole rows are only shuffled where their key repeats.
     """
-    repeated = materialize(repeated_keys(frame, key))
+    repeated = materialize(repeated_keys(possible_repeats(frame, key), key))
     figures = side_by_side(
         aggregate(frame, total_rows=F.count("*"), null_key_rows=F.count_if(any_null(key))),
         aggregate(repeated.dropna(), duplicate_key_rows=F.zeroifnull(F.sum(F.col("copies") - 1))),

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Partitions measured to be this small are joined by hashing, which saves sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Ids make up most of a shuffle, and the default LZ4 leaves them as they are.
+    "spark.io.compression.codec": "zstd",
     # A Python task holds several copies of an Arrow batch off the heap, and texts fill any size.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # A refresh runs hundreds of stages, many of which share their generated code.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderscope.operators.joins import estimated_bytes
-from orderscope.sources.files import Folder
+from orderscope.sources.files import Folder, parquet_writer
 
 BUCKET_BYTES = 128 * 2**20
 
@@ -40,7 +40,7 @@ class Bucketing(NamedTuple):
 
     def write(self, arranged: DataFrame, path: str) -> None:
         spark = arranged.sparkSession
-        writer = arranged.write.bucketBy(self.buckets, self.column).sortBy(self.column)
+        writer = parquet_writer(arranged).bucketBy(self.buckets, self.column).sortBy(self.column)
         with _catalog_entry(spark) as name:
             writer.saveAsTable(name, "parquet", path=Folder(spark, path).location)
 

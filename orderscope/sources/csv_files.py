@@ -23,6 +23,9 @@ from orderscope.sources.scratch import materialize, materialize_by
 
 MALFORMED = "Malformed CSV"
 
+# A gzipped file is read by a single task, so none is given more records than this.
+RECORDS_PER_GZIPPED_FILE = 250_000
+
 # One bit for each type that a value of the given type fits: a whole number is also a double.
 _INFERRED_TYPES = {BIGINT: 0b0111, HUGE_INTEGER: 0b0110, DOUBLE: 0b0100, TIMESTAMP: 0b1000}
 
@@ -38,9 +41,12 @@ def export_paths(csv_dir: str, file_names: Mapping[str, str] | None = None) -> d
     return {table: f"{csv_dir}/{names[table]}" for table in TABLES}
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, gzipped: bool = False) -> None:
     """Write a new directory of files that `read_csv` reads back exactly."""
-    frame.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+    writer = frame.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if gzipped:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=RECORDS_PER_GZIPPED_FILE)
+    writer.csv(
         path,
         header=True,
         escape='"',
@@ -50,10 +56,10 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
-def export_tables(spark: SparkSession, tables: Frames, csv_dir: str) -> None:
+def export_tables(spark: SparkSession, tables: Frames, csv_dir: str, gzipped: bool = False) -> None:
     """Write the nine tables in the layout that a load expects."""
     paths = export_paths(csv_dir)
-    concurrently(spark, paths, lambda table: write_csv(tables[table], paths[table]))
+    concurrently(spark, paths, lambda table: write_csv(tables[table], paths[table], gzipped))
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, DataType]) -> DataFrame:

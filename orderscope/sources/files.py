@@ -2,7 +2,12 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    """Writes with Zstandard. Ids make up most of a table, and Snappy leaves them as they are."""
+    return frame.write.option("compression", "zstd")
 
 
 class Folder:

@@ -6,7 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderscope.sources.files import Folder
+from orderscope.sources.files import Folder, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,7 +34,7 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.partitionBy(*partition_by).parquet(path)
+    parquet_writer(frame).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -42,7 +42,7 @@ def materialize_by(frame: DataFrame, column: str, count: int) -> list[DataFrame]
     """Store a DataFrame in one pass as `count` tables: one for each value of `column` from 0."""
     spark, schema = frame.sparkSession, frame.drop(column).schema
     path = scratch_path(spark)
-    frame.write.partitionBy(column).parquet(path)
+    parquet_writer(frame).partitionBy(column).parquet(path)
     written = Folder(spark, path)
     return [
         spark.read.schema(schema).parquet(

@@ -20,7 +20,7 @@ from orderscope.operators.heavy_hitters import common_values
 from orderscope.operators.joins import hot_keys
 from orderscope.operators.traits import Traits, with_traits
 from orderscope.sources.bucketing import Bucketing
-from orderscope.sources.files import Folder
+from orderscope.sources.files import Folder, parquet_writer
 
 # So many appended parts of one generation become a single part of the next.
 PARTS_PER_MERGE = 16
@@ -162,7 +162,8 @@ class Draft(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
         directory = self._new_directory(table)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.store.location}/{directory}")
+        path = f"{self.store.location}/{directory}"
+        parquet_writer(rows).partitionBy(*partition_by).parquet(path)
         return directory
 
     def _record(self, table: str, rows: DataFrame, parts: Mapping[str, str], **more: Any) -> None:
