@@ -127,14 +127,22 @@ class Draft(Snapshot):
         return self._add_part(table, rows, generation=0)
 
     def replace_parts(
-        self, table: str, rows: DataFrame, part: Column, replaced: Collection[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        part: Column,
+        replaced: Collection[str] = (),
+        gather: bool = True,
     ) -> None:
         """Store `rows` split by the label `part`, in place of the `replaced` parts.
 
         A replaced part that has no rows any more disappears. Labels must be fit for file names.
+        Without `gather` no row is shuffled, and each task writes a file for every part it meets.
         """
-        # Rebalancing gathers each small part in one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(_PART_COLUMN, part).hint("rebalance", _PART_COLUMN)
+        labelled = rows.withColumn(_PART_COLUMN, part)
+        if gather:
+            # Rebalancing puts each small part in one file and spreads a large one over many tasks.
+            labelled = labelled.hint("rebalance", _PART_COLUMN)
         directory = self._write(table, labelled, _PART_COLUMN)
         parts = {name: path for name, path in self.parts(table).items() if name not in replaced}
         written = Folder(self.store.spark, f"{self.store.location}/{directory}")

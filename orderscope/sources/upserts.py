@@ -3,22 +3,40 @@
 import math
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderscope.functions.conditions import is_true
 from orderscope.functions.times import month_of
 from orderscope.operators.joins import lookup
+from orderscope.operators.reshape import aggregate
 from orderscope.sources.snapshots import Draft, Snapshot
 
 ROWS_PER_PART = 2_000_000
 
-# Up to this many keys are sent to the stored rows. More than that meet them in a shuffle.
+# Parts are written from wherever their rows lie. But more parts than this, or smaller ones, would
+# come out as tiny files, so their rows are first gathered in a shuffle.
+PARTS_PER_TASK = 64
+SMALL_PART_ROWS = 5_000
+
+# Up to this many keys are sent to the stored rows. For more, a Bloom filter of so many 64-bit words
+# is sent instead, and only the rows that pass it meet the keys in a shuffle.
 BROADCAST_KEYS = 500_000
+FILTER_WORDS = 2**19
 
 SOURCE_PART = "source_part"
 
 
+class _Size(NamedTuple):
+    """A table's rows, and the buckets and parts that they need."""
+
+    rows: int
+    buckets: int
+    parts: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that is split into buckets by a hash of its key, and those by month.
@@ -36,8 +54,9 @@ class KeyedTable:
 
     def replace(self, draft: Draft, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Make `rows` the whole table. They are read twice, unless `sized_like` stands in once."""
-        buckets = self._buckets_for(rows if sized_like is None else sized_like)
-        draft.replace_parts(self.name, rows, self._label(buckets), draft.parts(self.name))
+        size = self._size_of(rows if sized_like is None else sized_like)
+        label, gather = self._label(size.buckets), _needs_gathering(size.rows, size.parts)
+        draft.replace_parts(self.name, rows, label, draft.parts(self.name), gather)
 
     def rows_for(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in `wanted`, which is read twice and should be stored."""
@@ -65,10 +84,12 @@ class KeyedTable:
         else:
             leaving = outdated.select(*self.key)
         if touched := _few_values(rows.unionByName(outdated), self.part(draft)):
-            kept = filter_by_keys(draft.read_parts(self.name, touched), leaving, "left_anti")
-            draft.replace_parts(self.name, kept.unionByName(rows), self.part(draft), touched)
+            stored = draft.read_parts(self.name, touched)
+            revised = filter_by_keys(stored, leaving, "left_anti").unionByName(rows)
+            gather = _needs_gathering(stored.count(), len(touched))
+            draft.replace_parts(self.name, revised, self.part(draft), touched, gather)
             is_full = draft.read_parts(self.name, touched).count() > ROWS_PER_PART * len(touched)
-            if is_full and self._buckets_for(draft[self.name]) > self._buckets(draft):
+            if is_full and self._size_of(draft[self.name]).buckets > self._buckets(draft):
                 self.replace(draft, draft[self.name])
         return changed_parts(before, draft.parts(self.name))
 
@@ -79,9 +100,11 @@ class KeyedTable:
     def _buckets(self, snapshot: Snapshot) -> int:
         return next((int(part.split("_")[2]) for part in snapshot.parts(self.name)), 1)
 
-    def _buckets_for(self, rows: DataFrame) -> int:
-        largest = rows.groupBy(self._month()).count().agg(F.max("count")).first()[0] or 1
-        return 2 ** max(math.ceil(math.log2(largest / ROWS_PER_PART)), 0)
+    def _size_of(self, rows: DataFrame) -> _Size:
+        per_month = rows.groupBy(self._month()).count()
+        total, months, largest = per_month.agg(F.sum("count"), F.count("*"), F.max("count")).first()
+        buckets = 2 ** max(math.ceil(math.log2((largest or 1) / ROWS_PER_PART)), 0)
+        return _Size(total or 0, buckets, months * buckets)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*(self.bucketed_by or self.key)), F.lit(buckets))
@@ -94,6 +117,10 @@ class KeyedTable:
         return F.concat_ws("_", self._month(), self._bucket(buckets), F.lit(buckets))
 
 
+def _needs_gathering(rows: int, parts: int) -> bool:
+    return parts > PARTS_PER_TASK or rows < parts * SMALL_PART_ROWS
+
+
 def month_of_part(label: str) -> str:
     return label.partition("_")[0]
 
@@ -104,9 +131,30 @@ def changed_parts(before: dict[str, str], after: dict[str, str]) -> set[str]:
 
 
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join that counts the stored `keys`, and moves no row if they are few."""
-    sent = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.distinct()
-    return lookup(rows, sent, keys.columns, how)
+    """A semi or anti join that counts the stored `keys`, and moves no row if they are few.
+
+    If they are many, it moves just the rows that may match. An anti join then reads `rows` twice.
+    """
+    if keys.count() <= BROADCAST_KEYS:
+        return lookup(rows, F.broadcast(keys), keys.columns, how)
+    possible, ruled_out = _sift(rows, keys)
+    joined = lookup(possible, keys.distinct(), keys.columns, how)
+    return joined if how == "left_semi" else ruled_out.unionByName(joined)
+
+
+def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a Bloom filter of the `keys`, and those that surely have none of them."""
+    # The constant sets this hash apart from that of the buckets.
+    hashed = F.xxhash64(F.lit("filter"), *keys.columns)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, at) % 64)
+        for at in (40, 46, 52)
+    )
+    word, bits = F.pmod(hashed, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    words = aggregate(keys, word.alias("_word"), _bits=F.bit_or(bits))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = is_true(F.col("_bits").bitwiseAND(bits) == bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
 
 
 def revise_partial_sums(

@@ -152,3 +152,14 @@ def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the rows that each of its stages wrote to a shuffle."""
+    context, counts = spark.sparkContext, []
+    with started_jobs(spark) as jobs:
+        yield counts
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    status = context._jsc.sc().statusStore()
+    counts += (status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
