@@ -65,6 +65,14 @@ class Marketplace:
         """The `orders` that count as sales."""
         return self.orders(*details).where("is_delivered")
 
+    def by_order(self) -> "Marketplace":
+        """Where to get facts that will be joined or grouped by order.
+
+        Tables that are bucketed by order give them without a shuffle; a shared copy needs one.
+        """
+        in_buckets = facts.lies_by_order(self.tables["orders"])
+        return Marketplace(self.spark, self.tables, self.area) if in_buckets else self
+
     def sold_items(self, *details: str) -> DataFrame:
         """Items of delivered orders. Details: "product", "seller", "reviews"."""
         return self._facts("sold_items", details)
@@ -100,10 +108,10 @@ class Marketplace:
             case "orders":
                 return facts.order_facts(self.tables, details)
             case "sold_items":
-                orders = self.delivered_orders(*{"reviews"}.intersection(details))
+                orders = self.by_order().delivered_orders(*{"reviews"}.intersection(details))
                 return facts.item_facts(self.tables, orders, details)
             case "delivered_payments":
-                return facts.payment_facts(self.tables, self.delivered_orders())
+                return facts.payment_facts(self.tables, self.by_order().delivered_orders())
             case "buyers":
                 return facts.buyer_facts(self.delivered_orders("customer", *details), details)
             case "shipments":

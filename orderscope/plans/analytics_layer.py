@@ -131,8 +131,16 @@ def rebuild_table(table: str, rows: DataFrame, store: Store) -> Build:
 
 
 def publish_by_order(tables: Frames, store: Store) -> Snapshot:
-    """Store the `ORDER_TABLES` in the layer's layout but unchecked, to study a faulty export."""
+    """Store the `ORDER_TABLES` in the layer's layout but unchecked, to study a faulty export.
+
+    The tables need only have the columns that their readers will use.
+    """
     spark, draft = store.spark, store.draft()
     by_order = Bucketing.fitting(spark, "order_id", (tables[name] for name in ORDER_TABLES))
-    concurrently(spark, ORDER_TABLES, lambda name: _write(draft, name, tables[name], by_order))
+
+    def write(name: str) -> None:
+        draft.replace_bucketed(name, by_order.arrange(tables[name]), by_order)
+        draft.sketch(name, [key for key in TABLES[name].join_keys if key in tables[name].columns])
+
+    concurrently(spark, ORDER_TABLES, write)
     return draft.commit()

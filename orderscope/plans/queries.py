@@ -4,6 +4,8 @@ A job stores its tables in `output_dir`. Without one it is a trial run: the tabl
 scratch folder and last as long as the application.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.marketplace import DETAILS, Marketplace
@@ -26,15 +28,34 @@ from orderscope.validation.control_totals import stored_control_totals
 from orderscope.validation.evidence import Evidence
 from orderscope.validation.suites import summarize_suites
 
+# Columns of the order tables that no report or check looks at.
+_UNREPORTED = (
+    "shipping_limit_date",
+    "review_id",
+    "review_comment_title",
+    "review_creation_date",
+    "review_answer_timestamp",
+)
+
 
 def _store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_dir or scratch_path(spark))
 
 
-def _market_for_analysis(spark: SparkSession, data_dir: str) -> Marketplace:
-    """Shares all facts but the variety within orders, which only the marts show."""
+def _market_for_analysis(spark: SparkSession, data_dir: str, by_order: bool = False) -> Marketplace:
+    """Shares all facts but the variety within orders, which only the marts show.
+
+    `by_order` first stores orders and their child rows in shared buckets. That pays off in a job
+    that joins these tables many times besides the shared facts, as the control totals do.
+    """
+    market = Marketplace.from_folder(spark, data_dir)
+    if by_order:
+        tables = market.tables
+        used = {name: tables[name].drop(*_UNREPORTED) for name in analytics_layer.ORDER_TABLES}
+        bucketed = analytics_layer.publish_by_order(used, Store(spark, scratch_path(spark)))
+        market = Marketplace(spark, ChainMap(dict(bucketed), tables))
     details = {kind: set(available) - {"variety"} for kind, available in DETAILS.items()}
-    return Marketplace.from_folder(spark, data_dir).sharing(**details)
+    return market.sharing(**details)
 
 
 def load_csv_batches(
@@ -102,7 +123,7 @@ def validate_business_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run and store all checks of the reports; one row per suite."""
-    market = _market_for_analysis(spark, data_dir)
+    market = _market_for_analysis(spark, data_dir, by_order=True)
     evidence = Evidence(market, all_reports(market), stored_control_totals(market.tables))
     stored = publishing.validate_reports(evidence, _store(spark, output_dir))
     return summarize_suites(stored["checks"])

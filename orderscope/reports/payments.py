@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from orderscope.functions import rules
 from orderscope.functions.numbers import exact_mean, money_sum, percent, ratio, share_of_report
 from orderscope.marketplace import Marketplace
-from orderscope.operators.reshape import aggregate
+from orderscope.operators.reshape import aggregate, union_all
 
 
 def payment_methods(market: Marketplace) -> DataFrame:
     """Use and value of each method. An order may use several, so usage can add up to over 100."""
     # The rows per order alone become one extra group, which counts the orders with any payment.
-    uses = (
-        market.delivered_payments()
-        .groupingSets([["order_id", "payment_type"], ["order_id"]], "order_id", "payment_type")
-        .agg(F.sum("payment_value").alias("value"), F.grouping("payment_type").alias("overall"))
-    )
+    # Grouping sets would do the same, but make Spark forget that the payments lie by order.
+    payments = market.by_order().delivered_payments()
+    per_method = aggregate(payments, "order_id", "payment_type", value=F.sum("payment_value"))
+    per_order = aggregate(per_method, "order_id", overall=F.lit(1), value=F.sum("value"))
+    uses = union_all([per_method.withColumn("overall", F.lit(0)), per_order])
     methods = aggregate(
         uses, "overall", "payment_type", orders=F.count("*"), payment_value=money_sum("value")
     )
@@ -97,7 +97,7 @@ def primary_methods(payments: DataFrame) -> DataFrame:
 
 def primary_payment_value(market: Marketplace) -> DataFrame:
     """Orders and GMV by each order's main method, so that every order counts exactly once."""
-    orders = market.delivered_orders("items").where(F.isnotnull("product_value"))
+    orders = market.by_order().delivered_orders("items").where(F.isnotnull("product_value"))
     return aggregate(
         orders.join(primary_methods(market.tables["payments"]), "order_id"),
         "primary_payment_type",

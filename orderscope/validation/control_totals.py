@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderscope.frames import Frames, LazyFrames
 from orderscope.functions import rules
 from orderscope.functions.numbers import money_sum
-from orderscope.operators.joins import salted_lookup
+from orderscope.operators.joins import hot_keys, salted_lookup
 from orderscope.operators.reshape import aggregate, side_by_side
 from orderscope.sources.scratch import materialize
 
@@ -24,9 +24,12 @@ def _of_delivered(tables: Frames, child: str, position: str) -> DataFrame:
     return salted_lookup(tables[child], orders, "order_id", "left_semi", spread_by=position)
 
 
-def _purchases(tables: Frames, customers: DataFrame) -> DataFrame:
-    orders = salted_lookup(tables["orders"], customers, "customer_id", spread_by="order_id")
-    return orders.where(rules.is_delivered())
+def _purchases(tables: Frames, customers: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Any `totals` per order are added first, so the orders need not come back by their id."""
+    orders, hot = _delivered(tables), hot_keys(tables["orders"], "customer_id")
+    if totals is not None:
+        orders = orders.join(totals, "order_id", "left")
+    return salted_lookup(orders, customers, "customer_id", spread_by="order_id", hot=hot)
 
 
 def _orders(tables: Frames) -> DataFrame:
@@ -163,7 +166,7 @@ def gmv_by_city(tables: Frames) -> DataFrame:
     """A city whose delivered orders have no items has a null `gmv`."""
     priced = aggregate(tables["order_items"], "order_id", amount=money_sum("price"))
     return aggregate(
-        _purchases(tables, tables["customers"]).join(priced, "order_id", "left"),
+        _purchases(tables, tables["customers"], priced),
         *(F.col(f"customer_{level}").alias(level) for level in ("state", "city")),
         gmv=money_sum("amount"),
     )
